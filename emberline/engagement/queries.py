@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.engagement import models, study
 from emberline.engagement.features import POST_FIELDS, UPDATE_FIELDS, FeatureTable, comment_emotions, post_features
+from emberline.forum.archive import archived_records
 from emberline.forum.jobs import lake_root
-from emberline.forum.queries import archived_records, stream_to_lake
+from emberline.forum.queries import stream_to_lake
 from emberline.forum.records import COMMENT, POST, UPDATE
 from emberline.plans.concurrency import run_together
 from emberline.plans.layout import spread

@@ -3,12 +3,11 @@
 The streaming ones keep their progress in ``output``: with the same folder again they read only new files.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.forum import jobs, joins, replay, stages
+from emberline.forum.archive import archived_records
 from emberline.forum.lake import read_records
 from emberline.forum.records import COMMENT, KINDS, POST, RAW_TOPICS, UPDATE, Kind, clean_records
 from emberline.forum.routing import REJECTED_TOPIC, typed_records
@@ -19,11 +18,6 @@ from emberline.streaming.brokers import ARRIVAL_ORDER, FolderBroker, archived_br
 from emberline.streaming.running import await_all, drain, stream_parquet
 
 
-def archived_records(spark: SparkSession, data_dir: str, kind: Kind, fields: Sequence[str] | None = None) -> DataFrame:
-    """All clean records of one kind, as a batch."""
-    return clean_records(archived_broker(data_dir).replay(spark, RAW_TOPICS), kind, fields)
-
-
 def _streamed_records(spark: SparkSession, data_dir: str, output: str | None, kind: Kind, fields: str) -> DataFrame:
     records = clean_records(archived_broker(data_dir).subscribe(spark, RAW_TOPICS), kind, fields.split())
     return drain(records.drop("arrived_at"), output)

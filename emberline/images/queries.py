@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.forum.queries import archived_records
+from emberline.forum.archive import archived_records
 from emberline.forum.records import POST
 from emberline.functions.columns import or_default
 from emberline.images import features, labelling

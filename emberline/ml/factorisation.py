@@ -77,17 +77,15 @@ def fit_factors(
     """
     spark = ratings.sparkSession
     ratings = checkpoint(ratings.select(*_SIDES, "rating"))
-    total = ratings.count()
-    if total == 0:
-        return Factors(constant_table([], _VECTORS_SCHEMA), constant_table([], _VECTORS_SCHEMA), rank)
-
     numberings = run_together(spark, [partial(dense_codes, ratings, key, f"{key}_no") for key in _SIDES])
-    numbered = ratings
+    # Feedback of weight 0 is the same as none, but it makes MLlib's equations singular for an id that has no other.
+    numbered = ratings.where(F.col("rating") != 0) if implicit else ratings
     for key, numbering in zip(_SIDES, numberings):
         numbered = checkpoint(join_lookup(numbered, numbering, key))
 
+    total = numbered.count()
     blocks = task_count(spark, total, _MIN_RATINGS_PER_BLOCK)
-    model = ALS(
+    estimator = ALS(
         userCol="user_id_no",
         itemCol="product_id_no",
         implicitPrefs=implicit,
@@ -98,11 +96,16 @@ def fit_factors(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(numbered)
+    )
+    fitted = [constant_table([], _VECTORS_SCHEMA)] * 2
+    if total:
+        model = estimator.fit(numbered)
+        fitted = [model.userFactors, model.itemFactors]
 
     def under_own_ids(key: str, numbering: DataFrame, vectors: DataFrame) -> DataFrame:
-        named = vectors.toDF(f"{key}_no", "vector").join(numbering, f"{key}_no")
-        return checkpoint(named.select(F.col(key).alias("id"), "vector").repartition(blocks, "id"))
+        named = numbering.join(vectors.toDF(f"{key}_no", "vector"), f"{key}_no", "left")
+        vector = F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), rank))
+        return checkpoint(named.select(F.col(key).alias("id"), vector.alias("vector")).repartition(blocks, "id"))
 
-    sides = zip(_SIDES, numberings, (model.userFactors, model.itemFactors))
+    sides = zip(_SIDES, numberings, fitted)
     return Factors(*run_together(spark, [partial(under_own_ids, *side) for side in sides]), rank)

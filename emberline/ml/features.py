@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ColumnOrName, as_column, record
-from emberline.functions.numbers import ratio
+from emberline.functions.numbers import finite_or_null, ratio
 from emberline.ml.matrices import to_lists, to_matrix
 from emberline.operators.joins import join_scalar
 from emberline.plans.lineage import checkpoint
@@ -41,7 +41,7 @@ def standardise(df: DataFrame, features: Mapping[str, ColumnOrName]) -> DataFram
     moments = {f"_{name}": record(mean=F.avg(value), spread=F.stddev_samp(value)) for name, value in features.items()}
 
     def z_score(name: str) -> Column:
-        mean, spread = F.col(f"_{name}.mean"), F.col(f"_{name}.spread")
+        mean, spread = F.col(f"_{name}.mean"), finite_or_null(f"_{name}.spread")
         return ratio(as_column(features[name]) - mean, F.when(spread > F.abs(mean) * _NOISE, spread)).alias(name)
 
     measured = join_scalar(rows, rows.agg(*(value.alias(name) for name, value in moments.items())))

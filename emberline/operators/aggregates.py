@@ -1,5 +1,6 @@
 """Descriptive statistics. Every one is aggregated inside the tasks before anything is shuffled."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -46,12 +47,17 @@ def share_of_total(df: DataFrame, keys: Sequence[str], count: str = "row_count")
     return counts.withColumn("pct", percent(count, counts.agg(F.sum(count)).scalar()))
 
 
+def _deviation(value: Column) -> Column:
+    """The sample deviation; infinite where the squares overflow."""
+    return F.nanvl(F.stddev_samp(value), F.lit(math.inf))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column, from one pass: null and value counts, statistics of finite numbers, and the range of text."""
 
     def profile(field: StructField) -> Column:
         column = F.col(f"`{field.name}`")
-        numbers = {"mean_value": F.avg, "stddev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+        numbers = {"mean_value": F.avg, "stddev_value": _deviation, "min_value": F.min, "max_value": F.max}
         texts = {"min_text": F.min, "max_text": F.max}
         is_number, is_text = isinstance(field.dataType, NumericType), isinstance(field.dataType, StringType)
         number = finite_or_null(column.cast("double"))

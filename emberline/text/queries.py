@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.forum.queries import archived_records
+from emberline.forum.archive import archived_records
 from emberline.forum.records import POST
 from emberline.plans.concurrency import run_together
 from emberline.plans.lineage import checkpoint

@@ -1,18 +1,28 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from emberline.sources.tables import SCHEMAS
 
 _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [math.inf if math.isnan(value) else round(min(value, 1e308), 6) for value in floats]
 
 
 def _same(left, right) -> bool:
@@ -46,3 +56,60 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
         columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types)))
         assert_rows(actual, expected.fetchall())
+
+
+def sql_frame(statement: str, data_dir: str | Path) -> pd.DataFrame:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).df()
+
+
+def write_table(path: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
+    """Write rows, given by position or by column name, as one Parquet file of the named input table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def table_rows(data_dir: str | Path, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The lines of a Spark output folder, in the order of its part files."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().split("\n")[:-1]]
+
+
+def report(output: Path, name: str) -> list[dict]:
+    return [json.loads(line) for line in written_lines(output / "reports" / name)]
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def z_scores(values: np.ndarray) -> np.ndarray:
+    spread = values.std(axis=0, ddof=1)
+    return (values - values.mean(axis=0)) / np.where(spread > 0, spread, np.inf)
+
+
+def share_nearest_own_centre(points: np.ndarray, clusters: np.ndarray) -> float:
+    names, own = np.unique(clusters, return_inverse=True)
+    centres = np.array([points[clusters == name].mean(axis=0) for name in names])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+    return np.mean(distances[np.arange(len(points)), own] <= distances.min(axis=1) + 1e-9)
+
+
+def brute_force_silhouette(points: np.ndarray, clusters: np.ndarray) -> float:
+    _, members = np.unique(clusters, return_inverse=True)
+    sizes, scores = np.bincount(members), []
+    for point, own in zip(points, members):
+        totals = np.bincount(members, ((points - point) ** 2).sum(axis=1))
+        inside, outside = totals[own] / max(sizes[own] - 1, 1), np.delete(totals / sizes, own).min()
+        scores.append(0.0 if sizes[own] == 1 else (outside - inside) / max(inside, outside))
+    return np.mean(scores)
+
+
+def brute_force_auc(is_positive: pd.Series, scores: pd.Series) -> float:
+    gaps = scores[is_positive].to_numpy()[:, None] - scores[~is_positive].to_numpy()
+    return (np.sign(gaps).mean() + 1) / 2

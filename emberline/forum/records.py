@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from emberline.functions import payloads
 from emberline.functions.columns import ColumnOrName, or_default
@@ -71,71 +71,68 @@ def clean_markup(text: ColumnOrName) -> Column:
     return squeeze(F.regexp_replace(F.regexp_replace(unlinked, r"[*_~^]", ""), rf"(?:https?://|www\.)[^{SPACE}]+", ""))
 
 
-def _author(field: Column) -> Column:
-    name = payloads.as_text(field)
-    return F.when(~name.isin("", "None"), name).otherwise(DELETED_AUTHOR)
+class _Field(NamedTuple):
+    """How a field is read and then tidied. One with a ``source`` is not sent, but made from that clean field."""
 
+    reader: payloads.Reader = payloads.TEXT
+    tidy: Callable[[Column], Column] | None = None
+    source: str | None = None
 
-class _Reader(NamedTuple):
-    type: DataType
-    read: Callable[[Column], Column]
 
-
-_TEXT = _Reader(StringType(), payloads.as_text)
-_INTEGER = _Reader(LongType(), lambda field: or_default(payloads.as_integer(field), 0))
-_FRACTION = _Reader(DoubleType(), lambda field: or_default(payloads.as_fraction(field), 0.0))
-_FLAG = _Reader(BooleanType(), payloads.as_flag)
-_PROSE = _Reader(StringType(), lambda field: clean_markup(payloads.as_nullable_text(field, missing="")))
+_INTEGER = _Field(payloads.INTEGER, lambda number: or_default(number, 0))
+_FRACTION = _Field(payloads.FRACTION, lambda number: or_default(number, 0.0))
+_FLAG = _Field(payloads.FLAG, lambda flag: or_default(flag, False))
 
 # Fields that are not listed are text, kept as sent.
-_READERS = {
+_FIELDS = {
     **dict.fromkeys(("score", "num_comments", "total_awards_received", "gilded", "image_count"), _INTEGER),
     **dict.fromkeys(("depth", "controversiality", "original_score", "updated_score", "score_growth"), _INTEGER),
     **dict.fromkeys(("original_num_comments", "updated_num_comments"), _INTEGER),
     **dict.fromkeys(("upvote_ratio", "original_upvote_ratio", "updated_upvote_ratio"), _FRACTION),
     **dict.fromkeys(("is_self", "is_video", "over_18", "spoiler", "stickied", "edited", "locked", "archived"), _FLAG),
     **dict.fromkeys(("has_media", "is_top_level", "is_submitter"), _FLAG),
-    **dict.fromkeys(("title", "body"), _PROSE),
-    "selftext": _Reader(StringType(), lambda field: or_default(clean_markup(payloads.as_text(field)), "")),
-    "post_title": _Reader(StringType(), lambda field: clean_markup(payloads.as_text(field))),
-    "post_id": _Reader(StringType(), lambda field: payloads.as_nullable_text(field, missing="")),
-    "media_type": _Reader(StringType(), lambda field: or_default(payloads.as_text(field), "text")),
-    "author": _Reader(StringType(), _author),
-    "image_urls": _Reader(ArrayType(StringType()), lambda field: F.coalesce(payloads.as_text_list(field), F.array())),
+    **dict.fromkeys(("title", "body"), _Field(payloads.NULLABLE_TEXT, clean_markup)),
+    "selftext": _Field(tidy=lambda text: or_default(clean_markup(text), "")),
+    "post_title": _Field(tidy=clean_markup),
+    "post_id": _Field(payloads.NULLABLE_TEXT),
+    "media_type": _Field(tidy=lambda text: or_default(text, "text")),
+    "author": _Field(tidy=lambda name: F.when(~name.isin("", "None"), name).otherwise(DELETED_AUTHOR)),
+    "image_urls": _Field(payloads.TEXT_LIST, lambda urls: F.coalesce(urls, F.array())),
+    "community_normalized": _Field(source="community", tidy=lambda name: or_default(F.lower(name), "")),
+    "is_deleted": _Field(payloads.FLAG, lambda body: or_default(body.isin("", *DELETION_MARKERS), False), "body"),
 }
 
-# Fields that cleaning adds, each with the cleaned field that it is computed from.
-_ADDED = {
-    "community_normalized": ("community", _Reader(StringType(), lambda community: or_default(F.lower(community), ""))),
-    "is_deleted": ("body", _Reader(BooleanType(), lambda body: body.isin("", *DELETION_MARKERS).eqNullSafe(True))),
-}
+
+def _field(name: str) -> _Field:
+    return _FIELDS.get(name, _Field())
 
 
 def schema_of(fields: Sequence[str]) -> StructType:
     """The types that the fields have once they are clean."""
-    readers = {**_READERS, **{name: reader for name, (_, reader) in _ADDED.items()}}
-    return StructType([StructField(name, readers.get(name, _TEXT).type) for name in fields])
+    return StructType([StructField(name, _field(name).reader.type) for name in fields])
 
 
 def sent_fields(fields: Sequence[str]) -> list[str]:
     """The fields that a raw message must carry for cleaning to give these."""
-    return list(dict.fromkeys(_ADDED[name][0] if name in _ADDED else name for name in fields))
+    return list(dict.fromkeys(_field(name).source or name for name in fields))
 
 
-def decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``record``, which is null unless the payload is a UTF-8 JSON object, and its ``kind``."""
-    record = payloads.json_decode(payloads.utf8_text("payload"), ["content_type", *sent_fields(fields)])
-    return evaluate_once(messages, record=record).withColumn("kind", payloads.as_text(F.col("record.content_type")))
+def decode(messages: DataFrame, fields: Sequence[str], verbatim: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_object``, whether the payload is a UTF-8 JSON object, and its ``content_type`` and ``fields``.
 
-
-def read_field(name: str) -> Column:
-    """One sent field of the decoded ``record``, cleaned."""
-    return _READERS.get(name, _TEXT).read(F.col(f"record.{name}"))
+    The ``verbatim`` fields are added too, as the text that was sent or else null.
+    """
+    readers = {name: _field(name).reader for name in sent_fields(fields)}
+    record = payloads.json_decode(payloads.utf8_text("payload"), readers | dict.fromkeys(["content_type", *verbatim], payloads.TEXT))
+    is_object = F.col("record").isNotNull().alias("is_object")
+    return evaluate_once(messages, record=record).select(*messages.columns, is_object, "record.*")
 
 
-def with_clean_fields(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
-    added = {name: reader.read(F.col(source)) for name, (source, reader) in _ADDED.items() if name in fields}
-    return decoded.withColumns({name: read_field(name) for name in sent_fields(fields)}).withColumns(added)
+def tidy(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Clean decoded fields, and add those that are made from another clean field."""
+    sent = {name: _field(name).tidy(F.col(name)) for name in sent_fields(fields) if _field(name).tidy}
+    added = {name: _field(name).tidy(F.col(_field(name).source)) for name in fields if _field(name).source}
+    return decoded.withColumns(sent).withColumns(added)
 
 
 def clean_records(messages: DataFrame, kind: Kind, fields: Sequence[str] | None = None) -> DataFrame:
@@ -145,5 +142,6 @@ def clean_records(messages: DataFrame, kind: Kind, fields: Sequence[str] | None
     the others.
     """
     fields = fields or kind.fields
-    of_kind = decode(messages, fields).where(F.col("kind") == kind.content_type)
-    return with_clean_fields(of_kind, fields).select(*ARRIVAL_ORDER, *fields)
+    candidates = messages.where(payloads.may_hold_word("payload", kind.content_type))
+    of_kind = decode(candidates, fields).where(F.col("content_type") == kind.content_type)
+    return tidy(of_kind, fields).select(*ARRIVAL_ORDER, *fields)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.forum.publishing import successful
-from emberline.forum.records import decode, read_field
-from emberline.functions.payloads import as_text
+from emberline.forum.records import decode, tidy
 from emberline.operators.joins import salted_join
 
 METRICS = ("score", "num_comments", "upvote_ratio")
@@ -16,11 +15,7 @@ _POSITION = ("partition_no", "offset_no", "arrived_at")
 
 def first_posts(messages: DataFrame) -> DataFrame:
     """Per post id, the earliest record on a replayed posts topic, its texts as sent, and the number of ``copies``."""
-    records = decode(messages, ["id", *_TEXTS, *METRICS]).select(
-        *_POSITION,
-        *(as_text(F.col(f"record.{name}")).alias(name) for name in ("id", *_TEXTS)),
-        *(read_field(name).alias(name) for name in METRICS),
-    )
+    records = tidy(decode(messages, METRICS, verbatim=["id", *_TEXTS]), METRICS)
     earliest = F.min_by(F.struct(*_POSITION, *_TEXTS, *METRICS), F.struct("arrived_at", "partition_no", "offset_no"))
     posts = records.where(F.col("id") != "").groupBy("id").agg(earliest.alias("first"), F.count("*").alias("copies"))
     return posts.select("id", "first.*", "copies")

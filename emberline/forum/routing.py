@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.forum.records import KINDS, Kind, decode, schema_of, tidy
 from emberline.functions.columns import first_match, or_default, relabel
 from emberline.functions.payloads import json_encode
-from emberline.forum.records import KINDS, Kind, decode, schema_of, with_clean_fields
 from emberline.streaming.brokers import ARRIVAL_ORDER, outgoing
 
 REJECTED_TOPIC = "rejected"
 
 
 def _with_route(decoded: DataFrame) -> DataFrame:
-    return decoded.withColumn("route", relabel("kind", {kind.content_type: kind.processed_topic for kind in KINDS}, REJECTED_TOPIC))
+    routes = {kind.content_type: kind.processed_topic for kind in KINDS}
+    return decoded.withColumn("route", relabel("content_type", routes, REJECTED_TOPIC))
 
 
 def clean_and_route(messages: DataFrame) -> DataFrame:
@@ -22,10 +23,10 @@ def clean_and_route(messages: DataFrame) -> DataFrame:
     the ``topic`` that a message came on and any ``reject_reason``.
     """
     fields = list(dict.fromkeys(name for kind in KINDS for name in kind.fields))
-    cleaned = with_clean_fields(_with_route(decode(messages, fields)), fields)
+    cleaned = tidy(_with_route(decode(messages, fields)), fields)
     is_rejected = F.col("route") == REJECTED_TOPIC
-    reason = first_match({"undecodable": F.col("record").isNull(), "unknown_kind": is_rejected})
-    encoded = (F.when(F.col("kind") == kind.content_type, json_encode(F.struct(*kind.fields))) for kind in KINDS)
+    reason = first_match({"undecodable": ~F.col("is_object"), "unknown_kind": is_rejected})
+    encoded = (F.when(F.col("content_type") == kind.content_type, json_encode(F.struct(*kind.fields))) for kind in KINDS)
     return outgoing(
         cleaned.withColumn("reject_reason", reason),
         topic=F.col("route"),

@@ -1,21 +1,64 @@
-"""Loosely typed JSON messages.
+"""Loosely typed JSON messages. Every field is read on its own, so a bad one never costs a record its others."""
 
-A payload is parsed once into a struct of variants. A variant remembers its JSON type, so the readers below can
-tell a missing field from an explicit null and the text ``"12"`` from the number 12, and a bad field never costs
-a record its other fields.
-"""
-
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql import types as T
 
 from emberline.functions.columns import ColumnOrName, as_column
 from emberline.functions.numbers import SCIENTIFIC_DECIMAL, finite_or_null, if_matches
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_REPLACEMENT_CHARACTER = "\ufffd"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
+
+
+class Reader(NamedTuple):
+    """How to get a value of ``type`` from a field that may hold any JSON value.
+
+    Parsed as a variant, a field tells a string from a number and an explicit null from a missing field. Parsed as a
+    string it is just the value's spelling, which is cheaper and is all that numbers and flags need.
+    """
+
+    type: T.DataType
+    parsed_as: T.DataType
+    read: Callable[[Column], Column]
+
+
+def _if_json_type(field: Column, name: str) -> Column:
+    return F.when(F.schema_of_variant(field) == name, field.try_cast(name))
+
+
+def _nullable_text(field: Column) -> Column:
+    return F.coalesce(_if_json_type(field, "STRING"), F.when(~F.is_variant_null(field), ""))
+
+
+def _truncated(spelling: Column) -> Column:
+    return F.coalesce(spelling.try_cast("bigint"), spelling.try_cast("decimal(38,19)").try_cast("bigint"))
+
+
+def _finite(spelling: Column) -> Column:
+    return finite_or_null(if_matches(F.trim(spelling), SCIENTIFIC_DECIMAL).try_cast("double"))
+
+
+# A JSON string or a JSON integer, and null for anything else.
+TEXT = Reader(T.StringType(), T.VariantType(), lambda field: _if_json_type(field, "STRING"))
+STRICT_INTEGER = Reader(T.LongType(), T.VariantType(), lambda field: _if_json_type(field, "BIGINT"))
+# A JSON string; null for an explicit null only, and empty for anything else.
+NULLABLE_TEXT = Reader(T.StringType(), T.VariantType(), _nullable_text)
+# The entries of a JSON array, and null for anything else.
+TEXT_LIST = Reader(T.ArrayType(T.StringType()), T.VariantType(), lambda field: field.try_cast("array<string>"))
+# A number or decimal text, integers truncated toward zero; null if it is neither or is out of range.
+INTEGER = Reader(T.LongType(), T.StringType(), _truncated)
+FRACTION = Reader(T.DoubleType(), T.StringType(), _finite)
+# True for true or 1, also as text in any case; null for a missing field or a null.
+FLAG = Reader(T.BooleanType(), T.StringType(), lambda spelling: F.lower(spelling).isin("true", "1"))
+
+
+def text_unless_missing(default: str) -> Reader:
+    """Like ``TEXT``, but a missing field gives ``default``."""
+    return TEXT._replace(read=lambda field: F.when(field.isNull(), default).otherwise(TEXT.read(field)))
 
 
 def utf8_text(payload: ColumnOrName) -> Column:
@@ -33,47 +76,33 @@ def salvaged_text(payload: ColumnOrName) -> Column:
     return F.replace(F.make_valid_utf8(escaped), marker, F.lit(""))
 
 
-def json_decode(text: ColumnOrName, fields: Iterable[str]) -> Column:
-    """The named top-level fields as a struct of variants; null unless the text is exactly one JSON object.
+def may_hold_word(payload: ColumnOrName, word: str) -> Column:
+    """A byte search that is false only if the JSON cannot hold this ASCII word as a string, plainly or escaped.
 
-    Spark's parser stops after the first value and ignores whatever follows it. Parsing the text as the first of
-    two array elements makes it read to the end.
+    It spares the parser most messages that a filter would drop (Palkar et al., "Filter Before You Parse", 2018).
     """
-    schema = ArrayType(StructType([StructField(name, VariantType()) for name in dict.fromkeys(fields)]))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, _STRICT_JSON)
-    return F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, F.get(pair, 0)))[0]
-
-
-def json_encode(record: Column) -> Column:
-    """A struct as UTF-8 JSON bytes, null fields included."""
-    return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
-
-
-def as_text(field: Column) -> Column:
-    """The field if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
+    raw = as_column(payload).cast("string")
+    return raw.contains(f'{word}"') | raw.contains("\\u00")
 
 
-def as_nullable_text(field: Column, missing: str) -> Column:
-    """Like :func:`as_text`, but only an explicit null gives null; anything else unusable gives ``missing``."""
-    return F.coalesce(as_text(field), F.when(~F.is_variant_null(field), missing))
+def json_decode(text: ColumnOrName, fields: Mapping[str, Reader]) -> Column:
+    """A struct of the named top-level fields, from one parse; null unless the text is exactly one JSON object.
 
+    Spark's parser stops after the first value and ignores whatever follows it. Parsing the text as the first of
+    two array elements makes it read to the end.
+    """
+    schema = T.StructType([T.StructField(name, reader.parsed_as) for name, reader in fields.items()])
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _STRICT_JSON)
 
-def as_integer(field: Column) -> Column:
-    """A number or decimal text, truncated toward zero; null if it is neither or exceeds 64 bits."""
-    return field.try_cast("string").try_cast("decimal(38,19)").try_cast("bigint")
-
-
-def as_fraction(field: Column) -> Column:
-    """A finite number or decimal text as a double, else null."""
-    return finite_or_null(if_matches(F.trim(field.try_cast("string")), SCIENTIFIC_DECIMAL).try_cast("double"))
-
+    def read(pair: Column) -> Column:
+        sent = F.get(pair, 0)
+        values = (reader.read(sent[name]).alias(name) for name, reader in fields.items())
+        return F.when((F.size(pair) == 2) & sent.isNotNull(), F.struct(*values))
 
-def as_flag(field: Column) -> Column:
-    """True for ``true`` or ``1``, also as text in any case; false for everything else."""
-    return field.try_cast("string").rlike(r"(?i)\A(?:true|1)\z").eqNullSafe(True)
+    # The lambda names the parse result, and keeps a wide record from becoming one method too large for the JIT.
+    return F.transform(F.array(parsed), read)[0]
 
 
-def as_text_list(field: Column) -> Column:
-    """A JSON array as a list of texts; null for any other value."""
-    return field.try_cast("array<string>")
+def json_encode(record: Column) -> Column:
+    """A struct as UTF-8 JSON bytes, null fields included."""
+    return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")

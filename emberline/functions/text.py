@@ -5,6 +5,7 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ DELETION_MARKERS = ("[deleted]", "[removed]")
 
 def squeeze(text: ColumnOrName) -> Column:
     """Collapse Unicode white space to single spaces and trim."""
-    return F.trim(F.regexp_replace(text, rf"[{SPACE}]{{2,}}|[{SPACE}&&[^ ]]", " "))
+    anything_but_a_lone_space = rf"{SPACE}(?:{SPACE}+|(?<! ))"
+    return F.trim(F.regexp_replace(text, anything_but_a_lone_space, " "))
 
 
 def trim_ascii(text: ColumnOrName) -> Column:
@@ -30,7 +32,7 @@ def trim_ascii(text: ColumnOrName) -> Column:
 
 def ascii_words(text: ColumnOrName, min_length: int = 1) -> Column:
     """The maximal runs of ASCII letters, in order and as written."""
-    return F.regexp_extract_all(text, F.lit(f"[A-Za-z]{{{min_length},}}"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"\p{{Alpha}}{{{min_length},}}"), 0)
 
 
 def word_count(text: ColumnOrName) -> Column:
@@ -65,7 +67,8 @@ def _unescape(text: str) -> str:
 
 
 def _unescape_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([text and _unescape(text) for text in texts.to_pylist()], pa.string())
+    decoded = pa.array(map(_unescape, texts.drop_null().to_pylist()), texts.type)
+    return pc.replace_with_mask(texts, texts.is_valid(), decoded)
 
 
 def decode_entities(text: ColumnOrName) -> Column:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import all_of, fan_out, first_match, or_default, record
+from emberline.functions.columns import fan_out, first_match, record
 from emberline.functions.numbers import percent
-from emberline.functions.payloads import as_text, json_decode, salvaged_text
+from emberline.functions.payloads import json_decode, salvaged_text, text_unless_missing
 from emberline.functions.text import count_contained, matches_keyword
 from emberline.operators.ranking import top_k
 from emberline.plans.layout import evaluate_once
@@ -34,19 +34,13 @@ def with_word_list_sentiment(
 
 def enrich_quotes(messages: DataFrame) -> DataFrame:
     """Author, text and sentiment of each message whose title and summary are text or absent. Bad bytes are dropped."""
-    decoded = evaluate_once(messages, quote=json_decode(salvaged_text("payload"), ["title", "summary"]))
-    title, summary = F.col("quote.title"), F.col("quote.summary")
-    usable = F.col("quote").isNotNull() & all_of(field.isNull() | as_text(field).isNotNull() for field in (title, summary))
-    author = as_text(title)
+    fields = {"title": text_unless_missing("Unknown"), "summary": text_unless_missing("")}
+    decoded = evaluate_once(messages, quote=json_decode(salvaged_text("payload"), fields))
+    author, text = F.col("quote.title"), F.col("quote.summary")
+    usable = decoded.where(author.isNotNull() & text.isNotNull())
     for prefix in TITLE_PREFIXES:
         author = F.replace(author, F.lit(prefix), F.lit(""))
-    quotes = decoded.where(usable).select(
-        "partition_no",
-        "offset_no",
-        "arrived_at",
-        or_default(author, "Unknown").alias("author"),
-        or_default(as_text(summary), "").alias("quote_text"),
-    )
+    quotes = usable.select("partition_no", "offset_no", "arrived_at", author.alias("author"), text.alias("quote_text"))
     return with_word_list_sentiment(quotes, "quote_text")
 
 

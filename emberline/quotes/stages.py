@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.payloads import json_decode, utf8_text
+from emberline.functions.payloads import TEXT, json_decode, utf8_text
 from emberline.quotes import insights
 from emberline.quotes.extraction import TOPIC, extract_quotes, quote_messages
 from emberline.sources.sinks import write_csv, write_parquet
@@ -28,7 +28,7 @@ def start_archive(
 ) -> StreamingQuery:
     """Append every message that is a JSON object, as sent, to new JSON Lines files in ``root/lines``."""
     text = utf8_text("payload")
-    objects = broker.subscribe(spark, [TOPIC]).where(json_decode(text, ["source"]).isNotNull())
+    objects = broker.subscribe(spark, [TOPIC]).where(json_decode(text, {"source": TEXT}).isNotNull())
     # In valid JSON a raw line break can only be white space between tokens.
     writer = objects.select(F.regexp_replace(text, r"[\r\n]", " ").alias("line")).writeStream.format("text")
     return start(writer.options(path=f"{root}/lines", maxRecordsPerFile=records_per_file), f"{root}/checkpoint", interval)

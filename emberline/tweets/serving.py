@@ -1,10 +1,9 @@
 """Scoring a live stream of tweets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberline.functions.payloads import as_text, json_decode, utf8_text
+from emberline.functions.payloads import STRICT_INTEGER, TEXT, json_decode, utf8_text
 from emberline.plans.layout import evaluate_once
 from emberline.streaming.brokers import Broker, Start
 from emberline.streaming.running import start
@@ -19,15 +18,9 @@ SCORED_SCHEMA = (
 
 def decode_tweets(messages: DataFrame) -> DataFrame:
     """One row per message. Fields that are missing or of another type, and all those of a broken payload, are null."""
-    decoded = evaluate_once(messages, tweet=json_decode(utf8_text("payload"), ["id", "text", "sentiment_label"]))
-    tweet = F.col("tweet")
-    return decoded.select(
-        "partition_no",
-        "offset_no",
-        F.when(F.schema_of_variant(tweet["id"]) == "BIGINT", tweet["id"].cast("bigint")).alias("tweet_id"),
-        as_text(tweet["sentiment_label"]).alias("sentiment_label"),
-        as_text(tweet["text"]).alias("text"),
-    )
+    tweet = json_decode(utf8_text("payload"), {"id": STRICT_INTEGER, "sentiment_label": TEXT, "text": TEXT})
+    decoded = evaluate_once(messages, tweet=tweet).select("partition_no", "offset_no", "tweet.*")
+    return decoded.withColumnRenamed("id", "tweet_id")
 
 
 def start_scoring(

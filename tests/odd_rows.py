@@ -185,6 +185,7 @@ MESSAGES = [
         for number, payload in enumerate([None, b"", b"null", b"[{}]", b'{"id": "cut', b"{} trailing", b"{},{}", b"{'id': 1}"])
     ),
     message("updates", 200, b'{"content_type": "post", "id": "\xff"}'),
+    message("updates", 201, rb'{"content_type": "post\u005fupd\u0061te", "id": "escaped"}'),
     message("tweets", 0, {"id": BIG, "text": "Good PRICE @shop", "sentiment_label": "positive"}),
     message("tweets", 1, {"id": "5", "text": None}),
     message("quotes", 0, {"title": "Citation de Quote by Ann", "summary": 'A "glove", really', "url": None}, GAP),

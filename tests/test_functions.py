@@ -54,15 +54,15 @@ def test_times_ignore_the_sessions_zone(evaluate):
 @pytest.mark.parametrize(
     ("reader", "cases"),
     [
-        (payloads.as_integer, {"12": 12, '"-2.9"': -2, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**63): None, "true": None, "[1]": None}),
-        (payloads.as_fraction, {"1": 1.0, '" .5"': 0.5, '"NaN"': None, "1e999": None, '"1d"': None, "null": None}),
-        (payloads.as_flag, {"true": True, '"TRUE"': True, "1": True, '"1"': True, '"yes"': False, "2": False, "null": False}),
-        (payloads.as_text, {'"12"': "12", "12": None, '"a", "f": "last"': "last", '{"a": "b"}': None}),
+        (payloads.INTEGER, {"12": 12, '"-2.9"': -2, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**63): None, "true": None, "[1]": None}),
+        (payloads.FRACTION, {"1": 1.0, '" .5"': 0.5, '"NaN"': None, "1e999": None, '"1d"': None, "null": None}),
+        (payloads.FLAG, {"true": True, '"TRUE"': True, "1": True, '"1"': True, '"yes"': False, "2": False, "null": None}),
+        (payloads.TEXT, {'"12"': "12", "12": None, '"a", "f": "last"': "last", '{"a": "b"}': None}),
     ],
 )
 def test_field_readers(evaluate, reader, cases):
-    field = payloads.json_decode("x", ["f"])["f"]
-    assert evaluate(reader(field), [f'{{"f": {value}}}' for value in cases]) == list(cases.values())
+    field = payloads.json_decode("x", {"f": reader})["f"]
+    assert evaluate(field, [f'{{"f": {value}}}' for value in cases]) == list(cases.values())
 
 
 def test_class_rankings(evaluate):

@@ -38,7 +38,9 @@ def validate_cities(lines: DataFrame) -> DataFrame:
         **{f"written_{name}": F.col(f"written_{name}") for name in COORDINATES},
     }
     return parsed.withColumn("verdict", first_match(checks, "bad_population")).select(
-        "line_id", "verdict", *(F.when(F.col("verdict") == "valid", value).alias(name) for name, value in values.items())
+        "line_id",
+        "verdict",
+        *(F.when(F.col("verdict") == "valid", value).alias(name) for name, value in values.items()),
     )
 
 

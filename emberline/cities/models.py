@@ -54,7 +54,9 @@ def geo_clusters(cities: DataFrame, k: int = REGIONS, leaders: int = 3) -> Study
         *(F.avg(name).alias(f"centre_{name}") for name in COORDINATES), F.count("*").alias("cluster_size")
     )
     largest = top_n_per_group(assigned, ["cluster"], [F.desc("population"), *_KEY], leaders, "top_place")
-    described = assigned.join(F.broadcast(centres), "cluster").join(F.broadcast(largest.select(*_KEY, "top_place")), _KEY, "left")
+    described = assigned.join(F.broadcast(centres), "cluster").join(
+        F.broadcast(largest.select(*_KEY, "top_place")), _KEY, "left"
+    )
     rows = described.select(*assigned.columns, *centres.columns[1:], "top_place")
     return Study(rows, {"quality": clustering_quality(assigned, COORDINATES)}, {"regions": regions})
 
@@ -62,7 +64,9 @@ def geo_clusters(cities: DataFrame, k: int = REGIONS, leaders: int = 3) -> Study
 def population_regression(cities: DataFrame, ridge_penalty: float = 0.01) -> Study:
     """Predict log population from position and cluster number. Reports: ``coefficients`` and ``held_out_error``."""
     assigned, regions = _with_regions(cities)
-    split = split_random(assigned.select(*_KEY, *COORDINATES, F.log10("population").alias("log_population"), "cluster"), _KEY)
+    split = split_random(
+        assigned.select(*_KEY, *COORDINATES, F.log10("population").alias("log_population"), "cluster"), _KEY
+    )
     model = fit_regressor(training_rows(split), "log_population", _KEY, _POSITION_FEATURES, linear(ridge_penalty))
     rows = model.predict(split)
     reports = {
@@ -79,7 +83,9 @@ def large_city_classifier(cities: DataFrame, trees: int = 50, depth: int = 5) ->
     """
     assigned, regions = _with_regions(cities)
     split = split_random(assigned.withColumn("is_large", _is_large()), _KEY)
-    model = fit_classifier(training_rows(split), "is_large", _KEY, numeric_stages(_POSITION_FEATURES), forest(trees, depth))
+    model = fit_classifier(
+        training_rows(split), "is_large", _KEY, numeric_stages(_POSITION_FEATURES), forest(trees, depth)
+    )
     p_large = score_of("probabilities", model.labels, True)
     scored = checkpoint(model.with_probabilities(split).select(*_KEY, "is_large", "held_out", p_large.alias("p_large")))
     rows = scored.withColumn("predicted_large", F.col("p_large") > 0.5)
@@ -107,7 +113,9 @@ def tune_large_city_classifier(
     split = split_random(_located(cities).withColumn("is_large", _is_large()), _KEY)
     train, stages = training_rows(split), numeric_stages(COORDINATES, standardised=True)
     sizes = {f"{trees}_trees_{depth}_deep": (trees, depth) for trees, depth in sorted(product(tree_counts, depths))}
-    accuracies = cross_validate(train, "is_large", _KEY, stages, {name: forest(*size) for name, size in sizes.items()}, folds)
+    accuracies = cross_validate(
+        train, "is_large", _KEY, stages, {name: forest(*size) for name, size in sizes.items()}, folds
+    )
     best = best_of(list(sizes), accuracies)
     model = fit_classifier(train, "is_large", _KEY, stages, forest(*sizes[best]))
 
@@ -122,5 +130,7 @@ def tune_large_city_classifier(
         F.avg(F.when(F.col("held_out"), is_right)).alias("accuracy"),
     )
     test_accuracy = F.when(F.col("is_best"), F.col("accuracy")).alias("test_accuracy")
-    rows = join_scalar(tried, totals).select("trees", "max_depth", "cities", "large_cities", "cv_accuracy", "is_best", test_accuracy)
+    rows = join_scalar(tried, totals).select(
+        "trees", "max_depth", "cities", "large_cities", "cv_accuracy", "is_best", test_accuracy
+    )
     return Study(rows, models={"best": model})

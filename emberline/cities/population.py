@@ -28,7 +28,8 @@ def population_report(cities: DataFrame) -> DataFrame:
     stages = _both_stages(cities)
     measures = {"min": F.min, "max": F.max, "total": F.sum, "mean": F.avg, "stddev": F.stddev_pop}
     figures = stages.groupBy("stage").agg(
-        F.count("*").alias("cities"), *(measure("population").alias(f"{name}_population") for name, measure in measures.items())
+        F.count("*").alias("cities"),
+        *(measure("population").alias(f"{name}_population") for name, measure in measures.items()),
     )
     leaders = top_n_per_group(stages, ["stage"], [F.desc("population"), "line_id"], max(LARGEST_LISTED.values()))
     in_order = F.sort_array(F.collect_list(F.struct("place", "line_id")))["line_id"].cast("array<string>")

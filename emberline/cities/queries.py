@@ -32,7 +32,9 @@ def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The most populous city of each 0.1-degree cell."""
     valid = _valid(spark, data_dir)
-    kept = checkpoint(gazetteer.geo_dedup(valid).select("line_id", "country", "accent_city", "population", *gazetteer.COORDINATES))
+    kept = checkpoint(
+        gazetteer.geo_dedup(valid).select("line_id", "country", "accent_city", "population", *gazetteer.COORDINATES)
+    )
     return Study(kept, {"city_counts": before_and_after(valid, kept)}).deliver(output)
 
 

@@ -48,7 +48,9 @@ def _parser() -> argparse.ArgumentParser:
         command = choices.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--save", metavar="FOLDER", help="write the resulting table as Parquet instead of showing its head")
+        command.add_argument(
+            "--save", metavar="FOLDER", help="write the resulting table as Parquet instead of showing its head"
+        )
         command.set_defaults(function=function)
     return parser
 

@@ -33,6 +33,11 @@ def popularity(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return models.predict_popularity(_feature_table(spark, data_dir), models.QUICK_SIZES).deliver(output)
 
 
+def popularity_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features tell the most about a post's popularity."""
+    return models.predict_popularity(_feature_table(spark, data_dir), models.QUICK_SIZES).reports["importances"]
+
+
 def regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each post's predicted later score and number of comments."""
     return models.predict_counts(_feature_table(spark, data_dir), models.QUICK_SIZES).deliver(output)
@@ -41,7 +46,9 @@ def regression(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def emotion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dominant emotion of each post's comments, and its prediction from the post alone."""
     examples = emotion_examples(read_table(spark, data_dir, "tweets"))
-    table, scorer = run_together(spark, [partial(_feature_table, spark, data_dir), partial(train_emotion_scorer, examples)])
+    table, scorer = run_together(
+        spark, [partial(_feature_table, spark, data_dir), partial(train_emotion_scorer, examples)]
+    )
     emotions = comment_emotions(archived_records(spark, data_dir, COMMENT, ["post_id", "body"]), scorer)
     return models.predict_emotion(table, emotions, models.QUICK_SIZES).deliver(output).fillna(0, ["comment_count"])
 
@@ -49,6 +56,10 @@ def emotion(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
 def train_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The held-out figures of all four models, trained on the lake with text and image features."""
     output = output or scratch_folder(spark, "engagement")
-    _, scorers = run_together(spark, [partial(stream_to_lake, spark, data_dir, output), partial(trained_scorers, spark, data_dir)])
-    responses, lexicon = spread(read_table(spark, data_dir, "image_responses")), read_table(spark, data_dir, "word_lexicon")
+    _, scorers = run_together(
+        spark, [partial(stream_to_lake, spark, data_dir, output), partial(trained_scorers, spark, data_dir)]
+    )
+    responses, lexicon = (
+        spread(read_table(spark, data_dir, "image_responses")), read_table(spark, data_dir, "word_lexicon")
+    )
     return study.train_all(lake_root(output), responses, lexicon, scorers, models.QUICK_SIZES).deliver(output)

@@ -57,7 +57,9 @@ class CommentBackfill:
         earliest = dedup_by_key(successful(fetches, "thread"), ["post_id"], ["fetched_at", "fetch_id"])
         threads = checkpoint(attach_posts(self._ledger.pending(earliest), first_posts(post_messages)))
         comments = raw_messages(flatten_comments(threads, moment), COMMENT, ["comment_no"])
-        updates = raw_messages(threads.withColumns({"updated_at": iso_text("fetched_at"), "arrived_at": moment}), UPDATE)
+        updates = raw_messages(
+            threads.withColumns({"updated_at": iso_text("fetched_at"), "arrived_at": moment}), UPDATE
+        )
 
         comment_count = or_default(F.sum(F.array_size(F.array_compact("comments"))), 0)
         summary = threads.agg(F.count("*").alias("posts"), comment_count.alias("comments")).withColumn("ran_at", moment)

@@ -1,7 +1,7 @@
 """Joins between clean posts, comments and updates, from the lake or straight from the messages.
 
 Only non-empty ids match. Repeated records stay, so they multiply rows. One post may have a large share of all
-comments or copies, so the joins are salted.
+comments, updates or copies, so the joins are salted on both sides.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from emberline.operators.joins import join_with_suffixes, salted_join
 from emberline.operators.rows import dedup_by_key
+from emberline.sources.lake import RECORD_NO
+from emberline.streaming.brokers import MESSAGE_ID
 
 UPDATED_METRICS = ("updated_score", "updated_num_comments", "updated_upvote_ratio", "score_growth")
 POST_CONTEXT = {
@@ -21,24 +23,31 @@ POST_CONTEXT = {
 }
 
 
-def _usable(id_column: str) -> Column:
-    return F.nullif(id_column, F.lit(""))
+def _copy_no(records: DataFrame) -> Column:
+    """A number that tells exact copies apart, from their place in the lake or on the broker."""
+    place = [name for name in (RECORD_NO, *MESSAGE_ID) if name in records.columns]
+    return F.xxhash64(*(place or records.columns)).alias("_copy_no")
+
+
+def _attach(records: DataFrame, key: str, others: DataFrame, attached: list[Column]) -> DataFrame:
+    narrow = others.select(F.nullif("id", F.lit("")).alias("_other_id"), _copy_no(others), *attached)
+    joined = salted_join(records, narrow, key, "_other_id", "left", [_copy_no(records)], ["_copy_no"])
+    return joined.drop("_other_id", "_copy_no")
 
 
 def posts_with_updates(posts: DataFrame, updates: DataFrame, latest_only: bool = False) -> DataFrame:
     """Every post with the metrics of each of its updates, or of just the latest; null metrics if it has none."""
     if latest_only:
         updates = dedup_by_key(updates, ["id"], [F.desc(name) for name in ("updated_at", *UPDATED_METRICS)])
-    metrics = updates.select(F.col("id").alias("_updated_id"), *UPDATED_METRICS)
-    return salted_join(posts, metrics, _usable("id"), _usable("_updated_id"), "left").drop("_updated_id")
+    return _attach(posts, "id", updates, [F.col(name) for name in UPDATED_METRICS])
 
 
 def comments_with_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """Every comment with its post's id, title, score, community and media; null if the post is unknown."""
-    context = posts.select(*(F.col(name).alias(renamed) for name, renamed in POST_CONTEXT.items()))
-    return salted_join(comments, context, _usable("post_id"), _usable("p_id"), "left")
+    return _attach(comments, "post_id", posts, [F.col(name).alias(renamed) for name, renamed in POST_CONTEXT.items()])
 
 
 def comments_and_posts(comments: DataFrame, posts: DataFrame) -> DataFrame:
     """The inner join with all columns of both sides; shared names end in ``_comment`` and ``_post``."""
-    return join_with_suffixes(comments.where(F.col("post_id") != ""), posts, "post_id", "id", ("_comment", "_post"))
+    comments, posts = (side.select("*", _copy_no(side)) for side in (comments, posts.where(F.col("id") != "")))
+    return join_with_suffixes(comments, posts, "post_id", "id", ("_comment", "_post"), "_copy_no")

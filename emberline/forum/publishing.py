@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.forum.records import DELETED_AUTHOR, POST, Kind, schema_of, sent_fields
+from emberline.forum.records import DELETED_AUTHOR, Kind, schema_of, sent_fields
 from emberline.functions.columns import ColumnOrName, first_match, or_default
 from emberline.functions.payloads import json_encode
 from emberline.functions.text import contains_any
@@ -44,7 +44,12 @@ def image_urls(hosts: Sequence[str] = IMAGE_HOSTS) -> Column:
 def flatten_posts(fetches: DataFrame, site: str = SITE, hosts: Sequence[str] = IMAGE_HOSTS) -> DataFrame:
     """One raw post record per successful listing fetch, timed by that fetch."""
     has_media = F.size("image_urls") > 0
-    media_types = {"gallery": F.col("is_gallery"), "video": F.col("is_video"), "image": has_media, "text": F.col("is_self")}
+    media_types = {
+        "gallery": F.col("is_gallery"),
+        "video": F.col("is_video"),
+        "image": has_media,
+        "text": F.col("is_self"),
+    }
     return successful(fetches, "listing").withColumn("image_urls", image_urls(hosts)).withColumns(
         {
             "id": F.col("post_id"),

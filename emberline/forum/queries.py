@@ -3,6 +3,9 @@
 The streaming ones keep their progress in ``output``: with the same folder again they read only new files.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,11 @@ from emberline.forum.archive import archived_records
 from emberline.forum.lake import read_records
 from emberline.forum.records import COMMENT, KINDS, POST, RAW_TOPICS, UPDATE, Kind, clean_records
 from emberline.forum.routing import REJECTED_TOPIC, typed_records
+from emberline.plans.concurrency import run_together
 from emberline.plans.lineage import checkpoint, scratch_folder
 from emberline.sources.lake import folder_of_record
 from emberline.sources.tables import SCHEMAS, read_table, table_path
-from emberline.streaming.brokers import ARRIVAL_ORDER, FolderBroker, archived_broker
+from emberline.streaming.brokers import MESSAGE_ID, FolderBroker, archived_broker
 from emberline.streaming.running import await_all, drain, stream_parquet
 
 
@@ -107,18 +111,37 @@ def metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.metric_updates(_first_posts(spark, data_dir), read_table(spark, data_dir, "post_fetches"))
 
 
+def backfill_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the comment backfill once more, and give its number of runs and its totals of posts and comments."""
+    return jobs.backfill_comments(spark, data_dir, output or scratch_folder(spark, "backfill")).drop("last_run_at")
+
+
+def _parsed_once(spark: SparkSession, data_dir: str, fields: Mapping[Kind, Sequence[str]]) -> list[DataFrame]:
+    """The sides of a join, checkpointed because a salted join also reads each to find its hot keys."""
+    sides = (archived_records(spark, data_dir, kind, names).drop("arrived_at") for kind, names in fields.items())
+    return run_together(spark, [partial(checkpoint, side) for side in sides])
+
+
+def _posts_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    fields = {POST: ["id", "score", "num_comments"], UPDATE: ["id", "updated_at", *joins.UPDATED_METRICS]}
+    return _parsed_once(spark, data_dir, fields)
+
+
 def posts_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts joined with their later metrics."""
-    posts = checkpoint(archived_records(spark, data_dir, POST, ["id", "score", "num_comments"]))
-    updates = archived_records(spark, data_dir, UPDATE, ["id", *joins.UPDATED_METRICS])
-    return joins.posts_with_updates(posts, updates).drop(*ARRIVAL_ORDER)
+    """Posts joined with each of their later metrics."""
+    return joins.posts_with_updates(*_posts_and_updates(spark, data_dir)).drop(*MESSAGE_ID)
+
+
+def posts_with_latest_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with just their most recent metrics."""
+    return joins.posts_with_updates(*_posts_and_updates(spark, data_dir), latest_only=True).drop(*MESSAGE_ID)
 
 
 def comments_with_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments with their post's title, score, community and media type."""
-    comments = checkpoint(archived_records(spark, data_dir, COMMENT, ["id", "post_id", "score"]))
-    joined = joins.comments_with_posts(comments, archived_records(spark, data_dir, POST, list(joins.POST_CONTEXT)))
-    return joined.drop(*ARRIVAL_ORDER).withColumnsRenamed({"id": "comment_id", "score": "comment_score"})
+    sides = _parsed_once(spark, data_dir, {COMMENT: ["id", "post_id", "score"], POST: list(joins.POST_CONTEXT)})
+    joined = joins.comments_with_posts(*sides)
+    return joined.drop(*MESSAGE_ID).withColumnsRenamed({"id": "comment_id", "score": "comment_score"})
 
 
 def lake_threads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,5 +149,5 @@ def lake_threads(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or scratch_folder(spark, "forum")
     stream_to_lake(spark, data_dir, output)
     comments, posts = (read_records(spark, jobs.lake_root(output), kind) for kind in (COMMENT, POST))
-    shared = ("id", "author", "score")
-    return joins.comments_and_posts(comments.select(*shared, "post_id", "ingested_at"), posts.select(*shared)).drop("ingested_at")
+    shown = ("id_comment", "author_comment", "score_comment", "post_id", "id_post", "author_post", "score_post")
+    return joins.comments_and_posts(comments, posts).select(*shown)

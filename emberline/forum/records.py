@@ -123,7 +123,9 @@ def decode(messages: DataFrame, fields: Sequence[str], verbatim: Sequence[str] =
     The ``verbatim`` fields are added too, as the text that was sent or else null.
     """
     readers = {name: _field(name).reader for name in sent_fields(fields)}
-    record = payloads.json_decode(payloads.utf8_text("payload"), readers | dict.fromkeys(["content_type", *verbatim], payloads.TEXT))
+    record = payloads.json_decode(
+        payloads.utf8_text("payload"), readers | dict.fromkeys(["content_type", *verbatim], payloads.TEXT)
+    )
     is_object = F.col("record").isNotNull().alias("is_object")
     return evaluate_once(messages, record=record).select(*messages.columns, is_object, "record.*")
 

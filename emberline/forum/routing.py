@@ -26,7 +26,9 @@ def clean_and_route(messages: DataFrame) -> DataFrame:
     cleaned = tidy(_with_route(decode(messages, fields)), fields)
     is_rejected = F.col("route") == REJECTED_TOPIC
     reason = first_match({"undecodable": ~F.col("is_object"), "unknown_kind": is_rejected})
-    encoded = (F.when(F.col("content_type") == kind.content_type, json_encode(F.struct(*kind.fields))) for kind in KINDS)
+    encoded = (
+        F.when(F.col("content_type") == kind.content_type, json_encode(F.struct(*kind.fields))) for kind in KINDS
+    )
     return outgoing(
         cleaned.withColumn("reject_reason", reason),
         topic=F.col("route"),

@@ -12,7 +12,8 @@ FROM ({DECODED_MESSAGES}) WHERE topic IN ('posts', 'comments', 'updates')
 
 PUBLISH_POSTS = r"""
 WITH found AS (
-    SELECT *, CASE WHEN regexp_matches(url, '(?i:\.(jpg|jpeg|png|gif|webp|bmp)$)|(img\.forum|i\.pics|preview\.forum)\.example')
+    SELECT *, CASE WHEN regexp_matches(url, '(?i)\.(jpg|jpeg|png|gif|webp|bmp)$')
+                     OR regexp_matches(url, '(img\.forum|i\.pics|preview\.forum)\.example')
                    THEN [url] ELSE [] END
               || coalesce([replace(coalesce(nullif(g.u, ''), g.gif), '&amp;', '&') FOR g IN gallery
                            IF is_gallery AND g.status = 'valid' AND coalesce(nullif(g.u, ''), g.gif) <> ''], []) AS own,
@@ -79,12 +80,29 @@ SELECT fetch_id, post_id, {integer_field("score")} AS original_score,
 FROM post_fetches JOIN ({FIRST_POSTS}) ON post_id = id WHERE fetch_kind = 'thread' AND status = 200
 """
 
+BACKFILL_TOTALS = f"""
+SELECT 1::BIGINT AS runs, count(*) AS posts, coalesce(sum(list_count(comments)), 0)::BIGINT AS comments
+FROM (SELECT comments FROM post_fetches JOIN ({FIRST_POSTS}) ON post_id = id
+      WHERE fetch_kind = 'thread' AND status = 200
+      QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at, fetch_id) = 1)
+"""
+
 POSTS_WITH_UPDATES = f"""
 SELECT p.id, {integer_field("score")} AS score, {integer_field("num_comments")} AS num_comments,
        updated_score, updated_num_comments, updated_upvote_ratio, score_growth
 FROM ({FORUM_MESSAGES}) AS p LEFT JOIN ({UPDATES_CLEAN}) AS u ON nullif(p.id, '') = u.id WHERE kind = 'post'
 """
 
+POSTS_WITH_LATEST_UPDATE = f"""
+WITH latest AS (
+    SELECT u.* FROM ({UPDATES_CLEAN}) AS u JOIN ({FORUM_MESSAGES}) USING (topic, partition_no, offset_no)
+    QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY {text_field("updated_at")} DESC, updated_score DESC,
+                               updated_num_comments DESC, updated_upvote_ratio DESC, score_growth DESC) = 1)
+SELECT p.id, {integer_field("score")} AS score, {integer_field("num_comments")} AS num_comments,
+       updated_score, updated_num_comments, updated_upvote_ratio, score_growth
+FROM ({FORUM_MESSAGES}) AS p LEFT JOIN latest ON nullif(p.id, '') = latest.id WHERE kind = 'post'
+"""
+
 LAKE_THREADS = f"""
 WITH records AS (
     SELECT kind, id, coalesce(nullif(nullif({text_field("author")}, ''), 'None'), '[deleted]') AS author,

@@ -63,17 +63,24 @@ def classify_by_colour(images: DataFrame, key: str, k: int = 5) -> Study:
 
     unreadable = split.where(~F.col("readable")).drop("colours")
     scored = model.with_probabilities(vectors).drop("colours").unionByName(unreadable, allowMissingColumns=True)
-    ranked = scored.withColumn("top_labels", top_labels("probabilities", model.labels, k).cast("array<string>")).withColumns(
+    likeliest = top_labels("probabilities", model.labels, k).cast("array<string>")
+    ranked = scored.withColumn("top_labels", likeliest).withColumns(
         {
             "predicted_label": or_default(F.get("top_labels", 0), UNREADABLE_LABEL),
             "confidence": or_default(F.array_max("probabilities"), 0.0),
         }
     )
     rows = ranked.select(key, "readable", "held_out", "predicted_label", "confidence", "top_labels")
-    return Study(rows, {"held_out_scores": classification_metrics(held_out_rows(ranked), "label", "predicted_label")}, {"colours": model})
+    return Study(
+        rows,
+        {"held_out_scores": classification_metrics(held_out_rows(ranked), "label", "predicted_label")},
+        {"colours": model},
+    )
 
 
-def classify_with_network(images: DataFrame, load_network: NetworkLoader, labels: Sequence[str], k: int = 5) -> DataFrame:
+def classify_with_network(
+    images: DataFrame, load_network: NetworkLoader, labels: Sequence[str], k: int = 5
+) -> DataFrame:
     """Label images with a caller's network that returns one logit per label. Unreadable ones are labelled ``error``."""
     scored = images.withColumn("_logits", from_network(load_network, "array<double>")).drop("body")
     return rank_classes(scored, "_logits", labels, UNREADABLE_LABEL, k)

@@ -21,10 +21,14 @@ def _images(spark: SparkSession, data_dir: str) -> DataFrame:
 def store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Where each post's images were stored. The posts, with their paths as a JSON list, are written next to them."""
     output = output or scratch_folder(spark, "image-store")
-    posts = store_images(archived_records(spark, data_dir, POST), read_table(spark, data_dir, "image_responses"), output)
+    posts = store_images(
+        archived_records(spark, data_dir, POST), read_table(spark, data_dir, "image_responses"), output
+    )
     ILLUSTRATED_POSTS.append(posts, output, "arrived_at")
     paths = F.array_join("image_paths", " ").alias("image_paths")
-    return posts.select(*MESSAGE_ID, or_default("id", "unknown").alias("post_id"), paths, "stored_count", "stored_bytes")
+    return posts.select(
+        *MESSAGE_ID, or_default("id", "unknown").alias("post_id"), paths, "stored_count", "stored_bytes"
+    )
 
 
 def pixel_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ wanted AS (SELECT topic, partition_no, offset_no, unnest(urls) AS url, generate_
            FROM (SELECT *, j ->> '$.image_urls[*]' AS urls FROM posts)),
 downloads AS (
     SELECT url, octet_length(body) AS size,
-           CASE WHEN contains(content_type, 'image/jpeg') THEN '.jpg' WHEN contains(content_type, 'image/png') THEN '.png'
-                WHEN contains(content_type, 'image/gif') THEN '.gif' WHEN contains(content_type, 'image/webp') THEN '.webp'
+           CASE WHEN contains(content_type, 'image/jpeg') THEN '.jpg'
+                WHEN contains(content_type, 'image/png') THEN '.png'
+                WHEN contains(content_type, 'image/gif') THEN '.gif'
+                WHEN contains(content_type, 'image/webp') THEN '.webp'
                 WHEN contains(content_type, 'image/bmp') THEN '.bmp'
                 ELSE coalesce(nullif(regexp_extract(lower(split_part(url, '?', 1)), '\.(jpe?g|png|gif|webp|bmp)$'), ''),
                               '.jpg') END AS extension
@@ -27,8 +29,8 @@ downloads AS (
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) = 1
         AND status = 200 AND body IS NOT NULL AND regexp_matches(content_type, 'image|octet-stream'))
 SELECT topic, partition_no, offset_no, post_id,
-       coalesce(string_agg(strftime(arrived_at, 'images/year=%Y/month=%m/day=%d/') || post_id || '_' || image_no || extension,
-                           ' ' ORDER BY image_no), '') AS image_paths,
+       coalesce(string_agg(strftime(arrived_at, 'images/year=%Y/month=%m/day=%d/')
+                           || post_id || '_' || image_no || extension, ' ' ORDER BY image_no), '') AS image_paths,
        count(size)::INT AS stored_count, coalesce(sum(size), 0)::BIGINT AS stored_bytes
 FROM posts LEFT JOIN (wanted JOIN downloads USING (url)) USING (topic, partition_no, offset_no)
 GROUP BY ALL

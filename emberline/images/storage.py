@@ -17,7 +17,9 @@ from emberline.sources.lake import Dataset
 from emberline.sources.sinks import write_files
 from emberline.streaming.brokers import ARRIVAL_ORDER, MESSAGE_ID
 
-ILLUSTRATED_POSTS = Dataset("illustrated_posts", StructType([*dataset_of(POST).schema, StructField("image_paths", StringType())]))
+ILLUSTRATED_POSTS = Dataset(
+    "illustrated_posts", StructType([*dataset_of(POST).schema, StructField("image_paths", StringType())])
+)
 
 # The file ending for each media type.
 MEDIA_TYPES = {"jpg": "image/jpeg", "png": "image/png", "gif": "image/gif", "webp": "image/webp", "bmp": "image/bmp"}
@@ -33,15 +35,23 @@ def _extension() -> Column:
 
 def _file_stem(post_id: Column) -> Column:
     """Ids come from outside. One that could not be part of a single file name is replaced by its hash."""
-    return F.when(post_id.rlike(r"[/\\\x00]") | (F.octet_length(post_id) > 200), F.sha2(post_id, 256)).otherwise(post_id)
+    return F.when(
+        post_id.rlike(r"[/\\\x00]") | (F.octet_length(post_id) > 200), F.sha2(post_id, 256)
+    ).otherwise(post_id)
 
 
 def usable_downloads(responses: DataFrame) -> DataFrame:
     """The latest response for each URL, if it delivered an image. Only sizes are shuffled, not bodies."""
-    sized = responses.select("url", "response_id", "fetched_at", "status", "content_type", F.length("body").alias("size"))
+    sized = responses.select(
+        "url", "response_id", "fetched_at", "status", "content_type", F.length("body").alias("size")
+    )
     latest = dedup_by_key(sized, ["url"], [F.desc("fetched_at"), F.desc("response_id")])
-    is_image = (F.col("status") == 200) & F.col("size").isNotNull() & contains_any("content_type", ["image", "octet-stream"])
-    return latest.where(is_image).select("url", F.col("response_id").alias("download_id"), "size", _extension().alias("extension"))
+    is_image = (
+        (F.col("status") == 200) & F.col("size").isNotNull() & contains_any("content_type", ["image", "octet-stream"])
+    )
+    return latest.where(is_image).select(
+        "url", F.col("response_id").alias("download_id"), "size", _extension().alias("extension")
+    )
 
 
 def plan_files(posts: DataFrame, responses: DataFrame) -> DataFrame:
@@ -63,7 +73,12 @@ def store_images(posts: DataFrame, responses: DataFrame, root: str) -> DataFrame
     files = checkpoint(plan_files(posts, responses))
     targets = dedup_by_key(files, ["path"], [F.desc(name) for name in ARRIVAL_ORDER]).select("path", "download_id")
     bodies = responses.where(F.col("status") == 200).select("response_id", "body")
-    write_files(salted_join(targets, bodies, "download_id", "response_id", rows_per_slice=_FILES_PER_SLICE), "path", "body", root)
+    write_files(
+        salted_join(targets, bodies, "download_id", "response_id", rows_per_slice=_FILES_PER_SLICE),
+        "path",
+        "body",
+        root,
+    )
 
     per_post = files.groupBy(*MESSAGE_ID).agg(
         F.sort_array(F.collect_list(F.struct("image_no", "path")))["path"].alias("image_paths"),

@@ -62,7 +62,7 @@ def overview(lines: DataFrame) -> DataFrame:
 
 
 def time_level_counts(searched: DataFrame) -> DataFrame:
-    """Lines per minute or hour and level. Level ``ALL`` counts every line with a time, whether it has a level or not."""
+    """Lines per minute or hour and level. Level ``ALL`` counts every line with a time, with or without a level."""
     views = [record(minute="log_minute", log_level=F.lit("ALL")), record(minute="level_minute", log_level="log_level")]
     counts = _count(searched, "log_minute", "level_minute", "log_level").select(fan_out(views), "line_count")
     return _roll_up(counts, {"minute": "minute", "hour": _hour("minute")}, ["log_level"])

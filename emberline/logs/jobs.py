@@ -39,7 +39,9 @@ def count_every_line(spark: SparkSession, source: str, output: str, overwrite: b
     return _write_listings(table, orders, "colon", output, overwrite)
 
 
-def count_by_calendar(spark: SparkSession, source: str, output: str, overwrite: bool = False, year: int = 2023) -> DataFrame:
+def count_by_calendar(
+    spark: SparkSession, source: str, output: str, overwrite: bool = False, year: int = 2023
+) -> DataFrame:
     """Count lines per calendar minute, hour and level, and list the minutes and hours in time order."""
     table = counts.dated_counts(parsing.parse_dated(scan_text(spark, source)), year)
     return _write_listings(table, {"minute": "bucket", "hour": "bucket"}, "tuple", output, overwrite)

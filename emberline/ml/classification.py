@@ -24,13 +24,8 @@ MAX_CLASSES = 1_000
 
 _CLASS_NO = "_class_no"
 _PROBABILITY = "_probability"
-_COLUMNS = {
-    "featuresCol": FEATURES,
-    "labelCol": _CLASS_NO,
-    "rawPredictionCol": "_margin",
-    "probabilityCol": _PROBABILITY,
-    "predictionCol": "_prediction",
-}
+_OUTPUTS = {"rawPredictionCol": "_margin", "probabilityCol": _PROBABILITY, "predictionCol": "_prediction"}
+_COLUMNS = {"featuresCol": FEATURES, "labelCol": _CLASS_NO, **_OUTPUTS}
 
 # Takes the training table and the number of classes, and returns the fitted stages that add the probabilities.
 Learner = Callable[[DataFrame, int], list[Transformer]]
@@ -46,14 +41,16 @@ def logistic(max_iterations: int = 100, c: float | None = None) -> Learner:
 
     def fit(table: DataFrame, classes: int) -> list[Transformer]:
         penalty = {} if c is None else {"regParam": 1 / (c * table.count()), "standardization": False}
-        return [LogisticRegression(maxIter=max_iterations, family="multinomial", **penalty, **_COLUMNS).fit(table)]
+        estimator = LogisticRegression(maxIter=max_iterations, tol=1e-4, family="multinomial", **penalty, **_COLUMNS)
+        return [estimator.fit(table)]
 
     return fit
 
 
 def forest(trees: int = 50, depth: int = 5, seed: int = DEFAULT_SEED) -> Learner:
     """A random forest."""
-    return lambda table, classes: [RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, **_COLUMNS).fit(table)]
+    settings = {"numTrees": trees, "maxDepth": depth, "seed": seed}
+    return lambda table, classes: [RandomForestClassifier(**settings, **_COLUMNS).fit(table)]
 
 
 def boosting(iterations: int = 150, depth: int = 8, rate: float = 0.1, seed: int = DEFAULT_SEED) -> Learner:
@@ -63,10 +60,10 @@ def boosting(iterations: int = 150, depth: int = 8, rate: float = 0.1, seed: int
     """
 
     def fit_member(table: DataFrame, class_no: int) -> Transformer:
-        outputs = {name: f"{_COLUMNS[name]}_{class_no}" for name in ("rawPredictionCol", "probabilityCol", "predictionCol")}
         booster = GBTClassifier(featuresCol=FEATURES, maxIter=iterations, maxDepth=depth, stepSize=rate, seed=seed)
         against_rest = table.select(FEATURES, (F.col(_CLASS_NO) == class_no).cast("double").alias("label"))
-        return booster.fit(against_rest, {booster.getParam(name): column for name, column in outputs.items()})
+        own_outputs = {booster.getParam(name): f"{column}_{class_no}" for name, column in _OUTPUTS.items()}
+        return booster.fit(against_rest, own_outputs)
 
     def fit(table: DataFrame, classes: int) -> list[Transformer]:
         members = run_together(table.sparkSession, [partial(fit_member, table, number) for number in range(classes)])
@@ -124,7 +121,8 @@ def fit_classifiers(
     """
     train = train.where(F.col(label).isNotNull())
     label_type = train.schema[label].dataType.simpleString()
-    labels = tuple(sorted(row[0] for row in train.select(label).distinct().limit(MAX_CLASSES + 1).collect()))
+    class_sizes = dict(train.groupBy(label).count().take(MAX_CLASSES + 1))
+    labels = tuple(sorted(class_sizes))
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
     if len(labels) < 2:
@@ -132,7 +130,8 @@ def fit_classifiers(
 
     features = Pipeline(stages=list(feature_stages)).fit(train)
     class_no = (F.array_position(F.lit(list(labels)), F.col(label)) - 1).cast("double")
-    table = stable_layout(features.transform(train).select(*keys, FEATURES, class_no.alias(_CLASS_NO)), keys)
+    vectors = features.transform(train).select(*keys, FEATURES, class_no.alias(_CLASS_NO))
+    table = stable_layout(vectors, keys, sum(class_sizes.values()))
     models = run_together(train.sparkSession, [partial(fit, table, len(labels)) for fit in learners.values()])
     return {name: Classifier(labels, (*features.stages, *model), label_type) for name, model in zip(learners, models)}
 

@@ -41,7 +41,9 @@ class Factors:
 
     def recommend_products(self, k: int = 10, users: DataFrame | None = None) -> DataFrame:
         """The ``k`` best-scored products of every user, or of those in ``users``. Seen products are not excluded."""
-        seekers = self.users if users is None else self.users.join(users.select("user_id").toDF("id"), "id", "left_semi")
+        seekers = (
+            self.users if users is None else self.users.join(users.select("user_id").toDF("id"), "id", "left_semi")
+        )
         return top_matches(seekers, self.products, self.rank, k).toDF("user_id", "place", "product_id", "score")
 
     def recommend_users(self, k: int = 10) -> DataFrame:
@@ -58,7 +60,9 @@ class Factors:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Factors":
-        users, products = (spark.read.schema(_VECTORS_SCHEMA).parquet(f"{path}/{side}") for side in ("users", "products"))
+        users, products = (
+            spark.read.schema(_VECTORS_SCHEMA).parquet(f"{path}/{side}") for side in ("users", "products")
+        )
         return cls(users, products, max((len(row.vector) for row in users.take(1)), default=1))
 
 
@@ -73,17 +77,19 @@ def fit_factors(
 ) -> Factors:
     """Factorise rows of ``user_id``, ``product_id`` and ``rating``, as stated ratings or as implicit feedback.
 
+    ``ratings`` is read several times, so checkpoint it first if it is costly.
+
     MLlib takes 32-bit ids. Ids are numbered densely for it rather than hashed, so no two of them ever merge.
     """
     spark = ratings.sparkSession
-    ratings = checkpoint(ratings.select(*_SIDES, "rating"))
+    ratings = ratings.select(*_SIDES, "rating")
     numberings = run_together(spark, [partial(dense_codes, ratings, key, f"{key}_no") for key in _SIDES])
     # Feedback of weight 0 is the same as none, but it makes MLlib's equations singular for an id that has no other.
     numbered = ratings.where(F.col("rating") != 0) if implicit else ratings
+    total = numbered.count()
     for key, numbering in zip(_SIDES, numberings):
-        numbered = checkpoint(join_lookup(numbered, numbering, key))
+        numbered = join_lookup(numbered, numbering, key)
 
-    total = numbered.count()
     blocks = task_count(spark, total, _MIN_RATINGS_PER_BLOCK)
     estimator = ALS(
         userCol="user_id_no",

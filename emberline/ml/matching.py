@@ -25,7 +25,9 @@ _CANDIDATES_PER_STEP = 1_024
 _LISTS_SCHEMA = "id bigint, vector array<float>, match_id array<bigint>, score array<double>"
 
 
-def top_matches(seekers: DataFrame, candidates: DataFrame, width: int, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def top_matches(
+    seekers: DataFrame, candidates: DataFrame, width: int, k: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For each seeker ``id``, its ``k`` best candidates as ``place``, ``match_id`` and ``score``.
 
     Both tables have ``id bigint`` and ``vector array<float>``. The ``block_size`` longest candidates are broadcast.
@@ -33,26 +35,31 @@ def top_matches(seekers: DataFrame, candidates: DataFrame, width: int, k: int, b
     that could still improve its list.
     """
     block_size = max(block_size, k)
-    by_length = [F.desc(squared_length("vector")), "id"]
-    longest = candidates.orderBy(*by_length).limit(block_size + 1).toArrow()
-    head = seekers.sparkSession.sparkContext.broadcast(_longest_first(longest.slice(0, block_size), width))
-
-    def search_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_lists(batch, *head.value, k).to_batches()
-
-    lists = seekers.select("id", "vector").mapInArrow(search_head, _LISTS_SCHEMA)
-    if longest.num_rows <= block_size:
-        listed = lists.select("id", F.posexplode(F.arrays_zip("match_id", "score")))
+    if candidates.count() <= block_size:
+        listed = _search_first_block(seekers, candidates, width, k).select(
+            "id", F.posexplode(F.arrays_zip("match_id", "score"))
+        )
         return listed.select("id", (F.col("pos") + 1).alias("place"), "col.match_id", "col.score")
 
-    lists = checkpoint(lists)
-    blocks = with_position(candidates, by_length).withColumn("block", F.floor(F.col("position") / block_size))
+    by_length = with_position(candidates, [F.desc(squared_length("vector")), "id"])
+    blocks = by_length.withColumn("block", F.floor(F.col("position") / block_size))
+    lists = checkpoint(_search_first_block(seekers, blocks.where(F.col("block") == 0), width, k))
     found = lists.unionByName(_search_blocks(lists, blocks.where(F.col("block") > 0), width, k, block_size))
     entries = found.select("id", F.inline(F.arrays_zip("match_id", "score")))
     return top_n_per_group(entries, ["id"], [F.desc("score"), "match_id"], k).select("id", "place", "match_id", "score")
 
 
+def _search_first_block(seekers: DataFrame, block: DataFrame, width: int, k: int) -> DataFrame:
+    """Broadcast one block of candidates, and list each seeker's best among them where the seeker lies."""
+    shared = seekers.sparkSession.sparkContext.broadcast(_longest_first(block.select("id", "vector").toArrow(), width))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _best_lists(batch, *shared.value, k).to_batches()
+
+    return seekers.select("id", "vector").mapInArrow(search, _LISTS_SCHEMA)
+
+
 def _search_blocks(lists: DataFrame, blocks: DataFrame, width: int, k: int, block_size: int) -> DataFrame:
     """Search each block for the seekers that it could serve, about ``block_size`` seekers to a task."""
     reaches = blocks.groupBy("block").agg(F.sqrt(F.max(squared_length("vector"))).alias("reach"))
@@ -66,8 +73,12 @@ def _search_blocks(lists: DataFrame, blocks: DataFrame, width: int, k: int, bloc
     promising = F.filter("reaches", lambda block: block["reach"] * F.col("length") > F.col("to_beat"))
     visits = unsettled.select("id", "vector", F.explode(promising["block"]).alias("block"))
 
-    slices = broadcast_if_small(checkpoint(visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("slices"))))
-    dealt = visits.join(slices, "block").select("block", F.pmod(F.xxhash64("id"), "slices").alias("slice"), "id", "vector")
+    slices = broadcast_if_small(
+        checkpoint(visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("slices")))
+    )
+    dealt = visits.join(slices, "block").select(
+        "block", F.pmod(F.xxhash64("id"), "slices").alias("slice"), "id", "vector"
+    )
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     copied = blocks.join(slices, "block").select("block", every_slice, "id", "vector")
 

@@ -4,11 +4,11 @@ A metric that is undefined for lack of rows or variance is null.
 """
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, Literal
 
 import numpy as np
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ColumnOrName, as_column, fan_out, record
@@ -61,20 +61,23 @@ def class_report(df: DataFrame, truth: ColumnOrName, predicted: ColumnOrName, by
 
 
 def classification_metrics(
-    df: DataFrame, truth: ColumnOrName, predicted: ColumnOrName, by: Sequence[str] = ()
+    df: DataFrame,
+    truth: ColumnOrName,
+    predicted: ColumnOrName,
+    by: Sequence[str] = (),
+    average: Literal["weighted", "macro"] = "weighted",
 ) -> DataFrame:
-    """``accuracy``, and precision, recall and F1 weighted by the size of each true class."""
-    figures = {
-        "accuracy": "class_recall",
-        "weighted_precision": "class_precision",
-        "weighted_recall": "class_recall",
-        "weighted_f1": "class_f1",
-    }
-    weighted = (
-        F.try_divide(F.sum(F.col(figure) * F.col("support")), F.sum("support")).alias(name)
-        for name, figure in figures.items()
-    )
-    return class_report(df, truth, predicted, by).groupBy(*by).agg(*weighted)
+    """``accuracy``, and precision, recall and F1 averaged by true class size (``weighted_``) or evenly (``macro_``).
+
+    A class that is predicted but never true counts in the even average.
+    """
+
+    def by_size(figure: str) -> Column:
+        return F.try_divide(F.sum(F.col(figure) * F.col("support")), F.sum("support"))
+
+    mean = by_size if average == "weighted" else F.avg
+    means = (mean(f"class_{name}").alias(f"{average}_{name}") for name in ("precision", "recall", "f1"))
+    return class_report(df, truth, predicted, by).groupBy(*by).agg(by_size("class_recall").alias("accuracy"), *means)
 
 
 def roc_auc(df: DataFrame, is_positive: ColumnOrName, score: ColumnOrName) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.columns import ColumnOrName, as_column, or_default
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 1_000_000
 # Bounds the broadcast list of hot keys. Keys beyond it are joined unsalted, with the same result.
 _MAX_HOT_KEYS = 10_000
@@ -16,7 +16,27 @@ _MAX_HOT_KEYS = 10_000
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it has at most ``max_rows`` rows; a larger one is shuffled as usual."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def _hot_keys(side: DataFrame, rows_per_slice: int, slices: str) -> DataFrame:
+    """The keys that need more than one slice, and how many. The count is pre-aggregated and reads the key alone."""
+    heavy = side.groupBy("_key").count().where(F.col("count") > rows_per_slice)
+    heaviest = heavy.orderBy(F.desc("count"), "_key").limit(_MAX_HOT_KEYS)
+    return F.broadcast(heaviest.select("_key", F.ceil(F.col("count") / rows_per_slice).alias(slices)))
+
+
+def _deal(side: DataFrame, hot: DataFrame, salt: str, spread_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Send each row to one slice of its key. Null keys match nothing, so their rows may go anywhere."""
+    row_hash = F.xxhash64(*spread_by)
+    slice_no = F.when(F.col("_key").isNull(), row_hash).otherwise(F.pmod(row_hash, or_default(salt, 1)))
+    return side.join(hot, "_key", "left").withColumn(salt, slice_no)
+
+
+def _copy(side: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
+    """Send each row to every slice of its key."""
+    marked = side.join(hot, "_key", "left").withColumn(f"{salt}_copied", F.col(salt).isNotNull())
+    return marked.withColumn(salt, F.explode(F.sequence(F.lit(0), or_default(salt, 1) - 1)))
 
 
 def salted_join(
@@ -26,29 +46,32 @@ def salted_join(
     right_key: ColumnOrName,
     how: Literal["inner", "left"] = "inner",
     spread_by: Sequence[ColumnOrName] | None = None,
+    right_spread_by: Sequence[ColumnOrName] | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """An equi join in which no task receives much more than ``rows_per_slice`` left rows of one key.
+    """An equi join in which no task receives much more than ``rows_per_slice`` rows of one key.
 
-    A pre-aggregated count over the left key column finds the hot keys. Their left rows are dealt out to slices by
-    a hash of ``spread_by`` (all columns by default) and their right rows are copied to every slice. Other keys
-    pay nothing. Left rows with a null key match nothing and are dealt out likewise. Adaptive skew handling alone
-    is not enough, as it does not apply when a side comes straight from an aggregation on the key.
+    The left rows of a hot key are dealt out to slices by a hash of ``spread_by`` (all columns by default), and its
+    right rows are copied to every slice. Other keys are not copied. If the right side can have hot keys too, pass
+    ``right_spread_by`` and the same is done the other way. Adaptive skew handling alone is not enough: it cannot
+    split the right side of a left join, nor any join whose side comes straight from an aggregation on the key.
 
     Both sides keep all their columns, so these must have different names.
     """
-    left = left.withColumn("_key", as_column(left_key))
-    right = right.withColumn("_key", as_column(right_key)).where(F.col("_key").isNotNull())
-    heavy = left.groupBy("_key").count().where(F.col("count") > rows_per_slice)
-    heaviest = heavy.orderBy(F.desc("count"), "_key").limit(_MAX_HOT_KEYS)
-    hot = F.broadcast(heaviest.select("_key", F.ceil(F.col("count") / rows_per_slice).alias("_slices")))
+    columns = left.columns + right.columns
+    keyed_left = left.withColumn("_key", as_column(left_key))
+    keyed_right = right.withColumns({"_key": as_column(right_key), "_matched": F.lit(True)}).dropna(subset="_key")
+
+    hot = _hot_keys(keyed_left, rows_per_slice, "_row")
+    lefts, rights = _deal(keyed_left, hot, "_row", spread_by or left.columns), _copy(keyed_right, hot, "_row")
+    if not right_spread_by:
+        return lefts.join(rights, ["_key", "_row"], how).select(columns)
 
-    slices = or_default("_slices", 1)
-    row_hash = F.xxhash64(*(spread_by or left.columns))
-    salt = F.when(F.col("_key").isNull(), row_hash).otherwise(F.pmod(row_hash, slices))
-    dealt = left.join(hot, "_key", "left").withColumn("_salt", salt).drop("_slices")
-    copied = right.join(hot, "_key", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied.drop("_slices"), ["_key", "_salt"], how).drop("_key", "_salt")
+    hot = _hot_keys(keyed_right, rows_per_slice, "_column")
+    lefts, rights = _copy(lefts, hot, "_column"), _deal(rights, hot, "_column", right_spread_by)
+    # A copied left row has partners for certain, so a slice that happens to be empty must not report it unmatched.
+    joined = lefts.join(rights, ["_key", "_row", "_column"], how)
+    return joined.where(F.col("_matched") | ~F.col("_column_copied")).select(columns)
 
 
 def join_lookup(
@@ -57,25 +80,40 @@ def join_lookup(
     key: str,
     defaults: Mapping[str, Any] | None = None,
     spread_by: Sequence[ColumnOrName] | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Attach the columns of a table with one row per ``key``. ``defaults`` fill in for absent or null values."""
+    """Attach the columns of a narrow table with one row per ``key``. ``defaults`` fill in for absent or null values.
+
+    The table is counted first. A small one is broadcast, so that ``df`` stays where it is; a large one is salted.
+    """
     renamed = attributes.withColumnRenamed(key, "_lookup_key")
-    joined = salted_join(df, renamed, key, "_lookup_key", "left", spread_by).drop("_lookup_key")
-    return joined.withColumns({name: or_default(name, value) for name, value in (defaults or {}).items()})
+    if attributes.count() <= max_broadcast_rows:
+        joined = df.join(F.broadcast(renamed), F.col(key) == F.col("_lookup_key"), "left")
+    else:
+        joined = salted_join(df, renamed, key, "_lookup_key", "left", spread_by)
+    return joined.drop("_lookup_key").withColumns(
+        {name: or_default(name, value) for name, value in (defaults or {}).items()}
+    )
 
 
 def join_with_suffixes(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, suffixes: tuple[str, str]
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, suffixes: tuple[str, str], row_id: str
 ) -> DataFrame:
-    """An inner join in which the names that both sides use get each side's suffix."""
+    """An inner join in which the names that both sides use get each side's suffix.
+
+    ``row_id`` is a column of both sides that tells copies apart, so that hot keys can be spread. It is dropped.
+    """
     shared = set(left.columns) & set(right.columns)
     left_names, right_names = ({name: name + suffix for name in shared} for suffix in suffixes)
-    return salted_join(
+    joined = salted_join(
         left.withColumnsRenamed(left_names),
         right.withColumnsRenamed(right_names),
         left_names.get(left_key, left_key),
         right_names.get(right_key, right_key),
+        spread_by=[left_names[row_id]],
+        right_spread_by=[right_names[row_id]],
     )
+    return joined.drop(left_names[row_id], right_names[row_id])
 
 
 def join_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from emberline.plans.lineage import checkpoint
 
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int, place: str = "place") -> DataFrame:
-    """The first ``k`` rows, numbered from 1. Each task keeps a heap of ``k`` rows, and only the winners are numbered."""
+    """The first ``k`` rows, numbered from 1. Each task keeps a heap of ``k``, and only the winners are numbered."""
     winners = df.orderBy(*order_by).limit(k)
     return winners.select(F.row_number().over(Window.orderBy(*order_by)).alias(place), "*")
 
@@ -55,9 +55,10 @@ def with_weight_before(df: DataFrame, order_by: Sequence[ColumnOrName], weight:
     return summed.select(*df.columns, (F.col("_offset") + F.sum(weight).over(so_far) - F.col(weight)).alias(name))
 
 
-def dense_codes(df: DataFrame, column: str, name: str) -> DataFrame:
-    """The distinct values of a column, numbered from 0 in ascending order."""
-    return with_position(df.select(column).distinct(), [column], name)
+def dense_codes(df: DataFrame, column: str, name: str, commonest_first: bool = False) -> DataFrame:
+    """The distinct values of a column, numbered from 0 in ascending order or by falling frequency."""
+    order = [F.desc("count"), column] if commonest_first else [column]
+    return with_position(df.groupBy(column).count(), order, name).drop("count")
 
 
 def global_ntiles(df: DataFrame, key: str, orders: Mapping[str, Column], tiles: int = 4) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from emberline.functions.columns import ColumnOrName, or_default
 from emberline.functions.numbers import finite_or_null
-from emberline.operators.ranking import top_n_per_group
+from emberline.operators.ranking import top_n_per_group, with_position
+from emberline.plans.lineage import checkpoint
 
 DEFAULT_SEED = 42
 
@@ -68,7 +69,15 @@ def random_draw(keys: Sequence[ColumnOrName], seed: int = DEFAULT_SEED) -> Colum
 def sample_rows(
     df: DataFrame, keys: Sequence[ColumnOrName], fraction: float, seed: int = DEFAULT_SEED, cap: int | None = None
 ) -> DataFrame:
-    """A repeatable Bernoulli sample. Beyond ``cap`` the lowest draws stay, so the sample is still uniform."""
+    """A repeatable Bernoulli sample. Beyond ``cap`` the lowest draws stay, so the sample is still uniform.
+
+    They are found by a range sort, since a plain limit would send up to ``cap`` rows from every task to a single one.
+    """
     draw = random_draw(keys, seed)
     drawn = df.where(draw < fraction)
-    return drawn if cap is None else drawn.orderBy(draw, *keys).limit(cap)
+    if cap is None:
+        return drawn
+    drawn = checkpoint(drawn)
+    if drawn.count() <= cap:
+        return drawn
+    return with_position(drawn, [draw, *keys], "_position").where(F.col("_position") < cap).drop("_position")

@@ -39,12 +39,13 @@ def task_count(spark: SparkSession, rows: int, min_rows_per_task: int = _MIN_ROW
     return max(1, busy_cores, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
-def stable_layout(df: DataFrame, keys: Sequence[str], min_rows_per_task: int = _MIN_ROWS_PER_TASK) -> DataFrame:
+def stable_layout(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """Checkpoint a training table in an order that depends on its unique ``keys`` alone.
 
     MLlib seeds its sampling per partition and position, so this is what makes a seeded fit repeatable, also when
-    a lost partition is read again.
+    a lost partition is read again. Passing the number of ``rows``, if it is known, saves a pass.
     """
-    rows = checkpoint(df)
-    tasks = task_count(df.sparkSession, rows.count(), min_rows_per_task)
-    return checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    if rows is None:
+        df = checkpoint(df)
+        rows = df.count()
+    return checkpoint(df.repartition(task_count(df.sparkSession, rows), *keys).sortWithinPartitions(*keys))

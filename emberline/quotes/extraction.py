@@ -97,11 +97,15 @@ def extract_quotes(pages: DataFrame) -> DataFrame:
     """The quotations on successfully fetched pages: the words as ``summary``, and the author in ``title``."""
     fetched = pages.where((F.col("status") == 200) & F.col("html").isNotNull())
     quotes = extract_records(fetched, "div.quote", {"summary": "span.text", "author": "small.author"})
-    return quotes.select("page_id", "block_no", F.concat(F.lit(TITLE_PREFIX), "author").alias("title"), "summary", "url", "fetched_at")
+    return quotes.select(
+        "page_id", "block_no", F.concat(F.lit(TITLE_PREFIX), "author").alias("title"), "summary", "url", "fetched_at"
+    )
 
 
 def quote_messages(quotes: DataFrame, source: str = "sayings-crawler") -> DataFrame:
     """Quotations as JSON messages without a key, timed by their page's fetch, with page and block as headers."""
-    payload = record(source=F.lit(source), title="title", summary="summary", url="url", timestamp=iso_text("fetched_at"))
+    payload = record(
+        source=F.lit(source), title="title", summary="summary", url="url", timestamp=iso_text("fetched_at")
+    )
     timed = quotes.withColumn("arrived_at", F.col("fetched_at"))
     return outgoing(timed, F.lit(TOPIC), F.lit(None), json_encode(payload), ["page_id", "block_no"])

@@ -18,7 +18,10 @@ POSITIVE_WORDS = ("love", "good", "great", "happy", "life", "best", "hope", "wis
 NEGATIVE_WORDS = ("hate", "bad", "death", "fail", "wrong", "lies", "stupid", "pain", "fear", "worst", "sorrow")
 TITLE_PREFIXES = ("Citation de ", "Quote by ")
 
-ENRICHED_SCHEMA = "partition_no bigint, offset_no bigint, arrived_at timestamp_ntz, author string, quote_text string, sentiment string"
+ENRICHED_SCHEMA = (
+    "partition_no bigint, offset_no bigint, arrived_at timestamp_ntz, "
+    "author string, quote_text string, sentiment string"
+)
 _MOODS = ("positive", "negative", "neutral")
 
 
@@ -49,7 +52,7 @@ def newest_first() -> list[Column]:
 
 
 def newest_quotes(quotes: DataFrame, size: int, feed_size: int = 50) -> DataFrame:
-    """The newest quotations by ``recency_rank``, with a text free of quotes and commas, and whether the feed shows them."""
+    """The newest quotations by ``recency_rank``, with a text free of quotes and commas and an ``in_feed`` mark."""
     return top_k(quotes, newest_first(), size, "recency_rank").withColumns(
         {"export_text": F.translate("quote_text", '",', "';"), "in_feed": F.col("recency_rank") <= feed_size}
     )

@@ -10,7 +10,8 @@ FROM ({DECODED_MESSAGES}) WHERE topic = 'quotes' AND j IS NOT NULL
 """
 
 STREAM_SENTIMENT = f"""
-SELECT * EXCLUDE balance, CASE sign(balance) WHEN 1 THEN 'Positive' WHEN -1 THEN 'Negative' ELSE 'Neutral' END AS sentiment
+SELECT * EXCLUDE balance,
+       CASE sign(balance) WHEN 1 THEN 'Positive' WHEN -1 THEN 'Negative' ELSE 'Neutral' END AS sentiment
 FROM (SELECT partition_no, offset_no, arrived_at,
              coalesce(replace(replace(j ->> '$.title', 'Citation de ', ''), 'Quote by ', ''), 'Unknown') AS author,
              coalesce(j ->> '$.summary', '') AS quote_text,

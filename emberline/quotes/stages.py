@@ -18,7 +18,9 @@ INTERVAL = "5 seconds"
 _ARCHIVE_SCHEMA = "source string, title string, summary string, url string, timestamp string"
 
 
-def start_publisher(pages: DataFrame, broker: Broker, checkpoint: str, interval: str | None = INTERVAL) -> StreamingQuery:
+def start_publisher(
+    pages: DataFrame, broker: Broker, checkpoint: str, interval: str | None = INTERVAL
+) -> StreamingQuery:
     """Publish the quotations in a stream of crawled pages."""
     return start(broker.publisher(quote_messages(extract_quotes(pages))), checkpoint, interval)
 
@@ -31,7 +33,9 @@ def start_archive(
     objects = broker.subscribe(spark, [TOPIC]).where(json_decode(text, {"source": TEXT}).isNotNull())
     # In valid JSON a raw line break can only be white space between tokens.
     writer = objects.select(F.regexp_replace(text, r"[\r\n]", " ").alias("line")).writeStream.format("text")
-    return start(writer.options(path=f"{root}/lines", maxRecordsPerFile=records_per_file), f"{root}/checkpoint", interval)
+    return start(
+        writer.options(path=f"{root}/lines", maxRecordsPerFile=records_per_file), f"{root}/checkpoint", interval
+    )
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +63,11 @@ class RecentQuotes:
 
     def figures(self) -> DataFrame:
         folder = self.folder()
-        return self._spark.read.parquet(f"{folder}/figures") if folder else insights.keyword_insights(self.window(), self._keywords)
+        return (
+            self._spark.read.parquet(f"{folder}/figures")
+            if folder
+            else insights.keyword_insights(self.window(), self._keywords)
+        )
 
     def _export(self, rows: DataFrame, folder: str) -> None:
         window = insights.newest_quotes(rows, self._size)

@@ -2,7 +2,8 @@
 
 _SHORTENED = """
 SELECT country, try_cast(COLUMNS(* EXCLUDE country)::VARCHAR AS DECIMAL(24, 8))
-FROM area_rates AS raw(country, rate, male, female, rate_2020, male_2020, female_2020, rate_2019, male_2019, female_2019)
+FROM area_rates AS raw(country, rate, male, female, rate_2020, male_2020, female_2020,
+                       rate_2019, male_2019, female_2019)
 """
 
 _AREAS = f"""

@@ -15,7 +15,9 @@ from emberline.reviews.tone import review_polarity
 from emberline.sources.files import scan_csv_permissive
 from emberline.sources.sinks import write_csv, write_json, write_parquet
 
-CSV_SCHEMA = "review_id bigint, product_id string, user_id string, score int, review_time bigint, summary string, text string"
+CSV_SCHEMA = (
+    "review_id bigint, product_id string, user_id string, score int, review_time bigint, summary string, text string"
+)
 SUSPICIOUS_EXAMPLES = 200
 
 

@@ -15,7 +15,7 @@ def _volume_and_score() -> list[Column]:
 
 
 def top_products(reviews: DataFrame, min_reviews: int = 25, k: int = 15) -> DataFrame:
-    """The best rated products among those with enough reviews. Four and five stars are positive, one and two negative."""
+    """The best rated products among those with enough reviews. 4 and 5 stars are positive, 1 and 2 negative."""
     products = reviews.groupBy("product_id").agg(
         *_volume_and_score(),
         F.count_if(F.col("score") >= 4).alias("positives"),

@@ -44,7 +44,9 @@ def product_leaders(events: DataFrame, k: int = 10, min_views: int = 50) -> Data
     """
     listings = events.groupBy(*_LISTING).agg(*funnel_counts(), exact_spend().alias("spend"))
     categories = {"viewed": "category_code", "converting": "category_code", "revenue": main_category("category_code")}
-    entered = listings.select("*", fan_out([record(board=F.lit(name), category=value) for name, value in categories.items()]))
+    entered = listings.select(
+        "*", fan_out([record(board=F.lit(name), category=value) for name, value in categories.items()])
+    )
 
     def per_board(viewed: Column, converting: Column, revenue: Column) -> Column:
         board = F.col("board")

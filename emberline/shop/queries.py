@@ -64,6 +64,11 @@ def session_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.baskets(events_clean(spark, data_dir))
 
 
+def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each product each session bought."""
+    return sales.basket_lines(events_clean(spark, data_dir))
+
+
 def product_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Funnel counts, conversion rates and a performance class per product."""
     table = checkpoint(products.product_performance(events_clean(spark, data_dir)))

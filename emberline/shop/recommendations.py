@@ -36,12 +36,16 @@ def ratings_from_price(events: DataFrame) -> DataFrame:
 def predict_price_ratings(events: DataFrame, offers: int = 10) -> Study:
     """Fit non-negative factors to the price ratings of most purchases and predict all of them.
 
+    A user's repeated purchases of a product train as one mean rating, so no pair can swamp a task.
     Reports: ``held_out_error``, over the purchases whose user and product were in training, and each trained
     user's best ``offers``.
     """
-    purchases = split_random(ratings_from_price(events), ["user_id", "product_id", "event_time", "user_session", "price"])
+    purchases = split_random(
+        ratings_from_price(events), ["user_id", "product_id", "event_time", "user_session", "price"]
+    )
     ratings = checkpoint(purchases.select("user_id", "product_id", "rating", "held_out"))
-    factors = fit_factors(training_rows(ratings), implicit=False, nonnegative=True)
+    opinions = training_rows(ratings).groupBy("user_id", "product_id").agg(F.avg("rating").alias("rating"))
+    factors = fit_factors(checkpoint(opinions), implicit=False, nonnegative=True)
     predicted = checkpoint(factors.predict(ratings))
     reports = {
         "held_out_error": regression_metrics(held_out_rows(predicted), "rating", "prediction"),
@@ -67,14 +71,14 @@ def recommend_products(events: DataFrame, k: int = 10) -> Study:
 
 def recommend_users(events: DataFrame, k: int = 10) -> Study:
     """Every product's ``k`` most promising users. Report: the model's ``coverage``."""
-    factors = fit_factors(ratings_from_actions(events), implicit=True)
+    factors = fit_factors(checkpoint(ratings_from_actions(events)), implicit=True)
     return Study(factors.recommend_users(k), {"coverage": factors.coverage()}, {"factors": factors})
 
 
 def top_spender_offers(events: DataFrame, spenders: int = 5, k: int = 5) -> DataFrame:
     """The ``k`` best products for each of the highest spenders, with brand, category code and price."""
     chosen = checkpoint(top_spenders(events, spenders).select("user_id", "spend"))
-    factors = fit_factors(ratings_from_actions(events), implicit=True)
+    factors = fit_factors(checkpoint(ratings_from_actions(events)), implicit=True)
     offers = checkpoint(factors.recommend_products(k, chosen).join(chosen, "user_id"))
     offered_events = events.join(broadcast_if_small(offers.select("product_id")), "product_id", "left_semi")
     return offers.join(catalog(offered_events), "product_id").select(

@@ -30,7 +30,9 @@ def kpis(events: DataFrame) -> DataFrame:
 
 def funnel(events: DataFrame) -> DataFrame:
     """Events and distinct users per event type, whatever the order in which a user took the steps."""
-    return events.groupBy("event_type").agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("users"))
+    return events.groupBy("event_type").agg(
+        F.count("*").alias("event_count"), F.count_distinct("user_id").alias("users")
+    )
 
 
 def _named_category() -> Column:

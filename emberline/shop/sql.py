@@ -83,6 +83,10 @@ SELECT user_session, count(*) AS item_count, string_agg(product_id::VARCHAR, ','
 FROM ({EVENTS_CLEAN}) WHERE event_type = 'purchase' GROUP BY 1 HAVING count(*) > 1
 """
 
+BASKET_LINES = f"""
+SELECT user_session, product_id, count(*) AS quantity FROM ({EVENTS_CLEAN}) WHERE event_type = 'purchase' GROUP BY ALL
+"""
+
 PRODUCT_PERFORMANCE = f"""
 SELECT *, coalesce(100 * purchases / nullif(views, 0), 0) AS conversion_pct,
        coalesce(100 * carts / nullif(views, 0), 0) AS cart_pct,

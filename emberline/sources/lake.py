@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from emberline.functions.columns import ColumnOrName
 from emberline.functions.times import date_folder, date_parts, utc_wall_clock
@@ -14,6 +14,7 @@ from emberline.sources.constants import constant_table
 from emberline.sources.folders import Folder
 
 DATE_FOLDERS = ("year", "month", "day")
+RECORD_NO = "record_no"
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,15 @@ class Dataset:
         return writer.options(path=f"{root}/{self.name}", compression="snappy")
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """The records with integer ``year``, ``month`` and ``day`` columns; filters on these skip whole folders."""
+        """The records with integer ``year``, ``month`` and ``day`` columns; filters on these skip whole folders.
+
+        ``record_no`` is a hash of a record's file and row, which tells exact copies apart.
+        """
         schema = StructType([*self.schema, *(StructField(name, IntegerType()) for name in DATE_FOLDERS)])
         if Folder(spark, root).exists() and not Folder(spark, f"{root}/{self.name}").exists():
-            return constant_table([], schema)
-        return spark.read.schema(schema).parquet(f"{root}/{self.name}")
+            return constant_table([], schema.add(RECORD_NO, LongType()))
+        records = spark.read.schema(schema).parquet(f"{root}/{self.name}")
+        return records.withColumn(RECORD_NO, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
     def _dated(self, df: DataFrame, dated_by: ColumnOrName | None) -> DataFrame:
         parts = date_parts(utc_wall_clock(F.current_timestamp()) if dated_by is None else dated_by)

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.columns import ColumnOrName, as_column, record
 from emberline.functions.times import utc_wall_clock
-from emberline.sources.folders import Folder
 from emberline.sources.tables import SCHEMAS, table_path
 from emberline.streaming.running import stream_parquet
 from emberline.streaming.versions import VersionedFolder

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberline.forum.archive import archived_records
 from emberline.forum.records import POST
 from emberline.plans.concurrency import run_together
+from emberline.plans.layout import spread
 from emberline.plans.lineage import checkpoint
 from emberline.sources.tables import read_table
 from emberline.streaming.brokers import MESSAGE_ID
@@ -15,8 +16,17 @@ from emberline.text import scoring, topics, training
 from emberline.text.embedding import embed_texts
 
 
+def _star_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.star_examples(spread(read_table(spark, data_dir, "food_reviews")))
+
+
+def _emotion_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.emotion_examples(spread(read_table(spark, data_dir, "tweets")))
+
+
 def _toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.toxicity_examples(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return training.toxicity_examples(documents, read_table(spark, data_dir, "labels"))
 
 
 def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +36,8 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_scorers(spark: SparkSession, data_dir: str) -> scoring.Scorers:
     """Stars learnt from the reviews, emotions from the tweets and toxicity from the documents."""
     fits = [
-        partial(training.train_star_scorer, training.star_examples(read_table(spark, data_dir, "food_reviews"))),
-        partial(training.train_emotion_scorer, training.emotion_examples(read_table(spark, data_dir, "tweets"))),
+        partial(training.train_star_scorer, _star_examples(spark, data_dir)),
+        partial(training.train_emotion_scorer, _emotion_examples(spark, data_dir)),
         partial(training.train_toxicity_scorer, _toxicity_examples(spark, data_dir)),
     ]
     return scoring.Scorers(*run_together(spark, fits))
@@ -35,15 +45,17 @@ def trained_scorers(spark: SparkSession, data_dir: str) -> scoring.Scorers:
 
 def star_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stars and sentiment that each review's text suggests."""
-    examples = training.star_examples(read_table(spark, data_dir, "food_reviews"))
+    examples = _star_examples(spark, data_dir)
     rated = scoring.star_sentiment(examples, "text", training.train_star_scorer(examples))
     confidence = F.col("star_confidence").alias("confidence")
-    return rated.select("review_id", "model_text", "held_out", "stars", confidence, "sentiment_score", "sentiment_label")
+    return rated.select(
+        "review_id", "model_text", "held_out", "stars", confidence, "sentiment_score", "sentiment_label"
+    )
 
 
 def emotion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's probabilities of seven emotions, and the dominant one."""
-    examples = training.emotion_examples(read_table(spark, data_dir, "tweets"))
+    examples = _emotion_examples(spark, data_dir)
     scored = scoring.emotion_scores(examples, "text", training.train_emotion_scorer(examples))
     chances = (f"emotion_{name}" for name in scoring.EMOTIONS)
     confidence = F.col("emotion_confidence").alias("confidence")
@@ -61,7 +73,15 @@ def enrich_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment, emotion, toxicity and subjectivity of every post title."""
     titles, lexicon = checkpoint(_titles(spark, data_dir)), read_table(spark, data_dir, "word_lexicon")
     enriched = scoring.enrich_texts(titles, MESSAGE_ID, "title", trained_scorers(spark, data_dir), lexicon)
-    scores = ("stars", "sentiment_score", "sentiment_label", "dominant_emotion", "toxicity_score", "is_toxic", "subjectivity")
+    scores = (
+        "stars",
+        "sentiment_score",
+        "sentiment_label",
+        "dominant_emotion",
+        "toxicity_score",
+        "is_toxic",
+        "subjectivity",
+    )
     return enriched.select(*MESSAGE_ID, *scores)
 
 

@@ -16,7 +16,9 @@ LENGTH_BINS = {"characters": 20, "words": 15}
 
 def keyword_kpis(tweets: DataFrame, keywords: Sequence[str], sentiments: Sequence[str] = SENTIMENTS) -> DataFrame:
     """The sentiment mix of the tweets that match each regular expression, zeros included, from one pass."""
-    matches = [matches_keyword(["text"], keyword, regex=True).alias(f"_{number}") for number, keyword in enumerate(keywords)]
+    matches = [
+        matches_keyword(["text"], keyword, regex=True).alias(f"_{number}") for number, keyword in enumerate(keywords)
+    ]
     searched = tweets.where(F.col("sentiment").isin(*sentiments)).select("sentiment", *matches)
 
     def cell(number: int, sentiment: str) -> Column:
@@ -28,7 +30,9 @@ def keyword_kpis(tweets: DataFrame, keywords: Sequence[str], sentiments: Sequenc
         )
 
     cells = F.array(*(cell(number, sentiment) for number in range(len(keywords)) for sentiment in sentiments))
-    return searched.agg(cells.alias("cells")).select(F.inline("cells")).withColumn("pct", percent("tweet_count", "total"))
+    return searched.agg(cells.alias("cells")).select(F.inline("cells")).withColumn(
+        "pct", percent("tweet_count", "total")
+    )
 
 
 def sentiment_timeline(tweets: DataFrame, every: str = "1 hour") -> DataFrame:

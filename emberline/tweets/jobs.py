@@ -16,7 +16,11 @@ logger = logging.getLogger(__name__)
 
 
 def preprocess_export(
-    spark: SparkSession, source: str, output: str, overwrite: bool = False, stop_words: Sequence[str] = tuple(FULL_STOP_WORDS)
+    spark: SparkSession,
+    source: str,
+    output: str,
+    overwrite: bool = False,
+    stop_words: Sequence[str] = tuple(FULL_STOP_WORDS),
 ) -> DataFrame:
     """Clean tweets from CSV or Parquet into a Parquet folder with the input columns and ``text_clean``."""
     cleaned = preprocess_tweets(scan_parquet_or_csv(spark, source), CleaningRules(tuple(stop_words)))
@@ -33,7 +37,11 @@ def _scan_labelled_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def train_from_export(
-    spark: SparkSession, source: str, output: str, overwrite: bool = False, stop_words: Sequence[str] = tuple(FULL_STOP_WORDS)
+    spark: SparkSession,
+    source: str,
+    output: str,
+    overwrite: bool = False,
+    stop_words: Sequence[str] = tuple(FULL_STOP_WORDS),
 ) -> DataFrame:
     """Train, compare and save the two hashed TF-IDF classifiers, and return their predictions.
 

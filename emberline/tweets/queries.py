@@ -32,7 +32,9 @@ def tfidf_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every labelled tweet's sentiment as predicted by two hashed TF-IDF classifiers."""
-    return training.train_hashed_classifiers(_preprocessed(spark, data_dir)).deliver(output)
+    output = output or scratch_folder(spark, "tweets")
+    preprocess(spark, data_dir, output)
+    return jobs.train_from_export(spark, table_path(output, "preprocessed"), output)
 
 
 def model_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,7 +58,9 @@ def keyword_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive, negative and neutral tweets per hour."""
-    return dashboard.sentiment_timeline(read_table(spark, data_dir, "tweets")).withColumnRenamed("period_start", "hour_start")
+    return dashboard.sentiment_timeline(
+        read_table(spark, data_dir, "tweets")
+    ).withColumnRenamed("period_start", "hour_start")
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ SELECT tweet_id, text_clean, sentiment
 FROM (SELECT *, regexp_replace(lower(text), 'http[^{_SPACE}]+|www[^{_SPACE}]+', '', 'g') AS no_links,
              regexp_replace(regexp_replace(no_links, '@[\pL\pN_]+', '', 'g'), '#[\pL\pN_]+', '', 'g') AS no_tags,
              regexp_split_to_array(regexp_replace(no_tags, '[^a-z{_SPACE}]', '', 'g'), '[{_SPACE}]+') AS words,
-             array_to_string([w FOR w IN words IF length(w) >= 3 AND w NOT IN {tuple(FULL_STOP_WORDS)}], ' ') AS text_clean
+             array_to_string([w FOR w IN words IF length(w) >= 3 AND w NOT IN {tuple(FULL_STOP_WORDS)}],
+                             ' ') AS text_clean
       FROM tweets)
 WHERE text_clean <> ''
 """
@@ -18,7 +19,8 @@ WHERE text_clean <> ''
 TFIDF_NGRAMS = f"""
 WITH texts AS (SELECT tweet_id, string_split(text_clean, ' ') AS words FROM ({PREPROCESS})),
 counts AS (SELECT tweet_id, term, count(*)::INT AS term_count
-           FROM (SELECT tweet_id, unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS term
+           FROM (SELECT tweet_id,
+                        unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS term
                  FROM texts)
            GROUP BY ALL),
 vocabulary AS (SELECT term, 1 + ln((1 + (SELECT count(*) FROM texts)) / (1 + count(*))) AS idf

@@ -31,7 +31,7 @@ class SentimentModel:
     classifier: Classifier
 
     def score(self, tweets: DataFrame) -> DataFrame:
-        """Add ``text_clean``, ``p_LABEL`` for each sentiment and ``predicted_sentiment`` to rows with a raw ``text``."""
+        """Add ``text_clean``, ``p_LABEL`` for each sentiment and ``predicted_sentiment`` to rows with ``text``."""
         labels = self.classifier.labels
         scored = self.classifier.with_probabilities(self.cleaning.transform(tweets.drop("text_clean")), "_chances")
         chances = {f"p_{label}": score_of("_chances", labels, label) for label in SENTIMENTS}
@@ -55,7 +55,9 @@ def _with_rules(classifiers: Mapping[str, Classifier], rules: CleaningRules) ->
     return {name: SentimentModel(rules.stage("text_clean"), classifier) for name, classifier in classifiers.items()}
 
 
-def train_hashed_classifiers(preprocessed: DataFrame, rules: CleaningRules = DEFAULT_RULES, slots: int = 10_000) -> Study:
+def train_hashed_classifiers(
+    preprocessed: DataFrame, rules: CleaningRules = DEFAULT_RULES, slots: int = 10_000
+) -> Study:
     """Naive Bayes and unpenalised logistic regression on hashed TF-IDF: one prediction per tweet and model.
 
     Report: ``held_out_scores``. ``rules`` are those that made ``text_clean``; they are saved with each model.
@@ -63,10 +65,14 @@ def train_hashed_classifiers(preprocessed: DataFrame, rules: CleaningRules = DEF
     split = split_random(_examples(preprocessed), _KEY)
     learners = {"naive_bayes": naive_bayes(), "logistic": logistic()}
     comparison = compare_classifiers(split, "sentiment", _KEY, hashed_tfidf_stages("text_clean", slots), learners)
-    return Study(comparison.predictions, {"held_out_scores": comparison.scores}, _with_rules(comparison.classifiers, rules))
+    return Study(
+        comparison.predictions, {"held_out_scores": comparison.scores}, _with_rules(comparison.classifiers, rules)
+    )
 
 
-def compare_ngram_classifiers(preprocessed: DataFrame, rules: CleaningRules = DEFAULT_RULES, terms: int = 10_000) -> Study:
+def compare_ngram_classifiers(
+    preprocessed: DataFrame, rules: CleaningRules = DEFAULT_RULES, terms: int = 10_000
+) -> Study:
     """Naive Bayes and penalised logistic regression on word and word-pair TF-IDF, tested on a stratified fifth.
 
     There is one row per model and true sentiment, with its confusion counts and the class's and model's figures.
@@ -77,7 +83,9 @@ def compare_ngram_classifiers(preprocessed: DataFrame, rules: CleaningRules = DE
     comparison = compare_classifiers(split, "sentiment", _KEY, vocabulary.stages, learners)
 
     tested, cell = held_out_rows(comparison.predictions), ["model_name", "sentiment"]
-    cells = constant_table([(name, label) for name in learners for label in SENTIMENTS], "model_name string, sentiment string")
+    cells = constant_table(
+        [(name, label) for name in learners for label in SENTIMENTS], "model_name string, sentiment string"
+    )
     confusion = tested.groupBy(*cell).agg(
         F.count("*").alias("support"), *pivot_counts("predicted", {f"as_{label}": label for label in SENTIMENTS})
     )
@@ -92,7 +100,9 @@ def compare_ngram_classifiers(preprocessed: DataFrame, rules: CleaningRules = DE
     return Study(rows, models={**_with_rules(comparison.classifiers, rules), "vocabulary": vocabulary})
 
 
-def train_serving_model(preprocessed: DataFrame, rules: CleaningRules = DEFAULT_RULES, terms: int = 10_000) -> SentimentModel:
+def train_serving_model(
+    preprocessed: DataFrame, rules: CleaningRules = DEFAULT_RULES, terms: int = 10_000
+) -> SentimentModel:
     """The penalised logistic model, fitted on all labelled tweets."""
     examples = _examples(preprocessed)
     stages = fit_vocabulary(examples, "text_clean", terms).stages

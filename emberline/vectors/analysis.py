@@ -24,7 +24,9 @@ def reduce_vectors(df: DataFrame, vectors: str, width: int, k: int = 50) -> Stud
     rows = usable.withColumn("reduced", projection.project(vectors)).withColumns(
         {"total_sq": squared_length(projection.centred(vectors)), "kept_sq": squared_length("reduced")}
     )
-    return Study(rows.drop(vectors), {"explained_variance": projection.explained_variance()}, {"projection": projection})
+    return Study(
+        rows.drop(vectors), {"explained_variance": projection.explained_variance()}, {"projection": projection}
+    )
 
 
 def rank_classes(df: DataFrame, logits: str, labels: Sequence[Any], default_label: Any, k: int = 5) -> DataFrame:

@@ -10,7 +10,12 @@ import regex
 from tests.support import table_rows
 
 MESSAGE_ID = ["topic", "partition_no", "offset_no"]
-_REWRITES = [(r"\[([^]]+)\]\([^)]+\)", r"\1"), (r"[*_~^]", ""), (r"(https?://|www\.)\P{White_Space}+", ""), (r"\p{White_Space}+", " ")]
+_REWRITES = [
+    (r"\[([^]]+)\]\([^)]+\)", r"\1"),
+    (r"[*_~^]", ""),
+    (r"(https?://|www\.)\P{White_Space}+", ""),
+    (r"\p{White_Space}+", " "),
+]
 
 
 def json_object(payload: bytes | None) -> dict | None:
@@ -49,7 +54,10 @@ def _fields(record: dict) -> dict:
         **{name: text(record, name) for name in ("id", "community", "created_utc")},
         **{name: int(_number(record.get(name))) for name in ("score", "num_comments", "image_count", "depth")},
         **{name: int(_number(record.get(name))) for name in ("updated_score", "updated_num_comments")},
-        **{name: str(record.get(name)).lower() in ("true", "1") for name in ("is_self", "over_18", "has_media", "is_top_level")},
+        **{
+            name: str(record.get(name)).lower() in ("true", "1")
+            for name in ("is_self", "over_18", "has_media", "is_top_level")
+        },
         "upvote_ratio": float(_number(record.get("upvote_ratio"))),
         "title": _plain(text(record, "title", missing="")),
         "selftext": _plain(text(record, "selftext", "", "")),

@@ -5,7 +5,12 @@ import zlib
 
 import numpy as np
 
-ADAM7 = np.array([[int(digit) for digit in row] for row in "16462646 77777777 56565656 77777777 36463646 77777777 56565656 77777777".split()])
+ADAM7 = np.array(
+    [
+        [int(digit) for digit in row]
+        for row in "16462646 77777777 56565656 77777777 36463646 77777777 56565656 77777777".split()
+    ]
+)
 
 
 def noise(height: int, width: int, samples: int = 3, seed: int = 0) -> np.ndarray:

@@ -93,7 +93,10 @@ CITY_LINES = [
     "cc,lost,Lost,,7,,1",
     "cc,odd,Odd,,2147483647,1e3,NaN",
     'cc,"comma, town",Comma,,5,1,1',
-    *(f"dd,bad,Bad,,{population},1,1" for population in ("", "0", "-5", "1.0", "2147483648", "9" * 30, "n/a", "٥", "5\t")),
+    *(
+        f"dd,bad,Bad,,{population},1,1"
+        for population in ("", "0", "-5", "1.0", "2147483648", "9" * 30, "n/a", "٥", "5\t")
+    ),
 ]
 
 TREE_LINES = [
@@ -118,11 +121,17 @@ REVIEWS = [
     ("P2", "U6", "4", "1", "s", "123456789"),
     ("P2", "U7", "4", "1", "s", "good 67890"),
     ("", "U8", "4", "1", "s", "é good and padded\t\t é"),
-    *(("P3", "U9", score, "1", "s", "a long enough text") for score in ("0", "4.5", " 5", "+5", "2147483648", 'five, "x"', "", None)),
+    *(
+        ("P3", "U9", score, "1", "s", "a long enough text")
+        for score in ("0", "4.5", " 5", "+5", "2147483648", 'five, "x"', "", None)
+    ),
     *(("P3", "U9", "5", time, "s", "a long enough text") for time in ("-1", "123456789012", "1\n", "last week", None)),
     (None, None, "5", "1", "s", ""),
     ("P3", "U9", "5", "1", "s", None),
-    *(("P4", "U0", "45"[number % 2] if number else "2", str(number), "s", "a long enough text") for number in range(32)),
+    *(
+        ("P4", "U0", "45"[number % 2] if number else "2", str(number), "s", "a long enough text")
+        for number in range(32)
+    ),
 ]
 
 AREA_RATES = [
@@ -151,7 +160,10 @@ TWEETS = [
 ]
 
 QUOTE_PAGES = [
-    (200, f"<script>'{quote_block('code', 'X')}'</script><!-- {quote_block('note', 'X')} --><p>{quote_block('a', 'A')}"),
+    (
+        200,
+        f"<script>'{quote_block('code', 'X')}'</script><!-- {quote_block('note', 'X')} --><p>{quote_block('a', 'A')}",
+    ),
     (200, "<DIV CLASS='wide quote'><SMALL class=author> B&amp;b </SMALL><SPAN class='text big'>x<br><em>y</SPAN>z"),
     (200, '<div class="quote"><span class="text">lone</span></div><div class="Quote"></div>' + quote_block("", "C")),
     (200, quote_block("kept", "D") + "</span></div><![broken[ <"),
@@ -162,16 +174,38 @@ QUOTE_PAGES = [
 ]
 
 MESSAGES = [
-    message("posts", 0, post("a", title="**Good** &amp;amp; [b](http://x.example) c_d", score=-2.9, community="Tea"), GAP),
-    message("posts", 1, post("a", title="good again", score="12", image_urls=["u404", None, "u1?x=.gif", "u2", "u3.JPEG?q"])),
+    message(
+        "posts", 0, post("a", title="**Good** &amp;amp; [b](http://x.example) c_d", score=-2.9, community="Tea"), GAP
+    ),
+    message(
+        "posts", 1, post("a", title="good again", score="12", image_urls=["u404", None, "u1?x=.gif", "u2", "u3.JPEG?q"])
+    ),
     message("posts", 2, post("b", title=None, selftext=None, author="None", created_utc="2024-03-10T02:30:00+05:30")),
-    message("posts", 3, post("c", title=5, selftext="www.x.example  &apos;hi&#x27; &copy", author=7, community=1, is_self="TRUE")),
-    message("posts", 4, post("", title="[removed]", score="n/a", upvote_ratio="0.5", over_18=1, has_media=2, media_type=None)),
-    message("posts", 5, post(7, title="", score=10**30, num_comments=True, upvote_ratio="NaN", image_urls="u2", extra={"k": [1]})),
-    message("posts", 0, post("d", title="the and", created_utc="2024-02-30T00:00:00+00:00", image_urls=["u2"]), partition=1),
+    message(
+        "posts",
+        3,
+        post("c", title=5, selftext="www.x.example  &apos;hi&#x27; &copy", author=7, community=1, is_self="TRUE"),
+    ),
+    message(
+        "posts",
+        4,
+        post("", title="[removed]", score="n/a", upvote_ratio="0.5", over_18=1, has_media=2, media_type=None),
+    ),
+    message(
+        "posts",
+        5,
+        post(7, title="", score=10**30, num_comments=True, upvote_ratio="NaN", image_urls="u2", extra={"k": [1]}),
+    ),
+    message(
+        "posts", 0, post("d", title="the and", created_utc="2024-02-30T00:00:00+00:00", image_urls=["u2"]), partition=1
+    ),
     message("posts", 6, {"id": "e", "title": "no kind"}, datetime(2024, 5, 2)),
     message("posts", 7, {"content_type": "POST", "id": "a"}),
-    message("comments", 0, comment("k1", "a", body="https://x.example/only", post_title="_t_", depth="1.9", is_top_level="1")),
+    message(
+        "comments",
+        0,
+        comment("k1", "a", body="https://x.example/only", post_title="_t_", depth="1.9", is_top_level="1"),
+    ),
     message("comments", 1, comment("k2", None, body=None, post_title=None, author="")),
     message("comments", 2, comment(None, "", body=["x"], post_title=3, score=None)),
     message("comments", 3, comment("k4", "orphan", body="[deleted]", community="ÉTÉ")),
@@ -182,7 +216,9 @@ MESSAGES = [
     *(
         message(topic, 100 + number, payload)
         for topic in ("updates", "tweets", "quotes")
-        for number, payload in enumerate([None, b"", b"null", b"[{}]", b'{"id": "cut', b"{} trailing", b"{},{}", b"{'id': 1}"])
+        for number, payload in enumerate(
+            [None, b"", b"null", b"[{}]", b'{"id": "cut', b"{} trailing", b"{},{}", b"{'id': 1}"]
+        )
     ),
     message("updates", 200, b'{"content_type": "post", "id": "\xff"}'),
     message("updates", 201, rb'{"content_type": "post\u005fupd\u0061te", "id": "escaped"}'),
@@ -197,7 +233,17 @@ MESSAGES = [
 ]
 
 FETCHES = [
-    fetch(1, "listing", "n1", at=GAP, title="&amp;amp; *x*", url="http://x.example/a.PNG", preview_urls=["p"], created_utc=1710037815, edited=5),
+    fetch(
+        1,
+        "listing",
+        "n1",
+        at=GAP,
+        title="&amp;amp; *x*",
+        url="http://x.example/a.PNG",
+        preview_urls=["p"],
+        created_utc=1710037815,
+        edited=5,
+    ),
     fetch(
         2,
         "listing",
@@ -216,11 +262,24 @@ FETCHES = [
             {"status": "valid"},
         ],
     ),
-    fetch(3, "listing", "n3", gallery=[{"status": "valid", "u": "unused"}], preview_urls=["", None, "p&amp;", "p&"], edited=0),
+    fetch(
+        3,
+        "listing",
+        "n3",
+        gallery=[{"status": "valid", "u": "unused"}],
+        preview_urls=["", None, "p&amp;", "p&"],
+        edited=0,
+    ),
     fetch(4, "listing", "n3", is_self=True, author="", score=3),
     fetch(5, "listing", "n4", is_video=True, url="a.png\n"),
     fetch(6, "listing", "n5", status=None),
-    fetch(7, "thread", "a", score=5, comments=[{"id": "k", "parent_id": "t3_a", "body": "hi"}, None, {"id": "k", "author": ""}]),
+    fetch(
+        7,
+        "thread",
+        "a",
+        score=5,
+        comments=[{"id": "k", "parent_id": "t3_a", "body": "hi"}, None, {"id": "k", "author": ""}],
+    ),
     fetch(8, "thread", "a", at=datetime(2024, 5, 3), comments=[{"id": "later"}]),
     fetch(9, "thread", "b", status=500, comments=[{"id": "failed"}]),
     fetch(10, "thread", "b", at=datetime(2024, 5, 2), comments=[{"id": "retried", "parent_id": "t1_k"}]),
@@ -258,7 +317,13 @@ ODD_ROWS = {
     "shop_events": SHOP_EVENTS,
     "device_logs": [(number, "phone.log", line) for number, line in enumerate(LOG_LINES)],
     "food_reviews": [(number, *row) for number, row in enumerate(REVIEWS)],
-    "word_lexicon": [("good", 0.5, 0.25), ("great", 1.0, 0.75), ("bad", -0.5, 0.5), ("awful", -1.0, 1.0), ("go", 0.25, 0.0)],
+    "word_lexicon": [
+        ("good", 0.5, 0.25),
+        ("great", 1.0, 0.75),
+        ("bad", -0.5, 0.5),
+        ("awful", -1.0, 1.0),
+        ("go", 0.25, 0.0),
+    ],
     "city_lines": list(enumerate(CITY_LINES)),
     "area_rates": AREA_RATES,
     "tree_lines": list(enumerate(TREE_LINES)),
@@ -267,7 +332,9 @@ ODD_ROWS = {
     "broker_messages": MESSAGES,
     "post_fetches": FETCHES,
     "image_responses": [(number, *row) for number, row in enumerate(IMAGE_RESPONSES)],
-    "documents": list(enumerate(["you fool", "kind words", "you fool", None, "[removed]", "more kind words", "unlabelled"])),
+    "documents": list(
+        enumerate(["you fool", "kind words", "you fool", None, "[removed]", "more kind words", "unlabelled"])
+    ),
     "labels": [(0, 0, 1), (1, 1, 0), (2, 0, 1), (3, 0, None), (4, 0, 7), (5, 1, 0), (99, 0, 1)],
     "embeddings": list(enumerate(EMBEDDINGS)),
 }

@@ -19,8 +19,13 @@ def test_text_files_are_decoded_and_numbered_in_order(spark, tmp_path, encoding)
     (tmp_path / "in" / "a.txt").write_text("Country,b,c,d,e,f,g\n", encoding)
     (tmp_path / "in" / "b.txt").write_text("short\nfr,nimes,Nîmes,A9,148000,43.8,4.4\n", encoding)
     lines = load_gazetteer(spark, str(tmp_path / "in"), str(tmp_path), encoding=encoding)
-    assert_rows(lines.select("line_id", "verdict", "accent_city"), [(0, "header", None), (1, "short", None), (2, "valid", "Nîmes")])
-    assert {row["verdict"]: row["lines"] for row in report(tmp_path, "verdicts")} == {"header": 1, "short": 1, "valid": 1}
+    assert_rows(
+        lines.select("line_id", "verdict", "accent_city"),
+        [(0, "header", None), (1, "short", None), (2, "valid", "Nîmes")],
+    )
+    assert (
+        {row["verdict"]: row["lines"] for row in report(tmp_path, "verdicts")} == {"header": 1, "short": 1, "valid": 1}
+    )
 
 
 def test_merging_twice_changes_nothing(spark, any_dir):
@@ -29,10 +34,14 @@ def test_merging_twice_changes_nothing(spark, any_dir):
 
 
 def test_geo_clusters(spark, data_dir, located):
-    cities = queries.geo_clusters(spark, data_dir).toPandas().sort_values(["population", "line_id"], ascending=[False, True])
+    cities = queries.geo_clusters(spark, data_dir).toPandas().sort_values(
+        ["population", "line_id"], ascending=[False, True]
+    )
     clusters = cities.groupby("cluster")
     assert sorted(cities.line_id) == list(located.index) and clusters.ngroups == 6
-    np.testing.assert_allclose(cities[["centre_latitude", "centre_longitude"]], clusters[["latitude", "longitude"]].transform("mean"))
+    np.testing.assert_allclose(
+        cities[["centre_latitude", "centre_longitude"]], clusters[["latitude", "longitude"]].transform("mean")
+    )
     assert (cities.cluster_size == clusters.line_id.transform("size")).all()
     np.testing.assert_array_equal(cities.top_place, (clusters.cumcount() + 1).where(lambda place: place <= 3))
     assert share_nearest_own_centre(cities[["latitude", "longitude"]].to_numpy(), cities.cluster.to_numpy()) >= 0.95
@@ -61,11 +70,15 @@ def test_large_cities_are_recognised_on_held_out_rows(spark, data_dir, located,
 
 
 def test_one_class_does_not_stop_the_classifier(spark, odd_dir):
-    assert {(row.p_large, row.predicted_large) for row in queries.large_classifier(spark, odd_dir).collect()} == {(0.0, False)}
+    assert {
+        (row.p_large, row.predicted_large) for row in queries.large_classifier(spark, odd_dir).collect()
+    } == {(0.0, False)}
 
 
 def test_tuning_marks_and_saves_the_best_size(spark, data_dir, located, tmp_path):
-    sizes = queries.tuned_classifier(spark, data_dir, str(tmp_path)).toPandas().sort_values(["trees", "max_depth"], ignore_index=True)
+    sizes = queries.tuned_classifier(spark, data_dir, str(tmp_path)).toPandas().sort_values(
+        ["trees", "max_depth"], ignore_index=True
+    )
     large = located.population >= 100_000
     assert sizes[["trees", "max_depth"]].values.tolist() == [[10, 3], [10, 5], [30, 3], [30, 5]]
     assert (set(sizes.cities), set(sizes.large_cities)) == ({len(located)}, {large.sum()})

@@ -46,13 +46,18 @@ def test_a_payload_is_parsed_once_and_other_topics_not_at_all(spark, data_dir):
 def test_comments_with_posts(spark, any_dir):
     comments = forum_by_hand.records(any_dir, "comment")[["id", "post_id", "score"]]
     posts = forum_by_hand.records(any_dir, "post").query("id.notna() and id != ''").astype({"score": "Int64"})
-    expected = comments.merge(posts[list(joins.POST_CONTEXT)].rename(columns=joins.POST_CONTEXT), "left", left_on="post_id", right_on="p_id")
+    expected = comments.merge(
+        posts[list(joins.POST_CONTEXT)].rename(columns=joins.POST_CONTEXT), "left", left_on="post_id", right_on="p_id"
+    )
     assert_rows(queries.comments_with_posts(spark, any_dir), forum_by_hand.as_rows(expected, list(expected.columns)))
 
 
 def test_the_staged_ingest_lands_exactly_the_clean_records(spark, odd_dir, odd_lake):
     for kind in KINDS:
-        assert_rows(read_records(spark, str(odd_lake), kind).select(kind.fields), archived_records(spark, odd_dir, kind).select(kind.fields).collect())
+        assert_rows(
+            read_records(spark, str(odd_lake), kind).select(kind.fields),
+            archived_records(spark, odd_dir, kind).select(kind.fields).collect(),
+        )
     file = pq.ParquetFile(next((odd_lake / "posts" / "year=2024" / "month=03" / "day=10").glob("*.parquet")))
     assert file.schema.names == dataset_of(POST).schema.names
     assert file.metadata.row_group(0).column(0).compression == "SNAPPY"
@@ -64,11 +69,15 @@ def test_joins_accept_records_from_the_lake(spark, odd_lake):
     latest = joins.posts_with_updates(posts, updates, latest_only=True).dropna(subset="updated_score")
     assert_rows(latest.select("id", "updated_score"), [("a", 1001), ("a", 1001), ("b", -4)])
     assert_rows(joins.comments_with_posts(comments, posts).select("post_score"), [(-2,), (12,), *[(None,)] * 3])
-    assert_rows(joins.comments_and_posts(comments, posts).select("id_comment", "id_post", "depth"), [("k1", "a", 1)] * 2)
+    assert_rows(
+        joins.comments_and_posts(comments, posts).select("id_comment", "id_post", "depth"), [("k1", "a", 1)] * 2
+    )
 
 
 def test_the_processor_reports_its_rejects(spark, odd_dir, tmp_path):
-    processor = stages.start_processor(spark, archived_broker(odd_dir), FolderBroker(f"{tmp_path}/out"), f"{tmp_path}/c", None)
+    processor = stages.start_processor(
+        spark, archived_broker(odd_dir), FolderBroker(f"{tmp_path}/out"), f"{tmp_path}/c", None
+    )
     await_all([processor])
     totals = sql_frame(sql.STREAM_COUNTERS, odd_dir)
     assert processor.lastProgress.observedMetrics["routing"]["rejected"] == totals.errors.sum()

@@ -3,7 +3,6 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from emberline.functions import numbers, payloads, text, times, vectors
 
@@ -13,7 +12,10 @@ def evaluate(spark):
     """Apply an expression of the column ``x`` to a list of values."""
 
     def run(expression, values, kind="string"):
-        return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+        return [
+            row[0]
+            for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()
+        ]
 
     return run
 
@@ -34,7 +36,9 @@ def test_magnitude(evaluate):
 
 def test_entities_are_decoded_once(evaluate):
     samples = ["&amp;lt;", "&apos;&copy x", "&#x1F642;&#150;&#0;", "&#00000000065;", "a & b &nosuch;", "plain", ""]
-    assert evaluate(text.decode_entities("x"), [*samples, "&#" + "9" * 5000, None]) == [*map(html.unescape, samples), "�", None]
+    assert evaluate(
+        text.decode_entities("x"), [*samples, "&#" + "9" * 5000, None]
+    ) == [*map(html.unescape, samples), "�", None]
 
 
 def test_keywords_are_literal_unless_asked(evaluate):
@@ -45,18 +49,43 @@ def test_keywords_are_literal_unless_asked(evaluate):
 
 
 def test_times_ignore_the_sessions_zone(evaluate):
-    stamps = ["2024-03-10T02:30:00Z", "2024-03-10T08:00+0530", "2024-03-09 21:30:00.0-05", "2024-03-10T02:30:00", "2024-13-01T00:00Z", ""]
+    stamps = [
+        "2024-03-10T02:30:00Z",
+        "2024-03-10T08:00+0530",
+        "2024-03-09 21:30:00.0-05",
+        "2024-03-10T02:30:00",
+        "2024-13-01T00:00Z",
+        "",
+    ]
     assert evaluate(times.parse_iso("x"), stamps) == [datetime(2024, 3, 10, 2, 30)] * 3 + [None] * 3
     as_text = times.iso_text(times.from_epoch_seconds("x"))
-    assert evaluate(as_text, [1710037800, -1, 2**62], "bigint") == ["2024-03-10T02:30:00+00:00", "1969-12-31T23:59:59+00:00", None]
+    assert evaluate(as_text, [1710037800, -1, 2**62], "bigint") == [
+        "2024-03-10T02:30:00+00:00",
+        "1969-12-31T23:59:59+00:00",
+        None,
+    ]
 
 
 @pytest.mark.parametrize(
     ("reader", "cases"),
     [
-        (payloads.INTEGER, {"12": 12, '"-2.9"': -2, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**63): None, "true": None, "[1]": None}),
+        (
+            payloads.INTEGER,
+            {
+                "12": 12,
+                '"-2.9"': -2,
+                "1e3": 1000,
+                str(2**63 - 1): 2**63 - 1,
+                str(2**63): None,
+                "true": None,
+                "[1]": None,
+            },
+        ),
         (payloads.FRACTION, {"1": 1.0, '" .5"': 0.5, '"NaN"': None, "1e999": None, '"1d"': None, "null": None}),
-        (payloads.FLAG, {"true": True, '"TRUE"': True, "1": True, '"1"': True, '"yes"': False, "2": False, "null": None}),
+        (
+            payloads.FLAG,
+            {"true": True, '"TRUE"': True, "1": True, '"1"': True, '"yes"': False, "2": False, "null": None},
+        ),
         (payloads.TEXT, {'"12"': "12", "12": None, '"a", "f": "last"': "last", '{"a": "b"}': None}),
     ],
 )

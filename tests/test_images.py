@@ -62,7 +62,18 @@ def test_pixel_stats(spark, any_dir):
         else:
             height, width, _ = image.shape
             means = [image[:, :, channel].mean() for channel in range(3)]
-            expected.append((key, True, width, height, float(round(Fraction(width, height), 2)), *means, image.mean(), len(row["body"]) // 1024))
+            expected.append(
+                (
+                    key,
+                    True,
+                    width,
+                    height,
+                    float(round(Fraction(width, height), 2)),
+                    *means,
+                    image.mean(),
+                    len(row["body"]) // 1024,
+                )
+            )
     assert_rows(queries.pixel_stats(spark, any_dir), expected)
 
 
@@ -140,11 +151,19 @@ def test_stored_files_hold_the_latest_download(spark, odd_dir, tmp_path):
     recorded = ILLUSTRATED_POSTS.read(spark, str(tmp_path)).where("id = 'a' AND month = 5").first().image_paths
     assert [tmp_path / path for path in json.loads(recorded)] == [day / name for name in expected]
     catalog = scan_file_catalog(spark, str(tmp_path / "images"), with_content=True)
-    assert {row.file_name: bytes(row.content) for row in catalog.collect()} == {name: body for name, body in files.items() if body}
+    assert {
+        row.file_name: bytes(row.content) for row in catalog.collect()
+    } == {name: body for name, body in files.items() if body}
 
 
 def test_a_post_id_cannot_lead_out_of_the_store(spark, odd_dir, tmp_path):
     # The hostile id is made up for the test.
-    messages = spark.createDataFrame([message("posts", 0, post("../../../../../x", image_urls=["u2"]))], SCHEMAS["broker_messages"])
-    stored = store_images(clean_records(messages, POST), read_table(spark, odd_dir, "image_responses"), str(tmp_path / "store"))
-    assert [file for file in tmp_path.rglob("*") if file.is_file()] == [tmp_path / "store" / stored.first().image_paths[0]]
+    messages = spark.createDataFrame(
+        [message("posts", 0, post("../../../../../x", image_urls=["u2"]))], SCHEMAS["broker_messages"]
+    )
+    stored = store_images(
+        clean_records(messages, POST), read_table(spark, odd_dir, "image_responses"), str(tmp_path / "store")
+    )
+    assert (
+        [file for file in tmp_path.rglob("*") if file.is_file()] == [tmp_path / "store" / stored.first().image_paths[0]]
+    )

@@ -9,8 +9,12 @@ from tests.support import assert_rows, written_lines
 @pytest.fixture
 def log_folder(tmp_path):
     (tmp_path / "logs" / "phone").mkdir(parents=True)
-    (tmp_path / "logs" / "a.log").write_text("03-09 09:00:00.000 1 1 I A: x\r\n02-29 09:00:01.000 1 1 I A: y\nthen i left\n")
-    (tmp_path / "logs" / "phone" / "b.log").write_bytes(b"03-09 08:15:02.120 41 42 W Radio: \xff\n\n03-09 09:00:02.000 1 1 E B: z")
+    (tmp_path / "logs" / "a.log").write_text(
+        "03-09 09:00:00.000 1 1 I A: x\r\n02-29 09:00:01.000 1 1 I A: y\nthen i left\n"
+    )
+    (tmp_path / "logs" / "phone" / "b.log").write_bytes(
+        b"03-09 08:15:02.120 41 42 W Radio: \xff\n\n03-09 09:00:02.000 1 1 E B: z"
+    )
     return str(tmp_path / "logs")
 
 
@@ -35,7 +39,9 @@ def test_lenient_listings_cover_every_line(spark, log_folder, tmp_path):
 @pytest.mark.parametrize(("year", "leap_day"), [(2023, []), (2024, ["('2024-02-29 09', 1)"])])
 def test_calendar_counts_skip_days_that_the_year_lacks(spark, log_folder, tmp_path, year, leap_day):
     jobs.count_by_calendar(spark, log_folder, str(tmp_path / "out"), year=year)
-    assert written_lines(tmp_path / "out" / "by_hour") == [*leap_day, f"('{year}-03-09 08', 1)", f"('{year}-03-09 09', 2)"]
+    assert (
+        written_lines(tmp_path / "out" / "by_hour") == [*leap_day, f"('{year}-03-09 08', 1)", f"('{year}-03-09 09', 2)"]
+    )
 
 
 def test_tree_register_is_read_from_subfolders(spark, tmp_path):

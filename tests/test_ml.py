@@ -18,7 +18,9 @@ def test_stratified_split_is_exact_and_repeatable(spark):
     label = F.when(F.col("id") < 2, "rare").when(F.col("id") < 15, "some").when(F.col("id") < 990, "most")
     df = spark.range(1000).withColumn("label", label)
     split = split_stratified(df, "label", ["id"])
-    assert_rows(split.groupBy("label").agg(F.count_if("held_out")), [("rare", 0), ("some", 3), ("most", 195), (None, 0)])
+    assert_rows(
+        split.groupBy("label").agg(F.count_if("held_out")), [("rare", 0), ("some", 3), ("most", 195), (None, 0)]
+    )
     assert_rows(split_stratified(df.repartition(3), "label", ["id"]), split.collect())
 
 
@@ -30,9 +32,18 @@ def test_a_feature_that_is_constant_but_for_rounding_standardises_to_zero(spark)
 def test_metrics_agree_with_mllibs_evaluators(spark):
     generator = np.random.default_rng(1)
     truth = generator.integers(0, 3, 300).astype(float)
-    df = spark.createDataFrame(pd.DataFrame({"label": truth, "prediction": np.maximum(1, truth + generator.integers(-1, 2, 300))}))
+    df = spark.createDataFrame(
+        pd.DataFrame({"label": truth, "prediction": np.maximum(1, truth + generator.integers(-1, 2, 300))})
+    )
     names = ["accuracy", "weightedPrecision", "weightedRecall", "f1"]
-    assert_rows(metrics.classification_metrics(df, "label", "prediction"), [[MulticlassClassificationEvaluator(metricName=name).evaluate(df) for name in names]])
+    assert_rows(
+        metrics.classification_metrics(df, "label", "prediction"),
+        [[MulticlassClassificationEvaluator(metricName=name).evaluate(df) for name in names]],
+    )
+    per_class = [MulticlassClassificationEvaluator(metricName="fMeasureByLabel", metricLabel=no) for no in range(3)]
+    macro = metrics.classification_metrics(df, "label", "prediction", average="macro").first()
+    never_true = 0.0
+    assert macro.macro_f1 == pytest.approx(np.mean([*(evaluator.evaluate(df) for evaluator in per_class), never_true]))
     errors = [RegressionEvaluator(metricName=name).evaluate(df) for name in ("rmse", "mae", "r2")]
     assert_rows(metrics.regression_metrics(df, "label", "prediction"), [(300, *errors)])
     binary = df.withColumn("label", (F.col("label") == 2).cast("double"))
@@ -58,7 +69,9 @@ def test_one_distinct_point_has_no_silhouette(spark):
 @pytest.mark.parametrize("classes", [0, 1, 3])
 def test_boosted_classifier_survives_saving(spark, tmp_path, classes):
     df = spark.range(90).select("id", (F.col("id") % 3).alias("x"), (F.col("id") % 3 * 10).cast("int").alias("y"))
-    fitted = classification.fit_classifier(df.where(F.col("x") < classes), "y", ["id"], numeric_stages(["x"]), classification.boosting(2, 2))
+    fitted = classification.fit_classifier(
+        df.where(F.col("x") < classes), "y", ["id"], numeric_stages(["x"]), classification.boosting(2, 2)
+    )
     fitted.save(str(tmp_path / "model"))
     model = classification.Classifier.load(spark, str(tmp_path / "model"))
     expected = {0: [None] * 3, 1: [0] * 3, 3: [0, 10, 20]}[classes]
@@ -68,7 +81,9 @@ def test_boosted_classifier_survives_saving(spark, tmp_path, classes):
 
 def test_regression_forest_survives_saving(spark, tmp_path):
     df = spark.range(200).withColumn("x", F.col("id") % 2)
-    regression.fit_regressor(df, F.col("x") * 3, ["id"], ["x"], regression.regression_forest(3, 2)).save(str(tmp_path / "model"))
+    regression.fit_regressor(
+        df, F.col("x") * 3, ["id"], ["x"], regression.regression_forest(3, 2)
+    ).save(str(tmp_path / "model"))
     model = regression.Regressor.load(spark, str(tmp_path / "model"))
     assert_rows(model.predict(df).select("x", "prediction").distinct(), [(0, 0.0), (1, 3.0)])
 
@@ -79,7 +94,9 @@ def test_top_matches_equal_brute_force(spark, candidate_count, block_size):
     seekers = np.vstack([generator.normal(size=(400, 4)), np.zeros(4)]).astype(np.float32)
     candidates = (generator.normal(size=(candidate_count, 4)) + 1).astype(np.float32)
     tables = (
-        spark.createDataFrame([(2**40 + no, vector) for no, vector in enumerate(side.tolist())], "id bigint, vector array<float>")
+        spark.createDataFrame(
+            [(2**40 + no, vector) for no, vector in enumerate(side.tolist())], "id bigint, vector array<float>"
+        )
         for side in (seekers, candidates)
     )
     matches = top_matches(*tables, width=4, k=5, block_size=block_size)
@@ -92,7 +109,9 @@ def test_top_matches_equal_brute_force(spark, candidate_count, block_size):
 
 def test_ids_that_share_their_low_bits_stay_apart(spark):
     ratings = [(1, 7, 3), (1 + 2**32, 7 + 2**32, 3), (5, 9, 0)]
-    factors = fit_factors(spark.createDataFrame(ratings, ["user_id", "product_id", "rating"]), implicit=True, iterations=3)
+    factors = fit_factors(
+        spark.createDataFrame(ratings, ["user_id", "product_id", "rating"]), implicit=True, iterations=3
+    )
     best = factors.recommend_products(1).where("score > 0").select("user_id", "product_id")
     assert_rows(best, [pair[:2] for pair in ratings[:2]])
     assert_rows(factors.coverage(), [(3, 3)])
@@ -109,6 +128,8 @@ def test_principal_components_match_a_direct_decomposition(spark, any_dir, tmp_p
     assert list(rows.vec_id) == list(usable)
     np.testing.assert_allclose(reduced.T @ reduced, np.diag(energies), atol=1e-6)
     np.testing.assert_allclose(rows.total_sq, (centred**2).sum(axis=1))
-    assert report(tmp_path, "explained_variance")[-1]["cumulative_share"] == pytest.approx(rows.kept_sq.sum() / rows.total_sq.sum())
+    assert report(tmp_path, "explained_variance")[-1]["cumulative_share"] == pytest.approx(
+        rows.kept_sq.sum() / rows.total_sq.sum()
+    )
     saved = Projection.load(spark, str(tmp_path / "models" / "projection"))
     np.testing.assert_allclose(centred @ saved.components.T, reduced, atol=1e-6)

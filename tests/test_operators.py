@@ -40,10 +40,17 @@ class TestDistributedRanks:
         totals = ranking.with_weight_before(df, order, "id", "before")
         assert_rows(totals, df.withColumn("before", F.sum("id").over(window) - F.col("id")).collect())
 
+    @pytest.mark.parametrize(("commonest_first", "expected"), [(False, "abc"), (True, "cab")])
+    def test_dense_codes(self, spark, commonest_first, expected):
+        letters = spark.createDataFrame([(letter,) for letter in "cbac"], ["letter"])
+        assert_rows(ranking.dense_codes(letters, "letter", "code", commonest_first), zip(expected, range(3)))
+
     @pytest.mark.parametrize("size", [0, 1, 3, 4, 103])
     def test_tiles_equal_ntile(self, spark, size):
         df, orders = skewed(spark, size), {"up": F.col("value"), "down": -F.col("id") / 2}
-        expected = df.withColumns({name: F.ntile(4).over(Window.orderBy(value, "id")) for name, value in orders.items()})
+        expected = df.withColumns(
+            {name: F.ntile(4).over(Window.orderBy(value, "id")) for name, value in orders.items()}
+        )
         assert_rows(ranking.global_ntiles(df, "id", orders), expected.collect())
 
     @pytest.mark.parametrize("size", [1, 2, 100, 101])
@@ -61,12 +68,29 @@ class TestJoins:
         right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (99, "e")], "key bigint, name string")
         joined = joins.salted_join(left, right, "value", "key", how, rows_per_slice=20)
         assert_rows(joined, left.join(right, left.value == right.key, how).collect())
-        tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.value == 1)
+        tasks = Counter(
+            row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.value == 1
+        )
+        assert max(tasks.values()) < tasks.total() / 3
+
+    @pytest.mark.parametrize("how", ["inner", "left"])
+    @pytest.mark.parametrize("right_spread_by", ["number", "key"])
+    def test_salting_both_sides_keeps_the_result_even_if_slices_stay_empty(self, spark, how, right_spread_by):
+        left, right = skewed(spark, 60), skewed(spark, 300).toDF("number", "key").where("key IS NULL OR key < 9")
+        joined = joins.salted_join(left, right, "value", "key", how, ["id"], [right_spread_by], rows_per_slice=7)
+        assert_rows(joined, left.join(right, left.value == right.key, how).collect())
+
+    def test_a_key_that_is_hot_on_the_right_of_a_left_join_is_spread(self, spark):
+        left, right = spark.range(3).toDF("key"), skewed(spark, 2000)
+        joined = joins.salted_join(left, right, "key", "value", "left", right_spread_by=["id"], rows_per_slice=20)
+        tasks = Counter(joined.select(F.spark_partition_id()).collect())
         assert max(tasks.values()) < tasks.total() / 3
 
-    def test_lookup_fills_in_defaults(self, spark):
+    @pytest.mark.parametrize("max_broadcast_rows", [1, 2])
+    def test_lookup_fills_in_defaults(self, spark, max_broadcast_rows):
         names = spark.createDataFrame([(0, "zero"), (1, None)], "id bigint, name string")
-        assert_rows(joins.join_lookup(spark.range(3), names, "id", {"name": "?"}), [(0, "zero"), (1, "?"), (2, "?")])
+        named = joins.join_lookup(spark.range(3), names, "id", {"name": "?"}, max_broadcast_rows=max_broadcast_rows)
+        assert_rows(named, [(0, "zero"), (1, "?"), (2, "?")])
 
     @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
     def test_only_a_small_side_is_broadcast(self, spark, size, is_broadcast):
@@ -74,7 +98,9 @@ class TestJoins:
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast and joined.count() == size
 
     def test_scalars_need_no_join(self, spark):
-        with_totals = joins.join_scalar(spark.range(2), spark.range(5).agg(F.max("id").alias("top"), F.count("*").alias("n")))
+        with_totals = joins.join_scalar(
+            spark.range(2), spark.range(5).agg(F.max("id").alias("top"), F.count("*").alias("n"))
+        )
         assert "Join" not in plan_of(with_totals)
         assert_rows(with_totals, [(0, 4, 5), (1, 4, 5)])
 
@@ -95,7 +121,9 @@ def test_samples_ignore_partitioning_and_respect_their_cap(spark):
 
 
 def test_coercion_and_conforming(spark):
-    loose = spark.createDataFrame([("-2.9", "NaN", "yes", ["a"]), ("x", "0.5", None, None)], ["n", "share", "flag", "tags"])
+    loose = spark.createDataFrame(
+        [("-2.9", "NaN", "yes", ["a"]), ("x", "0.5", None, None)], ["n", "share", "flag", "tags"]
+    )
     coerced = rows.coerce_defaults(loose.drop("tags"), {"n": 7, "share": 0.0, "flag": False, "absent": -1})
     assert_rows(coerced, [(-2, 0.0, True, -1), (7, 0.5, False, -1)])
     schema = StructType.fromDDL("tags string, absent int, flag boolean")
@@ -103,8 +131,14 @@ def test_coercion_and_conforming(spark):
 
 
 def test_statistics_of_degenerate_columns(spark):
-    df = spark.createDataFrame([(1.0, 3.0, None), (2.0, 3.0, "a"), (None, 3.0, None)], "x double, constant double, s string")
-    measures = [aggregates.correlation("x", "constant"), aggregates.correlation("x", "x"), aggregates.count_distinct_with_null("s")]
+    df = spark.createDataFrame(
+        [(1.0, 3.0, None), (2.0, 3.0, "a"), (None, 3.0, None)], "x double, constant double, s string"
+    )
+    measures = [
+        aggregates.correlation("x", "constant"),
+        aggregates.correlation("x", "x"),
+        aggregates.count_distinct_with_null("s"),
+    ]
     assert_rows(df.agg(*measures), [(None, 1.0, 2)])
     assert_rows(aggregates.histogram(df, "constant", 5), [(0, 3.0, 3.0, 3)])
 

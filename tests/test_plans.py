@@ -49,8 +49,10 @@ def test_only_narrow_scans_are_spread(spark):
 
 
 def test_stable_layout_ignores_the_inputs_order(spark):
-    inputs = spark.range(100).repartition(7), spark.range(99, -1, -1)
-    first, second = (stable_layout(df, ["id"], 30).withColumn("task", F.spark_partition_id()).collect() for df in inputs)
+    inputs = spark.range(9000).repartition(7), spark.range(8999, -1, -1)
+    first, second = (
+        stable_layout(df, ["id"]).withColumn("task", F.spark_partition_id()).collect() for df in inputs
+    )
     assert first == second
 
 
@@ -58,6 +60,8 @@ def test_concurrent_actions_keep_their_order_and_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
     try:
-        assert run_together(spark, [spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id")]) == [3, "nightly"]
+        assert run_together(
+            spark, [spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id")]
+        ) == [3, "nightly"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)

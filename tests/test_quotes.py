@@ -15,7 +15,10 @@ from tests.support import assert_rows, table_rows, write_table, written_lines
 
 def deliver(folder: Path, name: str, offsets) -> None:
     """Land made-up quotations whose arrival time rises with their offset."""
-    quotes = [message("quotes", n, {"title": f"Quote by A{n}", "summary": 'love, "so"'}, MAY + timedelta(seconds=n)) for n in offsets]
+    quotes = [
+        message("quotes", n, {"title": f"Quote by A{n}", "summary": 'love, "so"'}, MAY + timedelta(seconds=n))
+        for n in offsets
+    ]
     write_table(folder / "in" / f"{name}.parquet", "broker_messages", quotes)
 
 
@@ -32,7 +35,9 @@ def test_generated_pages_match_a_pattern_search(spark, data_dir):
 
     expected = []
     for page in table_rows(data_dir, "quote_pages"):
-        visible = re.sub(r"(?s)<script>.*?</script>|<!--.*?-->", "", page["html"] or "") if page["status"] == 200 else ""
+        visible = (
+            re.sub(r"(?s)<script>.*?</script>|<!--.*?-->", "", page["html"] or "") if page["status"] == 200 else ""
+        )
         for number, block in enumerate(re.split(r"(?i)<div [^>]*quote['\" ]", visible)[1:], 1):
             text, author = first_text(block, "span", "text"), first_text(block, "small", "author")
             if text is not None and author is not None:
@@ -41,7 +46,9 @@ def test_generated_pages_match_a_pattern_search(spark, data_dir):
 
 
 def test_nested_containers_share_their_descendants(spark):
-    pages = spark.createDataFrame([("<article><article><h1>in<style>p{}</style></h1></article><h1>out</h1>",), (None,)], "html string")
+    pages = spark.createDataFrame(
+        [("<article><article><h1>in<style>p{}</style></h1></article><h1>out</h1>",), (None,)], "html string"
+    )
     assert_rows(extract_records(pages, "article", {"heading": "h1"}), [(1, "in"), (2, "in")])
 
 
@@ -54,8 +61,12 @@ def test_archive_adds_small_files_and_leaves_earlier_ones(spark, tmp_path):
     before = archive()
     deliver(tmp_path, "second", [12])
     after = archive()
-    assert sorted(map(len, after.values())) == [1, 2, 5, 5] and all(after[name] == lines for name, lines in before.items())
-    assert sorted(json.loads(line)["title"] for lines in after.values() for line in lines) == sorted(f"Quote by A{n}" for n in range(13))
+    assert (
+        sorted(map(len, after.values())) == [1, 2, 5, 5] and all(after[name] == lines for name, lines in before.items())
+    )
+    assert sorted(
+        json.loads(line)["title"] for lines in after.values() for line in lines
+    ) == sorted(f"Quote by A{n}" for n in range(13))
 
 
 def test_window_evicts_older_rows_and_survives_a_replayed_batch(spark, tmp_path):

@@ -41,4 +41,6 @@ def test_risk_level_is_predicted_on_held_out_areas(spark, data_dir, tmp_path):
     accuracy = areas[areas.held_out].eval("predicted_level == risk_level").mean()
     assert accuracy >= 0.85
     assert report(tmp_path, "held_out_scores")[0]["accuracy"] == pytest.approx(accuracy)
-    assert {row["feature"] for row in report(tmp_path, "importances")} == {"rate_2020", "rate_2019", "male", "female", "gap"}
+    assert {
+        row["feature"] for row in report(tmp_path, "importances")
+    } == {"rate_2020", "rate_2019", "male", "female", "gap"}

@@ -12,12 +12,18 @@ def test_malformed_records_are_kept_with_their_raw_text(spark, tmp_path):
     # The reviews are made up, and the second is corrupted on purpose.
     corrupt = '2,P1,U2,"five, ""really""",1700000000,s,still here to read'
     (tmp_path / "in.csv").write_text(
-        f'review_id,product_id,user_id,score,review_time,summary,text\n1,P1,U1,5,1700000000,s,"two\nlines, ""quoted"" \\"\n{corrupt}\n3,,U2,,1,s,\n'
+        "review_id,product_id,user_id,score,review_time,summary,text\n"
+        '1,P1,U1,5,1700000000,s,"two\nlines, ""quoted"" \\"\n'
+        f"{corrupt}\n"
+        "3,,U2,,1,s,\n"
     )
     quality = load_export(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"))
     assert_rows(quality, [(3, 1, 2, 1, 100 / 3, 200 / 3, 100 / 3, 2, 2)])
     loaded = spark.read.parquet(str(tmp_path / "out"))
-    assert_rows(loaded.select("text", "_corrupt_record"), [('two\nlines, "quoted" \\', None), ("still here to read", corrupt), (None, None)])
+    assert_rows(
+        loaded.select("text", "_corrupt_record"),
+        [('two\nlines, "quoted" \\', None), ("still here to read", corrupt), (None, None)],
+    )
     assert_rows(clean_reviews(loaded).select("review_id", "clean_text"), [(1, "two\nlines, quoted ")])
 
 
@@ -27,7 +33,10 @@ def test_cleaning_reports_its_row_counts(spark, data_dir, tmp_path):
 
 
 def test_whole_text_tone_sees_what_the_opening_misses(spark, odd_dir):
-    opening, whole = (query(spark, odd_dir).where("review_id = 3").first().polarity for query in (queries.polarity, queries.whole_text_polarity))
+    opening, whole = (
+        query(spark, odd_dir).where("review_id = 3").first().polarity
+        for query in (queries.polarity, queries.whole_text_polarity)
+    )
     assert (opening, whole) == (0.25, -1.0)
 
 
@@ -48,6 +57,10 @@ def test_report_exports_its_summary_and_lists(spark, data_dir, tmp_path):
             return list(csv.DictReader(file))
 
     assert [json.loads(line)["review_count"] for line in written_lines(tmp_path / "summary")] == [summary.review_count]
-    assert [row["product_id"] for row in exported("top_products")] == list(sql_frame(sql.TOP_PRODUCTS, data_dir).sort_values("place").product_id)
-    assert [row["user_id"] for row in exported("top_authors")] == list(sql_frame(sql.TOP_AUTHORS, data_dir).sort_values("place").user_id)
+    assert [row["product_id"] for row in exported("top_products")] == list(
+        sql_frame(sql.TOP_PRODUCTS, data_dir).sort_values("place").product_id
+    )
+    assert [row["user_id"] for row in exported("top_authors")] == list(
+        sql_frame(sql.TOP_AUTHORS, data_dir).sort_values("place").user_id
+    )
     assert [bool(row["reason"]) for row in exported("suspicious")] == [True] * min(200, summary.suspicious)

@@ -8,7 +8,15 @@ from emberline.ml.factorisation import Factors
 from emberline.shop import customers, queries, recommendations, sql
 from emberline.shop.jobs import convert_export
 from tests.odd_rows import BIG
-from tests.support import assert_rows, brute_force_silhouette, plan_of, report, share_nearest_own_centre, sql_frame, z_scores
+from tests.support import (
+    assert_rows,
+    brute_force_silhouette,
+    plan_of,
+    report,
+    share_nearest_own_centre,
+    sql_frame,
+    z_scores,
+)
 
 FEATURES = customers.BEHAVIOUR_FEATURES
 
@@ -37,13 +45,17 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 
 def test_price_ratings_include_their_upper_edge(spark):
-    purchases = spark.createDataFrame([("purchase", price) for price in (50.0, 200.0, 500.0, 1000.0, 1000.01)], ["event_type", "price"])
+    purchases = spark.createDataFrame(
+        [("purchase", price) for price in (50.0, 200.0, 500.0, 1000.0, 1000.01)], ["event_type", "price"]
+    )
     assert [row.rating for row in recommendations.ratings_from_price(purchases).collect()] == [1, 2, 3, 4, 5]
 
 
 @pytest.mark.parametrize(("best_high", "expected"), [(False, (3, "Lost")), (True, (12, "Champions"))])
 def test_direction_of_quartile_scores(spark, best_high, expected):
-    rfm = spark.createDataFrame([(n, n, 9 - n, 9.0 - n) for n in range(4)], ["user_id", "recency", "frequency", "monetary"])
+    rfm = spark.createDataFrame(
+        [(n, n, 9 - n, 9.0 - n) for n in range(4)], ["user_id", "recency", "frequency", "monetary"]
+    )
     best = customers.rfm_quartile_segments(rfm, best_high).where("user_id = 0").first()
     assert (best.rfm_score, best.segment) == expected
 
@@ -90,10 +102,14 @@ def test_price_rating_model(spark, data_dir, tmp_path):
     train, test = rows[~rows.held_out], rows[rows.held_out].dropna()
     assert len(rows) == sql_frame(sql.KPI_DASHBOARD, data_dir).orders[0]
     assert 0.1 < rows.held_out.mean() < 0.3
-    assert (rows.prediction.notna() == (rows.user_id.isin(train.user_id) & rows.product_id.isin(train.product_id))).all()
+    assert (
+        rows.prediction.notna() == (rows.user_id.isin(train.user_id) & rows.product_id.isin(train.product_id))
+    ).all()
     assert rows.prediction.min() >= 0
     assert np.sqrt(((train.prediction - train.rating) ** 2).mean()) < train.rating.std()
-    assert report(tmp_path, "held_out_error")[0]["rmse"] == pytest.approx(np.sqrt(((test.prediction - test.rating) ** 2).mean()))
+    assert report(tmp_path, "held_out_error")[0]["rmse"] == pytest.approx(
+        np.sqrt(((test.prediction - test.rating) ** 2).mean())
+    )
     assert len(report(tmp_path, "offers")) == 10 * train.user_id.nunique()
 
 
@@ -120,7 +136,9 @@ def test_recommended_users_beat_random_ones(spark, data_dir, tmp_path):
 def test_top_spender_offers(spark, any_dir):
     offers = queries.top_spender_offers(spark, any_dir).toPandas().sort_values(["user_id", "place"])
     events = sql_frame(sql.EVENTS_CLEAN, any_dir)[["product_id", "brand", "category_code", "price"]]
-    assert_rows(offers[["user_id", "spend"]].drop_duplicates().values, sql_frame(sql.TOP_SPENDERS, any_dir).values[:, 1:])
+    assert_rows(
+        offers[["user_id", "spend"]].drop_duplicates().values, sql_frame(sql.TOP_SPENDERS, any_dir).values[:, 1:]
+    )
     assert len(offers) == 5 * min(5, events.product_id.nunique())
     assert len(offers.merge(events.fillna("Unknown").replace("", "Unknown").drop_duplicates())) == len(offers)
     assert (offers.groupby("user_id").score.diff().dropna() <= 0).all()

@@ -36,7 +36,11 @@ def test_typed_csv_in_another_encoding(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
-    texts = list(enumerate([" padded ", 'a "b", c', "back\\", '\\"', "two\nlines", "two\r\nlines", "#hash", '"', '""', "é🙂", None]))
+    texts = list(
+        enumerate(
+            [" padded ", 'a "b", c', "back\\", '\\"', "two\nlines", "two\r\nlines", "#hash", '"', '""', "é🙂", None]
+        )
+    )
     sinks.write_csv(spark.createDataFrame(texts, "id int, text string"), str(tmp_path / "out"))
     assert_rows(files.scan_csv_inferred(spark, str(tmp_path / "out")), texts)
 
@@ -64,5 +68,7 @@ def test_batches_are_appended_to_date_folders_that_filters_prune(spark, tmp_path
     dataset.append(spark.range(3, 4), root)
     folders = dict(dataset.read(spark, root).select("id", folder_of_record()).collect())
     assert (folders[1], folders[2]) == ("year=2024/month=03/day=10", "year=2024/month=05/day=01")
-    assert (datetime.now(UTC) - datetime.strptime(folders[3], "year=%Y/month=%m/day=%d").replace(tzinfo=UTC)).days in (0, 1)
+    assert (
+        datetime.now(UTC) - datetime.strptime(folders[3], "year=%Y/month=%m/day=%d").replace(tzinfo=UTC)
+    ).days in (0, 1)
     assert "PartitionFilters: [isnotnull(month" in plan_of(dataset.read(spark, root).where("month = 3"))

@@ -1,10 +1,11 @@
 from datetime import UTC
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from emberline.streaming.brokers import FolderBroker, from_kafka_rows, outgoing, to_kafka_rows
+from emberline.streaming.brokers import FolderBroker, KafkaBroker, from_kafka_rows, outgoing, to_kafka_rows
 from emberline.streaming.ledger import Ledger
 from emberline.streaming.running import await_all, drain, start
 from emberline.streaming.versions import VersionedFolder
@@ -15,7 +16,9 @@ from tests.support import assert_rows, write_table
 def test_latest_skips_only_what_was_there_at_the_first_start(spark, tmp_path):
     broker = FolderBroker(str(tmp_path / "in"))
     for offset in range(3):
-        write_table(tmp_path / "in" / f"{offset}.parquet", "broker_messages", [message(topic, offset, {}) for topic in "abc"])
+        write_table(
+            tmp_path / "in" / f"{offset}.parquet", "broker_messages", [message(topic, offset, {}) for topic in "abc"]
+        )
         received = drain(broker.subscribe(spark, ["a", "b"], "latest", str(tmp_path / "state")), str(tmp_path / "out"))
     assert_rows(received.select("topic", "offset_no"), [("a", 1), ("a", 2), ("b", 1), ("b", 2)])
 
@@ -35,10 +38,25 @@ def test_messages_survive_the_trip_through_kafkas_columns(spark):
     assert_rows(from_kafka_rows(stamped), [("posts", 2, 5, GAP, "k", b"{}", {"fetch_id": "7", "reason": None})])
 
 
+def test_kafka_subscription_options(monkeypatch):
+    session = Mock()
+    monkeypatch.setattr("emberline.streaming.brokers.from_kafka_rows", Mock())
+    KafkaBroker("broker.example:9092", {"maxOffsetsPerTrigger": "500"}).subscribe(session, ["a", "b"], "latest")
+    session.readStream.format("kafka").options.assert_called_once_with(
+        **{"kafka.bootstrap.servers": "broker.example:9092"},
+        subscribe="a,b",
+        startingOffsets="latest",
+        includeHeaders="true",
+        maxOffsetsPerTrigger="500",
+    )
+
+
 def test_a_failed_stream_stops_its_siblings(spark, odd_dir, tmp_path):
     messages = FolderBroker(f"{odd_dir}/broker_messages.parquet").subscribe(spark, ["posts"])
     healthy = start(messages.writeStream.format("noop"), str(tmp_path / "healthy"), "1 second")
-    failing = start(messages.select(F.raise_error("made to fail")).writeStream.format("noop"), str(tmp_path / "failing"), None)
+    failing = start(
+        messages.select(F.raise_error("made to fail")).writeStream.format("noop"), str(tmp_path / "failing"), None
+    )
     with pytest.raises(StreamingQueryException):
         await_all([healthy, failing])
     assert not healthy.isActive

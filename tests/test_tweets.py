@@ -6,7 +6,7 @@ import pytest
 from emberline.streaming.brokers import FolderBroker
 from emberline.streaming.running import await_all
 from emberline.tweets import jobs, queries, serving, sql
-from emberline.tweets.cleaning import MINIMAL_STOP_WORDS, SENTIMENTS, CleaningRules, preprocess_tweets
+from emberline.tweets.cleaning import MINIMAL_STOP_WORDS, SENTIMENTS, SHORT_STOP_WORDS, CleaningRules, preprocess_tweets
 from emberline.tweets.training import SentimentModel
 from tests.forum_by_hand import json_object
 from tests.odd_rows import BIG, message
@@ -24,7 +24,9 @@ def small_model(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("model")
     (folder / "in.csv").write_text("text,sentiment\n" + "lovely day,positive\nawful day,negative\n,neutral\n" * 10)
     for _ in range(2):
-        predictions = jobs.train_from_export(spark, str(folder / "in.csv"), str(folder), overwrite=True, stop_words=["day"])
+        predictions = jobs.train_from_export(
+            spark, str(folder / "in.csv"), str(folder), overwrite=True, stop_words=["day"]
+        )
     assert predictions.count() == 2 * 20
     return str(folder / "models" / "logistic")
 
@@ -34,6 +36,7 @@ def small_model(spark, tmp_path_factory):
     [
         (CleaningRules(), "caf good"),
         (CleaningRules(("good", "it's")), "the caf not about"),
+        (CleaningRules(tuple(SHORT_STOP_WORDS)), "caf good about"),
         (CleaningRules(tuple(MINIMAL_STOP_WORDS), drop_www_links=False), "caf good about wwwx"),
         (CleaningRules((), min_length=1), "the caf is not good about"),
     ],
@@ -54,11 +57,15 @@ def test_preprocessing_keeps_the_input_columns_and_reports_its_rows(spark, tmp_p
 def test_hashed_classifiers_generalise_and_survive_saving(spark, data_dir, examples, tmp_path):
     predictions = queries.train_classifiers(spark, data_dir, str(tmp_path)).toPandas()
     reported = {row["model_name"]: row["accuracy"] for row in report(tmp_path, "held_out_scores")}
-    assert predictions.groupby("tweet_id").held_out.nunique().max() == 1 and set(reported) == {"naive_bayes", "logistic"}
+    assert (
+        predictions.groupby("tweet_id").held_out.nunique().max() == 1 and set(reported) == {"naive_bayes", "logistic"}
+    )
     for name, rows in predictions.groupby("model_name"):
         assert reported[name] == pytest.approx(rows[rows.held_out].eval("predicted == sentiment").mean())
         assert reported[name] >= 0.55
-        reloaded = SentimentModel.load(spark, str(tmp_path / "models" / name)).classifier.predict(spark.createDataFrame(examples))
+        reloaded = SentimentModel.load(
+            spark, str(tmp_path / "models" / name)
+        ).classifier.predict(spark.createDataFrame(examples))
         assert_rows(reloaded.select("tweet_id", "predicted"), rows[["tweet_id", "predicted"]].values)
 
 
@@ -81,8 +88,14 @@ def test_model_report_adds_up(spark, data_dir, examples, tmp_path):
 
 def test_streamed_tweets_are_scored(spark, data_dir):
     scored = queries.stream_scoring(spark, data_dir)
-    sent = [(row, json_object(row["payload"]) or {}) for row in table_rows(data_dir, "broker_messages") if row["topic"] == "tweets"]
-    expected = [(row["partition_no"], row["offset_no"], tweet.get("id"), tweet.get("sentiment_label")) for row, tweet in sent]
+    sent = [
+        (row, json_object(row["payload"]) or {})
+        for row in table_rows(data_dir, "broker_messages")
+        if row["topic"] == "tweets"
+    ]
+    expected = [
+        (row["partition_no"], row["offset_no"], tweet.get("id"), tweet.get("sentiment_label")) for row, tweet in sent
+    ]
     assert_rows(scored.select(scored.columns[:4]), expected)
     tweets = scored.toPandas()
     chances = tweets[[f"p_{label}" for label in SENTIMENTS]]
@@ -96,7 +109,9 @@ def test_scoring_uses_the_saved_rules_and_resumes(spark, small_model, tmp_path):
     for number, payloads in enumerate(deliveries):
         rows = [message("tweets", offset, payload, partition=number) for offset, payload in enumerate(payloads)]
         write_table(tmp_path / "in" / f"{number}.parquet", "broker_messages", rows)
-        broker, output, checkpoint = FolderBroker(str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+        broker, output, checkpoint = (
+            FolderBroker(str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+        )
         await_all([serving.start_scoring(spark, broker, small_model, output, checkpoint, interval=None)])
     scored = spark.read.parquet(output)
     assert_rows(scored.select("tweet_id", "text_clean"), [(BIG, "the lovely"), (None, ""), (None, "awful")])

@@ -25,11 +25,10 @@ _MIN_RATINGS_PER_BLOCK = 25_000
 
 @dataclass(frozen=True)
 class Factors:
-    """One ``vector`` of length ``rank`` per ``id``, for users and for products. A pair scores their inner product."""
+    """One ``vector`` per ``id``, for users and for products. A pair scores their inner product."""
 
     users: DataFrame
     products: DataFrame
-    rank: int
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id`` and ``product_id``; null if either was not in training."""
@@ -44,11 +43,11 @@ class Factors:
         seekers = (
             self.users if users is None else self.users.join(users.select("user_id").toDF("id"), "id", "left_semi")
         )
-        return top_matches(seekers, self.products, self.rank, k).toDF("user_id", "place", "product_id", "score")
+        return top_matches(seekers, self.products, k).toDF("user_id", "place", "product_id", "score")
 
     def recommend_users(self, k: int = 10) -> DataFrame:
         """The ``k`` best-scored users of every product."""
-        return top_matches(self.products, self.users, self.rank, k).toDF("product_id", "place", "user_id", "score")
+        return top_matches(self.products, self.users, k).toDF("product_id", "place", "user_id", "score")
 
     def coverage(self) -> DataFrame:
         """How many ``users`` and ``products`` the model knows."""
@@ -63,7 +62,7 @@ class Factors:
         users, products = (
             spark.read.schema(_VECTORS_SCHEMA).parquet(f"{path}/{side}") for side in ("users", "products")
         )
-        return cls(users, products, max((len(row.vector) for row in users.take(1)), default=1))
+        return cls(users, products)
 
 
 def fit_factors(
@@ -114,4 +113,4 @@ def fit_factors(
         return checkpoint(named.select(F.col(key).alias("id"), vector.alias("vector")).repartition(blocks, "id"))
 
     sides = zip(_SIDES, numberings, fitted)
-    return Factors(*run_together(spark, [partial(under_own_ids, *side) for side in sides]), rank)
+    return Factors(*run_together(spark, [partial(under_own_ids, *side) for side in sides]))

@@ -1,121 +1,145 @@
 """Exact top-k by inner product between two tables of vectors, without forming all pairs.
 
-No candidate can score more than the product of the two vectors' lengths. Candidates are therefore visited from the
-longest down, and a vector stops as soon as its k-th best score is out of reach for the rest (Teflioudi, Gemulla and
-Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix Product", SIGMOD 2015).
+One block of candidates is broadcast and gives every seeker a first list. Any further candidates are sorted into blocks
+of neighbours, and a seeker is sent to just those blocks that could still improve its list. Within a block,
+:mod:`emberline.ml.boxes` skips candidates in the same way.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.numbers import ratio
 from emberline.functions.vectors import squared_length
+from emberline.ml import boxes
 from emberline.ml.matrices import to_lists, to_matrix
 from emberline.operators.joins import broadcast_if_small
 from emberline.operators.ranking import top_n_per_group, with_position
+from emberline.operators.rows import random_draw
 from emberline.plans.lineage import checkpoint
+from emberline.sources.constants import constant_table
 
 BLOCK_SIZE = 200_000
+_MIN_BLOCK_SIZE = 100
+_SEEKERS_PER_STEP = 2_048
+_STEPS_PER_TASK = 10
+_LISTS_SCHEMA = "id bigint, match_id array<bigint>, score array<double>"
 
-_SEEKERS_PER_STEP = 1_024
-_CANDIDATES_PER_STEP = 1_024
-_LISTS_SCHEMA = "id bigint, vector array<float>, match_id array<bigint>, score array<double>"
 
+@dataclass(frozen=True)
+class _Space:
+    """The principal ``axes`` of the first block, along which boxes are tightest, and that block in boxes."""
 
-def top_matches(
-    seekers: DataFrame, candidates: DataFrame, width: int, k: int, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+    axes: np.ndarray
+    first_block: Broadcast
+
+    def rotate(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return to_matrix(vectors, len(self.axes)) @ self.axes
+
+
+def top_matches(seekers: DataFrame, candidates: DataFrame, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each seeker ``id``, its ``k`` best candidates as ``place``, ``match_id`` and ``score``.
 
-    Both tables have ``id bigint`` and ``vector array<float>``. The ``block_size`` longest candidates are broadcast.
-    If there are more, they are cut into blocks of that size by length, and a seeker is sent to just those blocks
-    that could still improve its list.
+    Both tables have ``id bigint`` and ``vector array<float>``. No task holds more than ``block_size`` candidates.
     """
-    block_size = max(block_size, k)
-    if candidates.count() <= block_size:
-        listed = _search_first_block(seekers, candidates, width, k).select(
-            "id", F.posexplode(F.arrays_zip("match_id", "score"))
-        )
-        return listed.select("id", (F.col("pos") + 1).alias("place"), "col.match_id", "col.score")
-
-    by_length = with_position(candidates, [F.desc(squared_length("vector")), "id"])
-    blocks = by_length.withColumn("block", F.floor(F.col("position") / block_size))
-    lists = checkpoint(_search_first_block(seekers, blocks.where(F.col("block") == 0), width, k))
-    found = lists.unionByName(_search_blocks(lists, blocks.where(F.col("block") > 0), width, k, block_size))
+    block_size = max(block_size, _MIN_BLOCK_SIZE)
+    count, energy = candidates.agg(F.count("*"), F.sum(squared_length("vector"))).first()
+    if count == 0:
+        return constant_table([], "id bigint, place int, match_id bigint, score double")
+    if count <= block_size:
+        lists = _search_first_block(seekers, _space_of(candidates), k)
+        entries = lists.select("id", F.posexplode(F.arrays_zip("match_id", "score")))
+        return entries.select("id", (F.col("pos") + 1).alias("place"), "col.match_id", "col.score")
+
+    # Long vectors win most often, so they are likeliest to be in the first block. The choice affects only speed.
+    chance = block_size / 2 * (1 / count + ratio(squared_length("vector"), F.lit(energy)))
+    first = checkpoint(candidates.where(random_draw(["id"]) < chance).limit(block_size))
+    space = _space_of(first)
+    blocks = _pack_blocks(candidates.join(F.broadcast(first.select("id")), "id", "left_anti"), space, block_size)
+    lists = checkpoint(_search_first_block(seekers, space, k, _outlines(blocks, len(space.axes))))
+    found = lists.select("id", "match_id", "score").union(_search_blocks(lists, blocks, space, k))
     entries = found.select("id", F.inline(F.arrays_zip("match_id", "score")))
     return top_n_per_group(entries, ["id"], [F.desc("score"), "match_id"], k).select("id", "place", "match_id", "score")
 
 
-def _search_first_block(seekers: DataFrame, block: DataFrame, width: int, k: int) -> DataFrame:
-    """Broadcast one block of candidates, and list each seeker's best among them where the seeker lies."""
-    shared = seekers.sparkSession.sparkContext.broadcast(_longest_first(block.select("id", "vector").toArrow(), width))
+def _space_of(block: DataFrame) -> _Space:
+    members = block.select("id", "vector").toArrow().sort_by("id")
+    vectors = to_matrix(members["vector"], len(members["vector"][0]))
+    axes = np.linalg.eigh(vectors.T @ vectors).eigenvectors
+    return _Space(axes, block.sparkSession.sparkContext.broadcast(boxes.pack(members["id"].to_numpy(), vectors @ axes)))
+
+
+def _pack_blocks(candidates: DataFrame, space: _Space, block_size: int) -> DataFrame:
+    """Sort candidates by the first block's nearest box, cut them into equal blocks, and box each ``block``."""
+
+    def neighbourhood(vectors: pa.Array) -> pa.Array:
+        return pa.array(boxes.nearest(space.rotate(vectors), space.first_block.value))
+
+    def pack(members: pa.Table) -> pa.Table:
+        packed = boxes.pack(members["id"].to_numpy(), space.rotate(members["vector"]))
+        return packed.append_column("block", pa.repeat(members["block"][0], len(packed)))
+
+    placed = candidates.withColumn("near", F.arrow_udf(neighbourhood, "bigint")("vector"))
+    ordered = with_position(placed, ["near", "vector", "id"])
+    blocks = ordered.withColumn("block", F.floor(F.col("position") / block_size)).groupBy("block")
+    return checkpoint(blocks.applyInArrow(pack, f"{boxes.BOXES_SCHEMA}, block bigint"))
+
+
+def _outlines(blocks: DataFrame, width: int) -> pa.Table:
+    """The box around each whole block: one short row per block, some ten thousand for the most ids that ALS takes."""
+    return blocks.groupBy("block").agg(
+        F.array(*(F.min(F.col("low")[axis]) for axis in range(width))).alias("low"),
+        F.array(*(F.max(F.col("high")[axis]) for axis in range(width))).alias("high"),
+        F.max("reach").alias("reach"),
+    ).toArrow()
+
+
+def _lists(
+    seekers: pa.RecordBatch, to_beat: np.ndarray, match_ids: np.ndarray, scores: np.ndarray
+) -> dict[str, pa.Array]:
+    filled = scores > to_beat[:, None]
+    return {"id": seekers["id"], "match_id": to_lists(match_ids, filled), "score": to_lists(scores, filled)}
+
+
+def _search_first_block(seekers: DataFrame, space: _Space, k: int, outlines: pa.Table | None = None) -> DataFrame:
+    """Each seeker's first list. With ``outlines``, also the score ``to_beat`` and the ``blocks`` that might beat it."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_lists(batch, *shared.value, k).to_batches()
-
-    return seekers.select("id", "vector").mapInArrow(search, _LISTS_SCHEMA)
-
-
-def _search_blocks(lists: DataFrame, blocks: DataFrame, width: int, k: int, block_size: int) -> DataFrame:
-    """Search each block for the seekers that it could serve, about ``block_size`` seekers to a task."""
-    reaches = blocks.groupBy("block").agg(F.sqrt(F.max(squared_length("vector"))).alias("reach"))
-    unsettled = lists.select(
-        "id",
-        "vector",
-        F.sqrt(squared_length("vector")).alias("length"),
-        F.array_min("score").alias("to_beat"),
-        reaches.agg(F.collect_list(F.struct("block", "reach"))).scalar().alias("reaches"),
-    )
-    promising = F.filter("reaches", lambda block: block["reach"] * F.col("length") > F.col("to_beat"))
-    visits = unsettled.select("id", "vector", F.explode(promising["block"]).alias("block"))
-
-    slices = broadcast_if_small(
-        checkpoint(visits.groupBy("block").agg(F.ceil(F.count("*") / block_size).alias("slices")))
-    )
-    dealt = visits.join(slices, "block").select(
-        "block", F.pmod(F.xxhash64("id"), "slices").alias("slice"), "id", "vector"
-    )
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    copied = blocks.join(slices, "block").select("block", every_slice, "id", "vector")
-
-    def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        return _best_lists(visitors, *_longest_first(members, width), k)
-
-    return dealt.groupBy("block", "slice").cogroup(copied.groupBy("block", "slice")).applyInArrow(search, _LISTS_SCHEMA)
-
-
-def _longest_first(candidates: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    vectors = to_matrix(candidates["vector"], width)
-    order = np.argsort(-np.linalg.norm(vectors, axis=1), kind="stable")
-    return candidates["id"].to_numpy()[order], vectors[order]
-
-
-def _best_lists(seekers: pa.Table | pa.RecordBatch, ids: np.ndarray, candidates: np.ndarray, k: int) -> pa.Table:
-    vectors = to_matrix(seekers["vector"], candidates.shape[1])
-    steps = np.array_split(vectors, max(1, len(vectors) // _SEEKERS_PER_STEP))
-    positions, scores = map(np.vstack, zip(*(_best_positions(step, candidates, k) for step in steps)))
-    found = {"match_id": to_lists(ids[positions]), "score": to_lists(scores)}
-    return pa.table({"id": seekers["id"], "vector": seekers["vector"], **found})
-
-
-def _best_positions(seekers: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each seeker's best positions in ``candidates``, which are sorted longest first, and their scores."""
-    k = min(k, len(candidates))
-    lengths = np.linalg.norm(seekers, axis=1)
-    best, where = np.full((len(seekers), k), -np.inf), np.zeros((len(seekers), k), np.int64)
-    for start in range(0, len(candidates), _CANDIDATES_PER_STEP):
-        step = candidates[start : start + _CANDIDATES_PER_STEP]
-        active = np.flatnonzero(lengths * np.linalg.norm(step[0]) > best.min(axis=1))
-        if len(active) == 0:
-            break
-        scores = np.hstack([best[active], seekers[active] @ step.T])
-        kept = np.argpartition(scores, -k, axis=1)[:, -k:]
-        earlier = np.take_along_axis(where[active], np.minimum(kept, k - 1), axis=1)
-        best[active] = np.take_along_axis(scores, kept, axis=1)
-        where[active] = np.where(kept < k, earlier, start + kept - k)
-    order = np.argsort(-best, axis=1, kind="stable")
-    return np.take_along_axis(where, order, axis=1), np.take_along_axis(best, order, axis=1)
+        for step in (step for batch in batches for step in pa.table(batch).to_batches(_SEEKERS_PER_STEP)):
+            vectors, nothing = space.rotate(step["vector"]), np.full(len(step), -np.inf)
+            match_ids, scores = boxes.search(vectors, nothing, space.first_block.value, k)
+            columns = _lists(step, nothing, match_ids, scores)
+            if outlines is not None:
+                promising = (boxes.ceilings(vectors, outlines) > scores[:, -1]).T
+                blocks = to_lists(np.broadcast_to(outlines["block"], promising.shape), promising)
+                columns |= {"vector": step["vector"], "to_beat": scores[:, -1], "blocks": blocks}
+            yield pa.record_batch(columns)
+
+    onward = "" if outlines is None else ", vector array<float>, to_beat double, blocks array<bigint>"
+    return seekers.select("id", "vector").mapInArrow(search, _LISTS_SCHEMA + onward)
+
+
+def _search_blocks(lists: DataFrame, blocks: DataFrame, space: _Space, k: int) -> DataFrame:
+    """Search each block for the seekers sent to it. A block in great demand is copied to several tasks."""
+    visits = lists.select("id", "vector", "to_beat", F.explode("blocks").alias("block"))
+    demand = visits.groupBy("block").agg(F.ceil(F.count("*") / (_SEEKERS_PER_STEP * _STEPS_PER_TASK)).alias("slices"))
+    demand = broadcast_if_small(checkpoint(demand))
+    dealt = visits.join(demand, "block").withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
+    copied = blocks.join(demand, "block").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+
+    def search(visitors: pa.Table, packed: pa.Table) -> pa.Table:
+        packed, found = packed.sort_by([("reach", "descending")]), []
+        for step in visitors.to_batches(_SEEKERS_PER_STEP):
+            to_beat = step["to_beat"].to_numpy()
+            found.append(
+                pa.table(_lists(step, to_beat, *boxes.search(space.rotate(step["vector"]), to_beat, packed, k)))
+            )
+        return pa.concat_tables(found)
+
+    visitors, members = (side.drop("slices").groupBy("block", "slice") for side in (dealt, copied))
+    return visitors.cogroup(members).applyInArrow(search, _LISTS_SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from emberline.functions.columns import ColumnOrName, as_column, or_default
 
 MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_SLICE = 1_000_000
+ROWS_PER_SLICE = 50_000
 # Bounds the broadcast list of hot keys. Keys beyond it are joined unsalted, with the same result.
 _MAX_HOT_KEYS = 10_000
 
@@ -19,11 +19,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def _useful_slices(df: DataFrame) -> int:
+    """A few slices per shuffle partition load them evenly. More would only copy the other side more often."""
+    settings = df.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return 8 * int(initial or settings.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(side: DataFrame, rows_per_slice: int, slices: str) -> DataFrame:
     """The keys that need more than one slice, and how many. The count is pre-aggregated and reads the key alone."""
     heavy = side.groupBy("_key").count().where(F.col("count") > rows_per_slice)
     heaviest = heavy.orderBy(F.desc("count"), "_key").limit(_MAX_HOT_KEYS)
-    return F.broadcast(heaviest.select("_key", F.ceil(F.col("count") / rows_per_slice).alias(slices)))
+    needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(_useful_slices(side)))
+    return F.broadcast(heaviest.select("_key", needed.alias(slices)))
 
 
 def _deal(side: DataFrame, hot: DataFrame, salt: str, spread_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -49,7 +57,7 @@ def salted_join(
     right_spread_by: Sequence[ColumnOrName] | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """An equi join in which no task receives much more than ``rows_per_slice`` rows of one key.
+    """An equi join that spreads every key with more than ``rows_per_slice`` rows over many tasks.
 
     The left rows of a hot key are dealt out to slices by a hash of ``spread_by`` (all columns by default), and its
     right rows are copied to every slice. Other keys are not copied. If the right side can have hot keys too, pass

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.ranking import with_position
+from emberline.plans.layout import spread
 from emberline.sources.files import scan_parquet_or_csv
 from emberline.sources.sinks import write_parquet
 from emberline.tweets.cleaning import FULL_STOP_WORDS, CleaningRules, preprocess_tweets
@@ -23,7 +24,7 @@ def preprocess_export(
     stop_words: Sequence[str] = tuple(FULL_STOP_WORDS),
 ) -> DataFrame:
     """Clean tweets from CSV or Parquet into a Parquet folder with the input columns and ``text_clean``."""
-    cleaned = preprocess_tweets(scan_parquet_or_csv(spark, source), CleaningRules(tuple(stop_words)))
+    cleaned = preprocess_tweets(spread(scan_parquet_or_csv(spark, source)), CleaningRules(tuple(stop_words)))
     written = write_parquet(cleaned, output, overwrite)
     logger.info("Wrote %d tweets to %s", written.count(), output)
     return written

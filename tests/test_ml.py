@@ -88,18 +88,19 @@ def test_regression_forest_survives_saving(spark, tmp_path):
     assert_rows(model.predict(df).select("x", "prediction").distinct(), [(0, 0.0), (1, 3.0)])
 
 
-@pytest.mark.parametrize(("candidate_count", "block_size"), [(3, 100), (2500, 5000), (2500, 150)])
+@pytest.mark.parametrize(("candidate_count", "block_size"), [(3, 100), (2500, 5000), (2500, 150), (6000, 2000)])
 def test_top_matches_equal_brute_force(spark, candidate_count, block_size):
     generator = np.random.default_rng(2)
-    seekers = np.vstack([generator.normal(size=(400, 4)), np.zeros(4)]).astype(np.float32)
+    seekers = np.vstack([generator.normal(size=(2100, 4)), np.zeros(4)]).astype(np.float32)
     candidates = (generator.normal(size=(candidate_count, 4)) + 1).astype(np.float32)
+    candidates[::3] = candidates[0]
     tables = (
         spark.createDataFrame(
             [(2**40 + no, vector) for no, vector in enumerate(side.tolist())], "id bigint, vector array<float>"
         )
         for side in (seekers, candidates)
     )
-    matches = top_matches(*tables, width=4, k=5, block_size=block_size)
+    matches = top_matches(*tables, k=5, block_size=block_size)
     assert "Cartesian" not in plan_of(matches) and "NestedLoop" not in plan_of(matches)
     found, scores = matches.toPandas().sort_values(["id", "place"]), seekers.astype(float) @ candidates.T
     np.testing.assert_allclose(found.score.to_numpy().reshape(len(seekers), -1), -np.sort(-scores)[:, :5])

@@ -54,10 +54,11 @@ def geo_clusters(cities: DataFrame, k: int = REGIONS, leaders: int = 3) -> Study
         *(F.avg(name).alias(f"centre_{name}") for name in COORDINATES), F.count("*").alias("cluster_size")
     )
     largest = top_n_per_group(assigned, ["cluster"], [F.desc("population"), *_KEY], leaders, "top_place")
-    described = assigned.join(F.broadcast(centres), "cluster").join(
-        F.broadcast(largest.select(*_KEY, "top_place")), _KEY, "left"
+    rows = (
+        assigned.join(F.broadcast(centres), "cluster")
+        .join(F.broadcast(largest.select(*_KEY, "top_place")), _KEY, "left")
+        .select(*assigned.columns, "centre_latitude", "centre_longitude", "cluster_size", "top_place")
     )
-    rows = described.select(*assigned.columns, *centres.columns[1:], "top_place")
     return Study(rows, {"quality": clustering_quality(assigned, COORDINATES)}, {"regions": regions})
 
 

@@ -25,6 +25,7 @@ ILLUSTRATED_POSTS = Dataset(
 MEDIA_TYPES = {"jpg": "image/jpeg", "png": "image/png", "gif": "image/gif", "webp": "image/webp", "bmp": "image/bmp"}
 # Writing a file takes far longer than joining a row, so a much-used image is spread over tasks early.
 _FILES_PER_SLICE = 5_000
+_MAX_ID_BYTES = 200
 
 
 def _extension() -> Column:
@@ -35,9 +36,8 @@ def _extension() -> Column:
 
 def _file_stem(post_id: Column) -> Column:
     """Ids come from outside. One that could not be part of a single file name is replaced by its hash."""
-    return F.when(
-        post_id.rlike(r"[/\\\x00]") | (F.octet_length(post_id) > 200), F.sha2(post_id, 256)
-    ).otherwise(post_id)
+    is_unsafe = post_id.rlike(r"[/\\\x00]") | (F.octet_length(post_id) > _MAX_ID_BYTES)
+    return F.when(is_unsafe, F.sha2(post_id, 256)).otherwise(post_id)
 
 
 def usable_downloads(responses: DataFrame) -> DataFrame:

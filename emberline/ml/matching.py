@@ -92,11 +92,12 @@ def _pack_blocks(candidates: DataFrame, space: _Space, block_size: int) -> DataF
 
 def _outlines(blocks: DataFrame, width: int) -> pa.Table:
     """The box around each whole block: one short row per block, some ten thousand for the most ids that ALS takes."""
-    return blocks.groupBy("block").agg(
+    outlines = blocks.groupBy("block").agg(
         F.array(*(F.min(F.col("low")[axis]) for axis in range(width))).alias("low"),
         F.array(*(F.max(F.col("high")[axis]) for axis in range(width))).alias("high"),
         F.max("reach").alias("reach"),
-    ).toArrow()
+    )
+    return outlines.toArrow()
 
 
 def _lists(

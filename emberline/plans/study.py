@@ -27,6 +27,14 @@ class Study:
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
     models: Mapping[str, Savable] = field(default_factory=dict)
 
+    def with_parts(self, parts: Mapping[str, "Study"]) -> "Study":
+        """Take in the reports and models of other studies, as ``PART/NAME``."""
+        reports, models = dict(self.reports), dict(self.models)
+        for part, study in parts.items():
+            reports |= {f"{part}/{name}": report for name, report in study.reports.items()}
+            models |= {f"{part}/{name}": model for name, model in study.models.items()}
+        return Study(self.rows, reports, models)
+
     def deliver(self, output: str | None = None, overwrite: bool = False) -> DataFrame:
         """Write ``reports/NAME`` as JSON and ``models/NAME`` under ``output``, and return the main table.
 

@@ -36,6 +36,5 @@ def suspicion_reasons(reviews: DataFrame) -> DataFrame:
 def flag_suspicious(reviews: DataFrame) -> DataFrame:
     """The flagged reviews with their reason and how common it is. Two rules make three reasons to broadcast."""
     judged = checkpoint(_with_reason(reviews))
-    return judged.join(
-        F.broadcast(_count_reasons(judged)), "reason"
-    ).select(*judged.columns, "reason_count", "reason_pct")
+    flagged = judged.join(F.broadcast(_count_reasons(judged)), "reason")
+    return flagged.select(*judged.columns, "reason_count", "reason_pct")

@@ -13,7 +13,7 @@ from emberline.sources.folders import Folder
 CORRUPT_RECORD = "_corrupt_record"
 
 # RFC 4180: a header line, quotes escaped by doubling them, and no special meaning for backslashes.
-_CSV = {"header": "true", "escape": '"'}
+CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def is_parquet(path: str) -> bool:
@@ -77,7 +77,7 @@ def scan_csv_typed(
     With ``zoned_time_format``, the ``timestamp_ntz`` columns are read from text that names its zone and become UTC.
     """
     declared = StructType.fromDDL(schema)
-    reader = spark.read.options(**_CSV, encoding=encoding)
+    reader = spark.read.options(**CSV_DIALECT, encoding=encoding)
     if zoned_time_format is None:
         return reader.schema(declared).csv(path)
     times = [field.name for field in declared if field.dataType == TimestampNTZType()]
@@ -88,7 +88,7 @@ def scan_csv_typed(
 
 def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and inferred types. Fields may span lines, so each file is read by one task, twice."""
-    return spark.read.options(**_CSV).csv(path, inferSchema=True, multiLine=True)
+    return spark.read.options(**CSV_DIALECT).csv(path, inferSchema=True, multiLine=True)
 
 
 def scan_csv_permissive(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -97,7 +97,7 @@ def scan_csv_permissive(spark: SparkSession, path: str, schema: str) -> DataFram
     Spark checks only the columns that a query reads, so store the whole result before counting corrupt records.
     """
     declared = StructType.fromDDL(schema).add(CORRUPT_RECORD, StringType())
-    reader = spark.read.options(**_CSV).schema(declared)
+    reader = spark.read.options(**CSV_DIALECT).schema(declared)
     return reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD, multiLine=True)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ColumnOrName, as_column
+from emberline.sources.files import CSV_DIALECT
 from emberline.sources.folders import Folder
 
 _LINE_STYLES = {"tuple": "('%s', %s)", "colon": "%s: %s", "tab": "%s\t%s"}
@@ -37,9 +38,8 @@ def write_json(df: DataFrame, path: str, overwrite: bool = False) -> None:
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write CSV with a header. Quotes are doubled, outer spaces kept, and null and empty text are empty fields."""
-    _writer(df, overwrite).csv(
-        path, header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    writer = _writer(df, overwrite).options(**CSV_DIALECT)
+    writer.csv(path, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_counts_text(

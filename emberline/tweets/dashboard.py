@@ -30,9 +30,8 @@ def keyword_kpis(tweets: DataFrame, keywords: Sequence[str], sentiments: Sequenc
         )
 
     cells = F.array(*(cell(number, sentiment) for number in range(len(keywords)) for sentiment in sentiments))
-    return searched.agg(cells.alias("cells")).select(F.inline("cells")).withColumn(
-        "pct", percent("tweet_count", "total")
-    )
+    counts = searched.agg(cells.alias("cells")).select(F.inline("cells"))
+    return counts.withColumn("pct", percent("tweet_count", "total"))
 
 
 def sentiment_timeline(tweets: DataFrame, every: str = "1 hour") -> DataFrame:

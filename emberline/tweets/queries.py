@@ -58,9 +58,8 @@ def keyword_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive, negative and neutral tweets per hour."""
-    return dashboard.sentiment_timeline(
-        read_table(spark, data_dir, "tweets")
-    ).withColumnRenamed("period_start", "hour_start")
+    hours = dashboard.sentiment_timeline(read_table(spark, data_dir, "tweets"))
+    return hours.withColumnRenamed("period_start", "hour_start")
 
 
 def length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

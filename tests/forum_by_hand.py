@@ -45,15 +45,20 @@ def _number(value) -> Decimal:
         number = Decimal(str(value))
     except InvalidOperation:
         return Decimal(0)
-    return number if number.is_finite() and abs(number) < 2**63 else Decimal(0)
+    return number if number.is_finite() else Decimal(0)
+
+
+def _integer(value) -> int:
+    whole = int(_number(value))
+    return whole if -(2**63) <= whole < 2**63 else 0
 
 
 def _fields(record: dict) -> dict:
     author, body = text(record, "author"), _plain(text(record, "body", missing=""))
     return {
         **{name: text(record, name) for name in ("id", "community", "created_utc")},
-        **{name: int(_number(record.get(name))) for name in ("score", "num_comments", "image_count", "depth")},
-        **{name: int(_number(record.get(name))) for name in ("updated_score", "updated_num_comments")},
+        **{name: _integer(record.get(name)) for name in ("score", "num_comments", "image_count", "depth")},
+        **{name: _integer(record.get(name)) for name in ("updated_score", "updated_num_comments")},
         **{
             name: str(record.get(name)).lower() in ("true", "1")
             for name in ("is_self", "over_18", "has_media", "is_top_level")

@@ -1,10 +1,11 @@
 """Every query that SQL can state gives DuckDB's result, on the generated tables and on awkward rows."""
 
 import importlib
+import re
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 SUBJECTS = ("shop", "logs", "trees", "reviews", "cities", "rates", "tweets", "forum", "quotes", "images")
 
@@ -20,4 +21,6 @@ def stated_queries():
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_matches_sql(spark, any_dir, query, statement):
-    assert_matches_sql(query(spark, any_dir), statement, any_dir)
+    result = query(spark, any_dir)
+    assert_matches_sql(result, statement, any_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -38,7 +38,20 @@ def test_typed_csv_in_another_encoding(spark, tmp_path):
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     texts = list(
         enumerate(
-            [" padded ", 'a "b", c', "back\\", '\\"', "two\nlines", "two\r\nlines", "#hash", '"', '""', "é🙂", None]
+            [
+                " padded ",
+                'a "b", c',
+                "back\\",
+                '\\"',
+                "two\nlines",
+                "two\r\nlines",
+                "#hash",
+                '\0"',
+                '"',
+                '""',
+                "é🙂",
+                None,
+            ]
         )
     )
     sinks.write_csv(spark.createDataFrame(texts, "id int, text string"), str(tmp_path / "out"))

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.sources.folders import Folder
+
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
@@ -16,13 +18,15 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder. A cluster must name one, since a temporary
     folder would be visible to one machine only.
     """
-    context = spark.sparkContext
+    context, root = spark.sparkContext, spark.conf.get(_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            root = spark.conf.get(_SETTING, None)
-            if not root and context.master.split("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if root and not (current and current.startswith(Folder(spark, root).path)):
+            context.setCheckpointDir(root)
+        elif not root and not current:
+            if context.master.split("[")[0] != "local":
                 raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="emberline-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="emberline-"))
     return context.getCheckpointDir()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.plans.lineage import scratch_folder
-from emberline.quotes import stages
+from emberline.quotes import jobs, stages
 from emberline.quotes.extraction import TOPIC
 from emberline.quotes.insights import enrich_quotes
 from emberline.sources.tables import SCHEMAS, table_path
@@ -35,8 +35,7 @@ def extract_publish(spark: SparkSession, data_dir: str, output: str | None = Non
 def stream_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The quotations stream, as read back from its JSON Lines archive."""
     output = output or scratch_folder(spark, "quote-archive")
-    await_all([stages.start_archive(spark, archived_broker(data_dir), output, None, BULK_RECORDS_PER_FILE)])
-    return stages.read_archive(spark, output)
+    return jobs.archive_feed(spark, archived_broker(data_dir).path, output, records_per_file=BULK_RECORDS_PER_FILE)
 
 
 def stream_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,17 +43,14 @@ def stream_sentiment(spark: SparkSession, data_dir: str, output: str | None = No
     return drain(enrich_quotes(archived_broker(data_dir).subscribe(spark, [TOPIC])), output)
 
 
-def _caught_up(spark: SparkSession, data_dir: str, output: str | None) -> stages.RecentQuotes:
-    recent = stages.RecentQuotes(spark, output or scratch_folder(spark, "recent-quotes"), keywords=WATCHED_KEYWORDS)
-    await_all([recent.start(archived_broker(data_dir), interval=None)])
-    return recent
-
-
 def recent_window(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The newest 200 quotations."""
-    return _caught_up(spark, data_dir, output).window().drop("quote_text")
+    recent = stages.RecentQuotes(spark, output or scratch_folder(spark, "recent-quotes"))
+    await_all([recent.start(archived_broker(data_dir), interval=None)])
+    return recent.window().drop("quote_text")
 
 
 def recent_insights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sentiment mix, top authors and latest messages among the newest 200 quotations, per watched keyword."""
-    return _caught_up(spark, data_dir, output).figures()
+    output = output or scratch_folder(spark, "recent-quotes")
+    return jobs.watch_feed(spark, archived_broker(data_dir).path, output, keywords=WATCHED_KEYWORDS)

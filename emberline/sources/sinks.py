@@ -4,6 +4,7 @@ An existing output folder is an error unless the caller passes ``overwrite=True`
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from typing import Literal
@@ -59,11 +60,12 @@ def write_files(df: DataFrame, path: ColumnOrName, content: ColumnOrName, root:
     """Write each row's bytes to its own relative ``path`` below ``root``, straight from the executors.
 
     A file appears whole or not at all and takes the place of an earlier one, so a retried or speculative task is
-    harmless. Paths must be unique, and one that leads out of ``root`` fails the job.
+    harmless. Paths must be unique, and one that leads out of ``root`` fails the job. Spark has no sink for single
+    files, so the executors write through pyarrow's file systems and their credentials.
     """
     folder = Folder(df.sparkSession, root)
     folder.create()
-    root_uri = folder.uri
+    root_uri = re.sub("^s3[an]:", "s3:", folder.uri)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)

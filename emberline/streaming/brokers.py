@@ -140,6 +140,12 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def broker_at(address: str) -> Broker:
+    """The broker at ``kafka://HOST:PORT``, or else the one in the Parquet folder at that path."""
+    servers = address.removeprefix("kafka://")
+    return FolderBroker(address) if servers == address else KafkaBroker(servers)
+
+
 def archived_broker(data_dir: str) -> FolderBroker:
     """The broker log of a data folder."""
     return FolderBroker(table_path(data_dir, "broker_messages"))

@@ -10,7 +10,10 @@ from emberline.operators.ranking import with_position
 from emberline.plans.layout import spread
 from emberline.sources.files import scan_parquet_or_csv
 from emberline.sources.sinks import write_parquet
+from emberline.streaming.brokers import broker_at
+from emberline.streaming.running import await_all
 from emberline.tweets.cleaning import FULL_STOP_WORDS, CleaningRules, preprocess_tweets
+from emberline.tweets.serving import SCORED_SCHEMA, start_scoring
 from emberline.tweets.training import train_hashed_classifiers
 
 logger = logging.getLogger(__name__)
@@ -51,3 +54,13 @@ def train_from_export(
     """
     tweets = _scan_labelled_text(spark, source)
     return train_hashed_classifiers(tweets, CleaningRules(tuple(stop_words))).deliver(output, overwrite)
+
+
+def score_feed(spark: SparkSession, source: str, model: str, output: str, interval: str | None = None) -> DataFrame:
+    """Score the tweet messages in a Parquet table, or at ``kafka://HOST:PORT``, with a saved model.
+
+    The rows go to ``output/scored``. With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped.
+    """
+    scored = f"{output}/scored"
+    await_all([start_scoring(spark, broker_at(source), model, scored, f"{output}/checkpoint", interval)])
+    return spark.read.schema(SCORED_SCHEMA).parquet(scored)

@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.ml.tfidf import fit_vocabulary
 from emberline.plans.lineage import checkpoint, scratch_folder
 from emberline.sources.tables import read_table, table_path
-from emberline.streaming.brokers import archived_broker
-from emberline.streaming.running import await_all
-from emberline.tweets import dashboard, jobs, serving, training
+from emberline.tweets import dashboard, jobs, training
 from emberline.tweets.cleaning import preprocess_tweets
 
 WATCHED_KEYWORDS = ("", "price", "good|bad")
@@ -45,10 +43,8 @@ def model_report(spark: SparkSession, data_dir: str, output: str | None = None)
 def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The streamed tweets, scored by a model that is trained on the labelled ones, saved and loaded again."""
     output = output or scratch_folder(spark, "tweet-scoring")
-    model, scored, progress = (f"{output}/{name}" for name in ("model", "scored", "checkpoint"))
-    training.train_serving_model(_preprocessed(spark, data_dir)).save(model)
-    await_all([serving.start_scoring(spark, archived_broker(data_dir), model, scored, progress, interval=None)])
-    return spark.read.schema(serving.SCORED_SCHEMA).parquet(scored)
+    training.train_serving_model(_preprocessed(spark, data_dir)).save(f"{output}/model")
+    return jobs.score_feed(spark, table_path(data_dir, "broker_messages"), f"{output}/model", output)
 
 
 def keyword_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from emberline.streaming.brokers import FolderBroker, KafkaBroker, from_kafka_rows, outgoing, to_kafka_rows
+from emberline.streaming.brokers import FolderBroker, KafkaBroker, broker_at, from_kafka_rows, outgoing, to_kafka_rows
 from emberline.streaming.ledger import Ledger
 from emberline.streaming.running import await_all, drain, start
 from emberline.streaming.versions import VersionedFolder
@@ -51,6 +51,11 @@ def test_kafka_subscription_options(monkeypatch):
     )
 
 
+def test_addresses_choose_the_transport():
+    assert broker_at("kafka://a.example:1,b.example:2") == KafkaBroker("a.example:1,b.example:2")
+    assert broker_at("hdfs:///messages") == FolderBroker("hdfs:///messages")
+
+
 def test_a_failed_stream_stops_its_siblings(spark, odd_dir, tmp_path):
     messages = FolderBroker(f"{odd_dir}/broker_messages.parquet").subscribe(spark, ["posts"])
     healthy = start(messages.writeStream.format("noop"), str(tmp_path / "healthy"), "1 second")

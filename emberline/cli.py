@@ -5,14 +5,16 @@ import importlib
 import importlib.util
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from emberline.session import build_session
 from emberline.sources.sinks import write_parquet
 
-SUBJECTS = "shop logs trees reviews cities rates forum quotes tweets text images vectors engagement".split()
+SUBJECTS = "shop logs trees reviews cities rates forum quotes tweets text images vectors engagement examples".split()
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -55,12 +57,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C or a termination request stop the streams, so that the job can flush and end in order."""
+
+    def stop_streams() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    for request in (signal.SIGINT, signal.SIGTERM):
+        # The interrupted thread may be in the middle of a call to the JVM, so another one does the stopping.
+        signal.signal(request, lambda *_: threading.Thread(target=stop_streams).start())
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     logging.basicConfig()
     logging.getLogger("emberline").setLevel(logging.INFO)
-    table = function(build_session(), **options)
+    spark = build_session()
+    if options.get("interval"):
+        _stop_streams_on_signal(spark)
+    table = function(spark, **options)
     if save:
         write_parquet(table, save, options.get("overwrite", False))
     else:

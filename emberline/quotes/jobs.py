@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.quotes import stages
 from emberline.streaming.brokers import broker_at
-from emberline.streaming.running import await_all
+from emberline.streaming.running import follow
 
 
 def archive_feed(
     spark: SparkSession, source: str, output: str, interval: str | None = None, records_per_file: int = 5
 ) -> DataFrame:
     """Archive the quotations topic as JSON Lines, and return the archive."""
-    await_all([stages.start_archive(spark, broker_at(source), output, interval, records_per_file)])
+    follow(lambda every: [stages.start_archive(spark, broker_at(source), output, every, records_per_file)], interval)
     return stages.read_archive(spark, output)
 
 
@@ -30,5 +30,5 @@ def watch_feed(
 ) -> DataFrame:
     """Keep the newest quotations, their CSV export and their figures per keyword up to date; return the figures."""
     recent = stages.RecentQuotes(spark, output, size, keywords)
-    await_all([recent.start(broker_at(source), interval)])
+    follow(lambda every: [recent.start(broker_at(source), every)], interval)
     return recent.figures()

@@ -1,6 +1,6 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,6 +44,18 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def follow(start_streams: Callable[[str | None], Iterable[StreamingQuery]], interval: str | None) -> None:
+    """Run streams at an ``interval``, if one is given, until they are stopped; then flush all that has arrived.
+
+    ``start_streams`` starts them for an interval. If it yields them one by one, each is flushed before the next
+    starts, as stages that feed one another need.
+    """
+    if interval:
+        await_all(start_streams(interval))
+    for query in start_streams(None):
+        query.awaitTermination()
+
+
 def drain(stream: DataFrame, output: str | None = None) -> DataFrame:
     """Append what a stream has not yet delivered to the Parquet table ``output/rows``, and return that table."""
     spark = stream.sparkSession

@@ -11,7 +11,7 @@ from emberline.plans.layout import spread
 from emberline.sources.files import scan_parquet_or_csv
 from emberline.sources.sinks import write_parquet
 from emberline.streaming.brokers import broker_at
-from emberline.streaming.running import await_all
+from emberline.streaming.running import follow
 from emberline.tweets.cleaning import FULL_STOP_WORDS, CleaningRules, preprocess_tweets
 from emberline.tweets.serving import SCORED_SCHEMA, start_scoring
 from emberline.tweets.training import train_hashed_classifiers
@@ -61,6 +61,6 @@ def score_feed(spark: SparkSession, source: str, model: str, output: str, interv
 
     The rows go to ``output/scored``. With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped.
     """
-    scored = f"{output}/scored"
-    await_all([start_scoring(spark, broker_at(source), model, scored, f"{output}/checkpoint", interval)])
+    scored, progress = f"{output}/scored", f"{output}/checkpoint"
+    follow(lambda every: [start_scoring(spark, broker_at(source), model, scored, progress, every)], interval)
     return spark.read.schema(SCORED_SCHEMA).parquet(scored)

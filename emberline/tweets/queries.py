@@ -15,10 +15,12 @@ def _preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess_tweets(read_table(spark, data_dir, "tweets"))
 
 
-def preprocess(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def preprocess(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """The tweets reduced to their content words, as written to Parquet for training."""
     output = output or scratch_folder(spark, "tweets")
-    written = jobs.preprocess_export(spark, table_path(data_dir, "tweets"), table_path(output, "preprocessed"))
+    written = jobs.preprocess_export(
+        spark, table_path(data_dir, "tweets"), table_path(output, "preprocessed"), overwrite
+    )
     return written.select("tweet_id", "text_clean", "sentiment")
 
 
@@ -28,11 +30,13 @@ def tfidf_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_vocabulary(texts, "text_clean").weights(texts, "tweet_id")
 
 
-def train_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_classifiers(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Every labelled tweet's sentiment as predicted by two hashed TF-IDF classifiers."""
     output = output or scratch_folder(spark, "tweets")
-    preprocess(spark, data_dir, output)
-    return jobs.train_from_export(spark, table_path(output, "preprocessed"), output)
+    preprocess(spark, data_dir, output, overwrite)
+    return jobs.train_from_export(spark, table_path(output, "preprocessed"), output, overwrite)
 
 
 def model_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_matches_sql, plan_of
 
-SUBJECTS = ("shop", "logs", "trees", "reviews", "cities", "rates", "tweets", "forum", "quotes", "images")
+SUBJECTS = ("shop", "logs", "trees", "reviews", "cities", "rates", "tweets", "forum", "quotes", "images", "examples")
 
 
 def stated_queries():

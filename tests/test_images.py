@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from emberline.examples.queries import network_labels
 from emberline.forum.records import POST, clean_records
 from emberline.images import features, labelling, pixels, queries
 from emberline.images.decoding import decode_rgb
@@ -140,6 +141,12 @@ def test_own_network_gets_batches_of_model_inputs(spark):
     assert {row.id: len(row.features) for row in features.embed_images(images, load_network).collect()} == {1: 3, 4: 3}
 
 
+def test_example_network_names_the_strongest_channel(spark, odd_dir):
+    labelled = network_labels(spark, odd_dir).where("response_id != 4")
+    expected = [(0, "red"), (2, "red"), (3, "blue"), (5, "error"), (6, "error"), (7, "error")]
+    assert_rows(labelled.select("response_id", "best_class"), expected)
+
+
 def test_stored_files_hold_the_latest_download(spark, odd_dir, tmp_path):
     day = tmp_path / "images" / "year=2024" / "month=05" / "day=01"
     day.mkdir(parents=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.streaming.brokers import FolderBroker, KafkaBroker, broker_at, from_kafka_rows, outgoing, to_kafka_rows
 from emberline.streaming.ledger import Ledger
-from emberline.streaming.running import await_all, drain, start
+from emberline.streaming.running import await_all, drain, follow, start
 from emberline.streaming.versions import VersionedFolder
 from tests.odd_rows import GAP, message
 from tests.support import assert_rows, write_table
@@ -67,6 +67,20 @@ def test_a_failed_stream_stops_its_siblings(spark, odd_dir, tmp_path):
     assert not healthy.isActive
 
 
+def test_a_stopped_stream_flushes_what_has_arrived(spark, odd_dir, tmp_path):
+    broker = FolderBroker(f"{odd_dir}/broker_messages.parquet")
+
+    def start_streams(interval):
+        writer = broker.subscribe(spark, ["posts"]).writeStream.option("path", str(tmp_path / "out"))
+        query = start(writer, str(tmp_path / "checkpoint"), interval)
+        if interval:
+            query.stop()
+        return [query]
+
+    follow(start_streams, "1 hour")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), broker.replay(spark, ["posts"]).collect())
+
+
 def test_a_run_that_dies_leaves_its_work_pending(spark, tmp_path):
     ledger, work = Ledger(spark, str(tmp_path), "id"), spark.range(4)
     ledger.commit(spark.range(2), {"results": spark.range(2)})

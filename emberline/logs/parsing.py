@@ -21,9 +21,11 @@ _SEARCHED_MINUTE_TO_LEVEL = r"\d\d-\d\d\s(\d\d:\d\d:\d\d\.\d+\s+\d+\s+\d+\s+[VDI
 _DATE_TO_MINUTE = r"\A\s*(\d\d-\d\d\s+\d\d:\d\d):"
 _FIFTH_TOKEN_LEVEL = r"\A\s*+(?:\S++\s++){4}([DEFIVW])(?!\S)"
 _ANY_MINUTE = r"(?:\d\d(?:\d\d-\d\d-\d\d[T ]|-\d\d )|(?=\d\d:\d\d:\d\d))(\d\d:\d\d)"
-_ANY_LEVEL = (
-    rf"(?i)(?:(?:\A|[^{WORD}])(?=[EWIDV](?![{WORD}]))|\[(?=(?:ERROR|WARN|WARNING|INFO|DEBUG|VERBOSE)\]))([A-Z]+)"
-)
+# Java looks behind by whole code points only if the pattern itself holds one beyond 16 bits, such as this letter.
+_AFTER_NO_WORD = f"(?<![{WORD}\N{MATHEMATICAL BOLD CAPITAL A}])"
+_LONE_LETTER = rf"{_AFTER_NO_WORD}[EWIDV](?![{WORD}])"
+_BRACKETED_NAME = r"(?<=\[)(?:ERROR|WARN|WARNING|INFO|DEBUG|VERBOSE)(?=\])"
+_ANY_LEVEL = rf"(?i)(?=[EWIDV])({_LONE_LETTER}|{_BRACKETED_NAME})"
 
 
 def _found(pattern: str, group: int = 1) -> Column:

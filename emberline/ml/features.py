@@ -93,10 +93,10 @@ def fit_projection(df: DataFrame, vectors: str, width: int, k: int = 50) -> Proj
     total is collected, whatever the number of rows.
     """
     rows = df.select(F.col(vectors).alias("vector"))
-    count = rows.count()
-    if count == 0:
+    moments = rows.groupBy(F.lit(True)).agg(F.count("*"), Summarizer.mean(array_to_vector("vector"))).collect()
+    if not moments:
         return Projection(np.zeros(width), np.zeros((0, width)), np.zeros(0), 0.0)
-    mean = rows.agg(Summarizer.mean(array_to_vector("vector"))).first()[0].toArray()
+    count, mean = moments[0][1], moments[0][2].toArray()
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centred = (to_matrix(batch["vector"], width) - mean for batch in batches)

@@ -12,6 +12,7 @@ from emberline.ml.features import standardise
 from emberline.operators.aggregates import pivot_counts
 from emberline.operators.ranking import global_ntiles, top_k
 from emberline.plans.layout import stable_layout
+from emberline.plans.lineage import checkpoint
 from emberline.plans.study import Study
 from emberline.shop.events import exact_spend, is_purchase
 
@@ -49,13 +50,16 @@ def top_spenders(events: DataFrame, k: int = 5) -> DataFrame:
 
 def rfm_metrics(events: DataFrame) -> DataFrame:
     """Per buyer: days from the last purchase to the latest event of any kind, number of purchases, and spend."""
-    latest_event = events.agg(F.max("event_time")).scalar()
-    buyers = events.where(is_purchase()).groupBy("user_id").agg(
-        F.max("event_time").alias("last_purchase"),
-        F.count("*").alias("frequency"),
-        exact_spend().cast("double").alias("monetary"),
+    # All other events collapse into one row without a user, so a single pass also finds the latest of them.
+    totals = checkpoint(
+        events.groupBy(F.when(is_purchase(), F.col("user_id")).alias("user_id")).agg(
+            F.max("event_time").alias("latest"),
+            F.count("*").alias("frequency"),
+            exact_spend().cast("double").alias("monetary"),
+        )
     )
-    return buyers.select("user_id", F.datediff(latest_event, "last_purchase").alias("recency"), "frequency", "monetary")
+    recency = F.datediff(totals.agg(F.max("latest")).scalar(), "latest").alias("recency")
+    return totals.where(F.col("user_id").isNotNull()).select("user_id", recency, "frequency", "monetary")
 
 
 def rfm_rule_segments(rfm: DataFrame) -> DataFrame:

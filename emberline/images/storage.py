@@ -13,8 +13,8 @@ from emberline.functions.times import date_folder
 from emberline.operators.joins import salted_join
 from emberline.operators.rows import dedup_by_key
 from emberline.plans.lineage import checkpoint, stash
+from emberline.sources.blobs import write_files
 from emberline.sources.lake import Dataset
-from emberline.sources.sinks import write_files
 from emberline.streaming.brokers import ARRIVAL_ORDER, MESSAGE_ID
 
 ILLUSTRATED_POSTS = Dataset(

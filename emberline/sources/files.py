@@ -1,4 +1,4 @@
-"""Readers for text, CSV, Parquet and binary files."""
+"""Readers for text, CSV and Parquet files."""
 
 from collections.abc import Mapping
 
@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from emberline.functions.times import utc_wall_clock
 from emberline.operators.ranking import with_position
-from emberline.sources.folders import Folder
 
 CORRUPT_RECORD = "_corrupt_record"
 
@@ -104,19 +103,3 @@ def scan_csv_permissive(spark: SparkSession, path: str, schema: str) -> DataFram
 def scan_parquet_or_csv(spark: SparkSession, path: str) -> DataFrame:
     """Parquet if the path ends in ``.parquet``, else CSV with a header and inferred types."""
     return spark.read.parquet(path) if is_parquet(path) else scan_csv_inferred(spark, path)
-
-
-def scan_file_catalog(spark: SparkSession, root: str, with_content: bool = False) -> DataFrame:
-    """``file_path`` below ``root``, ``file_name`` and ``size_bytes`` of every non-empty file at any depth.
-
-    Names that start with a dot or an underscore are bookkeeping and are left out. Files are opened only when
-    ``with_content`` asks for their bytes, as ``content``.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    prefix = Folder(spark, root).path.rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        *(["content"] if with_content else []),
-    )

@@ -1,25 +1,17 @@
-"""Writers for Parquet, CSV, JSON, count listings and binary files.
+"""Writers for Parquet, CSV, JSON and count listings.
 
 An existing output folder is an error unless the caller passes ``overwrite=True``.
 """
 
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator
 from typing import Literal
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import ColumnOrName, as_column
 from emberline.sources.files import CSV_DIALECT
-from emberline.sources.folders import Folder
 
 _LINE_STYLES = {"tuple": "('%s', %s)", "colon": "%s: %s", "tab": "%s\t%s"}
-_STORES_WITH_ATOMIC_PUT = ("s3", "gcs")
 
 
 def _writer(df: DataFrame, overwrite: bool) -> DataFrameWriter:
@@ -54,38 +46,3 @@ def write_counts_text(
     """Write one line per row, in the order of ``df``: ``('08:15', 42)``, ``08:15: 42`` or tab-separated."""
     line = F.format_string(_LINE_STYLES[style], as_column(key).cast("string"), as_column(value).cast("string"))
     _writer(df.select(line), overwrite).text(path)
-
-
-def write_files(df: DataFrame, path: ColumnOrName, content: ColumnOrName, root: str) -> None:
-    """Write each row's bytes to its own relative ``path`` below ``root``, straight from the executors.
-
-    A file appears whole or not at all and takes the place of an earlier one, so a retried or speculative task is
-    harmless. Paths must be unique, and one that leads out of ``root`` fails the job. Spark has no sink for single
-    files, so the executors write through pyarrow's file systems and their credentials.
-    """
-    folder = Folder(df.sparkSession, root)
-    folder.create()
-    root_uri = re.sub("^s3[an]:", "s3:", folder.uri)
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for relative, body in zip(batch["path"].to_pylist(), batch["content"]):
-                if ".." in relative.split("/"):
-                    raise ValueError(f"{relative!r} leads out of the output folder")
-                _put_file(system, f"{base}/{relative}", body.as_py())
-            yield batch.select(["path"])
-
-    files = df.select(as_column(path).alias("path"), as_column(content).alias("content"))
-    files.mapInArrow(store, "path string").write.format("noop").mode("append").save()
-
-
-def _put_file(system: fs.FileSystem, target: str, body: bytes) -> None:
-    first_name = target
-    if system.type_name not in _STORES_WITH_ATOMIC_PUT:
-        system.create_dir(posixpath.dirname(target))
-        first_name = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(first_name, compression=None) as stream:
-        stream.write(body)
-    if first_name != target:
-        system.move(first_name, target)

@@ -8,10 +8,10 @@ import pytest
 
 from emberline.examples.queries import network_labels
 from emberline.forum.records import POST, clean_records
-from emberline.images import features, labelling, pixels, queries
+from emberline.images import features, jobs, labelling, pixels, queries
 from emberline.images.decoding import decode_rgb
 from emberline.images.storage import ILLUSTRATED_POSTS, store_images
-from emberline.sources.files import scan_file_catalog
+from emberline.sources.blobs import scan_file_catalog
 from emberline.sources.tables import SCHEMAS, read_table
 from tests.made_images import bmp, noise, plain, png, png_chunk
 from tests.odd_rows import IMAGE_RESPONSES, message, post
@@ -158,9 +158,10 @@ def test_stored_files_hold_the_latest_download(spark, odd_dir, tmp_path):
     recorded = ILLUSTRATED_POSTS.read(spark, str(tmp_path)).where("id = 'a' AND month = 5").first().image_paths
     assert [tmp_path / path for path in json.loads(recorded)] == [day / name for name in expected]
     catalog = scan_file_catalog(spark, str(tmp_path / "images"), with_content=True)
-    assert {
-        row.file_name: bytes(row.content) for row in catalog.collect()
-    } == {name: body for name, body in files.items() if body}
+    assert {row.file_name: bytes(row.content) for row in catalog.collect()} == files
+    assert jobs.list_store(spark, str(day)).count() == len(files)
+    widths = jobs.measure_store(spark, str(day)).select("file_path", "width")
+    assert_rows(widths, [("a_2.png", 26), ("a_3.jpg", 280), ("a_4.jpeg", None), ("d_0.jpg", 280)])
 
 
 def test_a_post_id_cannot_lead_out_of_the_store(spark, odd_dir, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
-from emberline.sources import files, sinks
+from emberline.sources import blobs, files, sinks
 from emberline.sources.lake import Dataset, folder_of_record
 from tests.odd_rows import GAP, MAY
 from tests.support import assert_rows, plan_of
@@ -65,13 +65,14 @@ def test_parquet_file_count_can_be_set(spark, tmp_path):
 
 def test_binary_files_round_trip_at_any_depth(spark, tmp_path):
     root = tmp_path / "with space"
-    blobs = [("top.gz", b"\0"), ("a=1/b/c/é 50%.img", b"abc")]
-    sinks.write_files(spark.createDataFrame(blobs, "path string, body binary"), "path", "body", str(root))
+    bodies = [("top.gz", b"\0"), ("a=1/b/c/é 50%.img", b"abc"), ("a=1/empty", b"")]
+    blobs.write_files(spark.createDataFrame(bodies, "path string, body binary"), "path", "body", str(root))
+    (root / "no files").mkdir()
     (root / "_SUCCESS").write_text("bookkeeping")
-    catalog = files.scan_file_catalog(spark, str(root), with_content=True)
-    assert_rows(catalog, [(path, path.rpartition("/")[2], len(body), body) for path, body in blobs])
+    catalog = blobs.scan_file_catalog(spark, str(root), with_content=True)
+    assert_rows(catalog, [(path, path.rpartition("/")[2], len(body), body) for path, body in bodies])
     with pytest.raises(PythonException, match="leads out"):
-        sinks.write_files(spark.createDataFrame([("a/../../x", b"x")], ["path", "body"]), "path", "body", str(root))
+        blobs.write_files(spark.createDataFrame([("a/../../x", b"x")], ["path", "body"]), "path", "body", str(root))
 
 
 def test_batches_are_appended_to_date_folders_that_filters_prune(spark, tmp_path):

@@ -58,6 +58,10 @@ class _BlockFinder(HTMLParser):
                 del self._open[depth:]
                 return
 
+    def parse_marked_section(self, position: int, report: int = 1) -> int:
+        # Browsers read "<![" as the start of a comment, where Python's parser gives up on the rest of the page.
+        return self.parse_bogus_comment(position, report)
+
     def handle_data(self, data: str) -> None:
         if self._open and self._open[-1].tag not in _CODE_ELEMENTS:
             for element in self._open:

@@ -166,7 +166,7 @@ QUOTE_PAGES = [
     ),
     (200, "<DIV CLASS='wide quote'><SMALL class=author> B&amp;b </SMALL><SPAN class='text big'>x<br><em>y</SPAN>z"),
     (200, '<div class="quote"><span class="text">lone</span></div><div class="Quote"></div>' + quote_block("", "C")),
-    (200, quote_block("kept", "D") + "</span></div><![broken[ <"),
+    (200, quote_block("kept", "D") + "</span></div><![broken[ >" + quote_block("after", "G") + "<"),
     (200, ""),
     (200, None),
     (503, quote_block("failed", "E")),

@@ -36,9 +36,8 @@ def test_magnitude(evaluate):
 
 def test_entities_are_decoded_once(evaluate):
     samples = ["&amp;lt;", "&apos;&copy x", "&#x1F642;&#150;&#0;", "&#00000000065;", "a & b &nosuch;", "plain", ""]
-    assert evaluate(
-        text.decode_entities("x"), [*samples, "&#" + "9" * 5000, None]
-    ) == [*map(html.unescape, samples), "�", None]
+    decoded = evaluate(text.decode_entities("x"), [*samples, "&#" + "9" * 5000, None])
+    assert decoded == [*map(html.unescape, samples), "�", None]
 
 
 def test_keywords_are_literal_unless_asked(evaluate):

@@ -81,9 +81,8 @@ def test_boosted_classifier_survives_saving(spark, tmp_path, classes):
 
 def test_regression_forest_survives_saving(spark, tmp_path):
     df = spark.range(200).withColumn("x", F.col("id") % 2)
-    regression.fit_regressor(
-        df, F.col("x") * 3, ["id"], ["x"], regression.regression_forest(3, 2)
-    ).save(str(tmp_path / "model"))
+    fitted = regression.fit_regressor(df, F.col("x") * 3, ["id"], ["x"], regression.regression_forest(3, 2))
+    fitted.save(str(tmp_path / "model"))
     model = regression.Regressor.load(spark, str(tmp_path / "model"))
     assert_rows(model.predict(df).select("x", "prediction").distinct(), [(0, 0.0), (1, 3.0)])
 

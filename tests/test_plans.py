@@ -60,8 +60,7 @@ def test_concurrent_actions_keep_their_order_and_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
     try:
-        assert run_together(
-            spark, [spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id")]
-        ) == [3, "nightly"]
+        actions = [spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id")]
+        assert run_together(spark, actions) == [3, "nightly"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)

@@ -23,7 +23,7 @@ def deliver(folder: Path, name: str, offsets) -> None:
 
 
 def test_awkward_pages(spark, odd_dir):
-    expected = [(0, 1, "A", "a"), (1, 1, "B&b", "xy"), (2, 2, "C", ""), (3, 1, "D", "kept")]
+    expected = [(0, 1, "A", "a"), (1, 1, "B&b", "xy"), (2, 2, "C", ""), (3, 1, "D", "kept"), (3, 2, "G", "after")]
     quotes = queries.extract_publish(spark, odd_dir).drop("url")
     assert_rows(quotes, [(page, block, f"Citation de {author}", text) for page, block, author, text in expected])
 
@@ -64,9 +64,8 @@ def test_archive_adds_small_files_and_leaves_earlier_ones(spark, tmp_path):
     assert (
         sorted(map(len, after.values())) == [1, 2, 5, 5] and all(after[name] == lines for name, lines in before.items())
     )
-    assert sorted(
-        json.loads(line)["title"] for lines in after.values() for line in lines
-    ) == sorted(f"Quote by A{n}" for n in range(13))
+    titles = [json.loads(line)["title"] for lines in after.values() for line in lines]
+    assert sorted(titles) == sorted(f"Quote by A{n}" for n in range(13))
 
 
 def test_window_evicts_older_rows_and_survives_a_replayed_batch(spark, tmp_path):

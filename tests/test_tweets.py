@@ -63,9 +63,8 @@ def test_hashed_classifiers_generalise_and_survive_saving(spark, data_dir, examp
     for name, rows in predictions.groupby("model_name"):
         assert reported[name] == pytest.approx(rows[rows.held_out].eval("predicted == sentiment").mean())
         assert reported[name] >= 0.55
-        reloaded = SentimentModel.load(
-            spark, str(tmp_path / "models" / name)
-        ).classifier.predict(spark.createDataFrame(examples))
+        model = SentimentModel.load(spark, str(tmp_path / "models" / name))
+        reloaded = model.classifier.predict(spark.createDataFrame(examples))
         assert_rows(reloaded.select("tweet_id", "predicted"), rows[["tweet_id", "predicted"]].values)
 
 

@@ -43,10 +43,12 @@ def predict_price_ratings(events: DataFrame, offers: int = 10) -> Study:
     purchases = split_random(
         ratings_from_price(events), ["user_id", "product_id", "event_time", "user_session", "price"]
     )
-    ratings = checkpoint(purchases.select("user_id", "product_id", "rating", "held_out"))
+    # The number tells copies of a purchase apart, so that the joins can spread them. The checkpoint pins it.
+    purchase_no = F.monotonically_increasing_id().alias("purchase_no")
+    ratings = checkpoint(purchases.select("user_id", "product_id", "rating", "held_out", purchase_no))
     opinions = training_rows(ratings).groupBy("user_id", "product_id").agg(F.avg("rating").alias("rating"))
     factors = fit_factors(checkpoint(opinions), implicit=False, nonnegative=True)
-    predicted = checkpoint(factors.predict(ratings))
+    predicted = checkpoint(factors.predict(ratings).drop("purchase_no"))
     reports = {
         "held_out_error": regression_metrics(held_out_rows(predicted), "rating", "prediction"),
         "offers": factors.recommend_products(offers),

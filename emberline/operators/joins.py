@@ -10,8 +10,6 @@ from emberline.functions.columns import ColumnOrName, as_column, or_default
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 50_000
-# Bounds the broadcast list of hot keys. Keys beyond it are joined unsalted, with the same result.
-_MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -27,11 +25,15 @@ def _useful_slices(df: DataFrame) -> int:
 
 
 def _hot_keys(side: DataFrame, rows_per_slice: int, slices: str) -> DataFrame:
-    """The keys that need more than one slice, and how many. The count is pre-aggregated and reads the key alone."""
-    heavy = side.groupBy("_key").count().where(F.col("count") > rows_per_slice)
-    heaviest = heavy.orderBy(F.desc("count"), "_key").limit(_MAX_HOT_KEYS)
-    needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(_useful_slices(side)))
-    return F.broadcast(heaviest.select("_key", needed.alias(slices)))
+    """The keys that need more than one slice, and how many. The count is pre-aggregated and reads the key alone.
+
+    A slice is never smaller than the large keys' rows divided by the useful number of slices. Fewer keys than that
+    number can exceed it, which bounds the broadcast, and every other key fills only a fraction of a partition.
+    """
+    large = side.groupBy("_key").count().where(F.col("count") > rows_per_slice)
+    even_share = large.agg(F.sum("count") / _useful_slices(side)).scalar()
+    needed = F.ceil(F.col("count") / F.greatest(even_share, F.lit(rows_per_slice)))
+    return F.broadcast(large.select("_key", needed.alias(slices)).where(F.col(slices) > 1))
 
 
 def _deal(side: DataFrame, hot: DataFrame, salt: str, spread_by: Sequence[ColumnOrName]) -> DataFrame:

@@ -5,7 +5,6 @@ does not hold for a billion files. The tasks here use pyarrow's file systems, an
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import reduce
@@ -25,10 +24,6 @@ _ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "file_name": pa.string(), "
 _ENTRY_DDL = "file_path string, file_name string, size_bytes bigint"
 
 
-def _arrow_uri(folder: Folder) -> str:
-    return re.sub("^s3[an]:", "s3:", folder.uri)
-
-
 def write_files(df: DataFrame, path: ColumnOrName, content: ColumnOrName, root: str) -> None:
     """Write each row's bytes to its own relative ``path`` below ``root``.
 
@@ -37,7 +32,7 @@ def write_files(df: DataFrame, path: ColumnOrName, content: ColumnOrName, root:
     """
     folder = Folder(df.sparkSession, root)
     folder.create()
-    root_uri = _arrow_uri(folder)
+    root_uri = folder.arrow_uri
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)
@@ -69,7 +64,7 @@ def scan_file_catalog(spark: SparkSession, root: str, with_content: bool = False
     The tree is walked one level per job, with that level's folders shared among the tasks. Names that start with a
     dot or an underscore are bookkeeping and are left out.
     """
-    root_uri, tasks = _arrow_uri(Folder(spark, root)), spark.sparkContext.defaultParallelism
+    root_uri, tasks = Folder(spark, root).arrow_uri, spark.sparkContext.defaultParallelism
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)

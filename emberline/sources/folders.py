@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,11 @@ class Folder:
     def uri(self) -> str:
         return self._path.toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which pyarrow's file systems find the folder inside a task."""
+        return re.sub("^s3[an]:", "s3:", self.uri)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -7,6 +7,7 @@ depends on the sequence length and not on the corpus.
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Container, Iterator, Mapping, Sequence
+from heapq import nlargest
 from itertools import product
 from operator import itemgetter
 from typing import NamedTuple
@@ -91,10 +92,9 @@ def _best_fit(openers: Container[int], stock: Counter, capacity: int) -> list[Pa
     return [pattern for _, pattern in by_gap]
 
 
-def _plan(stock: Counter, order: Sequence[int], capacity: int) -> list[Pattern]:
-    """Pieces of over half a sequence need one each whatever happens, so their gaps are filled before all others."""
+def _plan(stock: Counter, turns: Sequence[Sequence[int]], capacity: int) -> list[Pattern]:
     index, patterns = _SumIndex(stock), []
-    for openers in (sorted((length for length in stock if 2 * length > capacity), reverse=True), order):
+    for openers in turns:
         patterns += _exact_fills(openers, stock, index, capacity)
         patterns += _best_fit(set(openers), stock, capacity)
     return patterns
@@ -103,10 +103,11 @@ def _plan(stock: Counter, order: Sequence[int], capacity: int) -> list[Pattern]:
 def plan_sequences(piece_counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use every piece once: exact fills, then best fit for what remains.
 
-    Serving the longest pieces first is usually best, but can use up the complements of a much copied document. The
-    commonest lengths are therefore tried first as well, and the plan with fewer sequences is taken.
+    Pieces of over half a sequence need one each whatever happens, so their gaps are filled first. A much copied
+    document could be left without complements after that, so a second plan serves the commonest length next, and the
+    plan with fewer sequences is taken.
     """
-    longest_first = sorted(piece_counts, reverse=True)
-    commonest_first = sorted(longest_first, key=piece_counts.get, reverse=True)
-    plans = [_plan(Counter(piece_counts), order, capacity) for order in (longest_first, commonest_first)]
+    lengths = sorted(piece_counts, reverse=True)
+    long, commonest = [length for length in lengths if 2 * length > capacity], nlargest(1, lengths, piece_counts.get)
+    plans = [_plan(Counter(piece_counts), turns, capacity) for turns in ([long, lengths], [long, commonest, lengths])]
     return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))

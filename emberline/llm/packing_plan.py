@@ -20,6 +20,13 @@ class Pattern(NamedTuple):
     sequences: int
 
 
+class _Turn(NamedTuple):
+    """The lengths that may start a sequence, and by how many pieces at most its gap is closed exactly."""
+
+    openers: Sequence[int]
+    largest_complement: int = 3
+
+
 class _SumIndex:
     """The one, two or three lengths in stock that add up to a gap.
 
@@ -63,9 +70,9 @@ def _exact_fill(length: int, largest: int, stock: Counter, index: _SumIndex, cap
     return None
 
 
-def _exact_fills(openers: Sequence[int], stock: Counter, index: _SumIndex, capacity: int) -> Iterator[Pattern]:
+def _exact_fills(turn: _Turn, stock: Counter, index: _SumIndex, capacity: int) -> Iterator[Pattern]:
     """Take full sequences out of the stock, closing gaps with single pieces first, then pairs, then triples."""
-    for largest, length in product((1, 2, 3), openers):
+    for largest, length in product(range(1, turn.largest_complement + 1), turn.openers):
         while pieces := _exact_fill(length, largest, stock, index, capacity):
             sequences = min(stock[used] // copies for used, copies in pieces.items())
             stock.subtract({used: copies * sequences for used, copies in pieces.items()})
@@ -92,22 +99,23 @@ def _best_fit(openers: Container[int], stock: Counter, capacity: int) -> list[Pa
     return [pattern for _, pattern in by_gap]
 
 
-def _plan(stock: Counter, turns: Sequence[Sequence[int]], capacity: int) -> list[Pattern]:
+def _plan(stock: Counter, turns: Sequence[_Turn], capacity: int) -> list[Pattern]:
     index, patterns = _SumIndex(stock), []
-    for openers in turns:
-        patterns += _exact_fills(openers, stock, index, capacity)
-        patterns += _best_fit(set(openers), stock, capacity)
+    for turn in turns:
+        patterns += _exact_fills(turn, stock, index, capacity)
+        patterns += _best_fit(set(turn.openers), stock, capacity)
     return patterns
 
 
 def plan_sequences(piece_counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use every piece once: exact fills, then best fit for what remains.
 
-    Pieces of over half a sequence need one each whatever happens, so their gaps are filled first. A much copied
-    document could be left without complements after that, so a second plan serves the commonest length next, and the
-    plan with fewer sequences is taken.
+    Pieces of over half a sequence need one each whatever happens, so their gaps are filled first. That can use up the
+    short pieces of a small corpus, or the complements of a much copied document. Planning is cheap, so it is repeated
+    with single complements for the long pieces and with the commonest length next, and the shortest plan is taken.
     """
     lengths = sorted(piece_counts, reverse=True)
     long, commonest = [length for length in lengths if 2 * length > capacity], nlargest(1, lengths, piece_counts.get)
-    plans = [_plan(Counter(piece_counts), turns, capacity) for turns in ([long, lengths], [long, commonest, lengths])]
+    orders = product([_Turn(long), _Turn(long, 1)], [_Turn([]), _Turn(commonest)], [_Turn(lengths)])
+    plans = (_plan(Counter(piece_counts), turns, capacity) for turns in orders)
     return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))

@@ -2,7 +2,7 @@
 
 One sparse weight vector turns a text into a latent score, and P(grade >= k) = sigmoid(score - threshold k) for rising
 thresholds. Terms are words and their stems. Their weights are never negative, so no choice of friendly words can
-cancel an insult; only the logarithm of the length counts against the score, as long texts have more chance hits.
+cancel an insult. Only length counts against the score, by the hits that harmless text of that length has by chance.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,8 @@ from emberline.plans.layout import spread
 
 MAX_PROBABILITY = 0.5
 _STEM_LETTERS = (4, 5, 6)
+# A term must be this many times as frequent in toxic texts as in harmless ones. That keeps the matrix sparse.
+_MIN_LIFT = 2
 _STEPS = 800
 _RIDGE = 0.01
 _ASSESSMENT = "struct<severity: double, grade: int, probability: double>"
@@ -70,10 +72,14 @@ def _latent(counts: TermCounts, weights: np.ndarray, dilution: float) -> np.ndar
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` belong to the sorted term hashes ``keys``; a threshold lies between each two of the ``grades``."""
+    """``weights`` belong to the sorted term hashes ``keys``; a threshold lies between each two of the ``grades``.
+
+    ``chance_rates`` says how often each term occurs per word of harmless text.
+    """
 
     keys: np.ndarray
     weights: np.ndarray
+    chance_rates: np.ndarray
     dilution: float
     grades: np.ndarray
     thresholds: np.ndarray
@@ -87,7 +93,9 @@ class ToxicityModel:
 
     def _assess_block(self, texts: pa.Array) -> pa.Array:
         counts = _count_known_terms(texts, self.keys)
-        latent = _latent(counts, self.weights, self.dilution)
+        terms = zip(self.weights, self.chance_rates)
+        by_chance = sum(weight * np.log1p(rate * counts.words) for weight, rate in terms if rate)
+        latent = _latent(counts, self.weights, self.dilution) - by_chance
         at_least = sigmoid(latent[:, None] - np.concatenate([[-np.inf], self.thresholds])) * (counts.words > 0)[:, None]
         rises = np.diff(self.grades, prepend=0)
         grade = ((at_least >= 0.5) @ rises).astype(np.int32)
@@ -111,7 +119,8 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     counted = sample.mapInArrow(_document_frequencies, "key long, texts long, toxic long")
     counted = counted.groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     excess = (F.col("toxic") - share * F.col("texts")) / F.sqrt("texts")
-    best = counted.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "key").limit(max_terms)
+    is_telling = F.col("toxic") * (1 - share) > _MIN_LIFT * share * (F.col("texts") - F.col("toxic"))
+    best = counted.where((F.col("toxic") > 1) & is_telling).orderBy(excess.desc(), "key").limit(max_terms)
     return np.sort(best.select("key").toArrow()["key"].to_numpy())
 
 
@@ -119,7 +128,8 @@ def fit_ordinal(keys: np.ndarray, counts: TermCounts, labels: np.ndarray, sparsi
     """Maximise the cumulative-logit likelihood under an elastic net whose L1 strength is ``sparsity``."""
     grades, rank = np.unique(labels, return_inverse=True)
     if len(grades) < 2:
-        return ToxicityModel(keys[:0], np.zeros(0), 0.0, grades if len(grades) else np.zeros(1, int), np.zeros(0))
+        nothing = np.zeros(0)
+        return ToxicityModel(keys[:0], nothing, nothing, 0.0, grades if len(grades) else np.zeros(1, int), nothing)
     values, lengths = np.log1p(counts.count), np.log1p(counts.words)
 
     def thresholds(parameters: Parameters) -> np.ndarray:
@@ -143,11 +153,15 @@ def fit_ordinal(keys: np.ndarray, counts: TermCounts, labels: np.ndarray, sparsi
     sizes = {"weights": len(keys), "dilution": 1, "first": 1, "log_gaps": len(grades) - 2}
     start = {name: np.zeros(size) for name, size in sizes.items()}
     fitted = minimise(start, gradient, _STEPS, rate=0.2, non_negative=("weights", "dilution"))
-    used = fitted["weights"] > 0
-    return ToxicityModel(keys[used], fitted["weights"][used], fitted["dilution"].item(), grades, thresholds(fitted))
+    weights, is_harmless = fitted["weights"], labels == 0
+    chance_hits = np.bincount(counts.term, counts.count * is_harmless[counts.text], len(keys))
+    terms = (values[weights > 0] for values in (keys, weights, chance_hits / max(counts.words[is_harmless].sum(), 1)))
+    return ToxicityModel(*terms, fitted["dilution"].item(), grades, thresholds(fitted))
 
 
-def _grade_flags(model: ToxicityModel, keys: np.ndarray, counts: TermCounts, flags: np.ndarray, grades: int):
+def _grade_flags(
+    model: ToxicityModel, keys: np.ndarray, counts: TermCounts, flags: np.ndarray, grades: int
+) -> tuple[TermCounts, np.ndarray]:
     """Grade the flagged texts by quantiles of their number of offending terms, and keep the counts of those terms."""
     term = look_up(model.keys, keys)[counts.term]
     offending = TermCounts(counts.text[term >= 0], term[term >= 0], counts.count[term >= 0], counts.words)

@@ -12,6 +12,7 @@ from emberline.functions.columns import ColumnOrName, as_column, first_match, or
 PLAIN_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 SCIENTIFIC_DECIMAL = PLAIN_DECIMAL + r"(?:[eE][+-]?\d+)?"
 UNSIGNED_INTEGER = r"\+?\d+"
+_EXACT_TYPES = ("decimal(24,12)", "decimal(30,4)", "double")
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -34,18 +35,18 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 
 def cents(price: ColumnOrName) -> Column:
-    """A price as an exact decimal, so that sums do not depend on the order of the rows."""
-    return as_column(price).try_cast("decimal(28,2)")
+    """A price in whole cents. Whole doubles add up exactly in any row order, and no price is too large for them."""
+    return F.rint(F.round(price, 2) * 100)
 
 
 def on_decimals(formula: Callable[..., Column], *values: ColumnOrName, places: int | None = None) -> Column:
     """Evaluate ``formula`` on the decimal form of doubles, so that 0.3 - 0.1 is exactly 0.2.
 
-    The result is a double, rounded half away from zero when ``places`` is given. Values of 10^12 and more do not
-    fit the decimal type and are computed in floating point.
+    The result is a double, rounded half away from zero when ``places`` is given. Large values have fewer decimals and
+    take a wider type. Those beyond it are whole numbers, for which floating point is as exact as the result can be.
     """
     doubles = [as_column(value) for value in values]
-    results = [formula(*(value.try_cast("decimal(24,12)") for value in doubles)), formula(*doubles)]
+    results = [formula(*(value.try_cast(kind) for value in doubles)) for kind in _EXACT_TYPES]
     if places is not None:
         results = [F.round(result, places) for result in results]
     return F.coalesce(*(result.cast("double") for result in results))

@@ -1,5 +1,6 @@
 """Loosely typed JSON messages. Every field is read on its own, so a bad one never costs a record its others."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.functions.columns import ColumnOrName, as_column
+from emberline.functions.columns import ColumnOrName, as_column, or_default
 from emberline.functions.numbers import SCIENTIFIC_DECIMAL, finite_or_null, if_matches
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -34,14 +35,20 @@ def _nullable_text(field: Column) -> Column:
     return F.coalesce(_if_json_type(field, "STRING"), F.when(~F.is_variant_null(field), ""))
 
 
-def _truncated(spelling: Column) -> Column:
-    return F.coalesce(spelling.try_cast("bigint"), spelling.try_cast("decimal(38,19)").try_cast("bigint"))
-
-
 def _finite(spelling: Column) -> Column:
     return finite_or_null(if_matches(F.trim(spelling), SCIENTIFIC_DECIMAL).try_cast("double"))
 
 
+def _truncated(spelling: Column) -> Column:
+    """The digits are cut where the exponent puts the point, since any cast could round a long fraction up."""
+    written, size = F.lower(F.trim(spelling)), F.abs(_finite(spelling))
+    mantissa = F.substring_index(written, "e", 1)
+    exponent = or_default(F.split_part(written, F.lit("e"), F.lit(2)).try_cast("int"), 0)
+    whole = F.rpad(F.replace(mantissa, F.lit(".")), F.length(F.substring_index(mantissa, ".", 1)) + exponent, "0")
+    cut = F.when(size.between(1, 1e19), whole.try_cast("bigint"))
+    return F.coalesce(spelling.try_cast("bigint"), cut, F.when(size <= 1, 0))
+
+
 # A JSON string or a JSON integer, and null for anything else.
 TEXT = Reader(T.StringType(), T.VariantType(), lambda field: _if_json_type(field, "STRING"))
 STRICT_INTEGER = Reader(T.LongType(), T.VariantType(), lambda field: _if_json_type(field, "BIGINT"))
@@ -89,15 +96,17 @@ def json_decode(text: ColumnOrName, fields: Mapping[str, Reader]) -> Column:
     """A struct of the named top-level fields, from one parse; null unless the text is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores whatever follows it. Parsing the text as the first of
-    two array elements makes it read to the end.
+    two array elements makes it read to the end. The second has a random field name, which no payload can forge.
     """
+    seal = uuid.uuid4().hex
     schema = T.StructType([T.StructField(name, reader.parsed_as) for name, reader in fields.items()])
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), _STRICT_JSON)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{seal}":true}}]'))
+    parsed = F.from_json(sealed, T.ArrayType(schema.add(seal, T.BooleanType())), _STRICT_JSON)
 
     def read(pair: Column) -> Column:
         sent = F.get(pair, 0)
         values = (reader.read(sent[name]).alias(name) for name, reader in fields.items())
-        return F.when((F.size(pair) == 2) & sent.isNotNull(), F.struct(*values))
+        return F.when(F.get(pair, 1)[seal] & sent.isNotNull(), F.struct(*values))
 
     # The lambda names the parse result, and keeps a wide record from becoming one method too large for the JIT.
     return F.transform(F.array(parsed), read)[0]

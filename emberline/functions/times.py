@@ -13,6 +13,7 @@ from emberline.functions.columns import ColumnOrName, as_column
 from emberline.functions.numbers import if_matches
 
 _ISO_WITH_OFFSET = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)"
+_EXPORT_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 # Epoch seconds of the years 0001 to 9999.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -39,6 +40,13 @@ def parse_iso(text: ColumnOrName) -> Column:
     return utc_wall_clock(with_seconds.try_cast("timestamp"))
 
 
+def parse_export_time(text: ColumnOrName) -> Column:
+    """The UTC time of text like ``2023-10-01 08:15:02``, which is UTC unless a zone follows; null for anything else."""
+    without_zone = if_matches(text, _EXPORT_TIME).try_cast("timestamp_ntz")
+    with_zone = if_matches(text, _EXPORT_TIME + r" ?[A-Z+-]\S*").try_cast("timestamp")
+    return F.coalesce(without_zone, utc_wall_clock(with_zone))
+
+
 def seconds_text(time: ColumnOrName) -> Column:
     """Text like ``2024-04-24 08:15:02``."""
     return F.substring(as_column(time).cast("string"), 1, 19)

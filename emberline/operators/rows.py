@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from emberline.functions.columns import ColumnOrName, or_default
 from emberline.functions.numbers import finite_or_null
+from emberline.functions.payloads import INTEGER
 from emberline.operators.ranking import top_n_per_group, with_position
 from emberline.plans.lineage import checkpoint
 
@@ -25,7 +26,7 @@ def coerce_defaults(df: DataFrame, defaults: Mapping[str, bool | int | float]) -
         if isinstance(default, bool):
             return or_default(value.try_cast("boolean"), default)
         if isinstance(default, int):
-            return or_default(value.try_cast("decimal(38,19)").try_cast("bigint"), default)
+            return or_default(F.coalesce(value.try_cast("bigint"), INTEGER.read(value.cast("string"))), default)
         return or_default(finite_or_null(value.try_cast("double")), default)
 
     return df.withColumns({name: coerced(name, default) for name, default in defaults.items()})

@@ -11,14 +11,19 @@ from emberline.rates.areas import difference
 
 AREAS_VIEW = "areas"
 
+# Means are exact. A level with a rate too large for the decimal type is averaged as doubles.
 _BY_RISK_LEVEL = f"""
+WITH exact AS (
+    SELECT *, try_cast(rate AS DECIMAL(30, 12)) AS exact_rate,
+           try_cast(male AS DECIMAL(30, 12)) - try_cast(female AS DECIMAL(30, 12)) AS exact_gap
+    FROM {AREAS_VIEW})
 SELECT risk_level,
        count(*) AS areas,
-       round(avg(rate::DECIMAL(30, 12)), 2)::DOUBLE AS mean_rate,
+       if(count(exact_rate) = count(*), round(avg(exact_rate), 2)::DOUBLE, round(avg(rate), 2)) AS mean_rate,
        round(min(rate), 2) AS min_rate,
        round(max(rate), 2) AS max_rate,
-       round(avg(male::DECIMAL(30, 12) - female::DECIMAL(30, 12)), 2)::DOUBLE AS mean_gap
-FROM {AREAS_VIEW}
+       if(count(exact_gap) = count(*), round(avg(exact_gap), 2)::DOUBLE, round(avg(male - female), 2)) AS mean_gap
+FROM exact
 GROUP BY risk_level
 """
 

@@ -14,7 +14,7 @@ from emberline.operators.ranking import global_ntiles, top_k
 from emberline.plans.layout import stable_layout
 from emberline.plans.lineage import checkpoint
 from emberline.plans.study import Study
-from emberline.shop.events import exact_spend, is_purchase
+from emberline.shop.events import is_purchase, spent_cents
 
 # Quartile scores run from 3 to 12. A segment starts at the edge before it.
 SCORE_EDGES = (4, 6, 8, 10)
@@ -44,8 +44,8 @@ def user_metrics(events: DataFrame) -> DataFrame:
 
 
 def top_spenders(events: DataFrame, k: int = 5) -> DataFrame:
-    buyers = events.where(is_purchase()).groupBy("user_id").agg(exact_spend().alias("spend"))
-    return top_k(buyers, [F.desc("spend"), "user_id"], k).withColumn("spend", F.col("spend").cast("double"))
+    buyers = events.where(is_purchase()).groupBy("user_id").agg((spent_cents() / 100).alias("spend"))
+    return top_k(buyers, [F.desc("spend"), "user_id"], k)
 
 
 def rfm_metrics(events: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def rfm_metrics(events: DataFrame) -> DataFrame:
         events.groupBy(F.when(is_purchase(), F.col("user_id")).alias("user_id")).agg(
             F.max("event_time").alias("latest"),
             F.count("*").alias("frequency"),
-            exact_spend().cast("double").alias("monetary"),
+            (spent_cents() / 100).alias("monetary"),
         )
     )
     recency = F.datediff(totals.agg(F.max("latest")).scalar(), "latest").alias("recency")

@@ -31,8 +31,8 @@ def revenue() -> Column:
     return or_default(F.sum(F.when(is_purchase(), F.col("price"))), 0.0)
 
 
-def exact_spend() -> Column:
-    """The aggregate of purchase prices as a decimal, for rankings and thresholds in which a cent decides."""
+def spent_cents() -> Column:
+    """The aggregate of purchase prices in whole cents, for rankings and thresholds in which a cent decides."""
     return F.sum(F.when(is_purchase(), cents("price")))
 
 

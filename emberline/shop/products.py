@@ -10,7 +10,7 @@ from emberline.functions.columns import fan_out, first_match, or_default, record
 from emberline.functions.numbers import percent
 from emberline.operators.ranking import top_n_per_group
 from emberline.operators.rows import dedup_by_key
-from emberline.shop.events import exact_spend, funnel_counts, main_category
+from emberline.shop.events import funnel_counts, main_category, spent_cents
 
 _LISTING = ("product_id", "brand", "category_code")
 
@@ -42,7 +42,7 @@ def product_leaders(events: DataFrame, k: int = 10, min_views: int = 50) -> Data
     Conversion is ranked only among products with ``min_views`` views. The revenue board merges the category codes
     of one main category.
     """
-    listings = events.groupBy(*_LISTING).agg(*funnel_counts(), exact_spend().alias("spend"))
+    listings = events.groupBy(*_LISTING).agg(*funnel_counts(), spent_cents().alias("cents"))
     categories = {"viewed": "category_code", "converting": "category_code", "revenue": main_category("category_code")}
     entered = listings.select(
         "*", fan_out([record(board=F.lit(name), category=value) for name, value in categories.items()])
@@ -55,7 +55,7 @@ def product_leaders(events: DataFrame, k: int = 10, min_views: int = 50) -> Data
     qualified = entered.where(per_board(F.col("views") > 0, F.col("views") >= min_views, F.col("purchases") > 0))
     views, purchases = F.sum("views"), F.sum("purchases")
     scored = qualified.groupBy("board", "product_id", "brand", "category").agg(
-        per_board(views.cast("double"), percent(purchases, views), F.sum("spend").cast("double")).alias("metric"),
+        per_board(views.cast("double"), percent(purchases, views), F.sum("cents") / 100).alias("metric"),
         per_board(views, views, purchases).alias("event_count"),
     )
     ranked = top_n_per_group(scored, ["board"], [F.desc("metric"), "product_id", "brand", "category"], k)

@@ -32,6 +32,12 @@ def data_dir(request) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Generated tables with enough rows to judge a model on held-out ones."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """A data folder of a few hand-written, awkward rows."""

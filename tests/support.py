@@ -71,6 +71,13 @@ def write_table(path: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def folder_with(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
+    """A data folder that holds these rows for the named input tables."""
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 def table_rows(data_dir: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 

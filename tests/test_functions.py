@@ -74,6 +74,11 @@ def test_times_ignore_the_sessions_zone(evaluate):
                 "12": 12,
                 '"-2.9"': -2,
                 "1e3": 1000,
+                '"2.99999999999999999999"': 2,
+                '"-.99999999999999999999"': 0,
+                '"29999999999999999999999E-22"': 2,
+                '"9007199254740993.5"': 9007199254740993,
+                '"1e999999"': None,
                 str(2**63 - 1): 2**63 - 1,
                 str(2**63): None,
                 "true": None,
@@ -93,6 +98,13 @@ def test_field_readers(evaluate, reader, cases):
     assert evaluate(field, [f'{{"f": {value}}}' for value in cases]) == list(cases.values())
 
 
+def test_only_one_whole_object_is_json(evaluate):
+    # These payloads are corrupted on purpose.
+    forged = ['{"f":"x"},null] junk', '{"f":"x"},{}] junk', '{"f":"x"}]', '{"f":"x"},{"f":"y"}', '{"f":"x"} junk']
+    decoded = evaluate(payloads.json_decode("x", {"f": payloads.TEXT}), [' {"f":"x"} ', *forged])
+    assert decoded == [("x",), *[None] * len(forged)]
+
+
 def test_class_rankings(evaluate):
     logits = [1000.0, 0.0, 1000.0, -0.0, 999.0]
     assert evaluate(vectors.top_labels("x", "abcde", 4), [logits], "array<double>") == [list("aceb")]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from emberline.plans.concurrency import run_together
 from emberline.plans.lineage import scratch_folder
-from emberline.sources.sinks import write_json
+from emberline.sources.sinks import write_json, write_parquet
 
 
 class Savable(Protocol):
@@ -18,31 +18,34 @@ class Savable(Protocol):
 
 @dataclass(frozen=True)
 class Study:
-    """A main table, the small reports that describe it, and the models fitted on the way.
+    """A main table, the small reports that describe it, the models fitted on the way, and further tables.
 
-    Reports are lazy: one that nobody saves or reads costs nothing.
+    Reports and tables are lazy: one that nobody saves or reads costs nothing.
     """
 
     rows: DataFrame
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
     models: Mapping[str, Savable] = field(default_factory=dict)
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def with_parts(self, parts: Mapping[str, "Study"]) -> "Study":
-        """Take in the reports and models of other studies, as ``PART/NAME``."""
-        reports, models = dict(self.reports), dict(self.models)
+        """Take in the reports, models and further tables of other studies, as ``PART/NAME``."""
+        reports, models, tables = dict(self.reports), dict(self.models), dict(self.tables)
         for part, study in parts.items():
             reports |= {f"{part}/{name}": report for name, report in study.reports.items()}
             models |= {f"{part}/{name}": model for name, model in study.models.items()}
-        return Study(self.rows, reports, models)
+            tables |= {f"{part}/{name}": table for name, table in study.tables.items()}
+        return Study(self.rows, reports, models, tables)
 
     def deliver(self, output: str | None = None, overwrite: bool = False) -> DataFrame:
-        """Write ``reports/NAME`` as JSON and ``models/NAME`` under ``output``, and return the main table.
+        """Write ``reports/NAME`` as JSON, ``tables/NAME`` as Parquet and ``models/NAME``, and return the main table.
 
-        Without ``output`` they go to a new folder under ``spark.checkpoint.dir``.
+        They go under ``output``, or else to a new folder under ``spark.checkpoint.dir``.
         """
         spark = self.rows.sparkSession
         output = output or scratch_folder(spark, "study")
         reports = [partial(write_json, df, f"{output}/reports/{name}", overwrite) for name, df in self.reports.items()]
         models = [partial(model.save, f"{output}/models/{name}", overwrite) for name, model in self.models.items()]
-        run_together(spark, models + reports)
+        tables = [partial(write_parquet, df, f"{output}/tables/{name}", overwrite) for name, df in self.tables.items()]
+        run_together(spark, models + tables + reports)
         return self.rows

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators.aggregates import before_and_after, null_profile
 from emberline.plans.study import Study
 from emberline.rates.areas import clean_areas, complete_rows, enrich_areas, shorten_columns
-from emberline.sources.files import scan_parquet_or_csv
+from emberline.sources.exports import scan_parquet_or_csv
 from emberline.sources.sinks import write_parquet
 
 
@@ -14,7 +14,7 @@ def load_areas(spark: SparkSession, source: str, output: str, overwrite: bool =
 
     The report ``nulls`` counts the gaps per input column, and ``repeats`` the repeated rows that were removed.
     """
-    raw = scan_parquet_or_csv(spark, source)
+    raw = scan_parquet_or_csv(spark, source, infer_types=True)
     areas = write_parquet(enrich_areas(clean_areas(raw)), f"{output}/areas", overwrite)
     reports = {"nulls": null_profile(shorten_columns(raw)), "repeats": before_and_after(complete_rows(raw), areas)}
     return Study(areas, reports).deliver(output, overwrite)

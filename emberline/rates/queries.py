@@ -44,19 +44,21 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.histogram(_areas(spark, data_dir), "rate", 25).withColumnRenamed("row_count", "areas")
 
 
-def clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clusters(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Four groups of areas with similar rates."""
-    return models.cluster_areas(_areas(spark, data_dir)).deliver(output)
+    return models.cluster_areas(_areas(spark, data_dir)).deliver(output, overwrite)
 
 
-def linear_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def linear_fit(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Each area's rate as predicted from its male and female rates."""
-    return models.linear_fit(_areas(spark, data_dir)).deliver(output)
+    return models.linear_fit(_areas(spark, data_dir)).deliver(output, overwrite)
 
 
-def level_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def level_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Each area's risk level as predicted from its earlier and per-sex rates."""
-    return models.level_classifier(_areas(spark, data_dir)).deliver(output)
+    return models.level_classifier(_areas(spark, data_dir)).deliver(output, overwrite)
 
 
 def level_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,31 @@
 """Shop jobs that work on files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.sources.files import scan_csv_typed
+from emberline.sources.exports import CORRUPT_RECORD, import_csv, scan_csv
 from emberline.sources.sinks import write_parquet
 from emberline.sources.tables import SCHEMAS
 
-# Times in the export look like 2023-10-01 08:15:02 UTC.
-EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss z"
+logger = logging.getLogger(__name__)
 
 
 def convert_export(spark: SparkSession, source: str, output: str, overwrite: bool = False) -> DataFrame:
-    """Convert the clickstream's CSV export to a Parquet folder, so that later jobs need not parse it again."""
-    return write_parquet(scan_csv_typed(spark, source, SCHEMAS["shop_events"], EXPORT_TIME_FORMAT), output, overwrite)
+    """Convert the clickstream's CSV export to a Parquet folder, so that later jobs need not parse it again.
+
+    Malformed records are counted in the log, and the folder keeps their text in ``_corrupt_record``.
+    """
+    written = write_parquet(scan_csv(spark, source, SCHEMAS["shop_events"], single_line=True).rows, output, overwrite)
+    if malformed := written.dropna(subset=CORRUPT_RECORD).count():
+        logger.warning("%d records of %s are malformed", malformed, source)
+    return written.drop(CORRUPT_RECORD)
+
+
+def import_exports(spark: SparkSession, source: str, output: str, overwrite: bool = False) -> DataFrame:
+    """Import clickstream CSV files of any column order into the table ``output/records``, marking ``malformed`` ones.
+
+    Times without a zone are UTC. Reports: ``record_counts``, and ``incomplete_files`` whose header lacks a column.
+    """
+    scanned = scan_csv(spark, source, SCHEMAS["shop_events"], single_line=True)
+    return import_csv(scanned, output, "malformed", overwrite).drop(CORRUPT_RECORD)

@@ -1,15 +1,13 @@
-"""Readers for text, CSV and Parquet files."""
+"""Readers for text files and delimited lines."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from emberline.functions.times import utc_wall_clock
-from emberline.operators.ranking import with_position
-
-CORRUPT_RECORD = "_corrupt_record"
+from emberline.operators.joins import join_lookup
+from emberline.operators.ranking import with_weight_before
+from emberline.plans.lineage import checkpoint
 
 # RFC 4180: a header line, quotes escaped by doubling them, and no special meaning for backslashes.
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -19,10 +17,6 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _text_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").text(path)
-
-
 def _decoded_line(encoding: str) -> Column:
     # The text source hands over each line's bytes unchecked, whatever their encoding.
     if encoding.upper().replace("-", "") == "UTF8":
@@ -30,24 +24,33 @@ def _decoded_line(encoding: str) -> Column:
     return F.decode(F.col("value").cast("binary"), encoding).alias("line")
 
 
+def located_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:
+    """Each ``line`` with its ``split`` (file path and first byte) and a ``read_order`` that rises within a split."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("read_order"),
+        _decoded_line(encoding),
+    )
+
+
 def scan_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """One ``line`` per line of a text file or a folder with subfolders, or of a ``.parquet`` table of lines."""
     if is_parquet(path):
         return spark.read.schema("line string").parquet(path)
-    return _text_files(spark, path).select(_decoded_line(encoding))
+    return located_lines(spark, path, encoding).select("line")
 
 
 def scan_numbered_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Like :func:`scan_text`, with ``line_id``: the position from 0 in the files, taken in the order of their paths."""
+    """Like :func:`scan_text`, with ``line_id``: the position from 0 in the files, taken in the order of their paths.
+
+    The lines are counted per split and stay where they are; only the counts are sorted.
+    """
     if is_parquet(path):
         return spark.read.schema("line_id bigint, line string").parquet(path)
-    located = _text_files(spark, path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        _decoded_line(encoding),
-    )
-    return with_position(located, ["file_path", "file_block_start", "read_order"], "line_id").select("line_id", "line")
+    lines = checkpoint(located_lines(spark, path, encoding))
+    splits = lines.groupBy("split").agg(F.min("read_order").alias("first"), F.count("*").alias("lines"))
+    numbered = join_lookup(lines, with_weight_before(splits, ["split"], "lines", "before"), "split")
+    return numbered.select((F.col("read_order") - F.col("first") + F.col("before")).alias("line_id"), "line")
 
 
 def split_fields(
@@ -66,40 +69,3 @@ def split_fields(
         return lines.withColumns({name: parts[f"field_{position}"] for name, position in fields.items()})
     parts = F.split("line", "".join(char if char.isalnum() else f"\\{char}" for char in separator))
     return lines.withColumns({name: F.get(parts, position) for name, position in fields.items()})
-
-
-def scan_csv_typed(
-    spark: SparkSession, path: str, schema: str, zoned_time_format: str | None = None, encoding: str = "UTF-8"
-) -> DataFrame:
-    """CSV with a header and one record per line, under a declared schema. Large files are split among tasks.
-
-    With ``zoned_time_format``, the ``timestamp_ntz`` columns are read from text that names its zone and become UTC.
-    """
-    declared = StructType.fromDDL(schema)
-    reader = spark.read.options(**CSV_DIALECT, encoding=encoding)
-    if zoned_time_format is None:
-        return reader.schema(declared).csv(path)
-    times = [field.name for field in declared if field.dataType == TimestampNTZType()]
-    zoned = [StructField(field.name, TimestampType()) if field.name in times else field for field in declared]
-    rows = reader.schema(StructType(zoned)).csv(path, timestampFormat=zoned_time_format)
-    return rows.withColumns({name: utc_wall_clock(name) for name in times})
-
-
-def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header and inferred types. Fields may span lines, so each file is read by one task, twice."""
-    return spark.read.options(**CSV_DIALECT).csv(path, inferSchema=True, multiLine=True)
-
-
-def scan_csv_permissive(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV whose malformed records stay: bad fields are null and ``_corrupt_record`` holds the raw text.
-
-    Spark checks only the columns that a query reads, so store the whole result before counting corrupt records.
-    """
-    declared = StructType.fromDDL(schema).add(CORRUPT_RECORD, StringType())
-    reader = spark.read.options(**CSV_DIALECT).schema(declared)
-    return reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_RECORD, multiLine=True)
-
-
-def scan_parquet_or_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet if the path ends in ``.parquet``, else CSV with a header and inferred types."""
-    return spark.read.parquet(path) if is_parquet(path) else scan_csv_inferred(spark, path)

@@ -4,7 +4,15 @@ import pytest
 from emberline.rates import queries, sql
 from emberline.rates.jobs import load_areas
 from emberline.rates.summaries import query_areas
-from tests.support import assert_rows, brute_force_silhouette, report, share_nearest_own_centre, sql_frame, z_scores
+from tests.support import (
+    assert_rows,
+    brute_force_silhouette,
+    folder_with,
+    report,
+    share_nearest_own_centre,
+    sql_frame,
+    z_scores,
+)
 
 
 def test_csv_with_long_column_names_is_loaded_and_can_be_queried(spark, tmp_path):
@@ -44,3 +52,11 @@ def test_risk_level_is_predicted_on_held_out_areas(spark, data_dir, tmp_path):
     assert {
         row["feature"] for row in report(tmp_path, "importances")
     } == {"rate_2020", "rate_2019", "male", "female", "gap"}
+    importances = [tuple(row.values()) for row in report(tmp_path, "importances")]
+    assert_rows(queries.level_importances(spark, data_dir), importances)
+
+
+def test_a_huge_rate_is_summarised_with_the_rest(spark, tmp_path):
+    areas = [("A", 1e19, 3e19, 1e19), ("B", 3e19, 1.0, 1.0), ("C", 1.0, 0.3, 0.1), ("D", 1.01, 0.11, 0.1)]
+    summary = queries.level_summary(spark, folder_with(tmp_path, area_rates=areas))
+    assert_rows(summary, [("Très élevé", 2, 2e19, 1e19, 3e19, 1e19), ("Faible", 2, 1.01, 1.0, 1.01, 0.11)])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
-from emberline.sources import blobs, files, sinks
+from emberline.sources import blobs, exports, files, sinks
 from emberline.sources.lake import Dataset, folder_of_record
 from tests.odd_rows import GAP, MAY
 from tests.support import assert_rows, plan_of
@@ -32,7 +32,22 @@ def test_line_numbers_hold_across_file_splits(spark, tmp_path):
 
 def test_typed_csv_in_another_encoding(spark, tmp_path):
     (tmp_path / "in.csv").write_text("name,n\nNîmes,5\n", "ISO-8859-1")
-    assert_rows(files.scan_csv_typed(spark, str(tmp_path), "name string, n int", encoding="ISO-8859-1"), [("Nîmes", 5)])
+    scanned = exports.scan_csv(spark, str(tmp_path), "name string, n int", encoding="ISO-8859-1")
+    assert_rows(scanned.rows, [("Nîmes", 5, None)])
+
+
+def test_a_csv_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path):
+    (tmp_path / "flat.csv").write_text("n,text\n" + "".join(f'{number},"a, ""b"""\n' for number in range(1000)))
+    (tmp_path / "tall.csv").write_text("text,n\n" + '"two\nlines",-1\n' * 1000)
+    expected = [(number, 'a, "b"') for number in range(1000)] + [(-1, "two\nlines")] * 1000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        declared = exports.scan_csv(spark, str(tmp_path), "n int, text string").rows
+        for table in (declared, exports.scan_csv_inferred(spark, str(tmp_path))):
+            assert_rows(table.select("n", "text"), expected)
+            assert table.where("n >= 0").selectExpr("spark_partition_id()").distinct().count() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
@@ -55,7 +70,9 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
         )
     )
     sinks.write_csv(spark.createDataFrame(texts, "id int, text string"), str(tmp_path / "out"))
-    assert_rows(files.scan_csv_inferred(spark, str(tmp_path / "out")), texts)
+    assert_rows(exports.scan_csv_inferred(spark, str(tmp_path / "out")), texts)
+    declared = exports.scan_csv(spark, str(tmp_path / "out"), "id int, text string")
+    assert_rows(declared.rows, [(*row, None) for row in texts])
 
 
 def test_parquet_file_count_can_be_set(spark, tmp_path):

@@ -12,31 +12,43 @@ from emberline.reviews.cleaning import clean_reviews, load_quality
 from emberline.reviews.rankings import top_authors, top_products
 from emberline.reviews.suspicion import suspicion_reason
 from emberline.reviews.tone import review_polarity
-from emberline.sources.files import scan_csv_permissive
+from emberline.sources.exports import CORRUPT_RECORD, import_csv, scan_csv
 from emberline.sources.sinks import write_csv, write_json, write_parquet
 
 CSV_SCHEMA = (
     "review_id bigint, product_id string, user_id string, score int, review_time bigint, summary string, text string"
 )
-SUSPICIOUS_EXAMPLES = 200
+# Other header names under which exports carry these columns.
+CSV_ALIASES = {"Id": "review_id", "Time": "review_time"}
 
 
-def load_export(spark: SparkSession, source: str, output: str, overwrite: bool = False) -> DataFrame:
+def load_export(
+    spark: SparkSession, source: str, output: str, overwrite: bool = False, single_line: bool = False
+) -> DataFrame:
     """Load a review CSV into a Parquet folder, malformed records and their raw text included; return its quality."""
-    return load_quality(write_parquet(scan_csv_permissive(spark, source, CSV_SCHEMA), output, overwrite))
+    records = scan_csv(spark, source, CSV_SCHEMA, CSV_ALIASES, single_line=single_line).rows
+    return load_quality(write_parquet(records, output, overwrite))
 
 
-def export_report(
-    raw: DataFrame, lexicon: DataFrame, output: str, overwrite: bool = False, opening: int | None = None
+def import_exports(
+    spark: SparkSession, source: str, output: str, overwrite: bool = False, single_line: bool = False
 ) -> DataFrame:
+    """Import review CSV files of any column order into the table ``output/records``, with ``corrupt`` records marked.
+
+    Reports: ``record_counts``, and ``incomplete_files`` whose header lacks a column.
+    """
+    scanned = scan_csv(spark, source, CSV_SCHEMA, CSV_ALIASES, single_line=single_line)
+    return import_csv(scanned, output, "corrupt", overwrite).drop(CORRUPT_RECORD)
+
+
+def export_report(raw: DataFrame, lexicon: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """Run the whole review study on one cleaning pass, and return its one-row summary.
 
-    ``output`` gets the summary as JSON, and as CSV the best products, the busiest users and some suspicious
-    reviews to look at. ``opening`` is that of :func:`emberline.reviews.tone.review_polarity`.
+    ``output`` gets the summary as JSON, and as CSV the best products, the busiest users and every suspicious review.
     """
     reviews = stash(clean_reviews(raw).withColumn("reason", suspicion_reason()), "reviews")
     is_suspicious = F.col("reason") != ""
-    agreement = review_polarity(reviews, lexicon, opening).agg(F.round(correlation("score", "polarity"), 3))
+    agreement = review_polarity(reviews, lexicon).agg(F.round(correlation("score", "polarity"), 3))
     figures = reviews.agg(
         F.count("*").alias("review_count"),
         F.count_distinct("product_id").alias("products"),
@@ -50,7 +62,7 @@ def export_report(
     lists = {
         "top_products": top_products(reviews),
         "top_authors": top_authors(reviews),
-        "suspicious": reviews.where(is_suspicious).orderBy("review_id").limit(SUSPICIOUS_EXAMPLES),
+        "suspicious": reviews.where(is_suspicious).drop("review_date", "text_length"),
     }
     exports = [partial(write_csv, rows, f"{output}/{name}", overwrite) for name, rows in lists.items()]
     run_together(raw.sparkSession, [partial(write_json, summary, f"{output}/summary", overwrite), *exports])

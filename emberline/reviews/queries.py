@@ -11,19 +11,16 @@ from emberline.reviews.cleaning import clean_reviews
 from emberline.reviews.jobs import export_report
 from emberline.sources.tables import read_table
 
-# The review study defines a review's tone as that of its first 300 characters.
-OPENING = 300
-
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_reviews(read_table(spark, data_dir, "food_reviews"))
 
 
-def clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Valid reviews, each once, with plain-text wording."""
     raw = read_table(spark, data_dir, "food_reviews")
     reviews = stash(clean_reviews(raw), "reviews")
-    return Study(reviews, {"row_counts": before_and_after(raw, reviews)}).deliver(output)
+    return Study(reviews, {"row_counts": before_and_after(raw, reviews)}).deliver(output, overwrite)
 
 
 def sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +44,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.monthly_trend(_reviews(spark, data_dir))
 
 
-def polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone of every review's opening, and whether it contradicts the stars."""
-    return tone.review_polarity(_reviews(spark, data_dir), read_table(spark, data_dir, "word_lexicon"), OPENING)
-
-
 def whole_text_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone of every review's whole text, and whether it contradicts the stars."""
     return tone.review_polarity(_reviews(spark, data_dir), read_table(spark, data_dir, "word_lexicon"))
 
 
-def sentiment_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the tone of the openings agrees with the stars."""
-    return tone.sentiment_alignment(polarity(spark, data_dir))
-
-
 def whole_text_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the tone of the whole texts agrees with the stars."""
     return tone.sentiment_alignment(whole_text_polarity(spark, data_dir))
@@ -77,7 +64,9 @@ def suspicion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspicion.suspicion_reasons(_reviews(spark, data_dir))
 
 
-def report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The summary of the whole review study, which is also exported with its lists."""
+def whole_text_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """The summary of the whole review study, which is also exported with its rankings and all suspicious reviews."""
     raw, lexicon = (read_table(spark, data_dir, name) for name in ("food_reviews", "word_lexicon"))
-    return export_report(raw, lexicon, output or scratch_folder(spark, "review-report"), opening=OPENING)
+    return export_report(raw, lexicon, output or scratch_folder(spark, "review-report"), overwrite)

@@ -37,29 +37,23 @@ FROM (SELECT strftime(review_date, '%Y-%m') AS review_month, count(*) AS review_
       FROM ({CLEAN}) GROUP BY 1)
 """
 
-_POLARITY_OF_SCORED_TEXT = r"""
-, words AS (SELECT review_id, unnest(regexp_extract_all(lower(scored_text), '[a-z]+')) AS word FROM reviews
-            WHERE length(regexp_replace(clean_text, '^[\s\v]+|[\s\v]+$', '', 'g')) >= 15),
+WHOLE_TEXT_POLARITY = rf"""
+WITH reviews AS ({CLEAN}),
+words AS (SELECT review_id, unnest(regexp_extract_all(lower(clean_text), '[a-z]+')) AS word FROM reviews
+          WHERE length(regexp_replace(clean_text, '^[\s\v]+|[\s\v]+$', '', 'g')) >= 15),
 means AS (SELECT review_id, avg(polarity) AS mean FROM words JOIN word_lexicon USING (word) GROUP BY 1)
 SELECT review_id, score, coalesce(mean, 0) AS polarity,
        (score = 1 AND polarity > 0.3) OR (score = 5 AND polarity < -0.2) AS mismatch
 FROM reviews LEFT JOIN means USING (review_id)
 """
 
-POLARITY = f"WITH reviews AS (SELECT *, clean_text[:300] AS scored_text FROM ({CLEAN})) {_POLARITY_OF_SCORED_TEXT}"
-
-WHOLE_TEXT_POLARITY = f"WITH reviews AS (SELECT *, clean_text AS scored_text FROM ({CLEAN})) {_POLARITY_OF_SCORED_TEXT}"
-
-_ALIGNMENT_OF_SCORED = """
+WHOLE_TEXT_ALIGNMENT = f"""
+WITH scored AS ({WHOLE_TEXT_POLARITY})
 SELECT score, count(*) AS review_count, avg(polarity) AS mean_polarity,
        (SELECT nullif(corr(score, polarity), 'NaN'::DOUBLE) FROM scored) AS correlation
 FROM scored GROUP BY 1
 """
 
-SENTIMENT_ALIGNMENT = f"WITH scored AS ({POLARITY}) {_ALIGNMENT_OF_SCORED}"
-
-WHOLE_TEXT_ALIGNMENT = f"WITH scored AS ({WHOLE_TEXT_POLARITY}) {_ALIGNMENT_OF_SCORED}"
-
 _JUDGED = f"""
 SELECT *, concat_ws('|',
     CASE WHEN text_length < 25 AND score IN (1, 5) THEN 'TEXTE_TROP_COURT' END,
@@ -76,10 +70,10 @@ FROM ({_JUDGED}) QUALIFY reason <> ''
 
 SUSPICION_REASONS = f"SELECT DISTINCT reason, reason_count, reason_pct FROM ({FLAG_SUSPICIOUS})"
 
-REPORT_EXPORT = f"""
+WHOLE_TEXT_REPORT = f"""
 SELECT count(*) AS review_count, count(DISTINCT product_id) AS products, count(DISTINCT user_id) AS users,
        avg(score) AS mean_score, min(review_date) AS first_date, max(review_date) AS last_date,
        count(*) FILTER (reason <> '') AS suspicious,
-       (SELECT round(any_value(correlation), 3) FROM ({SENTIMENT_ALIGNMENT})) AS correlation
+       (SELECT round(any_value(correlation), 3) FROM ({WHOLE_TEXT_ALIGNMENT})) AS correlation
 FROM ({_JUDGED})
 """

@@ -8,13 +8,10 @@ from emberline.plans.lineage import checkpoint
 from emberline.text.lexicon import text_polarity
 
 
-def review_polarity(reviews: DataFrame, lexicon: DataFrame, opening: int | None = None) -> DataFrame:
-    """Each review's ``polarity``, and ``mismatch`` for a warm one-star or a cold five-star text.
-
-    The whole text is scored, unless ``opening`` asks for the tone of only so many leading characters.
-    """
+def review_polarity(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The ``polarity`` of each review's whole text, and ``mismatch`` for a warm one-star or a cold five-star text."""
     score, polarity = F.col("score"), F.col("polarity")
-    scored = text_polarity(reviews, ["review_id", "score"], "clean_text", lexicon, opening)
+    scored = text_polarity(reviews, ["review_id", "score"], "clean_text", lexicon)
     return scored.withColumn("mismatch", ((score == 1) & (polarity > 0.3)) | ((score == 5) & (polarity < -0.2)))
 
 

@@ -1,11 +1,12 @@
 import csv
 import json
 import math
+import time
 
 from emberline.reviews import queries, sql
 from emberline.reviews.cleaning import clean_reviews
-from emberline.reviews.jobs import load_export
-from tests.support import assert_rows, report, sql_frame, table_rows, written_lines
+from emberline.reviews.jobs import import_exports, load_export
+from tests.support import assert_rows, folder_with, report, sql_frame, table_rows, written_lines
 
 
 def test_malformed_records_are_kept_with_their_raw_text(spark, tmp_path):
@@ -32,12 +33,46 @@ def test_cleaning_reports_its_row_counts(spark, data_dir, tmp_path):
     assert report(tmp_path, "row_counts") == [{"rows_before": raw, "rows_after": kept, "rows_removed": raw - kept}]
 
 
-def test_whole_text_tone_sees_what_the_opening_misses(spark, odd_dir):
-    opening, whole = (
-        query(spark, odd_dir).where("review_id = 3").first().polarity
-        for query in (queries.polarity, queries.whole_text_polarity)
+def test_the_end_of_a_long_review_counts_for_its_tone(spark, odd_dir):
+    assert queries.whole_text_polarity(spark, odd_dir).where("review_id = 3").first().polarity == -1.0
+
+
+def test_unclosed_tags_are_passed_over_in_linear_time(spark, tmp_path):
+    # The hostile text is made up for the test.
+    texts = ["kept <b>bold</b> <a<b> one < two\n> three <", "still here " + "<" * 1_000_000 + "\n<i>end"]
+    folder = folder_with(tmp_path, food_reviews=[(n, "P", "U", "5", "1", "s", text) for n, text in enumerate(texts)])
+    started = time.monotonic()
+    cleaned = queries.clean(spark, folder).select("clean_text")
+    assert_rows(cleaned, [("kept bold  one  two\n three ",), ("still here \nend",)])
+    assert time.monotonic() - started < 30
+
+
+def test_exports_are_bound_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "wide.csv").write_text(
+        "\ufeffId,ProductId,UserId,Nickname,Votes,Voters,Score,Time,Summary,Text\n"
+        '1,P1,U1,nick,0,0,+5,17, s ,"a, ""b"" \\"\n'
+        "2,P1,U1,nick,0,0,٥,17,s,t\n"
+    )
+    (tmp_path / "in" / "swapped [1].csv").write_text(
+        "review_id,user_id,product_id,score,review_time,summary,text\n3,U2,P2,4,18,s,t\n4,U2\n"
     )
-    assert (opening, whole) == (0.25, -1.0)
+    (tmp_path / "in" / "short.csv").write_text("Id,Text\n5,t\n")
+    assert_rows(
+        import_exports(spark, str(tmp_path / "in"), str(tmp_path)),
+        [
+            (1, "P1", "U1", 5, 17, " s ", 'a, "b" \\', False),
+            (2, "P1", "U1", None, 17, "s", "t", True),
+            (3, "P2", "U2", 4, 18, "s", "t", False),
+            (4, None, "U2", None, None, None, None, True),
+            (5, None, None, None, None, None, "t", True),
+        ],
+    )
+    assert report(tmp_path, "record_counts") == [{"records": 5, "corrupt": 3}]
+    ((file, missing),) = (row.values() for row in report(tmp_path, "incomplete_files"))
+    assert file.endswith("short.csv") and missing == ["product_id", "user_id", "score", "review_time", "summary"]
+    raw = spark.read.parquet(str(tmp_path / "records")).select("_corrupt_record").dropna()
+    assert_rows(raw, [("2,P1,U1,nick,0,0,٥,17,s,t",), ("4,U2",), ("5,t",)])
 
 
 def test_sample_is_a_repeatable_share_of_the_clean_reviews(spark, data_dir):
@@ -49,7 +84,7 @@ def test_sample_is_a_repeatable_share_of_the_clean_reviews(spark, data_dir):
 
 
 def test_report_exports_its_summary_and_lists(spark, data_dir, tmp_path):
-    summary = queries.report_export(spark, data_dir, str(tmp_path)).first()
+    summary = queries.whole_text_report(spark, data_dir, str(tmp_path)).first()
 
     def exported(name):
         (part,) = (tmp_path / name).glob("*.csv")
@@ -63,4 +98,13 @@ def test_report_exports_its_summary_and_lists(spark, data_dir, tmp_path):
     assert [row["user_id"] for row in exported("top_authors")] == list(
         sql_frame(sql.TOP_AUTHORS, data_dir).sort_values("place").user_id
     )
-    assert [bool(row["reason"]) for row in exported("suspicious")] == [True] * min(200, summary.suspicious)
+    assert [bool(row["reason"]) for row in exported("suspicious")] == [True] * summary.suspicious
+
+
+def test_every_suspicious_review_is_exported_again_on_a_second_run(spark, tmp_path):
+    reviews = [(n, "P", f"U{n}", "5", "1", "s", "best ever, buy") for n in range(450)]
+    folder = folder_with(tmp_path, food_reviews=reviews, word_lexicon=[])
+    for _ in range(2):
+        assert queries.whole_text_report(spark, folder, f"{folder}/out", overwrite=True).first().suspicious == 450
+    exported = spark.read.csv(f"{folder}/out/suspicious", header=True).select("review_id", "clean_text")
+    assert_rows(exported, [(str(n), "best ever, buy") for n in range(450)])

@@ -1,6 +1,6 @@
 """Each example plugs a deliberately simple model into one of the hooks. Copy one and put your model in its place."""
 
-import string
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -32,15 +32,14 @@ def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("top_classes", F.array_join(F.col("top_classes").cast("array<string>"), ","))
 
 
-def _capital_share(text: str) -> float:
-    letters = [char for char in text if char in string.ascii_letters]
-    return sum(map(str.isupper, letters)) / len(letters)
+def _compression_ratio(text: str) -> float:
+    return len(zlib.compress(text.encode())) / len(text.encode())
 
 
 def scalar_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of capitals in each review's summary, from a Python function; -1 where that has nothing to count."""
-    share = apply_scalar("summary", _capital_share, "double", default=-1.0)
-    return read_table(spark, data_dir, "food_reviews").select("review_id", share.alias("capital_share"))
+    """How far each review compresses, a sign of repetitive text that Spark has no function for; -1 without a text."""
+    ratio = apply_scalar("text", _compression_ratio, "double", default=-1.0)
+    return read_table(spark, data_dir, "food_reviews").select("review_id", ratio.alias("compression_ratio"))
 
 
 def _load_channel_network() -> Callable[[np.ndarray], np.ndarray]:

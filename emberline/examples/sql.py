@@ -12,9 +12,3 @@ SELECT vec_id, coalesce(classes[1], -1)::INT AS best_class, coalesce(confidence,
        array_to_string(classes, ',') AS top_classes
 FROM embeddings LEFT JOIN ranked USING (vec_id)
 """
-
-SCALAR_FUNCTION = """
-SELECT review_id, coalesce(len(regexp_extract_all(summary, '[A-Z]'))
-                           / nullif(len(regexp_extract_all(summary, '[A-Za-z]')), 0), -1) AS capital_share
-FROM food_reviews
-"""

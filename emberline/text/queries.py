@@ -90,9 +90,9 @@ def embed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return embed_texts(_titles(spark, data_dir), "title")
 
 
-def assign_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def assign_topics(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Each post's topic among up to ten that are discovered in the titles."""
-    return topics.assign_topics(_titles(spark, data_dir), MESSAGE_ID, "title").deliver(output)
+    return topics.assign_topics(_titles(spark, data_dir), MESSAGE_ID, "title").deliver(output, overwrite)
 
 
 def discovered_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -159,3 +160,8 @@ def test_a_model_error_costs_only_the_value_at_fault(spark):
     assert [row[0] for row in results] == [[2, 2], [3, 2], [], [4, 1], [], [5, 1]]
     texts = spark.createDataFrame([("0",), ("",), ("x",), (None,)], "text string")
     assert [row[0] for row in texts.select(apply_scalar("text", int, "int", -1)).collect()] == [0, -1, -1, -1]
+
+
+def test_a_model_that_never_works_fails_the_job(spark):
+    with pytest.raises(PythonException, match="failed on all of its first 100 values"):
+        spark.range(0, 500, numPartitions=1).select(apply_scalar("id", lambda value: value / 0, "double")).collect()

@@ -113,18 +113,24 @@ class Classifier:
 
 
 def fit_classifiers(
-    train: DataFrame, label: str, keys: Sequence[str], feature_stages: Sequence, learners: Mapping[Any, Learner]
+    train: DataFrame,
+    label: str,
+    keys: Sequence[str],
+    feature_stages: Sequence,
+    learners: Mapping[Any, Learner],
+    max_classes: int = MAX_CLASSES,
 ) -> dict[Any, Classifier]:
     """Fit the feature stages once on the labelled rows, then all the learners side by side.
 
-    ``keys`` identify a row and make the fit repeatable.
+    ``keys`` identify a row and make the fit repeatable. A model grows with its classes, so more than
+    ``max_classes`` is taken for a wrong label column and is an error.
     """
     train = train.where(F.col(label).isNotNull())
     label_type = train.schema[label].dataType.simpleString()
-    class_sizes = dict(train.groupBy(label).count().take(MAX_CLASSES + 1))
+    class_sizes = dict(train.groupBy(label).count().take(max_classes + 1))
     labels = tuple(sorted(class_sizes))
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    if len(labels) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} classes; raise max_classes if that is intended")
     if len(labels) < 2:
         return {name: Classifier(labels, (), label_type) for name in learners}
 
@@ -137,9 +143,14 @@ def fit_classifiers(
 
 
 def fit_classifier(
-    train: DataFrame, label: str, keys: Sequence[str], feature_stages: Sequence, learner: Learner
+    train: DataFrame,
+    label: str,
+    keys: Sequence[str],
+    feature_stages: Sequence,
+    learner: Learner,
+    max_classes: int = MAX_CLASSES,
 ) -> Classifier:
-    return fit_classifiers(train, label, keys, feature_stages, {"only": learner})["only"]
+    return fit_classifiers(train, label, keys, feature_stages, {"only": learner}, max_classes)["only"]
 
 
 def predict_with_each(df: DataFrame, classifiers: Mapping[str, Classifier]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Matrix factorisation by alternating least squares, on 64-bit ids."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,11 @@ from emberline.sources.sinks import write_parquet
 
 _SIDES = ("user_id", "product_id")
 _VECTORS_SCHEMA = "id bigint, vector array<float>"
+_MIN_VECTORS_PER_TASK = 2_000
 _MIN_RATINGS_PER_BLOCK = 25_000
+_USUAL_RATINGS_PER_BLOCK = 10_000_000
+# MLlib keeps a buffer for every pair of a user block and a product block in every task.
+MAX_BLOCK_PAIRS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,18 @@ class Factors:
         return cls(users, products)
 
 
+def block_counts(ratings: int, users: int, products: int, cores: int) -> tuple[int, int]:
+    """How many blocks of users and of products to fit in. Their product never exceeds ``MAX_BLOCK_PAIRS``.
+
+    No side has more blocks than ids, and what the smaller side cannot use goes to the larger. At the bound, blocks
+    grow instead of multiplying.
+    """
+    wanted = max(min(cores, math.ceil(ratings / _MIN_RATINGS_PER_BLOCK)), math.ceil(ratings / _USUAL_RATINGS_PER_BLOCK))
+    fewer = max(1, min(wanted, users, products, math.isqrt(MAX_BLOCK_PAIRS)))
+    more = max(1, min(wanted, max(users, products), MAX_BLOCK_PAIRS // fewer))
+    return (more, fewer) if users >= products else (fewer, more)
+
+
 def fit_factors(
     ratings: DataFrame,
     implicit: bool,
@@ -76,20 +93,20 @@ def fit_factors(
 ) -> Factors:
     """Factorise rows of ``user_id``, ``product_id`` and ``rating``, as stated ratings or as implicit feedback.
 
-    ``ratings`` is read several times, so checkpoint it first if it is costly.
+    ``ratings`` is read several times, so checkpoint it first if it is costly. Further columns only serve to
+    spread repeated rows over tasks.
 
     MLlib takes 32-bit ids. Ids are numbered densely for it rather than hashed, so no two of them ever merge.
     """
     spark = ratings.sparkSession
-    ratings = ratings.select(*_SIDES, "rating")
     numberings = run_together(spark, [partial(dense_codes, ratings, key, f"{key}_no") for key in _SIDES])
     # Feedback of weight 0 is the same as none, but it makes MLlib's equations singular for an id that has no other.
     numbered = ratings.where(F.col("rating") != 0) if implicit else ratings
-    total = numbered.count()
+    total, *id_counts = run_together(spark, [table.count for table in (numbered, *numberings)])
     for key, numbering in zip(_SIDES, numberings):
         numbered = join_lookup(numbered, numbering, key)
 
-    blocks = task_count(spark, total, _MIN_RATINGS_PER_BLOCK)
+    user_blocks, product_blocks = block_counts(total, *id_counts, spark.sparkContext.defaultParallelism)
     estimator = ALS(
         userCol="user_id_no",
         itemCol="product_id_no",
@@ -98,8 +115,8 @@ def fit_factors(
         rank=rank,
         maxIter=iterations,
         regParam=regularisation,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=product_blocks,
         seed=seed,
     )
     fitted = [constant_table([], _VECTORS_SCHEMA)] * 2
@@ -107,10 +124,11 @@ def fit_factors(
         model = estimator.fit(numbered)
         fitted = [model.userFactors, model.itemFactors]
 
-    def under_own_ids(key: str, numbering: DataFrame, vectors: DataFrame) -> DataFrame:
+    def under_own_ids(key: str, numbering: DataFrame, ids: int, vectors: DataFrame) -> DataFrame:
         named = numbering.join(vectors.toDF(f"{key}_no", "vector"), f"{key}_no", "left")
         vector = F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), rank))
-        return checkpoint(named.select(F.col(key).alias("id"), vector.alias("vector")).repartition(blocks, "id"))
+        tasks = task_count(spark, ids, _MIN_VECTORS_PER_TASK)
+        return checkpoint(named.select(F.col(key).alias("id"), vector.alias("vector")).repartition(tasks, "id"))
 
-    sides = zip(_SIDES, numberings, fitted)
+    sides = zip(_SIDES, numberings, id_counts, fitted)
     return Factors(*run_together(spark, [partial(under_own_ids, *side) for side in sides]))

@@ -33,11 +33,13 @@ def ratings_from_price(events: DataFrame) -> DataFrame:
     return events.where(is_purchase()).withColumn("rating", band("price", RATING_PRICES, range(1, 6), closed="right"))
 
 
-def predict_price_ratings(events: DataFrame, offers: int = 10) -> Study:
+def predict_price_ratings(events: DataFrame, offers: int = 10, merge_repeats: bool = False) -> Study:
     """Fit non-negative factors to the price ratings of most purchases and predict all of them.
 
-    A user's repeated purchases of a product train as one mean rating, so no pair can swamp a task.
-    Reports: ``held_out_error``, over the purchases whose user and product were in training, and each trained
+    Every training purchase counts. With ``merge_repeats``, a user's purchases of one product train as one mean rating
+    instead, so that a much repeated purchase neither dominates the fit nor swamps a task.
+
+    Report: ``held_out_error``, over the purchases whose user and product were in training. Table: each trained
     user's best ``offers``.
     """
     purchases = split_random(
@@ -46,14 +48,13 @@ def predict_price_ratings(events: DataFrame, offers: int = 10) -> Study:
     # The number tells copies of a purchase apart, so that the joins can spread them. The checkpoint pins it.
     purchase_no = F.monotonically_increasing_id().alias("purchase_no")
     ratings = checkpoint(purchases.select("user_id", "product_id", "rating", "held_out", purchase_no))
-    opinions = training_rows(ratings).groupBy("user_id", "product_id").agg(F.avg("rating").alias("rating"))
-    factors = fit_factors(checkpoint(opinions), implicit=False, nonnegative=True)
+    opinions = training_rows(ratings)
+    if merge_repeats:
+        opinions = checkpoint(opinions.groupBy("user_id", "product_id").agg(F.avg("rating").alias("rating")))
+    factors = fit_factors(opinions, implicit=False, nonnegative=True)
     predicted = checkpoint(factors.predict(ratings).drop("purchase_no"))
-    reports = {
-        "held_out_error": regression_metrics(held_out_rows(predicted), "rating", "prediction"),
-        "offers": factors.recommend_products(offers),
-    }
-    return Study(predicted, reports, {"factors": factors})
+    reports = {"held_out_error": regression_metrics(held_out_rows(predicted), "rating", "prediction")}
+    return Study(predicted, reports, {"factors": factors}, {"offers": factors.recommend_products(offers)})
 
 
 def held_out_error(ratings: DataFrame) -> DataFrame:

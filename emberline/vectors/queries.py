@@ -8,6 +8,9 @@ from emberline.vectors.analysis import reduce_vectors
 WIDTH = 64
 
 
-def reduce_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def reduce_embeddings(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Every embedding's 50 leading principal components."""
-    return reduce_vectors(read_table(spark, data_dir, "embeddings").drop("label"), "embedding", WIDTH).deliver(output)
+    embeddings = read_table(spark, data_dir, "embeddings").drop("label")
+    return reduce_vectors(embeddings, "embedding", WIDTH).deliver(output, overwrite)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from emberline.ml import classification, metrics, regression
 from emberline.ml.clustering import Clusterer, clustering_quality, fit_kmeans, kmeans_sweep
-from emberline.ml.factorisation import fit_factors
+from emberline.ml.evaluation import evaluate_predictions
+from emberline.ml.factorisation import MAX_BLOCK_PAIRS, block_counts, fit_factors
 from emberline.ml.features import Projection, numeric_stages, standardise
 from emberline.ml.matching import top_matches
 from emberline.ml.splits import split_stratified
@@ -107,6 +108,37 @@ def test_top_matches_equal_brute_force(spark, candidate_count, block_size):
     assert not found.duplicated(["id", "match_id"]).any()
 
 
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [
+        ((0, 0, 0, 8), (1, 1)),
+        ((10**9, 10**8, 10**6, 8), (100, 100)),
+        ((10**9, 10**8, 10**6, 8000), (1000, 1000)),
+        ((10**10, 10**9, 10**7, 400), (1000, 1000)),
+        ((10**11, 10**9, 10**7, 8000), (1000, 1000)),
+        ((10**11, 10**9, 200, 8000), (5000, 200)),
+        ((10**11, 50, 10**9, 8000), (50, 10_000)),
+    ],
+)
+def test_the_number_of_block_pairs_is_bounded(sizes, expected):
+    assert block_counts(*sizes) == expected and np.prod(expected) <= MAX_BLOCK_PAIRS
+
+
+def test_the_limit_on_classes_is_the_callers(spark):
+    train, stages = spark.range(30).withColumn("kind", F.col("id") % 3), numeric_stages(["id"])
+    with pytest.raises(ValueError, match="more than 2 classes"):
+        classification.fit_classifier(train, "kind", ["id"], stages, classification.naive_bayes(), max_classes=2)
+
+
+def test_predictions_are_judged_as_numbers_classes_and_a_ranking(spark):
+    cases = spark.createDataFrame([(1.0, 2.0), (4.0, 7.0), (6.0, 5.0), (9.0, 8.0), (None, 1.0)], ["truth", "guess"])
+    study = evaluate_predictions(cases, "truth", "guess", [5], ["low", "high"], 5)
+    figures = study.rows.first()
+    assert (figures.mae, figures.rmse, figures.accuracy, figures.roc_auc) == pytest.approx((1.5, 3**0.5, 0.75, 0.75))
+    confusion = [("low", "low", 1), ("low", "high", 1), ("high", "low", 0), ("high", "high", 2)]
+    assert_rows(study.reports["confusion"], confusion)
+
+
 def test_ids_that_share_their_low_bits_stay_apart(spark):
     ratings = [(1, 7, 3), (1 + 2**32, 7 + 2**32, 3), (5, 9, 0)]
     factors = fit_factors(

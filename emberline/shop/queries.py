@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.operators.aggregates import profile_columns
 from emberline.plans.lineage import checkpoint
 from emberline.plans.study import Study
-from emberline.shop import customers, events, products, recommendations, sales
+from emberline.shop import affinity, customers, events, products, recommendations, sales
 from emberline.sources.tables import read_table
 
 
@@ -69,10 +69,17 @@ def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.basket_lines(events_clean(spark, data_dir))
 
 
-def product_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 2) -> DataFrame:
+    """The pairs of products that are often bought in one session, with support, confidence and lift."""
+    return affinity.bought_together(events_clean(spark, data_dir), min_baskets)
+
+
+def product_performance(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Funnel counts, conversion rates and a performance class per product."""
     table = checkpoint(products.product_performance(events_clean(spark, data_dir)))
-    return Study(table, {"class_sizes": products.class_sizes(table)}).deliver(output)
+    return Study(table, {"class_sizes": products.class_sizes(table)}).deliver(output, overwrite)
 
 
 def product_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +122,9 @@ def churn_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_churn_exposure(rfm_quartiles(spark, data_dir))
 
 
-def user_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def user_clusters(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Every user's place in four behaviour groups."""
-    return customers.cluster_users(user_metrics(spark, data_dir)).deliver(output)
+    return customers.cluster_users(user_metrics(spark, data_dir)).deliver(output, overwrite)
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,19 +142,25 @@ def action_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.ratings_from_actions(events_clean(spark, data_dir))
 
 
-def price_rating_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def price_rating_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Price-based ratings of purchases and a model's predictions of them."""
-    return recommendations.predict_price_ratings(events_clean(spark, data_dir)).deliver(output)
+    return recommendations.predict_price_ratings(events_clean(spark, data_dir)).deliver(output, overwrite)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def recommend_products(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Ten recommended products for every user."""
-    return recommendations.recommend_products(events_clean(spark, data_dir)).deliver(output)
+    return recommendations.recommend_products(events_clean(spark, data_dir)).deliver(output, overwrite)
 
 
-def recommend_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def recommend_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """The ten most promising users for every product."""
-    return recommendations.recommend_users(events_clean(spark, data_dir)).deliver(output)
+    return recommendations.recommend_users(events_clean(spark, data_dir)).deliver(output, overwrite)
 
 
 def top_spender_offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,3 +180,15 @@ SELECT user_id, product_id,
        sum(CASE event_type WHEN 'view' THEN 1 WHEN 'cart' THEN 2 WHEN 'purchase' THEN 3 ELSE 0 END)::BIGINT AS rating
 FROM ({EVENTS_CLEAN}) GROUP BY ALL
 """
+
+BOUGHT_TOGETHER = f"""
+WITH lines AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets, count(DISTINCT user_session) OVER () AS total
+    FROM (SELECT DISTINCT user_session, product_id FROM ({EVENTS_CLEAN})
+          WHERE event_type = 'purchase' AND user_session IS NOT NULL))
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together, a.baskets AS baskets_a,
+       b.baskets AS baskets_b, together / a.total AS support, together / a.baskets AS confidence_ab,
+       together / b.baskets AS confidence_ba, together * a.total / (a.baskets * b.baskets) AS lift
+FROM lines AS a JOIN lines AS b ON a.user_session = b.user_session AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id, a.baskets, b.baskets, a.total HAVING together >= 2
+"""

@@ -6,11 +6,13 @@ from pyspark.errors import AnalysisException
 
 from emberline.ml.factorisation import Factors
 from emberline.shop import customers, queries, recommendations, sql
-from emberline.shop.jobs import convert_export
-from tests.odd_rows import BIG
+from emberline.shop.jobs import convert_export, import_exports
+from tests.odd_rows import BIG, event
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     brute_force_silhouette,
+    folder_with,
     plan_of,
     report,
     share_nearest_own_centre,
@@ -38,6 +40,54 @@ def test_export_is_converted_to_utc_and_replaced_only_on_request(spark, tmp_path
     assert_rows(convert_export(spark, str(source), output, overwrite=True), expected)
 
 
+def test_exports_may_differ_in_column_order_and_time_format(spark, tmp_path):
+    (tmp_path / "in.csv").write_text(
+        "user_session,user_id,price,brand,note,category_code,category_id,product_id,event_type,event_time\n"
+        "s,7,1.5,,x,,,9,view,2024-03-10 02:30:00\n"
+        "s,7,1d,,x,,,9,view,unknown\n"
+    )
+    events = import_exports(spark, str(tmp_path / "in.csv"), str(tmp_path))
+    expected = [(datetime(2024, 3, 10, 2, 30), 9, 7, 1.5, False), (None, 9, 7, None, True)]
+    assert_rows(events.select("event_time", "product_id", "user_id", "price", "malformed"), expected)
+
+
+def test_a_huge_price_still_ranks_first_and_cents_add_up_exactly(spark, tmp_path):
+    prices = {1: [0.1, 0.2], 2: [0.3], 3: [1e27]}
+    events = [event("purchase", 1, user, price) for user in prices for price in prices[user]]
+    ranked = queries.top_spenders(spark, folder_with(tmp_path, shop_events=events)).collect()
+    assert ranked == [(1, 3, pytest.approx(1e27)), (2, 1, 0.3), (3, 2, 0.3)]
+
+
+def test_rule_segments_at_their_thresholds(spark):
+    buyers = [
+        (6, 6, 1000.01, "Champion"),
+        (7, 6, 1000.01, "Loyal"),
+        (6, 5, 1000.01, "Loyal"),
+        (6, 6, 1000.0, "Loyal"),
+        (14, 4, 1.0, "Potential"),
+        (13, 3, 1.0, "Potential"),
+        (29, 1, 1.0, "New"),
+        (30, 9, 9999.0, "At Risk"),
+    ]
+    rfm = spark.createDataFrame([buyer[:3] for buyer in buyers], ["recency", "frequency", "monetary"])
+    assert_rows(customers.rfm_rule_segments(rfm), buyers)
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 4])
+def test_pairs_in_overlapping_baskets(spark, tmp_path, min_baskets):
+    draws = np.random.default_rng(0).integers(0, [25, 30], (300, 2)).tolist()
+    folder = folder_with(tmp_path, shop_events=[event("purchase", a, 1, 1.0, session=str(b)) for a, b in draws])
+    statement = sql.BOUGHT_TOGETHER.replace(">= 2", f">= {min_baskets}")
+    assert_matches_sql(queries.bought_together(spark, folder, min_baskets), statement, folder)
+
+
+def test_a_giant_basket_counts_without_being_paired_up(spark, tmp_path):
+    baskets = {"giant": range(100_000), "small": [5, 7, 7], "single": [5], None: [5, 7]}
+    events = [event("purchase", product, 1, 1.0, session=name) for name in baskets for product in baskets[name]]
+    pairs = queries.bought_together(spark, folder_with(tmp_path, shop_events=events))
+    assert_rows(pairs, [(5, 7, 2, 3, 2, 2 / 3, 2 / 3, 1.0, 1.0)])
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_of(queries.top_spenders(spark, data_dir))
     assert "ReadSchema: struct<event_type:string,product_id:bigint,price:double,user_id:bigint>" in plan
@@ -80,6 +130,14 @@ def test_user_clusters(spark, data_dir, tmp_path):
     assert report(tmp_path, "quality")[0]["silhouette"] == pytest.approx(brute_force_silhouette(points, clusters))
     for profile in report(tmp_path, "profile"):
         assert profile["mean_event_count"] == pytest.approx(users.event_count[clusters == profile["cluster"]].mean())
+    profiles = [tuple(profile.values()) for profile in report(tmp_path, "profile")]
+    assert_rows(queries.cluster_profile(spark, data_dir), profiles)
+
+
+def test_a_study_replaces_its_output_on_request(spark, odd_dir, tmp_path):
+    for query in (queries.user_clusters, queries.price_rating_model):
+        first, second = (query(spark, odd_dir, str(tmp_path), overwrite=True).count() for _ in range(2))
+        assert first == second > 0
 
 
 def test_cluster_sweep(spark, data_dir):
@@ -110,7 +168,7 @@ def test_price_rating_model(spark, data_dir, tmp_path):
     assert report(tmp_path, "held_out_error")[0]["rmse"] == pytest.approx(
         np.sqrt(((test.prediction - test.rating) ** 2).mean())
     )
-    assert len(report(tmp_path, "offers")) == 10 * train.user_id.nunique()
+    assert spark.read.parquet(str(tmp_path / "tables" / "offers")).count() == 10 * train.user_id.nunique()
 
 
 def test_recommended_products_are_the_best_scored_and_beat_popularity(spark, data_dir, tmp_path):

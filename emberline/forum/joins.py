@@ -7,10 +7,11 @@ comments, updates or copies, so the joins are salted on both sides.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.times import parse_iso
 from emberline.operators.joins import join_with_suffixes, salted_join
 from emberline.operators.rows import dedup_by_key
-from emberline.sources.lake import RECORD_NO
-from emberline.streaming.brokers import MESSAGE_ID
+from emberline.sources.lake import DATE_FOLDERS, RECORD_NO
+from emberline.streaming.brokers import ARRIVAL_ORDER, MESSAGE_ID
 
 UPDATED_METRICS = ("updated_score", "updated_num_comments", "updated_upvote_ratio", "score_growth")
 POST_CONTEXT = {
@@ -36,9 +37,13 @@ def _attach(records: DataFrame, key: str, others: DataFrame, attached: list[Colu
 
 
 def posts_with_updates(posts: DataFrame, updates: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Every post with the metrics of each of its updates, or of just the latest; null metrics if it has none."""
+    """Every post with the metrics of each of its updates, or of just the latest; null metrics if it has none.
+
+    The latest has the most recent ``updated_at``, in whatever zone. Unreadable times lose, and arrival breaks ties.
+    """
     if latest_only:
-        updates = dedup_by_key(updates, ["id"], [F.desc(name) for name in ("updated_at", *UPDATED_METRICS)])
+        ties = (F.desc(name) for name in (*ARRIVAL_ORDER, *DATE_FOLDERS, *UPDATED_METRICS) if name in updates.columns)
+        updates = dedup_by_key(updates, ["id"], [parse_iso("updated_at").desc_nulls_last(), *ties])
     return _attach(posts, "id", updates, [F.col(name) for name in UPDATED_METRICS])
 
 

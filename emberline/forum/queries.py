@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.forum import jobs, joins, replay, stages
+from emberline.forum import jobs, joins, replay, replies, stages, trends
 from emberline.forum.archive import archived_records
 from emberline.forum.lake import read_records
 from emberline.forum.records import COMMENT, KINDS, POST, RAW_TOPICS, UPDATE, Kind, clean_records
@@ -18,7 +18,7 @@ from emberline.plans.concurrency import run_together
 from emberline.plans.lineage import checkpoint, scratch_folder
 from emberline.sources.lake import folder_of_record
 from emberline.sources.tables import SCHEMAS, read_table, table_path
-from emberline.streaming.brokers import MESSAGE_ID, FolderBroker, archived_broker
+from emberline.streaming.brokers import ARRIVAL_ORDER, FolderBroker, archived_broker
 from emberline.streaming.running import await_all, drain, stream_parquet
 
 
@@ -33,7 +33,7 @@ def publish_posts(spark: SparkSession, data_dir: str, output: str | None = None)
     broker = FolderBroker(f"{output}/raw")
     fetches = stream_parquet(spark, table_path(data_dir, "post_fetches"), SCHEMAS["post_fetches"])
     await_all([stages.start_publisher(fetches, broker, f"{output}/checkpoint", interval=None)])
-    return typed_records(broker.replay(spark, [POST.raw_topic]), POST).select(
+    return typed_records(broker.replay(spark, [POST.raw_topic]), POST.fields).select(
         F.col("headers")["fetch_id"].cast("bigint").alias("fetch_id"),
         *("msg_key", "author", "created_utc", "permalink", "edited"),
         F.array_join("image_urls", " ").alias("image_urls"),
@@ -118,7 +118,7 @@ def backfill_totals(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def _parsed_once(spark: SparkSession, data_dir: str, fields: Mapping[Kind, Sequence[str]]) -> list[DataFrame]:
     """The sides of a join, checkpointed because a salted join also reads each to find its hot keys."""
-    sides = (archived_records(spark, data_dir, kind, names).drop("arrived_at") for kind, names in fields.items())
+    sides = (archived_records(spark, data_dir, kind, names) for kind, names in fields.items())
     return run_together(spark, [partial(checkpoint, side) for side in sides])
 
 
@@ -129,19 +129,19 @@ def _posts_and_updates(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def posts_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts joined with each of their later metrics."""
-    return joins.posts_with_updates(*_posts_and_updates(spark, data_dir)).drop(*MESSAGE_ID)
+    return joins.posts_with_updates(*_posts_and_updates(spark, data_dir)).drop(*ARRIVAL_ORDER)
 
 
 def posts_with_latest_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with just their most recent metrics."""
-    return joins.posts_with_updates(*_posts_and_updates(spark, data_dir), latest_only=True).drop(*MESSAGE_ID)
+    return joins.posts_with_updates(*_posts_and_updates(spark, data_dir), latest_only=True).drop(*ARRIVAL_ORDER)
 
 
 def comments_with_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments with their post's title, score, community and media type."""
     sides = _parsed_once(spark, data_dir, {COMMENT: ["id", "post_id", "score"], POST: list(joins.POST_CONTEXT)})
     joined = joins.comments_with_posts(*sides)
-    return joined.drop(*MESSAGE_ID).withColumnsRenamed({"id": "comment_id", "score": "comment_score"})
+    return joined.drop(*ARRIVAL_ORDER).withColumnsRenamed({"id": "comment_id", "score": "comment_score"})
 
 
 def lake_threads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -151,3 +151,15 @@ def lake_threads(spark: SparkSession, data_dir: str, output: str | None = None)
     comments, posts = (read_records(spark, jobs.lake_root(output), kind) for kind in (COMMENT, POST))
     shown = ("id_comment", "author_comment", "score_comment", "post_id", "id_post", "author_post", "score_post")
     return joins.comments_and_posts(comments, posts).select(*shown)
+
+
+def reply_chains(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Every comment's place in its chain of replies."""
+    return replies.reply_chains(archived_records(spark, data_dir, COMMENT, replies.FIELDS)).deliver(output, overwrite)
+
+
+def keyword_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily popularity of every keyword and community, and its change from the day before."""
+    posts = archived_records(spark, data_dir, POST, trends.SHARED_FIELDS + trends.POST_TEXTS)
+    comments = archived_records(spark, data_dir, COMMENT, trends.SHARED_FIELDS + trends.COMMENT_TEXTS)
+    return trends.keyword_trends(posts, comments)

@@ -15,6 +15,8 @@ from emberline.plans.layout import evaluate_once
 from emberline.streaming.brokers import ARRIVAL_ORDER
 
 DELETED_AUTHOR = "[deleted]"
+# A link, or else the stretch that has just been found to hold none. That is put back, which keeps the search linear.
+_LINK = r"\[([^\]]++)\]\([^)]++\)|(\[[^\]]++(?:\]\([^)]*+\z)?)"
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,12 +64,13 @@ UPDATE = Kind(
     """.split(),
 )
 KINDS = (POST, COMMENT, UPDATE)
+ALL_FIELDS = tuple(dict.fromkeys(name for kind in KINDS for name in kind.fields))
 RAW_TOPICS = tuple(kind.raw_topic for kind in KINDS)
 
 
 def clean_markup(text: ColumnOrName) -> Column:
     """Forum markup as plain text: entities decoded, links reduced to their words, emphasis and URLs deleted."""
-    unlinked = F.regexp_replace(decode_entities(text), r"\[([^\]]++)\]\([^)]++\)", "$1")
+    unlinked = F.regexp_replace(decode_entities(text), _LINK, "$1$2")
     return squeeze(F.regexp_replace(F.regexp_replace(unlinked, r"[*_~^]", ""), rf"(?:https?://|www\.)[^{SPACE}]+", ""))
 
 

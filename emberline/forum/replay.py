@@ -22,7 +22,10 @@ def first_posts(messages: DataFrame) -> DataFrame:
 
 
 def attach_posts(threads: DataFrame, posts: DataFrame) -> DataFrame:
-    """The thread fetches of published posts, with the post's texts and its ``original_`` and ``updated_`` metrics."""
+    """The thread fetches of published posts, with the post's texts and its ``original_`` and ``updated_`` metrics.
+
+    ``score_growth`` is null if a score is missing or the difference does not fit 64 bits.
+    """
     later = threads.select(
         "fetch_id", "post_id", "fetched_at", "comments", *(F.col(name).alias(f"updated_{name}") for name in METRICS)
     )

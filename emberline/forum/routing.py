@@ -1,9 +1,11 @@
 """Cleaning a mixed stream of raw forum messages and routing each by its kind."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.forum.records import KINDS, Kind, decode, schema_of, tidy
+from emberline.forum.records import ALL_FIELDS, KINDS, decode, schema_of, tidy
 from emberline.functions.columns import first_match, or_default, relabel
 from emberline.functions.payloads import json_encode
 from emberline.streaming.brokers import ARRIVAL_ORDER, outgoing
@@ -22,8 +24,7 @@ def clean_and_route(messages: DataFrame) -> DataFrame:
     A message that is no JSON object or of no known kind goes unchanged to the topic ``rejected``. The headers name
     the ``topic`` that a message came on and any ``reject_reason``.
     """
-    fields = list(dict.fromkeys(name for kind in KINDS for name in kind.fields))
-    cleaned = tidy(_with_route(decode(messages, fields)), fields)
+    cleaned = tidy(_with_route(decode(messages, ALL_FIELDS)), ALL_FIELDS)
     is_rejected = F.col("route") == REJECTED_TOPIC
     reason = first_match({"undecodable": ~F.col("is_object"), "unknown_kind": is_rejected})
     encoded = (
@@ -46,7 +47,7 @@ def processing_totals(messages: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(messages: DataFrame, kind: Kind) -> DataFrame:
+def typed_records(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Read well-typed messages, such as processed ones, as they are. Cleaning twice would decode entities twice."""
-    record = F.from_json(F.col("payload").cast("string"), schema_of(kind.fields))
+    record = F.from_json(F.col("payload").cast("string"), schema_of(fields))
     return messages.withColumn("record", record).select(*ARRIVAL_ORDER, "msg_key", "headers", "record.*")

@@ -96,8 +96,8 @@ FROM ({FORUM_MESSAGES}) AS p LEFT JOIN ({UPDATES_CLEAN}) AS u ON nullif(p.id, ''
 POSTS_WITH_LATEST_UPDATE = f"""
 WITH latest AS (
     SELECT u.* FROM ({UPDATES_CLEAN}) AS u JOIN ({FORUM_MESSAGES}) USING (topic, partition_no, offset_no)
-    QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY {text_field("updated_at")} DESC, updated_score DESC,
-                               updated_num_comments DESC, updated_upvote_ratio DESC, score_growth DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY u.id ORDER BY try_cast({text_field("updated_at")} AS TIMESTAMPTZ) DESC,
+                               arrived_at DESC, topic DESC, partition_no DESC, offset_no DESC) = 1)
 SELECT p.id, {integer_field("score")} AS score, {integer_field("num_comments")} AS num_comments,
        updated_score, updated_num_comments, updated_upvote_ratio, score_growth
 FROM ({FORUM_MESSAGES}) AS p LEFT JOIN latest ON nullif(p.id, '') = latest.id WHERE kind = 'post'

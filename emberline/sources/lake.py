@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from emberline.functions.columns import ColumnOrName
@@ -19,11 +18,7 @@ RECORD_NO = "record_no"
 
 @dataclass(frozen=True)
 class Dataset:
-    """One folder of the lake, with the schema that every file in it has.
-
-    A dataset is fed either by one stream or by batch appends: once a stream has written to it, readers see only
-    the files in that stream's commit log.
-    """
+    """One folder of the lake, with the schema that every file in it has."""
 
     name: str
     schema: StructType
@@ -36,11 +31,6 @@ class Dataset:
         rows = self._dated(df, dated_by).hint("rebalance", *DATE_FOLDERS)
         rows.write.partitionBy(*DATE_FOLDERS).parquet(f"{root}/{self.name}", mode="append", compression="snappy")
 
-    def stream_writer(self, stream: DataFrame, root: str, dated_by: ColumnOrName | None = None) -> DataStreamWriter:
-        """A file sink, whose commit log makes every record appear exactly once across restarts."""
-        writer = self._dated(stream, dated_by).writeStream.format("parquet").partitionBy(*DATE_FOLDERS)
-        return writer.options(path=f"{root}/{self.name}", compression="snappy")
-
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The records with integer ``year``, ``month`` and ``day`` columns; filters on these skip whole folders.
 

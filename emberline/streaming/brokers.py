@@ -62,7 +62,7 @@ class FolderBroker:
     """Messages in a Parquet folder, written by one publisher. Delivery is exactly once."""
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int = 256
 
     def subscribe(
         self, spark: SparkSession, topics: Sequence[str], start: Start = "earliest", state: str | None = None
@@ -96,11 +96,13 @@ class KafkaBroker:
 
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    messages_per_batch: int = 10_000_000
 
     def subscribe(
         self, spark: SparkSession, topics: Sequence[str], start: Start = "earliest", state: str | None = None
     ) -> DataFrame:
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self._reading(topics, start)).load())
+        options = {"maxOffsetsPerTrigger": str(self.messages_per_batch), **self._reading(topics, start)}
+        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
     def replay(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return from_kafka_rows(spark.read.format("kafka").options(**self._reading(topics, "earliest")).load())
@@ -140,10 +142,16 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def broker_at(address: str) -> Broker:
-    """The broker at ``kafka://HOST:PORT``, or else the one in the Parquet folder at that path."""
+def broker_at(address: str, batch_size: int = 0) -> Broker:
+    """The broker at ``kafka://HOST:PORT``, or else the one in the Parquet folder at that path.
+
+    A backlog is drained in bounded batches that commit one by one. ``batch_size``, if given, replaces the default
+    bound, which counts messages for Kafka and files for a folder.
+    """
     servers = address.removeprefix("kafka://")
-    return FolderBroker(address) if servers == address else KafkaBroker(servers)
+    if servers == address:
+        return FolderBroker(address, batch_size or FolderBroker.files_per_batch)
+    return KafkaBroker(servers, messages_per_batch=batch_size or KafkaBroker.messages_per_batch)
 
 
 def archived_broker(data_dir: str) -> FolderBroker:

@@ -28,11 +28,17 @@ class VersionedFolder:
         return f"{self._root}/{_PREFIX}{version}"
 
     @contextmanager
-    def commit(self, version: int) -> Iterator[str]:
-        """Yield a path to write to, and publish it as ``version`` if the block succeeds."""
+    def staged(self, name: str) -> Iterator[str]:
+        """Yield a path to write to, and publish it as the subfolder ``name`` if the block succeeds."""
         staging = f"staging-{uuid.uuid4().hex}"
         yield f"{self._root}/{staging}"
-        self._folder.rename_child(staging, f"{_PREFIX}{version}")
+        self._folder.rename_child(staging, name)
+
+    @contextmanager
+    def commit(self, version: int) -> Iterator[str]:
+        """Yield a path to write to, and publish it as ``version`` if the block succeeds."""
+        with self.staged(f"{_PREFIX}{version}") as path:
+            yield path
         self._written.append(f"{_PREFIX}{version}")
 
     def prune(self, keep: int) -> None:

@@ -1,20 +1,28 @@
 import json
-from datetime import datetime
+import re
+import time
+from collections import Counter
+from datetime import date, datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from emberline.forum import jobs, joins, queries, sql, stages
+from emberline.engagement.overview import engagement_overview
+from emberline.engagement.queries import report as engagement_report
+from emberline.forum import jobs, joins, queries, replies, sql, stages, trends
 from emberline.forum.archive import archived_records
 from emberline.forum.backfill import CommentBackfill
 from emberline.forum.lake import dataset_of, read_records
-from emberline.forum.records import COMMENT, KINDS, POST, RAW_TOPICS, UPDATE, clean_records, sent_fields
+from emberline.forum.records import COMMENT, KINDS, POST, RAW_TOPICS, UPDATE, clean_markup, clean_records, sent_fields
+from emberline.sources.folders import Folder
 from emberline.sources.tables import read_table
 from emberline.streaming.brokers import FolderBroker, archived_broker
 from emberline.streaming.running import await_all, drain
 from tests import forum_by_hand
-from tests.odd_rows import FETCHES, MESSAGES
-from tests.support import assert_matches_sql, assert_rows, plan_of, sql_frame, write_table
+from tests.odd_rows import FETCHES, GAP, MESSAGES, comment, message, post, update
+from tests.support import assert_matches_sql, assert_rows, folder_with, plan_of, sql_frame, write_table
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +31,7 @@ def odd_lake(spark, odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("ingest")
     processed = FolderBroker(f"{folder}/processed")
     running = [stages.start_processor(spark, archived_broker(odd_dir), processed, f"{folder}/c1", "100 milliseconds")]
-    running += stages.start_lake_writers(spark, processed, f"{folder}/lake", f"{folder}/c2", "100 milliseconds")
+    running += [stages.start_lake_writer(spark, processed, f"{folder}/lake", f"{folder}/c2", "100 milliseconds")]
     for stage in running:
         stage.processAllAvailable()
         stage.stop()
@@ -137,3 +145,95 @@ def test_backfill_does_only_new_work(spark, odd_dir, tmp_path):
         assert jobs.backfill_comments(spark, odd_dir, str(tmp_path / "state")).first()[:3] == (runs, 4, 4)
     assert delivered(UPDATE) == ["a", "b", "c", "e"]
     assert delivered(COMMENT) == ["k", "k", "post came late", "retried"]
+
+
+def folder_of_messages(tmp_path, payloads):
+    return folder_with(tmp_path, broker_messages=[message("posts", *entry) for entry in enumerate(payloads)])
+
+
+def test_the_latest_update_is_chosen_by_time_and_then_by_arrival(spark, tmp_path):
+    times = ["2024-05-01T09:00:00+00:00", "2024-05-01T10:00:00+01:00", "2024-05-01T12:00:00+05:00", "n/a"]
+    updates = [update("a", updated_at=moment, updated_score=-number) for number, moment in enumerate(times)]
+    latest = queries.posts_with_latest_update(spark, folder_of_messages(tmp_path, [post("a"), *updates]))
+    assert_rows(latest.select("id", "updated_score"), [("a", -1)])
+
+
+def test_links_are_reduced_in_linear_time(spark):
+    # The hostile texts are made up for the test.
+    short = ["".join(characters) for characters in product("[]()a", repeat=7)]
+    hostile = ["[" * 1_000_000, "[a](" * 250_000, "[](" * 300_000 + ")"]
+    expected = [re.sub(r"\[([^\]]+)\]\([^)]+\)", r"\1", text) for text in short] + hostile
+    texts, started = spark.createDataFrame([(text,) for text in short + hostile], "text string"), time.monotonic()
+    assert [row[0] for row in texts.select(clean_markup("text")).collect()] == expected
+    assert time.monotonic() - started < 30
+
+
+def test_a_backlog_lands_in_bounded_batches_with_one_file_per_day_each(spark, tmp_path):
+    for number in range(12):
+        rows = [message("posts", 2 * number, post("a")), message("posts", 2 * number + 1, post("b"), GAP)]
+        write_table(tmp_path / "in" / f"{number}.parquet", "broker_messages", rows)
+    inventory = jobs.land_messages(spark, str(tmp_path / "in"), str(tmp_path), batch_size=6)
+    assert [row.row_count for row in inventory.collect()] == [12, 12]
+    files = Counter(file.parent.name for file in (tmp_path / "lake").rglob("*.parquet"))
+    assert files == {"day=01": 2, "day=10": 2}
+
+
+def test_a_lake_writer_that_dies_while_publishing_a_batch_finishes_it(spark, odd_dir, tmp_path, monkeypatch):
+    move_files = Folder.move_files
+
+    def move_posts_and_die(folder, pattern, target):
+        move_files(folder, pattern.replace("*", "posts", 1), target)
+        raise OSError("made to fail")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Folder, "move_files", move_posts_and_die)
+        queries.stream_to_lake(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(queries.stream_to_lake(spark, odd_dir, str(tmp_path)), sql.STREAM_TO_LAKE, odd_dir)
+
+
+def test_reply_chains_with_a_deep_a_broken_and_a_circular_one(spark, tmp_path):
+    def reply(name, parent, author="al"):
+        return comment(name, "p", parent_id=parent, author=author)
+
+    deep = [reply("d0", "t3_p"), *(reply(f"d{depth}", f"t1_d{depth - 1}") for depth in range(1, 20))]
+    broken = [reply("b", "t1_gone", "bo"), reply("b1", "t1_b", None), reply("b2", "t1_b"), reply("b2", "t1_d0")]
+    circular = [reply("x", "t1_y"), reply("y", "t1_x"), reply("z", "t1_x"), reply("", "t1_x")]
+    chains = queries.reply_chains(spark, folder_of_messages(tmp_path, deep + broken + circular), str(tmp_path))
+    expected = [
+        *((f"d{n}", "al", "al" if n else None, int(n < 19), "d0", n, 20, 1, False) for n in range(20)),
+        ("b", "bo", None, 2, "b", 0, 3, 2, True),
+        ("b1", "[deleted]", "bo", 0, "b", 1, 3, 2, True),
+        ("b2", "al", "bo", 0, "b", 1, 3, 2, True),
+        *((name, "al", "al", count, *[None] * 5) for name, count in {"x": 2, "y": 1, "z": 0}.items()),
+    ]
+    assert_rows(chains.drop("post_id"), expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "tables" / "answers")), [("al", "al", 22), ("al", "bo", 1)])
+
+
+def test_keyword_trends(spark, tmp_path):
+    payloads = [
+        post("a", title="Tea, TEA & a", selftext="cake", community="Food", created_utc="2024-05-01T01:00:00+02:00"),
+        post("a", title="sent again"),
+        comment("a", "a", body="tea", community="food", created_utc="soon"),
+        comment("b", "a", body="[removed]"),
+        comment("c", "a", body="cake", created_utc="2024-05-02T00:00:00Z"),
+    ]
+    first, second, third = date(2024, 4, 30), date(2024, 5, 1), date(2024, 5, 2)
+    expected = [
+        ("keyword", "tea", first, 1, 0, 1.0, None),
+        ("keyword", "cake", first, 1, 0, 1.0, None),
+        ("community", "food", first, 1, 0, 1.0, None),
+        ("keyword", "tea", second, 0, 1, 0.5, -0.5),
+        ("community", "food", second, 0, 1, 0.5, -0.5),
+        ("community", "", second, 0, 1, 0.5, 0.5),
+        ("keyword", "cake", third, 0, 1, 1.0, 1.0),
+        ("community", "", third, 0, 1, 1.0, 0.5),
+    ]
+    assert_rows(queries.keyword_trends(spark, folder_of_messages(tmp_path, payloads)), expected)
+
+
+def test_analyses_give_the_same_rows_from_the_lake(spark, odd_dir, odd_lake):
+    posts, comments, updates = (read_records(spark, str(odd_lake), kind) for kind in KINDS)
+    assert_rows(trends.keyword_trends(posts, comments), queries.keyword_trends(spark, odd_dir).collect())
+    assert_rows(replies.reply_chains(comments).rows, queries.reply_chains(spark, odd_dir).collect())
+    assert_rows(engagement_overview(posts, updates), engagement_report(spark, odd_dir).collect())

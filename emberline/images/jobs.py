@@ -2,8 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.forum.jobs import lake_root
+from emberline.forum.records import Kind
+from emberline.forum.stages import start_direct_lake_writer
 from emberline.images.features import pixel_stats
+from emberline.images.storage import append_with_images, read_illustrated_posts
 from emberline.sources.blobs import scan_file_catalog
+from emberline.sources.tables import SCHEMAS
+from emberline.streaming.brokers import broker_at
+from emberline.streaming.running import follow
+
+
+def ingest_with_images(
+    spark: SparkSession, source: str, downloads: str, output: str, interval: str | None = None, batch_size: int = 0
+) -> DataFrame:
+    """Stream raw forum messages into the lake, storing each post's images before it lands; return the lake's posts.
+
+    ``source`` is a Parquet table of messages or ``kafka://HOST:PORT``, and ``downloads`` a Parquet table of image
+    responses, read anew for each batch. Files go to ``output/images``, and the posts hold their paths relative to
+    ``output``. With the same ``output`` again, only new messages are handled.
+    """
+
+    def append(records: DataFrame, kind: Kind, folder: str) -> None:
+        responses = records.sparkSession.read.schema(SCHEMAS["image_responses"]).parquet(downloads)
+        append_with_images(records, kind, folder, responses, output)
+
+    lake, broker, progress = lake_root(output), broker_at(source, batch_size), f"{output}/checkpoint"
+    follow(lambda every: [start_direct_lake_writer(spark, broker, lake, progress, every, append)], interval)
+    return read_illustrated_posts(spark, lake)
 
 
 def list_store(spark: SparkSession, source: str) -> DataFrame:

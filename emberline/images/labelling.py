@@ -11,7 +11,7 @@ from emberline.functions.text import contains_any
 from emberline.functions.vectors import top_labels
 from emberline.images.features import NetworkLoader, from_network, from_pixels
 from emberline.images.pixels import colour_histogram
-from emberline.ml.classification import fit_classifier, logistic
+from emberline.ml.classification import MAX_CLASSES, fit_classifier, logistic
 from emberline.ml.features import numeric_stages
 from emberline.ml.metrics import classification_metrics
 from emberline.ml.splits import held_out_rows, split_random, training_rows
@@ -50,7 +50,7 @@ def broad_category(label: ColumnOrName, keywords: Mapping[str, Sequence[str]] =
     return first_match({name: contains_any(F.lower(label), words) for name, words in keywords.items()}, "other")
 
 
-def classify_by_colour(images: DataFrame, key: str, k: int = 5) -> Study:
+def classify_by_colour(images: DataFrame, key: str, k: int = 5, max_classes: int = MAX_CLASSES) -> Study:
     """Learn the hand-made ``label`` from colours and give every image its ``k`` likeliest labels.
 
     An unreadable image keeps its row, labelled ``error`` with confidence 0. Report: ``held_out_scores``.
@@ -59,7 +59,8 @@ def classify_by_colour(images: DataFrame, key: str, k: int = 5) -> Study:
     readable, labelled = F.col("colours").isNotNull(), F.col("label").isNotNull()
     split = split_random(measured, [key], among=readable & labelled).withColumn("readable", readable)
     vectors = split.where("readable").withColumn("colours", array_to_vector("colours"))
-    model = fit_classifier(training_rows(vectors), "label", [key], numeric_stages(["colours"]), logistic(50, c=10.0))
+    stages, learner = numeric_stages(["colours"]), logistic(50, c=10.0)
+    model = fit_classifier(training_rows(vectors), "label", [key], stages, learner, max_classes)
 
     unreadable = split.where(~F.col("readable")).drop("colours")
     scored = model.with_probabilities(vectors).drop("colours").unionByName(unreadable, allowMissingColumns=True)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.forum.archive import archived_records
-from emberline.forum.records import POST
 from emberline.functions.columns import or_default
-from emberline.images import features, labelling
-from emberline.images.storage import ILLUSTRATED_POSTS, store_images
+from emberline.images import features, jobs, labelling
+from emberline.ml.classification import MAX_CLASSES
 from emberline.plans.layout import spread
 from emberline.plans.lineage import scratch_folder
-from emberline.sources.tables import read_table
+from emberline.sources.tables import read_table, table_path
 from emberline.streaming.brokers import MESSAGE_ID
 
 
@@ -19,12 +17,9 @@ def _images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Where each post's images were stored. The posts, with their paths as a JSON list, are written next to them."""
-    output = output or scratch_folder(spark, "image-store")
-    posts = store_images(
-        archived_records(spark, data_dir, POST), read_table(spark, data_dir, "image_responses"), output
-    )
-    ILLUSTRATED_POSTS.append(posts, output, "arrived_at")
+    """Where each post's images were stored. With the same ``output`` again, only new posts are handled."""
+    messages, downloads = (table_path(data_dir, name) for name in ("broker_messages", "image_responses"))
+    posts = jobs.ingest_with_images(spark, messages, downloads, output or scratch_folder(spark, "image-store"))
     paths = F.array_join("image_paths", " ").alias("image_paths")
     return posts.select(
         *MESSAGE_ID, or_default("id", "unknown").alias("post_id"), paths, "stored_count", "stored_bytes"
@@ -46,9 +41,16 @@ def embed(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.embed_images(_images(spark, data_dir).select("response_id", "url", "body"))
 
 
-def classify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def classify(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: bool = False,
+    max_classes: int = MAX_CLASSES,
+) -> DataFrame:
     """The five likeliest labels of every downloaded image."""
-    labelled = labelling.classify_by_colour(_images(spark, data_dir), "response_id").deliver(output)
+    study = labelling.classify_by_colour(_images(spark, data_dir), "response_id", max_classes=max_classes)
+    labelled = study.deliver(output, overwrite)
     return labelled.withColumn("top_labels", F.array_join("top_labels", "|"))
 
 

@@ -1,31 +1,43 @@
 """Storing the downloaded images of forum posts as files in date folders."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import starmap
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
 
-from emberline.forum.lake import dataset_of
+from emberline.forum.lake import append_records, dataset_of
 from emberline.forum.publishing import IMAGE_EXTENSIONS
-from emberline.forum.records import POST
+from emberline.forum.records import POST, Kind
 from emberline.functions.columns import first_match, or_default
 from emberline.functions.text import contains_any
 from emberline.functions.times import date_folder
-from emberline.operators.joins import salted_join
+from emberline.operators.joins import broadcast_if_small, salted_join
 from emberline.operators.rows import dedup_by_key
 from emberline.plans.lineage import checkpoint, stash
 from emberline.sources.blobs import write_files
 from emberline.sources.lake import Dataset
 from emberline.streaming.brokers import ARRIVAL_ORDER, MESSAGE_ID
 
+# The lake's posts, with the message that each came from and what was stored for it.
+_STORAGE_FIELDS = {
+    "topic": T.StringType(),
+    "partition_no": T.LongType(),
+    "offset_no": T.LongType(),
+    "image_paths": T.StringType(),
+    "stored_count": T.IntegerType(),
+    "stored_bytes": T.LongType(),
+}
 ILLUSTRATED_POSTS = Dataset(
-    "illustrated_posts", StructType([*dataset_of(POST).schema, StructField("image_paths", StringType())])
+    POST.dataset, T.StructType([*dataset_of(POST).schema, *starmap(T.StructField, _STORAGE_FIELDS.items())])
 )
 
 # The file ending for each media type.
 MEDIA_TYPES = {"jpg": "image/jpeg", "png": "image/png", "gif": "image/gif", "webp": "image/webp", "bmp": "image/bmp"}
 # Writing a file takes far longer than joining a row, so a much-used image is spread over tasks early.
 _FILES_PER_SLICE = 5_000
-_MAX_ID_BYTES = 200
+# The longest file name that HDFS and the usual local file systems accept.
+_MAX_NAME_BYTES = 255
 
 
 def _extension() -> Column:
@@ -34,10 +46,11 @@ def _extension() -> Column:
     return F.coalesce(from_type, F.nullif(from_url, F.lit("")), F.lit("jpg"))
 
 
-def _file_stem(post_id: Column) -> Column:
-    """Ids come from outside. One that could not be part of a single file name is replaced by its hash."""
-    is_unsafe = post_id.rlike(r"[/\\\x00]") | (F.octet_length(post_id) > _MAX_ID_BYTES)
-    return F.when(is_unsafe, F.sha2(post_id, 256)).otherwise(post_id)
+def _file_name(post_id: Column) -> Column:
+    """``ID_NUMBER.ENDING``. An id with a slash or a NUL, or one too long for a file name, gives its SHA-256."""
+    ending = F.format_string("_%d.%s", "image_no", "extension")
+    is_impossible = post_id.rlike(r"[/\x00]") | (F.octet_length(F.concat(post_id, ending)) > _MAX_NAME_BYTES)
+    return F.concat(F.when(is_impossible, F.sha2(post_id, 256)).otherwise(post_id), ending)
 
 
 def usable_downloads(responses: DataFrame) -> DataFrame:
@@ -58,8 +71,7 @@ def plan_files(posts: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per image to store, with its ``path``. A failed download gives no row but uses up its number."""
     wanted = posts.select(*ARRIVAL_ORDER, "id", F.posexplode("image_urls").alias("image_no", "image_url"))
     found = salted_join(wanted, usable_downloads(responses), "image_url", "url")
-    stem = _file_stem(or_default("id", "unknown"))
-    path = F.format_string("images/%s/%s_%d.%s", date_folder("arrived_at"), stem, "image_no", "extension")
+    path = F.concat_ws("/", F.lit("images"), date_folder("arrived_at"), _file_name(or_default("id", "unknown")))
     return found.select(*ARRIVAL_ORDER, "image_no", "download_id", "size", path.alias("path"))
 
 
@@ -72,13 +84,10 @@ def store_images(posts: DataFrame, responses: DataFrame, root: str) -> DataFrame
     posts = stash(posts, "posts")
     files = checkpoint(plan_files(posts, responses))
     targets = dedup_by_key(files, ["path"], [F.desc(name) for name in ARRIVAL_ORDER]).select("path", "download_id")
-    bodies = responses.where(F.col("status") == 200).select("response_id", "body")
-    write_files(
-        salted_join(targets, bodies, "download_id", "response_id", rows_per_slice=_FILES_PER_SLICE),
-        "path",
-        "body",
-        root,
-    )
+    wanted = broadcast_if_small(files.select(F.col("download_id").alias("response_id")).distinct())
+    bodies = responses.where(F.col("status") == 200).select("response_id", "body").join(wanted, "response_id", "semi")
+    contents = salted_join(targets, bodies, "download_id", "response_id", rows_per_slice=_FILES_PER_SLICE)
+    write_files(contents, "path", "body", root)
 
     per_post = files.groupBy(*MESSAGE_ID).agg(
         F.sort_array(F.collect_list(F.struct("image_no", "path")))["path"].alias("image_paths"),
@@ -87,3 +96,17 @@ def store_images(posts: DataFrame, responses: DataFrame, root: str) -> DataFrame
     )
     illustrated = posts.join(per_post, list(MESSAGE_ID), "left").fillna(0, ["stored_count", "stored_bytes"])
     return illustrated.withColumn("image_paths", F.coalesce("image_paths", F.array()))
+
+
+def append_with_images(records: DataFrame, kind: Kind, root: str, responses: DataFrame, store: str) -> None:
+    """Append clean records to their dataset below ``root``. Posts first have their images written below ``store``."""
+    if kind is POST:
+        posts = store_images(records.select(*ARRIVAL_ORDER, *POST.fields), responses, store)
+        ILLUSTRATED_POSTS.append(posts, root, "arrived_at")
+    else:
+        append_records(records, kind, root)
+
+
+def read_illustrated_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The posts of a lake that was fed with images, with ``image_paths`` as a list."""
+    return ILLUSTRATED_POSTS.read(spark, root).withColumn("image_paths", F.from_json("image_paths", "array<string>"))

@@ -4,10 +4,12 @@ Spark has no sink for single files, and its ``binaryFile`` source gathers the wh
 does not hold for a billion files. The tasks here use pyarrow's file systems, and so their credentials.
 """
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +22,7 @@ from emberline.sources.constants import constant_table
 from emberline.sources.folders import Folder
 
 _STORES_WITH_ATOMIC_PUT = ("s3", "gcs")
+_PAGE_ENTRIES = 10_000
 _ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "file_name": pa.string(), "size_bytes": pa.int64()})
 _ENTRY_DDL = "file_path string, file_name string, size_bytes bigint"
 
@@ -58,6 +61,15 @@ def _put_file(system: fs.FileSystem, target: str, body: bytes) -> None:
         system.move(first_name, target)
 
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """Names and sizes, null for a folder. A mounted folder is streamed; pyarrow lists a remote one in a single call."""
+    if system.type_name == "local":
+        with os.scandir(folder) as listing:
+            yield from ((entry.name, None if entry.is_dir() else entry.stat().st_size) for entry in listing)
+    else:
+        yield from ((entry.base_name, entry.size) for entry in system.get_file_info(fs.FileSelector(folder)))
+
+
 def scan_file_catalog(spark: SparkSession, root: str, with_content: bool = False) -> DataFrame:
     """``file_path`` below ``root``, ``file_name`` and ``size_bytes`` of every file, and on request its ``content``.
 
@@ -69,12 +81,10 @@ def scan_file_catalog(spark: SparkSession, root: str, with_content: bool = False
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)
         for folder in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            entries = [
-                dict(zip(_ENTRY_SCHEMA.names, (posixpath.join(folder, entry.base_name), entry.base_name, entry.size)))
-                for entry in system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-                if not entry.base_name.startswith((".", "_"))
-            ]
-            yield from pa.Table.from_pylist(entries, _ENTRY_SCHEMA).to_batches(10_000)
+            visible = (entry for entry in _entries(system, posixpath.join(base, folder)) if entry[0][0] not in "._")
+            for page in batched(visible, _PAGE_ENTRIES):
+                names, sizes = zip(*page)
+                yield pa.record_batch([[posixpath.join(folder, name) for name in names], names, sizes], _ENTRY_SCHEMA)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = fs.FileSystem.from_uri(root_uri)

@@ -1,5 +1,7 @@
 import json
 import struct
+import time
+import tracemalloc
 import zlib
 from fractions import Fraction
 
@@ -8,14 +10,31 @@ import pytest
 
 from emberline.examples.queries import network_labels
 from emberline.forum.records import POST, clean_records
-from emberline.images import features, jobs, labelling, pixels, queries
-from emberline.images.decoding import decode_rgb
+from emberline.images import decoding, features, jobs, labelling, pixels, queries
+from emberline.images.decoding import measure_image
 from emberline.images.storage import ILLUSTRATED_POSTS, store_images
 from emberline.sources.blobs import scan_file_catalog
 from emberline.sources.tables import SCHEMAS, read_table
 from tests.made_images import bmp, noise, plain, png, png_chunk
 from tests.odd_rows import IMAGE_RESPONSES, message, post
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, table_rows, write_table
+
+
+def decode_rgb(body: bytes) -> np.ndarray | None:
+    def assemble(picture):
+        image = np.zeros((picture.height, picture.width, 3), np.uint8)
+        for rows, columns, rgb in picture.strips:
+            image[np.ix_(rows, columns)] = rgb
+        return image
+
+    return measure_image(body, assemble)
+
+
+def uniform_png(height: int, width: int, row: bytes) -> bytes:
+    """An RGB image in which every row is stored as these bytes, the first of which names the filter."""
+    packer, header = zlib.compressobj(1), png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0))
+    data = b"".join(packer.compress(row) for _ in range(height)) + packer.flush()
+    return b"\x89PNG\r\n\x1a\n" + header + png_chunk(b"IDAT", data) + png_chunk(b"IEND", b"")
 
 
 def decoded(data_dir) -> dict[int, tuple[dict, np.ndarray | None]]:
@@ -24,14 +43,39 @@ def decoded(data_dir) -> dict[int, tuple[dict, np.ndarray | None]]:
 
 
 @pytest.mark.parametrize("interlaced", [False, True])
-@pytest.mark.parametrize("filters", [[0], [1], [2], [3], [4], [4, 0, 3, 1, 2]])
-@pytest.mark.parametrize("shape", [(1, 1, 3), (11, 1, 1), (3, 13, 2), (9, 10, 3), (10, 9, 4)])
+@pytest.mark.parametrize("filters", [[0], [1], [2], [3], [4], [2, 2, 1, 0], [4, 0, 3, 1, 2]])
+@pytest.mark.parametrize("shape", [(1, 1, 3), (11, 1, 1), (3, 13, 2), (9, 10, 3), (10, 9, 4), (25, 30, 3), (40, 17, 4)])
 def test_png_round_trip(shape, filters, interlaced):
     samples = noise(*shape)
     expected = samples[:, :, :3] if shape[2] >= 3 else np.dstack([samples[:, :, 0]] * 3)
     np.testing.assert_array_equal(decode_rgb(png(samples, filters, interlaced=interlaced)), expected)
 
 
+@pytest.mark.parametrize("measure", [pixels.mean_colour, pixels.model_input, pixels.colour_features])
+def test_measures_do_not_depend_on_the_strips(monkeypatch, measure):
+    image = noise(60, 30)
+    whole = measure_image(bmp(image), measure)
+    for strip_bytes in (1, 2500):
+        monkeypatch.setattr(decoding, "_STRIP_BYTES", strip_bytes)
+        for body in (bmp(image), png(image, [2, 1]), png(image, [4, 3, 2]), png(image, [4, 2], interlaced=True)):
+            np.testing.assert_allclose(measure_image(body, measure), whole, atol=1e-4)
+
+
+def test_a_huge_image_is_measured_in_little_memory():
+    body = uniform_png(10_000, 10_001, b"\0" + bytes([10, 20, 30]) * 10_001)
+    tracemalloc.start()
+    means = measure_image(body, pixels.mean_colour)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert means.tolist() == [10, 20, 30] and peak < 60 << 20
+
+
+@pytest.mark.parametrize(("height", "width", "kind"), [(1080, 1920, 4), (1, 200_000, 3), (200_000, 1, 2)])
+def test_filtered_images_of_any_shape_decode_quickly(height, width, kind):
+    body, started = uniform_png(height, width, bytes([kind]) + noise(1, width).tobytes()), time.process_time()
+    assert measure_image(body, pixels.mean_colour) is not None and time.process_time() - started < 2
+
+
 def test_palette_and_bmp_round_trips():
     palette, indexes, image = noise(1, 256)[0], noise(5, 7, 1), noise(5, 7)
     np.testing.assert_array_equal(decode_rgb(png(indexes, [4], palette)), palette[indexes[:, :, 0]])
@@ -52,7 +96,7 @@ def test_damaged_bodies_are_unreadable():
         png(noise(4, 4, 1), palette=noise(1, 2)[0]),
         b"<html>moved</html>",
     ]
-    assert [body for body in damaged if decode_rgb(body) is not None] == []
+    assert [body for body in damaged if measure_image(body, pixels.mean_colour) is not None] == []
 
 
 def test_pixel_stats(spark, any_dir):
@@ -155,7 +199,8 @@ def test_stored_files_hold_the_latest_download(spark, odd_dir, tmp_path):
     expected = {"a_2.png": IMAGE_RESPONSES[2][4], "a_3.jpg": IMAGE_RESPONSES[4][4], "a_4.jpeg": b""}
     files = {**expected, "d_0.jpg": IMAGE_RESPONSES[4][4]}
     assert {file.name: file.read_bytes() for file in day.iterdir()} == files
-    recorded = ILLUSTRATED_POSTS.read(spark, str(tmp_path)).where("id = 'a' AND month = 5").first().image_paths
+    posts = ILLUSTRATED_POSTS.read(spark, str(tmp_path / "lake"))
+    recorded = posts.where("id = 'a' AND month = 5").first().image_paths
     assert [tmp_path / path for path in json.loads(recorded)] == [day / name for name in expected]
     catalog = scan_file_catalog(spark, str(tmp_path / "images"), with_content=True)
     assert {row.file_name: bytes(row.content) for row in catalog.collect()} == files
@@ -164,6 +209,21 @@ def test_stored_files_hold_the_latest_download(spark, odd_dir, tmp_path):
     assert_rows(widths, [("a_2.png", 26), ("a_3.jpg", 280), ("a_4.jpeg", None), ("d_0.jpg", 280)])
 
 
+def test_a_second_run_stores_only_the_new_posts(spark, tmp_path):
+    download = {"response_id": 1, "url": "u", "status": 200, "content_type": "image/png", "body": b"1"}
+    write_table(tmp_path / "image_responses.parquet", "image_responses", [download])
+    names, written_at = ["first", "x" * 240], []
+    for run in range(3):
+        if run < len(names):
+            sent = [message("posts", run, post(names[run], image_urls=["u"]))]
+            write_table(tmp_path / "broker_messages.parquet" / f"{run}.parquet", "broker_messages", sent)
+        stored = queries.store(spark, str(tmp_path), str(tmp_path))
+        written_at.append(next(tmp_path.rglob("first_0.png")).stat().st_mtime_ns)
+    expected = [(name, f"images/year=2024/month=05/day=01/{name}_0.png") for name in names]
+    assert_rows(stored.select("post_id", "image_paths"), expected)
+    assert len(set(written_at)) == 1
+
+
 def test_a_post_id_cannot_lead_out_of_the_store(spark, odd_dir, tmp_path):
     # The hostile id is made up for the test.
     messages = spark.createDataFrame(

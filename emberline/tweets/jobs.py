@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from emberline.operators.ranking import with_position
 from emberline.plans.layout import spread
-from emberline.sources.files import scan_parquet_or_csv
+from emberline.sources.exports import scan_parquet_or_csv
 from emberline.sources.sinks import write_parquet
 from emberline.streaming.brokers import broker_at
 from emberline.streaming.running import follow
 from emberline.tweets.cleaning import FULL_STOP_WORDS, CleaningRules, preprocess_tweets
 from emberline.tweets.serving import SCORED_SCHEMA, start_scoring
-from emberline.tweets.training import train_hashed_classifiers
+from emberline.tweets.training import SentimentModel, train_hashed_classifiers
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +56,19 @@ def train_from_export(
     return train_hashed_classifiers(tweets, CleaningRules(tuple(stop_words))).deliver(output, overwrite)
 
 
+def score_table(
+    spark: SparkSession, source: str, model: str, output: str, overwrite: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Score the ``text`` of every row of a CSV or Parquet table with a saved model, into a Parquet folder.
+
+    Nothing is trained and no label is needed. ``keep`` names the input columns to carry along, by default all.
+    """
+    saved, texts = SentimentModel.load(spark, model), scan_parquet_or_csv(spark, source)
+    carried = keep or texts.columns
+    scored = saved.score(spread(texts.select(*dict.fromkeys([*carried, "text"]))))
+    return write_parquet(scored if "text" in carried else scored.drop("text"), output, overwrite)
+
+
 def score_feed(spark: SparkSession, source: str, model: str, output: str, interval: str | None = None) -> DataFrame:
     """Score the tweet messages in a Parquet table, or at ``kafka://HOST:PORT``, with a saved model.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.ml.tfidf import fit_vocabulary
 from emberline.plans.lineage import checkpoint, scratch_folder
 from emberline.sources.tables import read_table, table_path
+from emberline.streaming.versions import VersionedFolder
 from emberline.tweets import dashboard, jobs, training
 from emberline.tweets.cleaning import preprocess_tweets
 
@@ -39,16 +40,34 @@ def train_classifiers(
     return jobs.train_from_export(spark, table_path(output, "preprocessed"), output, overwrite)
 
 
-def model_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_report(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Confusion counts and per-class figures of two n-gram classifiers."""
-    return training.compare_ngram_classifiers(_preprocessed(spark, data_dir)).deliver(output)
+    return training.compare_ngram_classifiers(_preprocessed(spark, data_dir)).deliver(output, overwrite)
+
+
+def _serving_model(spark: SparkSession, data_dir: str, output: str) -> str:
+    """The path of the model in ``output``, which is trained on the labelled tweets unless it is there already."""
+    path = f"{output}/model"
+    if not training.SentimentModel.is_saved(spark, path):
+        with VersionedFolder(spark, output).staged("model") as staging:
+            training.train_serving_model(_preprocessed(spark, data_dir)).save(staging)
+    return path
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The streamed tweets, scored by a model that is trained on the labelled ones, saved and loaded again."""
+    """The streamed tweets, scored by a saved model. With the same ``output`` again, only new messages are scored."""
+    output = output or scratch_folder(spark, "tweet-scoring")
+    model = _serving_model(spark, data_dir, output)
+    return jobs.score_feed(spark, table_path(data_dir, "broker_messages"), model, output)
+
+
+def batch_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False, model: str | None = None
+) -> DataFrame:
+    """Every tweet scored from its text alone, by the saved ``model`` or else by the one that the stream uses."""
     output = output or scratch_folder(spark, "tweet-scoring")
-    training.train_serving_model(_preprocessed(spark, data_dir)).save(f"{output}/model")
-    return jobs.score_feed(spark, table_path(data_dir, "broker_messages"), f"{output}/model", output)
+    model = model or _serving_model(spark, data_dir, output)
+    return jobs.score_table(spark, table_path(data_dir, "tweets"), model, f"{output}/batch", overwrite, ["tweet_id"])
 
 
 def keyword_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from emberline.operators.aggregates import pivot_counts
 from emberline.plans.lineage import checkpoint
 from emberline.plans.study import Study
 from emberline.sources.constants import constant_table
+from emberline.sources.folders import Folder
 from emberline.tweets.cleaning import DEFAULT_RULES, SENTIMENTS, CleaningRules, labelled
 
 _KEY = ["tweet_id"]
@@ -42,8 +43,15 @@ class SentimentModel:
         self.classifier.save(path, overwrite)
         self.cleaning.save(f"{path}/cleaning")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a whole model lies there. The cleaning rules are written last."""
+        return any(name.startswith("part-") for name in Folder(spark, f"{path}/cleaning/metadata").children())
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
+        if not cls.is_saved(spark, path):
+            raise FileNotFoundError(f"There is no saved sentiment model at {path}")
         return cls(SQLTransformer.load(f"{path}/cleaning"), Classifier.load(spark, path))
 
 

@@ -50,7 +50,7 @@ def test_preprocessing_keeps_the_input_columns_and_reports_its_rows(spark, tmp_p
     (tmp_path / "in.csv").write_text('id,text\n1,"Good,\n""day"""\n2,the\n')
     with caplog.at_level(logging.INFO, "emberline"):
         written = jobs.preprocess_export(spark, str(tmp_path / "in.csv"), str(tmp_path / "out.parquet"))
-    assert_rows(written, [(1, 'Good,\n"day"', "good day")])
+    assert_rows(written, [("1", 'Good,\n"day"', "good day")])
     assert "Wrote 1 tweets" in caplog.text
 
 
@@ -115,3 +115,24 @@ def test_scoring_uses_the_saved_rules_and_resumes(spark, small_model, tmp_path):
     scored = spark.read.parquet(output)
     assert_rows(scored.select("tweet_id", "text_clean"), [(BIG, "the lovely"), (None, ""), (None, "awful")])
     assert_rows(scored.where("text_clean != ''").select("predicted_sentiment"), [("positive",), ("negative",)])
+
+
+def test_the_scoring_query_resumes_with_its_saved_model_and_agrees_with_the_batch(spark, tmp_path):
+    examples = [("lovely day", "positive"), ("awful day", "negative"), ("plain day", "neutral")] * 3 + [(None, None)]
+    write_table(tmp_path / "tweets.parquet", "tweets", [(number, *row) for number, row in enumerate(examples)])
+    sent = [message("tweets", number, {"id": number, "text": text}) for number, (text, _) in enumerate(examples)]
+    for part in range(2):
+        write_table(tmp_path / "broker_messages.parquet" / f"{part}.parquet", "broker_messages", sent[part::2])
+        streamed = queries.stream_scoring(spark, str(tmp_path), str(tmp_path / "out"))
+    batch = queries.batch_scoring(spark, str(tmp_path), str(tmp_path / "out"))
+    assert batch.dropna().count() == len(examples)
+    assert_rows(streamed.select(batch.columns), batch.collect())
+
+
+def test_a_csv_table_is_scored_without_labels(spark, small_model, tmp_path):
+    source, output = tmp_path / "in.csv", str(tmp_path / "out")
+    source.write_text('text,key\n"LOVELY,\nday",a\nawful,b\n')
+    with pytest.raises(FileNotFoundError, match="no saved sentiment model"):
+        jobs.score_table(spark, str(source), str(tmp_path / "absent"), output)
+    scored = jobs.score_table(spark, str(source), small_model, output)
+    assert_rows(scored.select("key", "predicted_sentiment"), [("a", "positive"), ("b", "negative")])

@@ -1,6 +1,6 @@
 """Cities from lines of the form ``country,city,accent_city,region,population,latitude,longitude``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import first_match
@@ -8,16 +8,28 @@ from emberline.functions.numbers import PLAIN_DECIMAL, UNSIGNED_INTEGER, if_matc
 from emberline.operators.ranking import with_position
 from emberline.operators.rows import dedup_by_key
 from emberline.plans.layout import evaluate_once
+from emberline.plans.lineage import checkpoint
 
 NAME_FIELDS = ("country", "city", "accent_city", "region")
 COORDINATES = ("latitude", "longitude")
+# A CSV field: wholly quoted, with inner quotes doubled, or without any quote.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def validate_cities(lines: DataFrame) -> DataFrame:
+def _csv_fields() -> Column:
+    """The unwrapped fields of a line; null if it has a quote where CSV allows none."""
+    well_quoted = if_matches(F.concat("line", F.lit(",")), f"(?:{_CSV_FIELD},)++")
+    fields = F.regexp_extract_all(well_quoted, F.lit(f"({_CSV_FIELD}),"), 1)
+    unwrapped = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
+    return F.when(F.col("line").contains('"'), unwrapped).otherwise(F.split("line", ","))
+
+
+def validate_cities(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Give each ``line_id`` a ``verdict``: short, header, bad_population or valid. Only valid lines get fields.
 
-    Every comma splits, also inside quotes. A coordinate that is no plain decimal is null. ``written_latitude`` and
-    ``written_longitude`` keep the digits, so that they can be rounded without binary error.
+    Every comma splits, unless ``quoted`` asks for CSV quoting, which adds the verdict bad_quotes. A coordinate that is
+    no plain decimal is null. ``written_latitude`` and ``written_longitude`` keep the digits, so that they can be
+    rounded without binary error.
     """
     fields = F.col("_fields")
     numbers = {
@@ -25,8 +37,10 @@ def validate_cities(lines: DataFrame) -> DataFrame:
         "written_latitude": if_matches(F.trim(F.get(fields, 5)), PLAIN_DECIMAL),
         "written_longitude": if_matches(F.trim(F.get(fields, 6)), PLAIN_DECIMAL),
     }
-    parsed = evaluate_once(evaluate_once(lines, _fields=F.split("line", ",")).drop("line"), **numbers)
+    split = evaluate_once(lines, _fields=_csv_fields() if quoted else F.split("line", ","))
+    parsed = evaluate_once(split.drop("line"), **numbers)
     checks = {
+        "bad_quotes": F.lit(quoted) & fields.isNull(),
         "short": F.size(fields) < 7,
         "header": F.get(fields, 0).isin("Country", "country"),
         "valid": F.col("population") > 0,
@@ -62,6 +76,25 @@ def geo_dedup(cities: DataFrame, decimals: int = 1) -> DataFrame:
     return dedup_by_key(cities.withColumns(cell), list(cell), [F.desc("population"), "line_id"]).drop(*cell)
 
 
+def place_cities(lines: DataFrame) -> DataFrame:
+    """Read lines as quoted CSV and decide which cities can be put on a map.
+
+    In place of valid, the ``verdict`` is no_coordinates, out_of_range, merged (into a larger neighbour) or kept. Only
+    kept lines have a name, population and position.
+    """
+    latitude, longitude = map(F.col, COORDINATES)
+    faults = {
+        "no_coordinates": latitude.isNull() | longitude.isNull(),
+        "out_of_range": (F.abs(latitude) > 90) | (F.abs(longitude) > 180),
+    }
+    verdict = F.when(F.col("verdict") == "valid", first_match(faults, "merged")).otherwise(F.col("verdict"))
+    checked = checkpoint(validate_cities(lines, quoted=True).withColumn("verdict", verdict))
+    kept = geo_dedup(checked.where(F.col("verdict") == "merged"))
+    kept = kept.select("line_id", "accent_city", "population", *COORDINATES)
+    placed = checked.select("line_id", "verdict").join(kept, "line_id", "left")
+    return placed.withColumn("verdict", F.when(F.col("population").isNotNull(), "kept").otherwise(F.col("verdict")))
+
+
 def with_city_ids(cities: DataFrame) -> DataFrame:
     """Number the cities from 0, without gaps, in the order of their lines."""
     numbered = with_position(cities.select("line_id", "accent_city"), ["line_id"], "city_id")

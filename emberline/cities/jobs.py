@@ -1,9 +1,12 @@
 """City jobs that work on files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emberline.cities.gazetteer import validate_cities
+from emberline.cities.gazetteer import COORDINATES, place_cities, validate_cities
+from emberline.cities.models import REGIONS, geo_clusters
 from emberline.operators.aggregates import share_of_total
+from emberline.plans.lineage import checkpoint
 from emberline.plans.study import Study
 from emberline.sources.files import scan_numbered_text
 from emberline.sources.sinks import write_parquet
@@ -18,3 +21,19 @@ def load_gazetteer(
     """
     lines = write_parquet(validate_cities(scan_numbered_text(spark, source, encoding)), f"{output}/lines", overwrite)
     return Study(lines, {"verdicts": share_of_total(lines, ["verdict"], "lines")}).deliver(output, overwrite)
+
+
+def load_regions(
+    spark: SparkSession, source: str, output: str, overwrite: bool = False, encoding: str = "UTF-8", k: int = REGIONS
+) -> DataFrame:
+    """Load a gazetteer as quoted CSV, merge neighbours and group the cities into ``k`` regions: one row per line.
+
+    Reports: ``verdicts`` and the clustering's ``quality``. The table ``cities`` holds the kept cities with their
+    clusters, and is what the functions in :mod:`emberline.cities.models` take.
+    """
+    lines = checkpoint(place_cities(scan_numbered_text(spark, source, encoding)))
+    is_kept = F.col("verdict") == "kept"
+    regions = geo_clusters(lines.where(is_kept), k)
+    rows = checkpoint(lines.join(regions.rows.drop("population", *COORDINATES), "line_id", "left"))
+    reports = {"verdicts": share_of_total(lines, ["verdict"], "lines"), **regions.reports}
+    return Study(rows, reports, regions.models, {"cities": rows.where(is_kept)}).deliver(output, overwrite)

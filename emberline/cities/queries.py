@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.cities import gazetteer, models, population
-from emberline.cities.jobs import load_gazetteer
+from emberline.cities.jobs import load_gazetteer, load_regions
 from emberline.operators.aggregates import before_and_after, share_of_total
 from emberline.plans.lineage import checkpoint, scratch_folder
 from emberline.plans.study import Study
@@ -18,9 +18,10 @@ def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     return gazetteer.geo_dedup(_valid(spark, data_dir))
 
 
-def validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Every line's city, or the reason why it is rejected."""
-    lines = load_gazetteer(spark, table_path(data_dir, "city_lines"), output or scratch_folder(spark, "gazetteer"))
+    output = output or scratch_folder(spark, "gazetteer")
+    lines = load_gazetteer(spark, table_path(data_dir, "city_lines"), output, overwrite)
     return lines.drop("written_latitude", "written_longitude")
 
 
@@ -29,13 +30,13 @@ def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return share_of_total(gazetteer.validate_cities(read_table(spark, data_dir, "city_lines")), ["verdict"], "lines")
 
 
-def geo_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def geo_dedup(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """The most populous city of each 0.1-degree cell."""
     valid = _valid(spark, data_dir)
     kept = checkpoint(
         gazetteer.geo_dedup(valid).select("line_id", "country", "accent_city", "population", *gazetteer.COORDINATES)
     )
-    return Study(kept, {"city_counts": before_and_after(valid, kept)}).deliver(output)
+    return Study(kept, {"city_counts": before_and_after(valid, kept)}).deliver(output, overwrite)
 
 
 def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,21 +54,33 @@ def size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.size_histogram(_valid(spark, data_dir))
 
 
-def geo_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def geo_clusters(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """Six geographic clusters and the three largest cities of each."""
-    return models.geo_clusters(_merged(spark, data_dir)).deliver(output)
+    return models.geo_clusters(_merged(spark, data_dir)).deliver(output, overwrite)
 
 
-def population_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def csv_to_regions(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Every line read as quoted CSV: the region of its city, or the reason why it is not on the map."""
+    output = output or scratch_folder(spark, "regions")
+    return load_regions(spark, table_path(data_dir, "city_lines"), output, overwrite)
+
+
+def population_regression(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Each city's log population as predicted from its position."""
-    return models.population_regression(_merged(spark, data_dir)).deliver(output)
+    return models.population_regression(_merged(spark, data_dir)).deliver(output, overwrite)
 
 
-def large_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def large_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Whether each city has 100,000 people, as predicted from its position."""
-    return models.large_city_classifier(_merged(spark, data_dir)).deliver(output)
+    return models.large_city_classifier(_merged(spark, data_dir)).deliver(output, overwrite)
 
 
-def tuned_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tuned_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """The cross-validated accuracy of four sizes of large-city classifier."""
-    return models.tune_large_city_classifier(_merged(spark, data_dir)).deliver(output)
+    return models.tune_large_city_classifier(_merged(spark, data_dir)).deliver(output, overwrite)

@@ -1,11 +1,11 @@
 import numpy as np
 import pytest
 
-from emberline.cities import gazetteer, queries, sql
+from emberline.cities import gazetteer, models, queries, sql
 from emberline.cities.jobs import load_gazetteer
 from emberline.ml.classification import Classifier
 from emberline.sources.tables import read_table
-from tests.support import assert_rows, brute_force_auc, report, share_nearest_own_centre, sql_frame
+from tests.support import assert_rows, brute_force_auc, folder_with, report, share_nearest_own_centre, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +47,46 @@ def test_geo_clusters(spark, data_dir, located):
     assert share_nearest_own_centre(cities[["latitude", "longitude"]].to_numpy(), cities.cluster.to_numpy()) >= 0.95
 
 
+def test_quoted_lines_are_placed_or_rejected_with_a_reason(spark):
+    cases = [
+        ('fr,a,"Ay, ""Old"" Town",A,500,1.05,-1.05', "kept", 'Ay, "Old" Town'),
+        ("fr,b,Same cell,A,499,1.149,-1.149", "merged", None),
+        ("fr,c,Next cell,A,9,1.15,-1.1", "kept", "Next cell"),
+        ("fr,d,Later tie,A,9,1.2,-1.1", "merged", None),
+        ('"","","""",A,"7",90,-180,extra', "kept", '"'),
+        ('fr,e,"Open,A,5,1,1', "bad_quotes", None),
+        ('fr,e,In"side,A,5,1,1', "bad_quotes", None),
+        ('fr,e,"Closed" early,A,5,1,1', "bad_quotes", None),
+        ('fr,"e,E",A,5,1,1', "short", None),
+        ('"Country",b,c,d,e,f,g', "header", None),
+        ("fr,e,E,A,0,1,1", "bad_population", None),
+        ("fr,e,E,A,5,,1", "no_coordinates", None),
+        ("fr,e,E,A,5,90.01,1", "out_of_range", None),
+    ]
+    lines = spark.createDataFrame([(number, case[0]) for number, case in enumerate(cases)], ["line_id", "line"])
+    placed = gazetteer.place_cities(lines).select("line_id", "verdict", "accent_city")
+    assert_rows(placed, [(number, *case[1:]) for number, case in enumerate(cases)])
+
+
+def test_planted_regions_are_recovered_despite_quoted_commas(spark, tmp_path):
+    centres = [(latitude, longitude) for latitude in (-40, 40) for longitude in (-120, 0, 120)]
+    points = np.random.default_rng(0).normal(centres * 50, 3)
+    lines = [(n, f'xx,c,"Town, {n}",R,{10**6 + n},{a:.3f},{b:.3f}') for n, (a, b) in enumerate(points)]
+    folder = folder_with(tmp_path, city_lines=[*lines, (-1, "xx,c,Far,R,5,5000000,3")])
+    kept = queries.csv_to_regions(spark, folder, folder).where("verdict = 'kept'").toPandas()
+    assert len(set(zip(kept.line_id % 6, kept.cluster))) == kept.cluster.nunique() == 6
+    assert {row["verdict"]: row["lines"] for row in report(tmp_path, "verdicts")}["out_of_range"] == 1
+    assert report(tmp_path, "quality")[0]["silhouette"] > 0.9
+    assert models.population_regression(spark.read.parquet(f"{folder}/tables/cities")).rows.count() == len(kept)
+
+
+def test_regions_of_the_generated_gazetteer_are_balanced_and_tight(spark, data_dir):
+    kept = queries.csv_to_regions(spark, data_dir).where("verdict = 'kept'").toPandas()
+    points, centres = kept[["latitude", "longitude"]].values, kept[["centre_latitude", "centre_longitude"]].values
+    assert kept.cluster_size.max() <= len(kept) / 2
+    assert ((points - centres) ** 2).sum() < 0.15 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
 def test_ridge_is_close_to_least_squares(spark, data_dir, tmp_path):
     cities = queries.population_regression(spark, data_dir, str(tmp_path)).toPandas().assign(intercept=1.0)
     weights = {row["term"]: row["coefficient"] for row in report(tmp_path, "coefficients")}

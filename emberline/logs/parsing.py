@@ -28,8 +28,8 @@ _BRACKETED_NAME = r"(?<=\[)(?:ERROR|WARN|WARNING|INFO|DEBUG|VERBOSE)(?=\])"
 _ANY_LEVEL = rf"(?i)(?=[EWIDV])({_LONE_LETTER}|{_BRACKETED_NAME})"
 
 
-def _found(pattern: str, group: int = 1) -> Column:
-    return F.regexp_extract("line", pattern, group)
+def _found(pattern: str) -> Column:
+    return F.regexp_extract("line", pattern, 1)
 
 
 def _unless_empty(name: str) -> Column:
@@ -38,15 +38,12 @@ def _unless_empty(name: str) -> Column:
 
 def parse_strict(lines: DataFrame) -> DataFrame:
     """Keep the well-formed lines of levels I, W, D, E and V, with their minute, hour, level, process and tag."""
-    well_formed = evaluate_once(lines, log_minute=_found(_STRICT)).where(F.col("log_minute") != "")
-    return well_formed.withColumns(
-        {
-            "log_hour": F.substring("log_minute", 1, 2),
-            "log_level": _found(_STRICT, 3),
-            "pid": _found(_STRICT, 2),
-            "tag": trim_ascii(_found(_STRICT, 4)),
-        }
-    )
+    # One match rewrites the line as its parts. They hold no colons of their own, and another line gives empty ones.
+    rewritten = F.regexp_replace("line", f"(?s){_STRICT}.*|.+", "$1:$2:$3:$4")
+    hour, minute, pid, level, tag = (F.get("_parts", position) for position in range(5))
+    well_formed = evaluate_once(lines, _parts=F.split(rewritten, ":")).where(hour != "")
+    columns = {"log_minute": F.concat_ws(":", hour, minute), "log_hour": hour, "log_level": level, "pid": pid}
+    return well_formed.withColumns({**columns, "tag": trim_ascii(tag)}).drop("_parts")
 
 
 def parse_search(lines: DataFrame) -> DataFrame:

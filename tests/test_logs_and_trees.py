@@ -1,7 +1,7 @@
 import pytest
 
 from emberline.logs import jobs
-from emberline.logs.parsing import parse_strict
+from emberline.logs.parsing import parse_dated, parse_lenient, parse_search, parse_strict
 from emberline.trees.jobs import report_mean_heights
 from tests.support import assert_rows, written_lines
 
@@ -24,6 +24,28 @@ def test_strict_parser_needs_a_known_level_at_the_start(spark):
     assert_rows(parse_strict(lines).drop("line"), [("08:15", "08", "W", "41", "Radio")])
 
 
+@pytest.mark.parametrize(
+    ("parse", "expected"),
+    [
+        (parse_strict, [(0, "08:15", "08", "W", "41", "Radio set")]),
+        (
+            parse_search,
+            [(0, "08:15", "08:15", "W"), (1, "09:00", None, None), (2, "10:30", "10:30", "E"), (3, *[None] * 3)],
+        ),
+        (parse_dated, [(0, "03-09", "08:15", "W"), (1, "03-09", "09:00", "F"), (2, *[None] * 3), (3, *[None] * 3)]),
+        (parse_lenient, [(0, "08:15", "W"), (1, "09:00", "UNKNOWN"), (2, "10:30", "E"), (3, "11:45", "WARN")]),
+    ],
+)
+def test_each_dialect_reads_its_own_lines(spark, parse, expected):
+    lines = [
+        "03-09 08:15:02.120 41 42 W Radio set : weak: $1",
+        "03-09 09:00:00.000 1 1 F Kernel: fatal",
+        "> 03-09 10:30:00.5 1 1 E no tag",
+        "2024-03-09T11:45:00 [warn] late",
+    ]
+    assert_rows(parse(spark.createDataFrame(enumerate(lines), ["line_id", "line"])).drop("line"), expected)
+
+
 def test_activity_lists_minutes_in_time_order(spark, log_folder, tmp_path):
     jobs.report_activity(spark, log_folder, str(tmp_path / "out"))
     assert written_lines(tmp_path / "out" / "by_minute") == ["('08:15', 1)", "('09:00', 3)"]

@@ -1,6 +1,7 @@
 """The command line. Every query and file job is a command, ``SUBJECT.NAME``, whose options are its parameters."""
 
 import argparse
+import dataclasses
 import importlib
 import importlib.util
 import inspect
@@ -8,6 +9,8 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +33,18 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _changed(settings: Any, changes: str) -> Any:
+    """A dataclass of settings with changes like ``forest_trees=50,forest_depth=8``."""
+    values = dict(change.split("=") for change in changes.split(","))
+    return dataclasses.replace(settings, **{name: int(value) for name, value in values.items()})
+
+
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is parameter.empty:
         parser.add_argument(parameter.name)
+    elif dataclasses.is_dataclass(default):
+        parser.add_argument(option, default=default, type=partial(_changed, default), help=f"NAME=N,... over {default}")
     elif default is False:
         parser.add_argument(option, action="store_true")
     elif isinstance(default, tuple):

@@ -1,11 +1,12 @@
-"""Engagement questions answered from the tables of a data folder, with the quick model sizes."""
+"""Engagement questions answered from the tables of a data folder."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.engagement import models, study
+from emberline.engagement import models, overview, study
 from emberline.engagement.features import POST_FIELDS, UPDATE_FIELDS, FeatureTable, comment_emotions, post_features
+from emberline.engagement.models import FULL_SIZES, ModelSizes
 from emberline.forum.archive import archived_records
 from emberline.forum.jobs import lake_root
 from emberline.forum.queries import stream_to_lake
@@ -28,32 +29,62 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feature_table(spark, data_dir).rows
 
 
-def popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post volume, later scores, comments and popularity classes: overall, per community and per media type."""
+    posts = archived_records(spark, data_dir, POST, overview.POST_FIELDS)
+    return overview.engagement_overview(posts, archived_records(spark, data_dir, UPDATE, UPDATE_FIELDS))
+
+
+def popularity(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: bool = False,
+    sizes: ModelSizes = FULL_SIZES,
+) -> DataFrame:
     """Each post's popularity class as predicted by a random forest and by gradient boosting."""
-    return models.predict_popularity(_feature_table(spark, data_dir), models.QUICK_SIZES).deliver(output)
+    return models.predict_popularity(_feature_table(spark, data_dir), sizes).deliver(output, overwrite)
 
 
-def popularity_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def popularity_importances(spark: SparkSession, data_dir: str, sizes: ModelSizes = FULL_SIZES) -> DataFrame:
     """Which features tell the most about a post's popularity."""
-    return models.predict_popularity(_feature_table(spark, data_dir), models.QUICK_SIZES).reports["importances"]
+    return models.predict_popularity(_feature_table(spark, data_dir), sizes).reports["importances"]
 
 
-def regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def regression(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: bool = False,
+    sizes: ModelSizes = FULL_SIZES,
+) -> DataFrame:
     """Each post's predicted later score and number of comments."""
-    return models.predict_counts(_feature_table(spark, data_dir), models.QUICK_SIZES).deliver(output)
+    return models.predict_counts(_feature_table(spark, data_dir), sizes).deliver(output, overwrite)
 
 
-def emotion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def emotion(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: bool = False,
+    sizes: ModelSizes = FULL_SIZES,
+) -> DataFrame:
     """The dominant emotion of each post's comments, and its prediction from the post alone."""
     examples = emotion_examples(read_table(spark, data_dir, "tweets"))
     table, scorer = run_together(
         spark, [partial(_feature_table, spark, data_dir), partial(train_emotion_scorer, examples)]
     )
     emotions = comment_emotions(archived_records(spark, data_dir, COMMENT, ["post_id", "body"]), scorer)
-    return models.predict_emotion(table, emotions, models.QUICK_SIZES).deliver(output).fillna(0, ["comment_count"])
+    return models.predict_emotion(table, emotions, sizes).deliver(output, overwrite).fillna(0, ["comment_count"])
 
 
-def train_all(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_all(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: bool = False,
+    sizes: ModelSizes = FULL_SIZES,
+) -> DataFrame:
     """The held-out figures of all four models, trained on the lake with text and image features."""
     output = output or scratch_folder(spark, "engagement")
     _, scorers = run_together(
@@ -62,4 +93,4 @@ def train_all(spark: SparkSession, data_dir: str, output: str | None = None) ->
     responses, lexicon = (
         spread(read_table(spark, data_dir, "image_responses")), read_table(spark, data_dir, "word_lexicon")
     )
-    return study.train_all(lake_root(output), responses, lexicon, scorers, models.QUICK_SIZES).deliver(output)
+    return study.train_all(lake_root(output), responses, lexicon, scorers, sizes).deliver(output, overwrite)

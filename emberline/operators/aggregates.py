@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from emberline.functions.columns import ColumnOrName, as_column, fan_out, or_default, record
 from emberline.functions.numbers import finite_or_null, percent
-from emberline.operators.joins import broadcast_if_small
+from emberline.operators.joins import broadcast_if_small, join_lookup
 from emberline.operators.ranking import with_weight_before
 from emberline.plans.lineage import checkpoint
 
@@ -78,19 +78,19 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.agg(F.array(*nulls).alias("profiles")).select(F.inline("profiles"))
 
 
-def exact_medians(df: DataFrame, measures: Mapping[str, ColumnOrName]) -> DataFrame:
-    """The exact ``median_value`` of each ``measure`` that has values: the mean of the one or two middle ones.
+def exact_medians(df: DataFrame, measures: Mapping[str, ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``measure`` with values, the exact ``median_value``: the mean of the one or two middle ones.
 
     Spark's ``median`` gathers every distinct value in one task. Here the values are counted, and a running total
     over the counts finds the middle.
     """
-    values = df.select(fan_out([record(measure=F.lit(name), value=value) for name, value in measures.items()]))
-    counted = values.dropna().groupBy("measure", "value").count()
-    running = with_weight_before(counted, ["measure", "value"], "count", "start")
+    cells = [record(series=F.struct(*by, F.lit(name).alias("measure")), value=of) for name, of in measures.items()]
+    counted = df.select(fan_out(cells)).dropna().groupBy("series", "value").count()
+    running = with_weight_before(counted, ["series", "value"], "count", "start")
     running = running.withColumn("end", F.col("start") + F.col("count"))
-    middles = running.groupBy("measure").agg(((F.min("start") + F.max("end")) / 2).alias("middle"))
-    central = running.join(F.broadcast(middles), "measure").where(F.col("middle").between(F.col("start"), F.col("end")))
-    return central.groupBy("measure").agg(F.avg("value").alias("median_value"))
+    middles = running.groupBy("series").agg(((F.min("start") + F.max("end")) / 2).alias("middle"))
+    central = join_lookup(running, middles, "series").where(F.col("middle").between(F.col("start"), F.col("end")))
+    return central.groupBy("series").agg(F.avg("value").alias("median_value")).select("series.*", "median_value")
 
 
 def histogram(df: DataFrame, value: ColumnOrName, bins: int | Column, by: Sequence[str] = ()) -> DataFrame:

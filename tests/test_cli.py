@@ -1,6 +1,9 @@
+from unittest.mock import Mock
+
 import pytest
 
 from emberline import cli
+from emberline.engagement import models
 from emberline.shop import sql
 from tests.support import assert_matches_sql, written_lines
 
@@ -29,3 +32,11 @@ def test_job_takes_paths_and_typed_options(tmp_path, capsys):
         cli.main(["logs.count_by_calendar", str(tmp_path / "phone.log"), str(tmp_path), "--year", year, "--overwrite"])
     assert written_lines(tmp_path / "by_hour") == ["('2024-02-29 09', 1)"]
     assert "line_count" in capsys.readouterr().out
+
+
+def test_model_sizes_are_full_unless_changed(odd_dir, monkeypatch):
+    monkeypatch.setattr(models, "predict_counts", predict := Mock())
+    cli.main(["engagement.regression", odd_dir])
+    cli.main(["engagement.regression", odd_dir, "--sizes", "regression_iterations=3,regression_depth=2"])
+    sizes = [call.args[1] for call in predict.call_args_list]
+    assert sizes == [models.ModelSizes(200, 15, 150, 8, 200, 10), models.ModelSizes(200, 15, 150, 8, 3, 2)]

@@ -20,10 +20,10 @@ from emberline.sources.sinks import write_parquet
 SUBJECTS = "shop logs trees reviews cities rates forum quotes tweets text images vectors engagement examples".split()
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(subjects: Sequence[str] = SUBJECTS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each subject's ``queries`` and ``jobs`` modules that take a session and give a table."""
     found = {}
-    for subject in SUBJECTS:
+    for subject in subjects:
         for module in filter(importlib.util.find_spec, (f"emberline.{subject}.queries", f"emberline.{subject}.jobs")):
             for name, function in inspect.getmembers(importlib.import_module(module), inspect.isfunction):
                 signature = inspect.signature(function)
@@ -53,10 +53,10 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, default=default, type=str if default is None else type(default))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(subjects: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="emberline", description="Run an analytics job on Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(subjects).items():
         description = inspect.getdoc(function)
         command = choices.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -80,8 +80,8 @@ def _stop_streams_on_signal(spark: SparkSession) -> None:
         signal.signal(request, lambda *_: threading.Thread(target=stop_streams).start())
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, subjects: Sequence[str] = SUBJECTS) -> None:
+    options = vars(_parser(subjects).parse_args(arguments))
     function, save = options.pop("function"), options.pop("save")
     logging.basicConfig()
     logging.getLogger("emberline").setLevel(logging.INFO)

@@ -8,7 +8,7 @@ from tests.support import sql_frame
 
 
 @pytest.fixture(scope="module")
-def judged(spark, data_dir):
+def assessed(spark, data_dir):
     """The documents with their labels and with what the single operators say of them."""
     docs = sql_frame("FROM documents LEFT JOIN labels USING (doc_id)", data_dir).rename(columns={"toxic": "known"})
     for query in (queries.toxicity_grades, queries.quality_scores, queries.near_duplicates):
@@ -17,16 +17,16 @@ def judged(spark, data_dir):
     return docs.sort_values("doc_id")
 
 
-def test_the_pipeline_packs_what_every_stage_accepts(spark, data_dir, judged):
-    firsts = judged.query("not toxic and predicted == 1").drop_duplicates("component_id")
+def test_the_pipeline_packs_what_every_stage_accepts(spark, data_dir, assessed):
+    firsts = assessed.query("not toxic and predicted == 1").drop_duplicates("component_id")
     packed = corpus_pipeline.run(spark, data_dir).toPandas()
     assert set(packed.doc_id) == set(firsts.doc_id[~firsts.leaks])
-    assert len(judged) / 2 < packed.doc_id.nunique() < len(firsts)
+    assert len(assessed) / 2 < packed.doc_id.nunique() < len(firsts)
 
 
-def test_each_stage_drops_its_own_cases_only(spark, data_dir, judged):
+def test_each_stage_drops_its_own_cases_only(spark, data_dir, assessed):
     def texts(condition):
-        return judged.query(condition).drop_duplicates("component_id").text.tolist()
+        return assessed.query(condition).drop_duplicates("component_id").text.tolist()
 
     clean = texts("quality == 1 and known == 0 and not leaks")
     item = sql_frame("FROM benchmark", data_dir).text[0]

@@ -21,7 +21,6 @@ from emberline.llm.training import (
     minimise,
     sigmoid,
 )
-from emberline.plans.layout import spread
 
 MIN_SCORE = 0.5
 _ENCODING_SIZE = 16
@@ -161,4 +160,4 @@ def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE, text_column: str = "text"
 ) -> DataFrame:
     """The rows that score at least ``min_score``, repeats included, with all their columns. Null and blank texts go."""
-    return spread(docs).where(model.assess(text_column)["score"] >= min_score)
+    return docs.where(model.assess(text_column)["score"] >= min_score)

@@ -26,7 +26,6 @@ from emberline.llm.training import (
     sigmoid,
 )
 from emberline.llm.words import Words, hash_strings, plain_words
-from emberline.plans.layout import spread
 
 MAX_PROBABILITY = 0.5
 _STEM_LETTERS = (4, 5, 6)
@@ -215,4 +214,4 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, max_probability: float = MAX_PROBABILITY, text_column: str = "text"
 ) -> DataFrame:
     """The rows less likely than ``max_probability`` to be toxic, repeats and null texts included, with all columns."""
-    return spread(docs).where(model.assess(text_column)["probability"] < max_probability)
+    return docs.where(model.assess(text_column)["probability"] < max_probability)

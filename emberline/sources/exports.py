@@ -24,7 +24,7 @@ from emberline.functions.times import parse_export_time
 from emberline.plans.layout import evaluate_once
 from emberline.plans.study import Study
 from emberline.sources.constants import constant_table
-from emberline.sources.files import CSV_DIALECT, is_parquet, located_lines
+from emberline.sources.files import CSV_DIALECT, csv_fields, is_parquet, located_lines
 from emberline.sources.sinks import write_parquet
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -63,16 +63,17 @@ def _literal_paths(files: Sequence[str]) -> list[str]:
 
 
 def _text_records(spark: SparkSession, layout: _Layout, files: Sequence[str], encoding: str) -> DataFrame:
-    """Each record's ``line`` and its text ``fields``; the last field is set if there are too few or too many."""
-    fields = [f"field_{position}" for position in range(len(layout.names))]
-    schema = ", ".join(f"{name} string" for name in (*fields, CORRUPT_RECORD))
-    options = {**_VERBATIM, "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    if layout.spans_lines:
-        records = spark.read.options(**options).csv(_literal_paths(files), schema, multiLine=True, encoding=encoding)
-        line = F.coalesce(CORRUPT_RECORD, F.to_csv(F.struct(*fields), _VERBATIM))
-        return records.select(line.alias("line"), F.struct("*").alias("fields"))
-    lines = located_lines(spark, _literal_paths(files), encoding).where(~F.col("line").isin(layout.header, ""))
-    return evaluate_once(lines.select("line"), fields=F.from_csv("line", schema, options))
+    """Each record's ``line`` and its text ``fields``, plus a last one that is set if there are too few or too many."""
+    paths, count = _literal_paths(files), len(layout.names)
+    if not layout.spans_lines:
+        lines = located_lines(spark, paths, encoding).where(~F.col("line").isin(layout.header, ""))
+        return evaluate_once(lines.select("line"), fields=csv_fields("line", count))
+    fields = [f"field_{position}" for position in range(count)]
+    reader = spark.read.options(**_VERBATIM, encoding=encoding, columnNameOfCorruptRecord=CORRUPT_RECORD)
+    records = reader.csv(paths, ", ".join(f"{name} string" for name in (*fields, CORRUPT_RECORD)), multiLine=True)
+    # This reader hands over only the text of records that it rejects itself. That of the others is written anew.
+    line = F.coalesce(CORRUPT_RECORD, F.to_csv(F.struct(*fields), _VERBATIM))
+    return records.select(line.alias("line"), F.array(records.columns).alias("fields"))
 
 
 def _typed(text: Column, kind: DataType) -> Column:
@@ -106,7 +107,7 @@ def scan_csv(
     known = {_plain_name(header): name for header, name in spellings.items()}
     parts = [constant_table([], StructType(list(declared)).add(CORRUPT_RECORD, StringType()))]
     for layout, files in _files_by_layout(spark, path, encoding, single_line).items():
-        fields = {_plain_name(name): F.col(f"fields.field_{position}") for position, name in enumerate(layout.names)}
+        fields = {_plain_name(name): F.get("fields", position) for position, name in enumerate(layout.names)}
         texts = {name: fields[header] for header, name in known.items() if header in fields}
         if missing := [name for name in declared.names if name not in texts]:
             logger.warning("%d files, such as %s, have no column %s", len(files), files[0], ", ".join(missing))
@@ -117,7 +118,7 @@ def scan_csv(
         records = _text_records(spark, layout, files, encoding)
         records = records.withColumn("values", F.struct(*(value.alias(name) for name, value in values.items())))
         is_mistyped = any_of(text.isNotNull() & F.col("values")[name].isNull() for name, text in texts.items())
-        is_corrupt = is_mistyped | F.col("fields")[CORRUPT_RECORD].isNotNull() | F.lit(bool(missing))
+        is_corrupt = is_mistyped | F.element_at("fields", -1).isNotNull() | F.lit(bool(missing))
         parts.append(records.select("values.*", F.when(is_corrupt, F.col("line")).alias(CORRUPT_RECORD)))
     reports = {"incomplete_files": constant_table(incomplete, "file string, missing array<string>")}
     return Study(reduce(DataFrame.union, parts), reports)

@@ -53,6 +53,19 @@ def scan_numbered_text(spark: SparkSession, path: str, encoding: str = "UTF-8")
     return numbered.select((F.col("read_order") - F.col("first") + F.col("before")).alias("line_id"), "line")
 
 
+def csv_fields(line: str, count: int, separator: str = ",") -> Column:
+    """The first ``count`` text fields of one CSV line as an array, and after them the line unless it has just so many.
+
+    ``from_csv`` takes U+FFFF for the end of a line and lets the rest spill into the next row. A line feed, which a line
+    cannot hold, stands in for that character while it parses.
+    """
+    names = [f"field_{position}" for position in range(count + 1)]
+    schema, troublesome, stand_in = ", ".join(f"{name} string" for name in names), F.lit("\uffff"), F.lit("\n")
+    options = {**CSV_DIALECT, "sep": separator, "columnNameOfCorruptRecord": names[-1]}
+    parsed = F.array(F.from_csv(F.replace(line, troublesome, stand_in), schema, options))
+    return F.transform(parsed, lambda row: F.array(*(F.replace(row[name], stand_in, troublesome) for name in names)))[0]
+
+
 def split_fields(
     lines: DataFrame, separator: str, fields: Mapping[str, int], quoted: bool = False, header: str | None = None
 ) -> DataFrame:
@@ -64,8 +77,7 @@ def split_fields(
     if header is not None:
         lines = lines.where(F.col("line") != header)
     if quoted:
-        schema = ", ".join(f"field_{position} string" for position in range(max(fields.values()) + 1))
-        parts = F.from_csv("line", schema, {"sep": separator, "escape": '"'})
-        return lines.withColumns({name: parts[f"field_{position}"] for name, position in fields.items()})
-    parts = F.split("line", "".join(char if char.isalnum() else f"\\{char}" for char in separator))
+        parts = csv_fields("line", max(fields.values()) + 1, separator)
+    else:
+        parts = F.split("line", "".join(char if char.isalnum() else f"\\{char}" for char in separator))
     return lines.withColumns({name: F.get(parts, position) for name, position in fields.items()})

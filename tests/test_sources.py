@@ -36,6 +36,12 @@ def test_typed_csv_in_another_encoding(spark, tmp_path):
     assert_rows(scanned.rows, [("Nîmes", 5, None)])
 
 
+def test_a_noncharacter_in_a_line_does_not_spill_into_the_next(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("text,n\na\uffffb,1\nc,2\n")
+    scanned = exports.scan_csv(spark, str(tmp_path), "text string, n int")
+    assert_rows(scanned.rows, [("a\uffffb", 1, None), ("c", 2, None)])
+
+
 def test_a_csv_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path):
     (tmp_path / "flat.csv").write_text("n,text\n" + "".join(f'{number},"a, ""b"""\n' for number in range(1000)))
     (tmp_path / "tall.csv").write_text("text,n\n" + '"two\nlines",-1\n' * 1000)

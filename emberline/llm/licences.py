@@ -44,7 +44,8 @@ def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The ``licence`` and ``similarity`` of the best template for each ``row`` with a (``notice``, ``text``)."""
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = constant_table(numbered, "template int, licence string, text string")
+    # The templates are a list in memory. In one partition they are weighted without any shuffle.
+    wordings = constant_table(numbered, "template int, licence string, text string").coalesce(1)
     known = _term_frequencies(wordings, ["template", "licence"])
     rarity = known.groupBy("term").agg(F.count_distinct("licence").alias("licences"))
     # A term that no template has counts like one that only a single licence uses.

@@ -29,7 +29,7 @@ _JOINED_BYTES = 2 << 10
 
 _SPACE_MARK = "▁"
 # All white space lies below U+3001. Older Unicode versions count the Mongolian vowel separator as well.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "᠎"
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001)))) + "\u180e"
 
 
 @dataclass(frozen=True)

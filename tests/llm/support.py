@@ -32,8 +32,8 @@ AWKWARD_TEXTS = [
     "  leading and  double   spaces, trailing. ",
     "it's they'RE 'll don't., a.b,c 12,345.6 x..y",
     "line\n\n break \n\ttab\r\nend\n",
-    "café   naïve  　x \u0085 straße İstanbul é",
-    "日本語 のテキスト 🙂🙂 ​ ﻿\x00\x1c ",
+    "café \u00a0 naïve\u2003 \u3000x \u0085 straße İstanbul e\u0301",
+    "日本語 のテキスト 🙂🙂 \u200b \ufeff\x00\x1c ",
     "▁ marked▁ ▁▁words ▁",
     "a <|endoftext|> b<|endoftext|>. <s> </s> <unk>",
     "z" * 20_000,

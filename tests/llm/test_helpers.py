@@ -31,7 +31,7 @@ def test_groups_are_never_split(keys, batch_rows, rows):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aB3 \n.é́—日_ ", max_size=12), min_size=1, max_size=6))
+@given(st.lists(st.text("aB3 \n.é\u0301—日_\u00a0", max_size=12), min_size=1, max_size=6))
 def test_plain_words_are_runs_of_letters_and_digits(texts):
     words = plain_words(pa.array(["skipped", *texts])[1:])
     flat = words.distinct.take(words.codes).to_pylist()
@@ -42,7 +42,7 @@ def test_plain_words_are_runs_of_letters_and_digits(texts):
 def test_broken_utf8_is_replaced_before_it_reaches_python(spark):
     # The bytes are corrupted on purpose.
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert broken.select(map_texts("text", lambda texts: texts, "string")).first()[0] == "a�b"
+    assert broken.select(map_texts("text", lambda texts: texts, "string")).first()[0] == "a\ufffdb"
 
 
 def test_components_of_long_chains_and_a_hub(spark):

@@ -44,7 +44,7 @@ def test_unseen_words_back_off_to_shorter_grams(model):
 
 
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_commonest(model):
-    assert identified(model, [None, "", "12 + 3", "́🙂", "日本語"]) == [("und", 0.0)] * 4 + [("aa", 0.5)]
+    assert identified(model, [None, "", "12 + 3", "\u0301🙂", "日本語"]) == [("und", 0.0)] * 4 + [("aa", 0.5)]
 
 
 def test_the_end_of_a_very_long_text_counts(model):

@@ -16,7 +16,7 @@ from tests.llm.support import awkward_rows, documents, id_bytes, library_ids, ma
 from tests.support import assert_rows, table_rows
 
 BYTES, PIECES, WORDS = queries.ID_TOKENIZER, queries.COUNT_TOKENIZER, "word_bpe_49k.json"
-FRAGMENTS = [*" \n\r\t.,'!a1é  \u0085▁\x1c日🙂", "  ", " the", "'s", "'re", "Word", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*" \n\r\t.,'!a1é\u00a0\u2003\u0085▁\x1c日🙂", "  ", " the", "'s", "'re", "Word", "<|endoftext|>", "<s>"]
 
 
 @cache

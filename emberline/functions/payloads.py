@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emberline.functions.columns import ColumnOrName, as_column, or_default
+from emberline.functions.columns import ColumnOrName, as_column, or_default, record
 from emberline.functions.numbers import SCIENTIFIC_DECIMAL, finite_or_null, if_matches
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -103,13 +103,21 @@ def json_decode(text: ColumnOrName, fields: Mapping[str, Reader]) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{seal}":true}}]'))
     parsed = F.from_json(sealed, T.ArrayType(schema.add(seal, T.BooleanType())), _STRICT_JSON)
 
+    # Each reader is applied to a list of all its fields, so a wide record needs no larger plan than a narrow one.
+    alike = {reader: [name for name in fields if fields[name] == reader] for reader in fields.values()}
+
     def read(pair: Column) -> Column:
         sent = F.get(pair, 0)
-        values = (reader.read(sent[name]).alias(name) for name, reader in fields.items())
-        return F.when(F.get(pair, 1)[seal] & sent.isNotNull(), F.struct(*values))
+        raw = {how: F.array([sent[name] for name in names]) for how, names in alike.items()}
+        lists = {names[0]: F.transform(raw[how], how.read) for how, names in alike.items()}
+        return F.when(F.get(pair, 1)[seal] & sent.isNotNull(), record(**lists))
+
+    def unpack(lists: Column) -> Column:
+        values = {name: lists[alike[how][0]][alike[how].index(name)] for name, how in fields.items()}
+        return F.when(lists.isNotNull(), record(**values))
 
-    # The lambda names the parse result, and keeps a wide record from becoming one method too large for the JIT.
-    return F.transform(F.array(parsed), read)[0]
+    # The lambdas name the intermediate results, and keep a wide record from becoming one method too large for the JIT.
+    return F.transform(F.transform(F.array(parsed), read), unpack)[0]
 
 
 def json_encode(record: Column) -> Column:

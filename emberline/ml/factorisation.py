@@ -21,7 +21,7 @@ from emberline.sources.sinks import write_parquet
 
 _SIDES = ("user_id", "product_id")
 _VECTORS_SCHEMA = "id bigint, vector array<float>"
-_MIN_VECTORS_PER_TASK = 2_000
+_MIN_VECTORS_PER_TASK = 1_000
 _MIN_RATINGS_PER_BLOCK = 25_000
 _USUAL_RATINGS_PER_BLOCK = 10_000_000
 # MLlib keeps a buffer for every pair of a user block and a product block in every task.

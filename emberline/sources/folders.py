@@ -44,13 +44,20 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(self._child(old_name), target):
             raise OSError(f"Could not rename {old_name} to {new_name} in {self.path}")
 
-    def move_files(self, pattern: str, target: "Folder") -> None:
-        """Move the files that match a pattern to the same relative paths below ``target``."""
-        for entry in self._system.globStatus(self._child(pattern)):
-            new_path = target._child(entry.getPath().toString().removeprefix(f"{self.path}/"))
-            self._system.mkdirs(new_path.getParent())
-            if not self._system.rename(entry.getPath(), new_path):
-                raise OSError(f"Could not move a file to {new_path.toString()}")
+    def merge_into(self, target: "Folder") -> None:
+        """Move the contents to the same relative paths below ``target``. Names that start with an underscore stay."""
+        pending = [(self._path, target._path)]
+        while pending:
+            source, destination = pending.pop()
+            for entry in self._system.listStatus(source):
+                old_path = entry.getPath()
+                new_path = self._path_type(destination, old_path.getName())
+                if old_path.getName().startswith("_"):
+                    continue
+                if entry.isDirectory() and self._system.exists(new_path):
+                    pending.append((old_path, new_path))
+                elif not self._system.rename(old_path, new_path):
+                    raise OSError(f"Could not move {old_path.toString()} to {target.path}")
 
     def remove_child(self, name: str) -> None:
         self._system.delete(self._child(name), True)

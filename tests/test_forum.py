@@ -179,14 +179,16 @@ def test_a_backlog_lands_in_bounded_batches_with_one_file_per_day_each(spark, tm
 
 
 def test_a_lake_writer_that_dies_while_publishing_a_batch_finishes_it(spark, odd_dir, tmp_path, monkeypatch):
-    move_files = Folder.move_files
+    merge_into = Folder.merge_into
 
-    def move_posts_and_die(folder, pattern, target):
-        move_files(folder, pattern.replace("*", "posts", 1), target)
+    def move_posts_and_die(batch, lake):
+        posts = Folder(spark, f"{lake.path}/posts")
+        posts.create()
+        merge_into(Folder(spark, f"{batch.path}/posts"), posts)
         raise OSError("made to fail")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Folder, "move_files", move_posts_and_die)
+        patched.setattr(Folder, "merge_into", move_posts_and_die)
         queries.stream_to_lake(spark, odd_dir, str(tmp_path))
     assert_matches_sql(queries.stream_to_lake(spark, odd_dir, str(tmp_path)), sql.STREAM_TO_LAKE, odd_dir)
 

@@ -1,6 +1,6 @@
 """Connected components of a link table that no single machine needs to hold.
 
-Rounds alternate a union-find inside each task with a hop to the grandparent, after the small-star and large-star
+Passes alternate a union-find inside each task with a hop to the grandparent, after the small-star and large-star
 steps of Kiveris et al. (2014).
 """
 
@@ -43,23 +43,36 @@ def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield as_stars(links["node"].to_numpy(), links["parent"].to_numpy())
 
 
-def connected_roots(links: DataFrame) -> DataFrame:
+def _lifted(links: DataFrame, uplinks: DataFrame) -> DataFrame:
+    """The links with each parent replaced by its own parent, where ``uplinks`` names one."""
+    above = uplinks.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+    joined = join_lookup(links, above, "parent", spread_by=["node"])
+    return joined.select("node", F.coalesce("above", "parent").alias("parent"))
+
+
+def connected_roots(links: DataFrame, last_links: int = _LINKS_AT_ONCE) -> DataFrame:
     """(``node``, ``root``) for each linked node other than the smallest of its component, which is the root.
 
     ``links`` are (``node``, ``parent``) stars as tasks report them, so a node has few parents. They are shuffled by
     node only, never by parent, and the root of a huge component therefore makes no hot partition.
+
+    A node is unsettled while it has several parents, or a parent and children. Once such nodes have no more than
+    ``last_links`` links, one task resolves those, and all other nodes follow their parent.
     """
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
         stars = stash(by_node.mapInArrow(_merge_in_task, LINK_SCHEMA), "stars")
-        ends = stars.union(stars.select("parent", F.lit(None)))
-        roles = ends.groupBy("node").agg(F.count("*").alias("ends"), F.min("parent").alias("above"))
-        unsettled = roles.where(F.col("above").isNotNull() & (F.col("ends") > 1))
-        unsettled = stash(unsettled.select(F.col("node").alias("parent"), "above"), "unsettled")
-        if unsettled.isEmpty():
-            return stars.withColumnRenamed("parent", "root")
-        lifted = join_lookup(stars, unsettled, "parent", spread_by=["node"])
-        links = lifted.select("node", F.coalesce("above", "parent").alias("parent"))
+        ends = stars.union(stars.select("parent", F.lit(None))).groupBy("node")
+        roles = ends.agg(F.count("*").alias("ends"), F.count("parent").alias("links"), F.min("parent").alias("parent"))
+        unsettled = stash(roles.where((F.col("links") > 0) & (F.col("ends") > 1)), "unsettled")
+        if (unsettled.agg(F.sum("links")).first()[0] or 0) <= min(last_links, _LINKS_AT_ONCE):
+            break
+        links = _lifted(stars, unsettled)
+
+    tangled = F.broadcast(unsettled.select("node"))
+    resolved = stars.join(tangled, "node", "left_semi").repartition(1).mapInArrow(_merge_in_task, LINK_SCHEMA)
+    resolved = stash(resolved, "resolved")
+    return _lifted(stars.join(tangled, "node", "left_anti"), resolved).union(resolved).toDF("node", "root")
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

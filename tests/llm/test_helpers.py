@@ -3,6 +3,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,12 +46,13 @@ def test_broken_utf8_is_replaced_before_it_reaches_python(spark):
     assert broken.select(map_texts("text", lambda texts: texts, "string")).first()[0] == "a\ufffdb"
 
 
-def test_components_of_long_chains_and_a_hub(spark):
+@pytest.mark.parametrize("last_links", [0, 150, 10_000])
+def test_components_of_long_chains_and_a_hub(spark, last_links):
     shuffled = random.Random(1).sample(range(-(2**62), 2**62, 2**40), 300)
     links = [*pairwise(range(1, 200)), *pairwise(shuffled), *((5000, leaf) for leaf in range(3000, 3900)), (9000, 9000)]
     roots = smallest_connected({node for link in links for node in link}, links)
     with many_partitions(spark):
-        found = connected_roots(constant_table(links, "node long, parent long"))
+        found = connected_roots(constant_table(links, "node long, parent long"), last_links)
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 

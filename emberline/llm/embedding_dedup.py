@@ -3,6 +3,9 @@
 Equal vectors are merged first. Buckets are counted on ids alone, and vectors travel only to buckets in which they have
 company. A pair that meets in several buckets is counted in just one, which each task can tell from the two vectors'
 bucket lists. Tasks thus report a count and a link per vector, and no table of pairs ever exists.
+
+The tight part of a crowded bucket is a clique, whose inner links follow from its size. Its members are compared only
+with vectors outside it.
 """
 
 from collections.abc import Iterator
@@ -15,14 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from emberline.llm.blocks import bounds_of, owners, ranges, slices
+from emberline.llm.cliques import find_cliques, unit_vectors
 from emberline.llm.components import smallest_reachable, with_components
 from emberline.llm.cross_polytope import CrossPolytopeHash
 from emberline.llm.tiles import cut_into_tiles, map_tiles
-from emberline.operators.joins import salted_join
+from emberline.operators.joins import join_lookup, salted_join
 from emberline.plans.lineage import stash
 
 MIN_COSINE = 0.98
 SLICE_SIZE = 768
+_CROWD_SIZE = 32
 _VALUES_AT_ONCE = 1 << 16
 _MEMBERS_AT_ONCE = 256
 
@@ -31,9 +36,8 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     """The vectors scaled to length 1 in double precision, shorter ones padded with zeros."""
     sizes = vectors.value_lengths().to_numpy()
     rows = np.zeros((len(sizes), sizes.max()))
-    rows[owners(sizes), ranges(0, sizes)] = vectors.flatten().to_numpy()
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[owners(sizes), ranges(0, sizes)] = unit_vectors(vectors).flatten().to_numpy()
+    return rows
 
 
 def _add_buckets(hashing: CrossPolytopeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,13 +69,13 @@ def _first_met_here(names: np.ndarray, bucket: np.ndarray, host: np.ndarray, gue
 
 
 def _link_in_tiles(tables: int, min_cosine: float, members: pa.RecordBatch, tile: np.ndarray) -> pa.RecordBatch:
-    columns = ("node", "copies", "bucket", "own_slice", "low_slice", "high_slice")
-    node, copies, bucket, own_slice, low_slice, high_slice = (members[name].to_numpy() for name in columns)
+    columns = ("node", "clique", "copies", "bucket", "own_slice", "low_slice", "high_slice")
+    node, clique, copies, bucket, own_slice, low_slice, high_slice = (members[name].to_numpy() for name in columns)
     names = members["buckets"].flatten().to_numpy().reshape(len(node), tables, -1)
     is_home = (names[:, :, 0] == bucket[:, None]).any(axis=1)
     hosts, vectors = np.flatnonzero(is_home), _unit_rows(members["vector"])
 
-    is_pair = tile[hosts, None] == tile
+    is_pair = (tile[hosts, None] == tile) & (clique[hosts, None] != clique)
     is_pair &= (own_slice[hosts, None] != own_slice) | (low_slice == high_slice)
     is_pair &= (node[hosts, None] < node) | ~is_home
     host, guest = np.nonzero(is_pair & (vectors[hosts] @ vectors.T >= min_cosine))
@@ -79,21 +83,38 @@ def _link_in_tiles(tables: int, min_cosine: float, members: pa.RecordBatch, tile
     host, guest = hosts[host[owned]], guest[owned]
 
     links = np.bincount(host, copies[guest], len(node)) + np.bincount(guest, copies[host], len(node))
-    parent = node[smallest_reachable(len(node), host, guest)]
+    parent = clique[smallest_reachable(len(node), host, guest)]
     return pa.record_batch({"node": node, "parent": parent, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _verified_links(nodes: DataFrame, hashing: CrossPolytopeHash, min_cosine: float, slice_size: int) -> DataFrame:
+def _visits(nodes: DataFrame, probes: int) -> DataFrame:
+    """(``node``, ``bucket``, ``bucket_size``) for the buckets that are home to one vector and probed by another."""
     members = nodes.select("node", F.posexplode("buckets").alias("probe", "bucket"))
     sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("bucket_size"), F.bool_or(F.col("probe") % hashing.probes == 0).alias("has_host")
+        F.count("*").alias("bucket_size"), F.bool_or(F.col("probe") % probes == 0).alias("has_host")
     )
     # Stored, so that both sides of the join are plain shuffles and adaptive execution can split a crowded bucket.
     shared = stash(sizes.where(F.col("has_host") & (F.col("bucket_size") > 1)).drop("has_host"), "buckets")
-    visits = members.drop("probe").join(shared, "bucket")
-    visits = visits.join(nodes.select("node", "copies", "vector", "buckets"), "node")
+    return stash(members.drop("probe").join(shared, "bucket"), "visits")
+
+
+def _verified_links(nodes: DataFrame, hashing: CrossPolytopeHash, min_cosine: float, slice_size: int) -> DataFrame:
+    """Rows of ``node``, ``parent`` and ``links`` that connect all linked nodes and add up to each node's links."""
+    visits = _visits(nodes, hashing.probes)
+    largest = visits.groupBy("node").agg(F.max(F.struct("bucket_size", "bucket")).alias("largest"))
+    visitors = stash(nodes.select("node", "copies", "vector", "buckets").join(largest, "node"), "visitors")
+    crowds = visitors.where(F.col("largest.bucket_size") > _CROWD_SIZE).withColumn("crowd", F.col("largest.bucket"))
+    cliques = stash(find_cliques(crowds, min_cosine), "cliques")
+
+    shares = visits.join(cliques, "node").groupBy("bucket", "clique").count()
+    cores = shares.groupBy("bucket").agg(F.max_by("clique", "count").alias("core"), F.max("count").alias("core_size"))
+    members = join_lookup(visits, stash(cores, "cores"), "bucket", {"core_size": 0}, ["node"])
+    # A node outside every clique is one of its own.
+    members = members.join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    tiles = cut_into_tiles(members, slice_size, F.col("core_size"), F.col("clique").eqNullSafe(F.col("core")))
+    tiles = tiles.drop("core", "core_size", "clique_links").join(visitors.drop("largest"), "node")
     link = partial(_link_in_tiles, hashing.tables, min_cosine)
-    return map_tiles(cut_into_tiles(visits, slice_size), link, "node long, parent long, links long", _MEMBERS_AT_ONCE)
+    return map_tiles(tiles, link, "node long, parent long, links long", _MEMBERS_AT_ONCE).union(cliques)
 
 
 def embedding_groups(
@@ -134,7 +155,8 @@ def embedding_groups(
     counted = nodes.select("node", "content", "first_id", "copies").join(
         found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
     )
-    components = with_components(counted, found.select("node", "parent"))
+    # A neighbour of a clique meets it in many tiles and reports the same link in each.
+    components = with_components(counted, found.select("node", "parent").distinct())
     joined = salted_join(rows.select("id", "digest"), components, "digest", "content", "left", spread_by=["id"])
     return joined.select(
         F.col("id").alias(id_column),

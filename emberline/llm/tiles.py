@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.blocks import whole_groups
@@ -12,15 +12,24 @@ from emberline.llm.blocks import whole_groups
 _TILE = ("bucket", "low_slice", "high_slice")
 
 
-def cut_into_tiles(members: DataFrame, slice_size: int) -> DataFrame:
+def cut_into_tiles(
+    members: DataFrame, slice_size: int, core_size: Column | int = 0, in_core: Column | bool = False
+) -> DataFrame:
     """Copy each (``bucket``, ``bucket_size``, ``node``) row into the tiles of its bucket.
 
     A bucket is dealt into slices of about ``slice_size`` members, and a tile is a pair of slices, ``low_slice`` and
     ``high_slice``; ``own_slice`` is the member's. Any two members thus meet in a tile, and a small bucket is one tile.
+
+    The ``core_size`` members that are ``in_core`` need not meet each other. Their slices are paired only with the
+    other members' slices, so a huge core costs in proportion to its size and not to its square.
     """
-    slices = F.ceil(F.col("bucket_size") / slice_size)
-    dealt = members.withColumn("own_slice", F.pmod(F.xxhash64("node"), slices))
-    paired = dealt.withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    core_size, in_core, draw = F.lit(core_size), F.lit(in_core), F.xxhash64("node")
+    others = F.col("bucket_size") - core_size
+    slices = F.ceil(others / slice_size)
+    core_slices = F.ceil(core_size / F.least(F.greatest(others, F.sqrt(core_size)), F.lit(slice_size)))
+    own = F.when(in_core, slices + F.pmod(draw, core_slices)).otherwise(F.pmod(draw, slices))
+    partners = F.sequence(F.lit(0), F.when(in_core, slices).otherwise(slices + core_slices) - 1)
+    paired = members.where(others > 0).withColumn("own_slice", own).withColumn("other_slice", F.explode(partners))
     tile = {"low_slice": F.least("own_slice", "other_slice"), "high_slice": F.greatest("own_slice", "other_slice")}
     return paired.withColumns(tile).drop("bucket_size", "other_slice")
 

@@ -53,12 +53,22 @@ def test_each_link_is_counted_once_in_crowds_chains_and_copies(spark, slice_size
     for _ in range(30):
         chain.append(turned(chain[-1], 0.988, random))
     crowd, near_misses = turned(others[[0] * 150], 0.994, random), turned(others, 0.9799, random)
-    vectors = np.concatenate([others, crowd, crowd[:40], 3 * crowd[:9], near_misses[2:], *chain])
+    cliques = turned(np.repeat([others[0], chain[3][0], chain[4][0], chain[9][0]], 90, axis=0), 0.9995, random)
+    vectors = np.concatenate([others, crowd, crowd[:40], 3 * crowd[:9], near_misses[2:], *chain, cliques, cliques[::7]])
     rows = [(n, vector.tolist(), int(n % 50 == 0)) for n, vector in enumerate(vectors)]
     with many_partitions(spark):
         assert_rows(embedding_groups(embeddings(rows), within="label", slice_size=slice_size), brute_force(rows))
 
 
+def test_a_huge_crowd_of_near_copies_is_counted_without_forming_its_pairs(spark):
+    random = np.random.default_rng(3)
+    centre = unit(random.normal(size=(1, 16)))
+    vectors = np.concatenate([turned(centre, 0.98, random), turned(centre[[0] * 60_000], 0.9999, random)])
+    reached = (vectors[1:] @ vectors[0] >= 0.98).tolist()
+    groups = embedding_groups(embeddings((n, vector.tolist(), 1) for n, vector in enumerate(vectors)))
+    assert_rows(groups, [(0, sum(reached), 0), *((n, 59_999 + link, 0) for n, link in enumerate(reached, start=1))])
+
+
 def test_recall_right_at_the_limit_and_what_probing_adds(spark):
     random = np.random.default_rng(2)
     originals = unit(random.normal(size=(1000, 64)))

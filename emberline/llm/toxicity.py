@@ -153,8 +153,10 @@ def fit_ordinal(keys: np.ndarray, counts: TermCounts, labels: np.ndarray, sparsi
     start = {name: np.zeros(size) for name, size in sizes.items()}
     fitted = minimise(start, gradient, _STEPS, rate=0.2, non_negative=("weights", "dilution"))
     weights, is_harmless = fitted["weights"], labels == 0
-    chance_hits = np.bincount(counts.term, counts.count * is_harmless[counts.text], len(keys))
-    terms = (values[weights > 0] for values in (keys, weights, chance_hits / max(counts.words[is_harmless].sum(), 1)))
+    hits = np.bincount(counts.term, counts.count * is_harmless[counts.text], len(keys))
+    # A rate that rests on a few hits is uncertain, so harmless text gets the benefit of one standard error.
+    chance_rates = (hits + np.sqrt(hits)) / max(counts.words[is_harmless].sum(), 1)
+    terms = (per_term[weights > 0] for per_term in (keys, weights, chance_rates))
     return ToxicityModel(*terms, fitted["dilution"].item(), grades, thresholds(fitted))
 
 

@@ -9,15 +9,17 @@ from emberline.operators.rows import dedup_by_key
 
 def row_key(id_column: str, text_column: str) -> Column:
     """Tells documents apart even if their ids are null or repeated. Keys sort by id, with null ids last."""
-    doc_id = F.col(id_column)
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_column).alias("digest"))
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column))
+    # Nullable fields, as a stored key has them: a join between the two then needs no cast and keeps its partitioning.
+    return key.cast("struct<unnamed boolean, id long, digest long>")
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of ``docs`` for each ``row_key`` in ``keys``. Among rows with one key, the other columns decide."""
+    """One row of ``docs`` for each of the distinct ``keys``. Among rows with one key, the other columns decide."""
     keyed = docs.select(row_key(id_column, text_column).alias("row_key"), F.struct("*").alias("row"))
     distinct = dedup_by_key(keyed, ["row_key"], [F.to_json(F.col("row").dropFields(text_column))])
-    return distinct.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
+    # A semi join would be pushed below the deduplication, which would then no longer thin out repeats first.
+    return distinct.join(keys.select("row_key"), "row_key").select("row.*")
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Readers for CSV exports, which bind the columns of each file by that file's own header.
 
-A first pass without parsing finds each file's header and whether any of its quoted fields spans lines. Only such a
-file must be read by one task; all others are split. ``single_line`` promises that there is none, so that an unclosed
-quote spoils just its own line.
+A first pass without parsing finds each file's header and whether any of its quoted fields spans lines. Files of both
+kinds are split among tasks, but records that span lines cost a shuffle. ``single_line`` promises that there are none,
+so that an unclosed quote spoils just its own line.
 """
 
 import csv
@@ -24,13 +24,12 @@ from emberline.functions.times import parse_export_time
 from emberline.plans.layout import evaluate_once
 from emberline.plans.study import Study
 from emberline.sources.constants import constant_table
+from emberline.sources.csv_records import ends_in_quotes, spanning_records
 from emberline.sources.files import CSV_DIALECT, csv_fields, is_parquet, located_lines
 from emberline.sources.sinks import write_parquet
 
 CORRUPT_RECORD = "_corrupt_record"
 
-_VERBATIM = {**CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 logger = logging.getLogger(__name__)
 
 
@@ -46,11 +45,10 @@ class _Layout(NamedTuple):
 def _files_by_layout(spark: SparkSession, path: str, encoding: str, single_line: bool) -> dict[_Layout, list[str]]:
     """The files that are not blank. This holds one entry per file, as Spark's own listing of them does."""
     lines = located_lines(spark, path, encoding).where(F.trim("line") != "")
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     # With a set among the aggregates, Spark keeps each file's header in a hash table instead of sorting the lines.
     files = lines.groupBy("split.file_path").agg(
         F.min_by("line", F.struct("split.file_block_start", "read_order")),
-        F.array_contains(F.collect_set(F.lit(0) if single_line else quotes % 2), 1),
+        F.array_contains(F.collect_set(F.lit(False) if single_line else ends_in_quotes(F.col("line"))), True),
     )
     layouts = defaultdict(list)
     for file, header, spans_lines in sorted(files.collect()):
@@ -64,16 +62,9 @@ def _literal_paths(files: Sequence[str]) -> list[str]:
 
 def _text_records(spark: SparkSession, layout: _Layout, files: Sequence[str], encoding: str) -> DataFrame:
     """Each record's ``line`` and its text ``fields``, plus a last one that is set if there are too few or too many."""
-    paths, count = _literal_paths(files), len(layout.names)
-    if not layout.spans_lines:
-        lines = located_lines(spark, paths, encoding).where(~F.col("line").isin(layout.header, ""))
-        return evaluate_once(lines.select("line"), fields=csv_fields("line", count))
-    fields = [f"field_{position}" for position in range(count)]
-    reader = spark.read.options(**_VERBATIM, encoding=encoding, columnNameOfCorruptRecord=CORRUPT_RECORD)
-    records = reader.csv(paths, ", ".join(f"{name} string" for name in (*fields, CORRUPT_RECORD)), multiLine=True)
-    # This reader hands over only the text of records that it rejects itself. That of the others is written anew.
-    line = F.coalesce(CORRUPT_RECORD, F.to_csv(F.struct(*fields), _VERBATIM))
-    return records.select(line.alias("line"), F.array(records.columns).alias("fields"))
+    read = spanning_records if layout.spans_lines else located_lines
+    lines = read(spark, _literal_paths(files), encoding).where(~F.col("line").isin(layout.header, ""))
+    return evaluate_once(lines.select("line"), fields=csv_fields("line", len(layout.names)))
 
 
 def _typed(text: Column, kind: DataType) -> Column:
@@ -136,12 +127,23 @@ def import_csv(scanned: Study, output: str, flag: str, overwrite: bool = False)
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, infer_types: bool = True, single_line: bool = False) -> DataFrame:
-    """CSV files with all the columns that their headers name. Unless types are inferred, all is text."""
-    reader = partial(spark.read.options(**CSV_DIALECT).csv, inferSchema=infer_types)
+    """CSV files with all the columns that their headers name. Unless types are inferred, all is text.
+
+    Inference needs Spark's own reader, which gives a file with line breaks in its fields to one task.
+    """
+
+    def read(layout: _Layout, files: Sequence[str]) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT)
+        table = reader.csv(_literal_paths(files), inferSchema=infer_types, multiLine=layout.spans_lines)
+        if infer_types or not layout.spans_lines:
+            return table
+        fields = (F.get("fields", position).alias(name) for position, name in enumerate(table.columns))
+        return _text_records(spark, layout, files, "UTF-8").select(*fields)
+
     layouts = _files_by_layout(spark, path, "UTF-8", single_line)
     if not layouts:
         raise ValueError(f"{path} holds no CSV header")
-    parts = [reader(_literal_paths(files), multiLine=layout.spans_lines) for layout, files in layouts.items()]
+    parts = [read(layout, files) for layout, files in layouts.items()]
     # A column that is text in some files is text in all, lest the union cast that text to another file's type.
     texts = {name for part in parts for name, kind in part.dtypes if kind == "string"}
     as_text = {name: F.col(f"`{name}`").cast("string") for name in texts}

@@ -1,6 +1,6 @@
 """Readers for text files and delimited lines."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from emberline.plans.lineage import checkpoint
 
 # RFC 4180: a header line, quotes escaped by doubling them, and no special meaning for backslashes.
 CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# ``from_csv`` takes U+FFFF for the end of a line and lets the rest spill into the next row, so it is escaped meanwhile.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
 
 
 def is_parquet(path: str) -> bool:
@@ -24,9 +26,11 @@ def _decoded_line(encoding: str) -> Column:
     return F.decode(F.col("value").cast("binary"), encoding).alias("line")
 
 
-def located_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:
+def located_lines(
+    spark: SparkSession, path: str | Sequence[str], encoding: str = "UTF-8", line_end: str | None = None
+) -> DataFrame:
     """Each ``line`` with its ``split`` (file path and first byte) and a ``read_order`` that rises within a split."""
-    return spark.read.option("recursiveFileLookup", "true").text(path).select(
+    return spark.read.option("recursiveFileLookup", "true").text(path, lineSep=line_end).select(
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
         _decoded_line(encoding),
@@ -53,17 +57,19 @@ def scan_numbered_text(spark: SparkSession, path: str, encoding: str = "UTF-8")
     return numbered.select((F.col("read_order") - F.col("first") + F.col("before")).alias("line_id"), "line")
 
 
-def csv_fields(line: str, count: int, separator: str = ",") -> Column:
-    """The first ``count`` text fields of one CSV line as an array, and after them the line unless it has just so many.
+def _replaced(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
-    ``from_csv`` takes U+FFFF for the end of a line and lets the rest spill into the next row. A line feed, which a line
-    cannot hold, stands in for that character while it parses.
-    """
+
+def csv_fields(line: str, count: int, separator: str = ",") -> Column:
+    """The first ``count`` text fields of a CSV record as an array, then its text unless it has just so many."""
     names = [f"field_{position}" for position in range(count + 1)]
-    schema, troublesome, stand_in = ", ".join(f"{name} string" for name in names), F.lit("\uffff"), F.lit("\n")
+    schema, unescapes = ", ".join(f"{name} string" for name in names), [(new, old) for old, new in reversed(_ESCAPES)]
     options = {**CSV_DIALECT, "sep": separator, "columnNameOfCorruptRecord": names[-1]}
-    parsed = F.array(F.from_csv(F.replace(line, troublesome, stand_in), schema, options))
-    return F.transform(parsed, lambda row: F.array(*(F.replace(row[name], stand_in, troublesome) for name in names)))[0]
+    parsed = F.array(F.from_csv(_replaced(F.col(line), _ESCAPES), schema, options))
+    return F.transform(parsed, lambda row: F.array(*(_replaced(row[name], unescapes) for name in names)))[0]
 
 
 def split_fields(

@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -5,11 +8,19 @@ from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
 from emberline.sources import blobs, exports, files, sinks
+from emberline.sources.csv_records import spanning_records
 from emberline.sources.lake import Dataset, folder_of_record
 from tests.odd_rows import GAP, MAY
 from tests.support import assert_rows, plan_of
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize(
     ("quoted", "expected"),
     [(False, [('"a', "c"), ("", None), ("x", "z")]), (True, [("a|b", None), (None, None), ("x", "z")])],
@@ -42,7 +53,7 @@ def test_a_noncharacter_in_a_line_does_not_spill_into_the_next(spark, tmp_path):
     assert_rows(scanned.rows, [("a\uffffb", 1, None), ("c", 2, None)])
 
 
-def test_a_csv_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_path):
+def test_a_flat_csv_file_is_split_among_tasks_beside_one_whose_fields_span_lines(spark, tmp_path):
     (tmp_path / "flat.csv").write_text("n,text\n" + "".join(f'{number},"a, ""b"""\n' for number in range(1000)))
     (tmp_path / "tall.csv").write_text("text,n\n" + '"two\nlines",-1\n' * 1000)
     expected = [(number, 'a, "b"') for number in range(1000)] + [(-1, "two\nlines")] * 1000
@@ -56,6 +67,39 @@ def test_a_csv_file_is_split_among_tasks_unless_a_field_spans_lines(spark, tmp_p
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_records_that_span_lines_are_joined_across_splits(spark, tmp_path, tiny_splits, line_end):
+    draw = random.Random(1)
+    pieces = ["a", "1", ",", '"', "\n", "\n", "\r\n", "\r", " ", "\ufffe", "\uffff"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 15))) for _ in range(120)]
+    rows = list(enumerate([*texts, "7,looks like a record\nn,text\n" * 40, "last"]))
+    with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("n", "text"), *rows])
+    assert_rows(exports.scan_csv(spark, str(tmp_path), "n int, text string").rows, [(*row, None) for row in rows])
+    as_text = exports.scan_csv_inferred(spark, str(tmp_path), infer_types=False)
+    assert_rows(as_text, [(str(number), text) for number, text in rows])
+    assert "FileScan csv" not in plan_of(as_text)
+
+
+def test_stray_quotes_end_records_where_a_sequential_reader_ends_them(spark, tmp_path, tiny_splits):
+    def parse(text):
+        return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+
+    # Made-up noise. Its last line ends outside quotes, whatever came before.
+    contents = ["".join(random.Random(seed).choices('aa,,""\n\n\r', k=2000)) + '\nend"\n' for seed in range(3)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    found = [parse(record.line) for record in spanning_records(spark, [str(tmp_path)]).collect()]
+    assert sorted(found) == sorted([row] for content in contents for row in parse(content))
+
+
+def test_corrupt_records_keep_their_exact_text_and_an_unclosed_quote_swallows_nothing(spark, tmp_path):
+    # Deliberately corrupted: a word for a number, and a quote that is never closed.
+    (tmp_path / "in.csv").write_text('text,n\n"two\nlines","many"\n"cut off,1\nsound,2\n')
+    expected = [("two\nlines", None, '"two\nlines","many"'), ("cut off,1", None, '"cut off,1'), ("sound", 2, None)]
+    assert_rows(exports.scan_csv(spark, str(tmp_path), "text string, n int").rows, expected)
+
+
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     texts = list(
         enumerate(

@@ -3,18 +3,43 @@
 from collections.abc import Mapping, Sequence
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from emberline.functions.columns import ColumnOrName, as_column, or_default
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SLICE = 50_000
+_SLOT_BYTES = 8
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it has at most ``max_rows`` rows; a larger one is shuffled as usual."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes. Values of a fixed width are not read for it."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _value_bytes(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, one: size + _value_bytes(one, kind.elementType)), slot)
+    return slot + or_default(F.octet_length(value), 0) if isinstance(kind, StringType | BinaryType) else slot
+
+
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table is within both limits, measured in one pass."""
+    rows = df.select(F.struct("*").alias("row"))
+    count, size = rows.agg(F.count("*"), F.sum(_value_bytes(F.col("row"), df.schema))).first()
+    return count <= max_rows and (size or 0) <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a table for broadcast if it is within ``max_rows`` and ``max_bytes``; a larger one is shuffled as usual."""
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df
 
 
 def _useful_slices(df: DataFrame) -> int:
@@ -94,10 +119,10 @@ def join_lookup(
 ) -> DataFrame:
     """Attach the columns of a narrow table with one row per ``key``. ``defaults`` fill in for absent or null values.
 
-    The table is counted first. A small one is broadcast, so that ``df`` stays where it is; a large one is salted.
+    The table is measured first. A small one is broadcast, so that ``df`` stays where it is; a large one is salted.
     """
     renamed = attributes.withColumnRenamed(key, "_lookup_key")
-    if attributes.count() <= max_broadcast_rows:
+    if is_small(attributes, max_broadcast_rows):
         joined = df.join(F.broadcast(renamed), F.col(key) == F.col("_lookup_key"), "left")
     else:
         joined = salted_join(df, renamed, key, "_lookup_key", "left", spread_by)

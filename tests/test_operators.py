@@ -98,6 +98,11 @@ class TestJoins:
         joined = spark.range(100).join(joins.broadcast_if_small(spark.range(size), max_rows=10), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast and joined.count() == size
 
+    @pytest.mark.parametrize("shape", ["{}", "binary({})", "array(struct({}), NULL)", "map('key', {})"])
+    def test_few_rows_are_not_small_if_they_are_wide(self, spark, shape):
+        wide = spark.range(5).selectExpr(f"if(id > 0, {shape}, NULL) AS value".format("repeat('x', 1000)"))
+        assert joins.is_small(wide, max_bytes=5000) and not joins.is_small(wide, max_bytes=4000)
+
     def test_scalars_need_no_join(self, spark):
         with_totals = joins.join_scalar(
             spark.range(2), spark.range(5).agg(F.max("id").alias("top"), F.count("*").alias("n"))

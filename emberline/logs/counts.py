@@ -9,11 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.columns import ColumnOrName, fan_out, record, relabel
+from emberline.functions.columns import ColumnOrName, fan_out, or_default, record, relabel
 from emberline.functions.numbers import percent
 from emberline.functions.times import seconds_text
 from emberline.logs.parsing import LEVEL_NAMES, UNKNOWN, calendar_minute, parse_strict
-from emberline.operators.aggregates import row_count
 from emberline.operators.ranking import top_n_per_group
 
 
@@ -53,12 +52,12 @@ def top_sources(strict: DataFrame, k: int = 10) -> DataFrame:
 def overview(lines: DataFrame) -> DataFrame:
     """One row for a collection of raw lines: how many parse, and their distinct minutes, processes and tags."""
     distinct = {"minute_count": "log_minute", "pid_count": "pid", "tag_count": "tag"}
-    parsed = _count(parse_strict(lines), *distinct.values()).agg(
-        F.coalesce(F.sum("line_count"), F.lit(0)).alias("parsed_lines"),
+    totals = _count(parse_strict(lines, keep_others=True), *distinct.values()).agg(
+        or_default(F.sum("line_count"), 0).alias("total_lines"),
+        or_default(F.sum(F.when(F.col("log_minute").isNotNull(), F.col("line_count"))), 0).alias("parsed_lines"),
         *(F.count_distinct(column).alias(name) for name, column in distinct.items()),
     )
-    per_minute = F.try_divide("parsed_lines", "minute_count")
-    return parsed.select(row_count(lines).alias("total_lines"), "*", per_minute.alias("lines_per_minute"))
+    return totals.withColumn("lines_per_minute", F.try_divide("parsed_lines", "minute_count"))
 
 
 def time_level_counts(searched: DataFrame) -> DataFrame:

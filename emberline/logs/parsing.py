@@ -36,14 +36,18 @@ def _unless_empty(name: str) -> Column:
     return F.nullif(name, F.lit(""))
 
 
-def parse_strict(lines: DataFrame) -> DataFrame:
-    """Keep the well-formed lines of levels I, W, D, E and V, with their minute, hour, level, process and tag."""
+def parse_strict(lines: DataFrame, keep_others: bool = False) -> DataFrame:
+    """Keep the well-formed lines of levels I, W, D, E and V, with their minute, hour, level, process and tag.
+
+    With ``keep_others`` the other lines stay too, with nulls in these columns.
+    """
     # One match rewrites the line as its parts. They hold no colons of their own, and another line gives empty ones.
     rewritten = F.regexp_replace("line", f"(?s){_STRICT}.*|.+", "$1:$2:$3:$4")
     hour, minute, pid, level, tag = (F.get("_parts", position) for position in range(5))
-    well_formed = evaluate_once(lines, _parts=F.split(rewritten, ":")).where(hour != "")
+    split, is_well_formed = evaluate_once(lines, _parts=F.split(rewritten, ":")), hour != ""
     columns = {"log_minute": F.concat_ws(":", hour, minute), "log_hour": hour, "log_level": level, "pid": pid}
-    return well_formed.withColumns({**columns, "tag": trim_ascii(tag)}).drop("_parts")
+    columns = {name: F.when(is_well_formed, value) for name, value in {**columns, "tag": trim_ascii(tag)}.items()}
+    return (split if keep_others else split.where(is_well_formed)).withColumns(columns).drop("_parts")
 
 
 def parse_search(lines: DataFrame) -> DataFrame:

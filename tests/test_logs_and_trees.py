@@ -1,9 +1,10 @@
 import pytest
 
-from emberline.logs import jobs
+from emberline.logs import counts, jobs
 from emberline.logs.parsing import parse_dated, parse_lenient, parse_search, parse_strict
+from emberline.sources.files import scan_text
 from emberline.trees.jobs import report_mean_heights
-from tests.support import assert_rows, written_lines
+from tests.support import assert_rows, plan_of, written_lines
 
 
 @pytest.fixture
@@ -18,6 +19,12 @@ def log_folder(tmp_path):
     return str(tmp_path / "logs")
 
 
+def test_overview_counts_all_lines_in_one_scan(spark, log_folder):
+    overview = counts.overview(scan_text(spark, log_folder))
+    assert plan_of(overview).count("FileScan") == 1
+    assert_rows(overview, [(6, 4, 2, 2, 3, 2.0)])
+
+
 def test_strict_parser_needs_a_known_level_at_the_start(spark):
     line = "03-09 08:15:02.120 41 42 W Radio : weak"
     lines = spark.createDataFrame([(line,), (line.replace("W", "F"),), (" " + line,)], "line string")

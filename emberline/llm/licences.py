@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm.licence_templates import RESERVED, TEMPLATES, UNKNOWN
-from emberline.operators.joins import salted_join
+from emberline.operators.joins import join_lookup, salted_join
 from emberline.operators.rows import dedup_by_key
 from emberline.plans.lineage import stash
 from emberline.sources.constants import constant_table
@@ -28,7 +28,7 @@ def _notices(text: Column, is_licence_file: Column) -> Column:
     parts = F.array_append(F.split(text, _SENTENCE_END), F.regexp_extract(text, _HEADER_COMMENT, 0))
     legal = F.when(text.rlike(_LEGAL_WORDS), F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS)))
     whole = F.when(is_licence_file, F.array(text, F.split(text, _BLANK_LINE, 2)[0]))
-    return F.flatten(F.array_compact(F.array(legal, whole)))
+    return F.array_distinct(F.flatten(F.array_compact(F.array(legal, whole))))
 
 
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The ``licence`` and ``similarity`` of the best template for each ``row`` with a (``notice``, ``text``)."""
+    """The ``licence`` and ``similarity`` of the best template for each distinct (``notice``, ``text``)."""
     numbered = [(number, *template) for number, template in enumerate(templates)]
     # The templates are a list in memory. In one partition they are weighted without any shuffle.
     wordings = constant_table(numbered, "template int, licence string, text string").coalesce(1)
@@ -55,15 +55,24 @@ def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_
     vectors = known.join(rarity, "term").select("term", "licences", "template", "licence", unit_weight.alias("unit"))
     vectors = stash(vectors, "licence-templates")
 
-    # One shuffle by row serves every grouping below. Only the templates, which the caller holds, are broadcast.
-    terms = _term_frequencies(notices.repartition("row"), ["row", "notice"])
+    # One shuffle by notice serves every grouping below. Only the templates, which the caller holds, are broadcast.
+    terms = _term_frequencies(notices.dropDuplicates(["notice"]), ["notice"])
     terms = terms.join(F.broadcast(vectors.select("term", "licences").distinct()), "term", "left")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("row", "notice")))
-    terms = terms.select("row", "notice", "term", (weight / length).alias("own"))
-    products = terms.join(F.broadcast(vectors), "term").groupBy("row", "notice", "template", "licence")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice")))
+    terms = terms.select("notice", "term", (weight / length).alias("own"))
+    products = terms.join(F.broadcast(vectors), "term").groupBy("notice", "template", "licence")
     cosines = products.agg(F.round(F.sum(F.col("own") * F.col("unit")), 9).alias("similarity"))
     close = cosines.where(F.col("similarity") >= min_similarity)
-    return dedup_by_key(close, ["row"], _preference()).select("row", "licence", "similarity")
+    return dedup_by_key(close, ["notice"], _preference()).select("notice", "licence", "similarity")
+
+
+def _own_licences(scanned: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The best match among the ``notices`` of each ``row``. A notice is scored once, however many files repeat it."""
+    notices = scanned.select("row", F.explode("notices").alias("text"))
+    notices = notices.withColumn("notice", F.unhex(F.sha2("text", 256)))
+    matches = stash(_best_matches(notices.drop("row"), templates, min_similarity), "notice-matches")
+    found = join_lookup(notices.drop("text"), matches, "notice", spread_by=["row"]).dropna(subset="licence")
+    return dedup_by_key(found.drop("notice"), ["row"], _preference())
 
 
 def _preference() -> list[Column]:
@@ -112,8 +121,7 @@ def scan_licences(
         _notices(F.coalesce(text_column, F.lit("")), is_licence_file).alias("notices"),
     )
     scanned = stash(scanned, "notices")
-    notices = scanned.select("row", F.posexplode("notices").alias("notice", "text"))
-    matched = scanned.drop("notices").join(_best_matches(notices, templates, min_similarity), "row", "left")
+    matched = scanned.drop("notices").join(_own_licences(scanned, templates, min_similarity), "row", "left")
     unknown = F.when(F.col("is_licence_file"), F.lit(UNKNOWN))
     matched = stash(matched.withColumn("licence", F.coalesce("licence", unknown)), "licences")
 

@@ -84,5 +84,14 @@ def test_awkward_rows_inherit_from_the_root_and_ties_go_by_name(spark):
     assert_rows(found.select("doc_id", "licence"), [(doc_id, "ISC") for doc_id, _ in awkward_rows()])
 
 
+def test_files_that_share_notices_each_get_their_own_best_one(spark):
+    mit, isc = "Licensed under the MIT License", "Parts are released under the ISC License"
+    cases = {HOLDER: RESERVED, f"{HOLDER}\n{isc}": "ISC", f"{isc}\n{mit}\n{mit}\n{HOLDER}": "MIT"}
+    tree = [(f"{licence}/{copy}.txt", text) for text, licence in cases.items() for copy in range(200)]
+    with many_partitions(spark):
+        found = scan_licences(files(tree).repartition(5)).select("path", "licence")
+        assert_rows(found, [(path, path.split("/")[0]) for path, _ in tree])
+
+
 def test_empty_table(spark):
     assert scan_licences(files([])).isEmpty()

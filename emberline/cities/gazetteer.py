@@ -1,12 +1,13 @@
 """Cities from lines of the form ``country,city,accent_city,region,population,latitude,longitude``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.columns import first_match
 from emberline.functions.numbers import PLAIN_DECIMAL, UNSIGNED_INTEGER, if_matches
 from emberline.operators.ranking import with_position
-from emberline.operators.rows import dedup_by_key
 from emberline.plans.layout import evaluate_once
 from emberline.plans.lineage import checkpoint
 
@@ -62,8 +63,8 @@ def valid_cities(lines: DataFrame) -> DataFrame:
     return validate_cities(lines).where(F.col("verdict") == "valid").drop("verdict")
 
 
-def geo_dedup(cities: DataFrame, decimals: int = 1) -> DataFrame:
-    """Keep the most populous city of each grid cell, ties to the lowest ``line_id``.
+def grid_cells(cities: DataFrame, columns: Sequence[str], decimals: int = 1) -> DataFrame:
+    """Per grid cell, its number of ``cities`` and the ``columns`` of the most populous, ties to the lowest ``line_id``.
 
     A cell is both coordinates rounded to ``decimals`` places, halves away from zero. A city that lacks a coordinate
     is a cell of its own.
@@ -73,7 +74,14 @@ def geo_dedup(cities: DataFrame, decimals: int = 1) -> DataFrame:
         for name in COORDINATES
     }
     cell["_unplaced"] = F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), F.col("line_id"))
-    return dedup_by_key(cities.withColumns(cell), list(cell), [F.desc("population"), "line_id"]).drop(*cell)
+    largest = F.min_by(F.struct(*columns), F.struct(F.isnull("population"), -F.col("population"), "line_id"))
+    cells = cities.withColumns(cell).groupBy(*cell).agg(largest.alias("largest"), F.count("*").alias("cities"))
+    return cells.select("largest.*", "cities")
+
+
+def geo_dedup(cities: DataFrame, decimals: int = 1) -> DataFrame:
+    """Keep the most populous city of each of the :func:`grid_cells`."""
+    return grid_cells(cities, cities.columns, decimals).drop("cities")
 
 
 def place_cities(lines: DataFrame) -> DataFrame:

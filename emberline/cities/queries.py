@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.cities import gazetteer, models, population
 from emberline.cities.jobs import load_gazetteer, load_regions
-from emberline.operators.aggregates import before_and_after, share_of_total
+from emberline.operators.aggregates import merge_counts, share_of_total
 from emberline.plans.lineage import checkpoint, scratch_folder
 from emberline.plans.study import Study
 from emberline.sources.tables import read_table, table_path
@@ -32,11 +32,9 @@ def verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_dedup(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """The most populous city of each 0.1-degree cell."""
-    valid = _valid(spark, data_dir)
-    kept = checkpoint(
-        gazetteer.geo_dedup(valid).select("line_id", "country", "accent_city", "population", *gazetteer.COORDINATES)
-    )
-    return Study(kept, {"city_counts": before_and_after(valid, kept)}).deliver(output, overwrite)
+    columns = ["line_id", "country", "accent_city", "population", *gazetteer.COORDINATES]
+    cells = checkpoint(gazetteer.grid_cells(_valid(spark, data_dir), columns))
+    return Study(cells.drop("cities"), {"city_counts": merge_counts(cells, "cities")}).deliver(output, overwrite)
 
 
 def dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:

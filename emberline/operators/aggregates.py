@@ -41,6 +41,12 @@ def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
+def merge_counts(merged: DataFrame, members: str) -> DataFrame:
+    """:func:`before_and_after` from rows that say how many ``members`` they stand for, without reading the input."""
+    counts = merged.agg(or_default(F.sum(members), 0).alias("rows_before"), F.count("*").alias("rows_after"))
+    return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+
+
 def share_of_total(df: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:
     """The number of rows per key and its percentage, ``pct``, of all rows."""
     counts = checkpoint(df.groupBy(*keys).agg(F.count("*").alias(count)))

@@ -33,6 +33,13 @@ def test_merging_twice_changes_nothing(spark, any_dir):
     assert_rows(gazetteer.geo_dedup(once), once.collect())
 
 
+def test_merging_reports_the_cities_before_and_after(spark, any_dir, tmp_path):
+    before = gazetteer.valid_cities(read_table(spark, any_dir, "city_lines")).count()
+    after = queries.geo_dedup(spark, any_dir, str(tmp_path)).count()
+    expected = {"rows_before": before, "rows_after": after, "rows_removed": before - after}
+    assert report(tmp_path, "city_counts") == [expected]
+
+
 def test_geo_clusters(spark, data_dir, located):
     cities = queries.geo_clusters(spark, data_dir).toPandas().sort_values(
         ["population", "line_id"], ascending=[False, True]

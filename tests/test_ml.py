@@ -1,5 +1,8 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
@@ -8,8 +11,9 @@ from emberline.ml import classification, metrics, regression
 from emberline.ml.clustering import Clusterer, clustering_quality, fit_kmeans, kmeans_sweep
 from emberline.ml.evaluation import evaluate_predictions
 from emberline.ml.factorisation import MAX_BLOCK_PAIRS, block_counts, fit_factors
-from emberline.ml.features import Projection, numeric_stages, standardise
+from emberline.ml.features import Projection, fit_projection, numeric_stages, standardise
 from emberline.ml.matching import top_matches
+from emberline.ml.matrices import to_lists, to_matrix
 from emberline.ml.splits import split_stratified
 from emberline.vectors import queries
 from tests.support import assert_rows, plan_of, report, table_rows
@@ -165,3 +169,25 @@ def test_principal_components_match_a_direct_decomposition(spark, any_dir, tmp_p
     )
     saved = Projection.load(spark, str(tmp_path / "models" / "projection"))
     np.testing.assert_allclose(centred @ saved.components.T, reduced, atol=1e-6)
+
+
+def test_projecting_a_batch_takes_less_memory_than_the_batch_itself(monkeypatch):
+    vectors = np.random.default_rng(0).random((10_001, 384), np.float32)
+    projection, batch = Projection(np.full(384, 0.5), np.eye(384)[:10], np.ones(10), 384.0), to_lists(vectors)
+    monkeypatch.setattr(F, "arrow_udf", lambda function, return_type: function)
+    tracemalloc.start()
+    try:
+        reduced = projection.project(batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < vectors.nbytes
+    assert np.array_equal(to_matrix(reduced, 10), vectors[:, :10].astype(float) - 0.5)
+    assert projection.project(batch.slice(0, 0)).to_pylist() == []
+
+
+def test_a_projection_is_fitted_on_every_row_of_a_long_batch(spark):
+    vectors = np.random.default_rng(0).normal(5, [3, 2, 1], (2_501, 3))
+    projection = fit_projection(spark.createDataFrame(pa.table({"v": to_lists(vectors)})).repartition(1), "v", 3)
+    assert projection.mean == pytest.approx(vectors.mean(axis=0))
+    assert projection.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T))[::-1], rel=1e-10)
